@@ -1,0 +1,173 @@
+"""The command line. A command is a job's entry point, and its options are the job's parameters."""
+
+import argparse
+import inspect
+import json
+import logging
+from collections.abc import Callable, Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from dayloom.errors import JobError
+from dayloom.jobs import csv_tables, customers, dau, event_log, text, transfers, uploads, warehouse
+from dayloom.jobs.dau_range import count_range
+from dayloom.plans.transfers import transfer_settings
+from dayloom.plans.uploads import Tag
+from dayloom.queries import all_queries
+from dayloom.session import build_session
+from dayloom.sinks.event_log import restore_event_log, write_event_log
+from dayloom.sinks.tables import Table
+from dayloom.sources.event_log import stream_log
+from dayloom.sources.tables import stream_parquet
+from dayloom.streaming import customers as customer_streams
+from dayloom.streaming import events as event_streams
+from dayloom.streaming import uploads as upload_streams
+from dayloom.streaming.runtime import StreamOptions
+
+_SHOWN_ROWS = 40
+
+log = logging.getLogger("dayloom")
+
+
+def run_query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> DataFrame | None:
+    """Run a ready-made query over a data folder; show its first rows, or write all as Parquet."""
+    queries = all_queries()
+    if name not in queries:
+        raise JobError(f"there is no query {name!r}; choose from {', '.join(sorted(queries))}")
+    result = queries[name](spark, data_dir)
+    return result.write.parquet(output) if output else result
+
+
+COMMANDS: dict[str, Callable] = {
+    "count-day": dau.count_day,
+    "count-day-staged": dau.count_day_staged,
+    "count-day-per-user": dau.count_day_per_user,
+    "count-day-by-user-type": dau.count_day_by_user_type,
+    "count-range": count_range,
+    "backfill": dau.backfill,
+    "load-log": event_log.load_logged_days,
+    "export-log": write_event_log,
+    "restore-log": restore_event_log,
+    "clean-users": warehouse.replace_clean_users,
+    "store-sketches": warehouse.store_daily_sketches,
+    "append-delivery": warehouse.append_delivery,
+    "append-suffix": text.append_suffix,
+    "replace-lines": text.replace_matching_lines,
+    "copy-lines": text.copy_lines,
+    "load-csv": csv_tables.load_csv_table,
+    "export-csv": csv_tables.export_csv,
+    "load-uploads": uploads.load_into_new_table,
+    "publish-latest-upload": uploads.publish_latest,
+    "replace-customers": customers.replace_master,
+    "transcode": customers.transcode,
+    "transfer": transfers.run_transfers,
+    "transfer-new-files": transfers.run_incrementally,
+    "stream-events": event_streams.ingest_events,
+    "stream-active-users": event_streams.list_active_users,
+    "stream-dau": event_streams.keep_dau_current,
+    "stream-dau-by-event-day": event_streams.count_by_event_day,
+    "stream-notices": upload_streams.queue_notices,
+    "stream-uploads-to-csv": upload_streams.tag_to_csv,
+    "stream-uploads-to-table": upload_streams.append_to_table,
+    "stream-first-columns": customer_streams.extract_first_columns,
+    "stream-customers": customer_streams.upsert_customers,
+    "query": run_query,
+}
+
+
+def _table(spark: SparkSession, name: str) -> DataFrame:
+    return spark.read.parquet(name) if "/" in name else spark.table(name)
+
+
+def _streamed_table(spark: SparkSession, name: str) -> DataFrame:
+    return stream_parquet(spark, name) if "/" in name else spark.readStream.table(name)
+
+
+# For each parameter that isn't plain text: how its option is written, and how that is read.
+_TABLE = ("TABLE_OR_PARQUET_PATH", _table)
+_OPTIONS = {
+    **dict.fromkeys(("users", "events", "notices", "rows", "delivery", "archive"), _TABLE),
+    "transfers": (_TABLE[0], lambda spark, name: transfer_settings(_table(spark, name))),
+    "lines": ("STORAGE_ROOT", stream_log),
+    "schema": ("DDL", lambda _, ddl: StructType.fromDDL(ddl)),
+    "renames": ("JSON", lambda _, value: json.loads(value)),
+    "charsets": ("A,B,...", lambda _, value: value.split(",")),
+    "tag": ("COLUMN=VALUE", lambda _, value: Tag(*value.split("=", 1))),
+    "modified_before": ("UTC_TIME", lambda _, value: datetime.fromisoformat(value)),
+    "retry_delay": ("SECONDS", lambda _, value: float(value)),
+    **dict.fromkeys(("columns", "max_delay_days", "max_lines"), ("N", lambda _, n: int(n))),
+}
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command; return 1 if the job reports a failure."""
+    given = vars(_parser().parse_args(argv))
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    log.setLevel(logging.INFO)
+    command = given.pop("command")
+    spark = build_session(f"dayloom {command}")
+    try:
+        _present(COMMANDS[command](**_arguments(spark, COMMANDS[command], given)))
+    except JobError as failure:
+        log.error("%s", failure)
+        return 1
+    return 0
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="dayloom")
+    commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
+    for name, job in COMMANDS.items():
+        about = inspect.getdoc(job)
+        command = commands.add_parser(
+            name, help=about.splitlines()[0], description=about, argument_default=argparse.SUPPRESS
+        )
+        for parameter in inspect.signature(job).parameters.values():
+            _add_option(command, parameter)
+    return parser
+
+
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag = "--" + parameter.name.replace("_", "-")
+    if parameter.annotation is StreamOptions:
+        command.add_argument("--checkpoint", required=True, help="shared folder for the progress")
+        command.add_argument("--every", help='keep running, at an interval such as "1 minute"')
+    elif parameter.annotation is bool:
+        command.add_argument(flag, action="store_true")
+    elif parameter.annotation is not SparkSession:
+        needed = parameter.default is parameter.empty
+        form = _OPTIONS[parameter.name][0] if parameter.name in _OPTIONS else None
+        default = None if needed or not parameter.default else f"default: {parameter.default}"
+        command.add_argument(flag, required=needed, metavar=form, help=default)
+
+
+def _arguments(spark: SparkSession, job: Callable, given: dict) -> dict:
+    """Turn the given options into the job's arguments."""
+    parameters = inspect.signature(job).parameters
+    arguments = {"spark": spark} if "spark" in parameters else {}
+    readers = {name: read for name, (_, read) in _OPTIONS.items()}
+    if "options" in parameters:
+        arguments["options"] = StreamOptions(given.pop("checkpoint"), given.pop("every", None))
+        readers.update(events=_streamed_table, notices=_streamed_table)
+    for name, value in given.items():
+        arguments[name] = readers[name](spark, value) if name in readers else value
+    return arguments
+
+
+def _present(result: object) -> None:
+    if isinstance(result, StreamingQuery):
+        result.awaitTermination()
+    elif isinstance(result, DataFrame):
+        result.show(_SHOWN_ROWS)
+    elif isinstance(result, Table):
+        print(f"wrote table {result.name}")
+    elif isinstance(result, list | tuple):
+        for item in result:
+            _present(item)
+        if errors := [item.error for item in result if getattr(item, "error", None)]:
+            raise JobError("; ".join(errors))
+    elif result is not None:
+        print(result)

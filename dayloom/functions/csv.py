@@ -47,6 +47,11 @@ def locate_records(text: Column) -> Column:
     return F.filter(located, lambda line: line["raw_record"] != "")
 
 
+def first_record_length(text: Column) -> Column:
+    """Measure the record that the text starts with, ending included; null if it has no ending."""
+    return F.nullifzero(F.length(F.regexp_extract(text, rf"\A{_RECORD}\r?\n", 0)))
+
+
 def quotes_closed(text: Column) -> Column:
     """Tell whether a record, or a run of records, ends outside quotes."""
     return text.rlike(rf"\A{_FIELD}(?:[,\n]{_FIELD})*+\z")
@@ -58,6 +63,11 @@ def fits_width(text: Column, width: Column) -> Column:
     return F.rlike(text, F.format_string(pattern, width - 1))
 
 
+def count_fields(record: Column) -> Column:
+    """Count the fields of a closed record."""
+    return F.array_size(_cut_fields(record))
+
+
 def split_header(record: Column) -> Column:
     """Cut a closed record into an array of unquoted names; an empty name stays empty."""
     return F.transform(_cut_fields(record), _unquote)

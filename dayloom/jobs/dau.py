@@ -6,9 +6,9 @@ object; a strict one raises `MalformedLines` and writes nothing.
 """
 
 import logging
-import time
 from collections.abc import Callable, Sequence
 from datetime import date
+from time import sleep
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -70,11 +70,29 @@ def count_day_by_user_type(
     Table(spark, table, DAU_BY_USER_TYPE).replace(counts)
 
 
+def count_day_staged(
+    spark: SparkSession,
+    root: str,
+    run_date: str,
+    users: DataFrame,
+    table: str = "dau",
+    retry_delay: float = RETRY_DELAY_SECONDS,
+) -> None:
+    """Count one day strictly through a staging table, which is dropped afterwards.
+
+    A failed stage is tried once more after `retry_delay` seconds; if it fails again, the later
+    stages don't run.
+    """
+    stages = StagedDailyCount(spark, root, run_date, users, table)
+    for stage in (stages.load, stages.insert, stages.drop_staging):
+        _retry_once(stage, retry_delay)
+
+
 class StagedDailyCount:
     """One day's strict count in three stages: `load`, `insert` and `drop_staging`.
 
-    A scheduler may call them as separate tasks, or call `run`. Each stage can be repeated: the
-    load replaces whatever a stopped run had staged, and the insert replaces the day's row.
+    A scheduler may call them as separate tasks. Each stage can be repeated: the load replaces
+    whatever a stopped run had staged, and the insert replaces the day's row.
     """
 
     def __init__(
@@ -85,11 +103,6 @@ class StagedDailyCount:
         self.dau = dau_table(spark, table)
         self.staging = Table(spark, f"{table}_staging_{folder_name(self.day)}", EVENT)
 
-    def run(self, retry_delay: float = RETRY_DELAY_SECONDS) -> None:
-        """Run the stages in order, trying a failed one once more after `retry_delay` seconds."""
-        for stage in (self.load, self.insert, self.drop_staging):
-            _retry_once(stage, retry_delay)
-
     def load(self) -> None:
         """Load the day's events into the staging table; a malformed line leaves none staged."""
         found = Observation()
@@ -126,9 +139,8 @@ def backfill(
 
     Their rows are replaced and other days stay, so the run is safe to repeat.
     """
-    first, last = parse_run_date(first_date or date.min), parse_run_date(last_date or date.max)
+    days = logged_days(spark, root, first_date, last_date)
     dau = dau_table(spark, table).create_if_absent()
-    days = logged_days(spark, root, first, last)
     if days:
         dau.replace_partitions(daily_counts(_user_ids(read_days(spark, root, days), days), users))
     return days
@@ -164,5 +176,5 @@ def _retry_once(stage: Callable[[], None], delay: float) -> None:
         stage()
     except Exception as error:
         log.warning("stage %s failed, trying again in %s s: %s", stage.__name__, delay, error)
-        time.sleep(delay)
+        sleep(delay)
         stage()

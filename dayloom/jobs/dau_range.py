@@ -1,9 +1,9 @@
 """The strict daily count over a range of run dates, with a ledger that lets it resume."""
 
 import logging
-import time
 from collections.abc import Sequence
 from datetime import date, timedelta
+from time import sleep
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -62,7 +62,7 @@ def count_range(
     dates = [first + timedelta(offset) for offset in range((end - first).days + 1)]
     pause = 0.0
     while open_dates := [day for day in dates if not _is_settled(entries.get(day))]:
-        time.sleep(pause)
+        sleep(pause)
         results = _attempt(spark, root, open_dates, users)
         for result in results:
             result["attempts"] = entries.get(result["dt"], {}).get("attempts", 0) + 1

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dayloom.errors import NoInputFiles
 from dayloom.operators.reuse import cached
 from dayloom.schemas import BIGINT, DATE, EVENT, STRING, joined, required
 from dayloom.sinks.tables import Table
-from dayloom.sources.event_log import logged_days, parse_events, read_days
+from dayloom.sources.event_log import logged_days, number_lines, parse_events, read_days
 from dayloom.sources.tables import literal_rows
 
 _LOG_PLACE = required(dt=DATE, file_name=STRING, line_no=BIGINT)
@@ -33,6 +34,22 @@ def load_event_log(lines: DataFrame, events_table: str, quarantine_table: str) -
     return events
 
 
+def load_logged_days(
+    spark: SparkSession,
+    root: str,
+    events_table: str,
+    quarantine_table: str,
+    first_date: str | None = None,
+    last_date: str | None = None,
+) -> Table:
+    """Load the log files of a range of days, by default all; see `load_event_log`."""
+    days = logged_days(spark, root, first_date, last_date)
+    if not days:
+        raise NoInputFiles(f"{root} has no log files in that range")
+    lines = number_lines(read_days(spark, root, days))
+    return load_event_log(lines, events_table, quarantine_table)
+
+
 def sort_out_lines(lines: DataFrame) -> DataFrame:
     """Parse log lines into events, keeping the raw `line` only where it `is_bad`."""
     return parse_events(lines).withColumn("line", F.when(F.col("is_bad"), F.col("line")))

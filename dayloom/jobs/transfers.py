@@ -37,6 +37,7 @@ from dayloom.schemas import (
 from dayloom.sinks.keyed_table import KeyedTable
 from dayloom.sinks.tables import Table
 from dayloom.sources.files import open_store
+from dayloom.sources.parts import cut_lines
 from dayloom.sources.tables import literal_rows
 
 TRANSFERRED_REQUEST = joined(TRANSFER_ORIGIN, SERVICE_REQUEST)
@@ -74,7 +75,7 @@ def run_transfers(
     without holding up the others. The files are read and parsed in one pass for all transfers.
     """
     ready, failed = _check_destinations(spark, transfers)
-    assigned = assign_files(open_store(spark, root).read(), ready)
+    assigned = assign_files(open_store(spark, root).read(cut_lines), ready)
     return _load(assigned, ready, quarantine_table, resuming=False) + failed
 
 
@@ -114,7 +115,7 @@ def run_incrementally(
 
     files = dict(claimed().groupBy("transfer_name").count().collect())
     if files:
-        reports = _load(store.fetch(claimed()), ready, quarantine_table, resuming)
+        reports = _load(store.fetch(claimed(), cut_lines), ready, quarantine_table, resuming)
     else:
         reports = [TransferReport(name) for name in run_no]
     counts = [

@@ -19,7 +19,7 @@ from dayloom.plans.uploads import (
 from dayloom.schemas import BIGINT, STRING, TIMESTAMP, required
 from dayloom.sinks.files import write_csv_files
 from dayloom.sinks.tables import Table
-from dayloom.sources.csv_files import parse_files, sound_files
+from dayloom.sources.csv_files import fetch_csv_files, parse_files, sound_files
 from dayloom.sources.files import open_store
 from dayloom.sources.tables import literal_rows
 
@@ -43,7 +43,7 @@ def load_into_new_table(
     spark = notices.sparkSession
     requests = Table(spark, table, tagged_request_schema(tag))
     arrivals = route_uploads(notices, watched_folder)
-    with cached(parse_files(open_store(spark, store).fetch(accepted_files(arrivals)))) as parsed:
+    with cached(fetch_csv_files(accepted_files(arrivals), store)) as parsed:
         write_file_report(arrival_outcomes(arrivals, parsed), f"{table}_report")
         write_csv_files(tag_files(parsed, tag), output_folder)
         requests.create(tagged_requests(parsed, tag))
@@ -65,17 +65,16 @@ def publish_latest(
     path of the upload that the output now holds, or None if there never was one.
     """
     spark = notices.sparkSession
-    files = open_store(spark, store)
     history = Table(spark, history_table, PUBLISHED_UPLOAD).create_if_absent()
     accepted = route_uploads(notices, watched_folder).where(F.col("route") == INGEST)
     newest = F.max(F.struct(*PUBLISHED_UPLOAD.names)).alias("notice")
 
-    candidates = files.fetch(accepted.groupBy("file_path").agg(newest))
-    winner = sound_files(parse_files(candidates)).agg(F.max("notice")).first()[0]
+    candidates = fetch_csv_files(accepted.groupBy("file_path").agg(newest), store)
+    winner = sound_files(candidates).agg(F.max("notice")).first()[0]
     current = history.read().agg(newest).first()[0]
     if winner and (current is None or winner > current):
         published = literal_rows(spark, [winner.asDict()], PUBLISHED_UPLOAD)
-        tagged = tag_files(parse_files(files.fetch(published)), tag)
+        tagged = tag_files(parse_files(open_store(spark, store).fetch(published)), tag)
         write_csv_files(tagged.withColumn("file_path", F.lit(SNAPSHOT_NAME)), output_folder)
         history.append(published)
         current = winner

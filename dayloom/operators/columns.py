@@ -11,7 +11,9 @@ def first_columns(rows: DataFrame, count: int) -> DataFrame:
     return rows.select(*map(identifier, rows.columns[:count]))
 
 
-def explode_numbered(rows: DataFrame, values: Column, number: str, name: str) -> DataFrame:
-    """Return one row per element of `values`, as column `name`, with its place from 1."""
+def explode_numbered(
+    rows: DataFrame, values: Column, number: str, name: str, after: Column | int = 0
+) -> DataFrame:
+    """Return one row per element of `values`, as column `name`, numbered from `after` + 1."""
     exploded = rows.select("*", F.posexplode(values).alias(number, name))
-    return exploded.withColumn(number, F.col(number).cast("bigint") + 1)
+    return exploded.withColumn(number, F.col(number).cast("bigint") + after + 1)

@@ -22,8 +22,9 @@ _INFERRED_TYPES = (BIGINT, DOUBLE, BOOLEAN)
 
 def preview(parsed: DataFrame, records: int = 5) -> DataFrame:
     """Show the first records of every file, in file order."""
-    heads = parsed.withColumn("records", F.slice("records", 1, records))
-    return text_records(heads).select("file_path", "record_no", "header", "fields")
+    heads = text_records(parsed.withColumn("records", F.slice("records", 1, records)))
+    first = heads.where(F.col("record_no") <= records)
+    return first.select("file_path", "record_no", "header", "fields")
 
 
 def infer_types(parsed: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def header_drift(parsed: DataFrame, expected: Sequence[str]) -> DataFrame:
             (F.array_intersect("header", names) != F.array_intersect(names, "header")).alias(
                 "reordered"
             ),
-            F.count("*").alias("files"),
+            F.count_if(F.col("part_no") == 0).alias("files"),
             F.sum(F.array_size("records")).alias("records"),
             F.min("modified_at").alias("first_seen"),
         )
@@ -97,16 +98,16 @@ def validate_files(parsed: DataFrame, checked: StructField) -> DataFrame:
         return text.isNotNull() & parse_value(text, checked.dataType).isNull()
 
     counted = {
-        "header_fields": F.col("header"),
         "records": F.col("rows"),
         "short_records": F.filter("rows", lambda fields: F.size(fields) < F.size("header")),
         "invalid_values": F.filter("rows", is_invalid),
     }
-    return parsed.withColumn("rows", F.transform("records", csv.split_fields)).select(
+    files = parsed.withColumn("rows", F.transform("records", csv.split_fields)).groupBy(
         "file_path",
-        F.coalesce("fault", F.lit("sound")).alias("status"),
-        *(F.array_size(values).cast("bigint").alias(name) for name, values in counted.items()),
+        F.expr("nvl(fault, 'sound') AS status"),
+        F.expr("bigint(array_size(header)) AS header_fields"),
     )
+    return files.agg(*(F.sum(F.array_size(rows)).alias(name) for name, rows in counted.items()))
 
 
 def _cells(parsed: DataFrame, names: Column) -> DataFrame:

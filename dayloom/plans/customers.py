@@ -26,17 +26,17 @@ def customer_records(parsed: DataFrame, renames: Mapping[str, str]) -> DataFrame
 
 
 def indexed_first_columns(parsed: DataFrame, columns: int) -> DataFrame:
-    """Return file_path, `header` and `rows` of the sound files, cut to their first columns.
+    """Return the `header` and `rows` of the sound files, cut to their first columns.
 
     A row index, which counts each file's records from 0, is put in front.
     """
-    width = F.least(F.size("header"), F.lit(columns))
+    files = sound_files(parsed).withColumn("width", F.least(F.size("header"), F.lit(columns)))
 
     def cut(index: Column, values: Column) -> Column:
-        return F.concat(F.array(index.cast("string")), csv.resize(values, width))
+        return F.concat(F.array(index.cast("string")), csv.resize(values, F.col("width")))
 
-    return sound_files(parsed).select(
-        "file_path",
-        cut(F.lit(ROW_INDEX), F.col("header")).alias("header"),
-        F.transform("records", lambda record, i: cut(i, csv.split_fields(record))).alias("rows"),
+    header = cut(F.lit(ROW_INDEX), F.col("header")).alias("header")
+    rows = F.transform(
+        "records", lambda record, i: cut(F.col("rows_before") + i, csv.split_fields(record))
     )
+    return files.select("file_path", "part_no", header, rows.alias("rows"))

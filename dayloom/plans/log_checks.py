@@ -1,10 +1,10 @@
-"""Checks on an archive of the event log, before any job relies on it."""
+"""Checks on the event log, before any job relies on it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dayloom.functions.dates import folder_date
-from dayloom.schemas import USER_ID
+from dayloom.functions.dates import folder_date, tokyo_day
+from dayloom.schemas import EVENT, USER_ID
 from dayloom.sources.event_log import EVENTS_FOLDER, LOG_ENDING, parse_user_ids
 
 
@@ -42,3 +42,32 @@ def validate_files(archive: DataFrame) -> DataFrame:
         (F.count("*") - F.count_distinct("digest")).alias("repeated_lines"),
         (F.count_if(is_bad) == 0).alias("loadable"),
     )
+
+
+def key_census(lines: DataFrame) -> DataFrame:
+    """List the top-level keys in the well-formed log lines, with how often and when they occur.
+
+    A key that isn't `declared` in the event schema is one that every load silently ignores.
+    """
+    objects = parse_user_ids(lines).where(~F.col("is_bad"))
+    keys = objects.select("dt", F.explode(F.array_distinct(F.json_object_keys("line"))).alias("key"))
+    return keys.groupBy("key").agg(
+        F.col("key").isin(EVENT.names).alias("declared"),
+        F.count("*").alias("lines"),
+        F.min("dt").alias("first_dt"),
+        F.max("dt").alias("last_dt"),
+    )
+
+
+def delivery_delays(events: DataFrame) -> DataFrame:
+    """Count events by the days from the Tokyo day they happened to the day they were received.
+
+    `share_kept` is the share of all events that an allowed lateness of that many days would
+    count. It is null for clocks that run ahead and for events without a time.
+    """
+    delay = F.datediff("dt", tokyo_day(F.col("event_timestamp"))).alias("delay_days")
+    counts = events.groupBy(delay).agg(F.count("*").alias("events"))
+    # One row per delay in days: the calendar bounds these windows, not the data.
+    plausible = F.col("delay_days") >= 0
+    kept = F.sum(F.when(plausible, F.col("events"))).over(Window.orderBy("delay_days"))
+    return counts.withColumn("share_kept", kept / F.sum("events").over(Window.partitionBy()))

@@ -74,7 +74,7 @@ def upload_outcomes(routed: DataFrame, parsed: DataFrame) -> DataFrame:
     notices, never contents.
     """
     notices = routed.groupBy("notice_id", "file_path", "route").agg(F.expr("count(*) deliveries"))
-    verdicts = parsed.select("file_path", "fault", F.array_size("records").alias("size"))
+    verdicts = parsed.groupBy("file_path", "fault").agg(F.expr("sum(array_size(records)) records"))
     accepted = F.col("route") == INGEST
     outcome = F.when(accepted, F.coalesce("fault", F.lit("loaded"))).otherwise(F.col("route"))
     return notices.join(verdicts, "file_path", "left").select(
@@ -82,7 +82,7 @@ def upload_outcomes(routed: DataFrame, parsed: DataFrame) -> DataFrame:
         "deliveries",
         "file_path",
         outcome.alias("outcome"),
-        F.when(accepted, F.col("size")).cast("bigint").alias("records"),
+        F.when(accepted, F.col("records")).alias("records"),
     )
 
 

@@ -1,7 +1,7 @@
 """Learning the paid flag from behaviour, to score users whose flag is unknown."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,17 +28,8 @@ def predict_paid_flags(events: DataFrame, users: DataFrame, hold_out: Column) ->
     labels = user_tallies(users).select(USER_ID, label)
     examples = user_features(events).join(labels, USER_ID, "left")
     examples = materialize(examples.withColumn("held_out", F.col("label").isNotNull() & hold_out))
-    examples = examples.withColumn("features", array_to_vector(F.col("features")))
-
-    training = examples.where("label IS NOT NULL AND NOT held_out")
-    total, paid = training.agg(F.count("*"), F.count_if("label")).first()
-    if 0 < paid < total:
-        learner = LogisticRegression(labelCol="target", regParam=0.02, maxIter=50, tol=1e-4)
-        model = learner.fit(training.withColumn("target", F.col("label").cast("double")))
-        scored, score = model.transform(examples), vector_to_array(F.col("probability"))[1]
-    else:
-        scored, score = examples, F.lit((paid + 1) / (total + 2))
-    return scored.select(USER_ID, "label", "held_out", score.alias("paid_score"))
+    score = _learn_score(examples.where("label IS NOT NULL AND NOT held_out"))
+    return examples.select(USER_ID, "label", "held_out", score.alias("paid_score"))
 
 
 def user_features(events: DataFrame) -> DataFrame:
@@ -55,6 +46,18 @@ def user_features(events: DataFrame) -> DataFrame:
     return identified.groupBy(USER_ID).agg(F.array(*features).alias("features"))
 
 
+def _learn_score(training: DataFrame) -> Column:
+    """Fit the model and return it as an expression over `features`."""
+    total, paid = training.agg(F.count("*"), F.count_if("label")).first()
+    if paid in (0, total):
+        return F.lit((paid + 1) / (total + 2))
+    vectors = array_to_vector(F.col("features")).alias("features")
+    learner = LogisticRegression(regParam=0.02, maxIter=50, tol=1e-4)
+    model = learner.fit(training.select(vectors, F.col("label").cast("double")))
+    terms = F.zip_with("features", F.lit(model.coefficients.toArray().tolist()), lambda x, w: x * w)
+    return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(model.intercept), lambda sum_, x: sum_ + x)))
+
+
 def _common_trait_values(events: DataFrame) -> list[tuple[str, str | None, float]]:
     """List the most common values of the traits, each with its share among those of its trait."""
     values = events.select(F.posexplode(F.array(*_TRAITS)).alias("trait", "value"))

@@ -23,23 +23,22 @@ DEFAULT_TAG = Tag()
 
 
 def tag_files(parsed: DataFrame, tag: Tag) -> DataFrame:
-    """Return file_path, `header` and `rows` of the sound files, with the tag as last column.
+    """Return the `header` and `rows` of the sound files, with the tag as last column.
 
     A file that has a column of the tag's name keeps it in place, and its values are overwritten.
     """
     found = F.array_position("header", tag.column).cast("int")
-    files = sound_files(parsed).withColumn(
-        "place", F.when(found > 0, found).otherwise(F.size("header") + 1)
-    )
+    place = F.when(found > 0, found).otherwise(F.size("header") + 1)
+    width = F.greatest(F.size("header"), place)
+    files = sound_files(parsed).withColumns({"index": place - 1, "width": width})
 
     def put(values: Column, value: str) -> Column:
-        place = F.col("place")
-        wide = csv.resize(values, F.greatest(F.size("header"), place))
-        return F.transform(wide, lambda old, i: F.when(i + 1 == place, value).otherwise(old))
+        wide = csv.resize(values, F.col("width"))
+        return F.transform(wide, lambda old, i: F.when(i == F.col("index"), value).otherwise(old))
 
     rows = F.transform("records", lambda record: put(csv.split_fields(record), tag.value))
     header = put(F.col("header"), tag.column)
-    return files.select("file_path", header.alias("header"), rows.alias("rows"))
+    return files.select("file_path", "part_no", header.alias("header"), rows.alias("rows"))
 
 
 def tagged_request_schema(tag: Tag) -> StructType:

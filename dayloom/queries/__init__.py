@@ -4,8 +4,22 @@ Every query is a function of `(spark, data_dir)` that returns a DataFrame. One t
 job runs the job's real entry point in a fresh `Workspace` and returns what the job wrote.
 """
 
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Return by name every query of this package."""
+    modules = [import_module(f"{__name__}.{each.name}") for each in pkgutil.iter_modules(__path__)]
+    return {name: query for each in modules for name, query in inspect.getmembers(each, _is_query)}
+
 
 def duckdb_statements() -> dict[str, str]:
     """Return by query name the SQL in `sql/` that says, for DuckDB, what the query returns."""
@@ -13,3 +27,11 @@ def duckdb_statements() -> dict[str, str]:
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
         for file in sorted((files(__name__) / "sql").iterdir(), key=lambda file: file.name)
     }
+
+
+def _is_query(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(member)
+    takes_data = "data_dir" in signature.parameters and signature.return_annotation is DataFrame
+    return takes_data and member.__module__.startswith(__name__)

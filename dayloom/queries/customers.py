@@ -84,9 +84,9 @@ def arrival_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the customer files, as a stream, into a table with the newest record of each id."""
     work = Workspace(spark)
-    files, table = open_store(spark, _store(data_dir)).stream(), work.table("customers")
+    table, log_table = work.table("customers"), work.table("arrival_log")
     options = StreamOptions(work.path("checkpoint"))
-    upsert_customers(files, options, table, work.table("arrival_log")).awaitTermination()
+    upsert_customers(spark, options, _store(data_dir), table, log_table).awaitTermination()
     return current_customers(spark, table).read()
 
 

@@ -41,7 +41,7 @@ def dau_staged_job(spark: SparkSession, data_dir: str, run_date: str = "2024-03-
     root, users, work = _prepare(spark, data_dir, run_date)
     table = dau.dau_table(spark, work.table("dau")).create_if_absent()
     with _failed_day_logged():
-        dau.StagedDailyCount(spark, root, run_date, users, table.name).run(retry_delay=0)
+        dau.count_day_staged(spark, root, run_date, users, table.name, retry_delay=0)
     return table.read()
 
 

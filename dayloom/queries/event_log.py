@@ -9,9 +9,10 @@ from dayloom.jobs.event_log import load_event_log, read_event_log
 from dayloom.operators.columns import first_columns
 from dayloom.operators.row_index import with_row_index
 from dayloom.plans import log_checks
+from dayloom.plans.users import event_users
 from dayloom.schemas import USER_ID
 from dayloom.sinks.event_log import write_event_log
-from dayloom.sources.event_log import archived_log_lines, read_archive
+from dayloom.sources.event_log import archived_log_lines, parse_user_ids, read_archive
 from dayloom.sources.tables import read_table, table_path
 from dayloom.streaming.events import ingest_events, landed_events, landed_quarantine
 from dayloom.streaming.replay import replay_with_restart
@@ -21,7 +22,7 @@ from dayloom.workspace import Workspace
 def event_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole log into a typed table stored by day, setting malformed lines aside."""
     work = Workspace(spark)
-    lines = archived_log_lines(read_archive(spark, table_path(data_dir, "event_lines")))
+    lines = _log_lines(spark, data_dir)
     return load_event_log(lines, work.table("events"), work.table("malformed_lines")).read()
 
 
@@ -42,6 +43,21 @@ def event_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_checks.validate_files(read_archive(spark, table_path(data_dir, "event_lines")))
 
 
+def event_log_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the JSON keys that the log uses, showing those that the declared schema ignores."""
+    return log_checks.key_census(_log_lines(spark, data_dir))
+
+
+def event_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late events are received, to choose the lateness that event-day counts allow."""
+    return log_checks.delivery_delays(read_table(spark, data_dir, "work_events"))
+
+
+def distinct_event_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the id of every log line and keep each once: the first step of any user count."""
+    return event_users(parse_user_ids(_log_lines(spark, data_dir)))
+
+
 def global_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the archive's first three columns and number its rows in their order, without gaps."""
     places = first_columns(read_table(spark, data_dir, "event_lines"), 3)
@@ -54,7 +70,7 @@ def stream_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     events = landed_events(spark, work.table("events"))
     quarantine = landed_quarantine(spark, work.table("malformed_lines"))
     replay_with_restart(
-        archived_log_lines(read_archive(spark, table_path(data_dir, "event_lines"))),
+        _log_lines(spark, data_dir),
         F.expr("arrived_at < TIMESTAMP_NTZ '2024-03-16 00:00:00'"),
         partial(ingest_events, events_table=events.name, quarantine_table=quarantine.name),
     )
@@ -64,3 +80,7 @@ def stream_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("line").alias("quarantined"),
         F.count_distinct(USER_ID).alias("user_ids"),
     )
+
+
+def _log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archived_log_lines(read_archive(spark, table_path(data_dir, "event_lines")))

@@ -40,11 +40,13 @@ def write_csv_shards(rows: DataFrame, folder: str, mode: str = "errorifexists")
 def write_csv_files(files: DataFrame, folder: str) -> None:
     """Write one UTF-8 CSV file per row of `files`, under its `file_path` in `folder`.
 
-    Column `header` is an array of names, and `rows` an array of arrays of values.
+    Column `header` is an array of names, and `rows` an array of arrays of values. Each further
+    part of a large file becomes a CSV file of its own, `<file_path>.part-<part_no>.csv`.
     """
     records = F.transform(F.concat(F.array("header"), "rows"), render_record)
     content = F.concat(F.array_join(records, "\n"), F.lit("\n"))
-    write_files(files.select("file_path", content.alias("content")), folder)
+    path = F.expr("if(part_no = 0, file_path, printf('%s.part-%06d.csv', file_path, part_no))")
+    write_files(files.select(path.alias("file_path"), content.alias("content")), folder)
 
 
 def write_files(files: DataFrame, folder: str) -> None:

@@ -1,7 +1,7 @@
 """CSV files that each bring their own header, read whole or not at all.
 
-`parse_files` judges every file; the other functions turn the sound ones into records. A file
-never leaves the task that read it, so none of this shuffles.
+`parse_files` judges every file; the other functions turn the sound ones into records. A file,
+or each part of a large one, stays in the task that read it, so none of this shuffles.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +15,18 @@ from dayloom.functions.values import parse_value
 from dayloom.operators.columns import explode_numbered
 from dayloom.operators.reuse import with_computed
 from dayloom.sources.files import open_store
+from dayloom.sources.parts import as_parts, cut_records
 
 
 def read_csv_files(spark: SparkSession, location: str, charset: str = UTF_8) -> DataFrame:
     """Read a CSV file, a folder or a packed table of them; see `parse_files` for the result."""
-    return parse_files(open_store(spark, location).read(), charset)
+    return parse_files(open_store(spark, location).read(cut_records(charset)), charset)
+
+
+def fetch_csv_files(wanted: DataFrame, location: str, charset: str = UTF_8) -> DataFrame:
+    """Read from a folder or packed table just the files that `wanted` names by file_path."""
+    files = open_store(wanted.sparkSession, location).fetch(wanted, cut_records(charset))
+    return parse_files(files, charset)
 
 
 def parse_files(files: DataFrame, charset: str = UTF_8) -> DataFrame:
@@ -27,7 +34,8 @@ def parse_files(files: DataFrame, charset: str = UTF_8) -> DataFrame:
 
     The fault is null for a sound file. Otherwise it is the first that applies of "missing",
     "undecodable", "no_header", "open_quote" and "long_record" (more fields than the header),
-    and header and records are null.
+    and header and records are null. A large file keeps one row per part, so `part_no` and
+    `rows_before` stay too.
     """
     text, records, header = F.col("_text"), F.col("_records"), F.col("_header")
     fault = (
@@ -38,11 +46,12 @@ def parse_files(files: DataFrame, charset: str = UTF_8) -> DataFrame:
         .when(~csv.fits_width(text, F.size(header)), "long_record")
     )
     judged = (
-        files.withColumn("_text", decode(F.col("content"), charset))
+        as_parts(files)
+        .withColumn("_text", decode(F.col("content"), charset))
         .withColumn("_text", drop_byte_order_mark(text))
         .withColumn("_records", csv.split_records(text))
         .withColumn("_header", csv.split_header(F.get(records, 0)))
-        .withColumn("_fault", fault)
+        .withColumn("_fault", F.coalesce("known_fault", fault))
     )
     sound = F.col("_fault").isNull()
     return with_computed(
@@ -50,7 +59,7 @@ def parse_files(files: DataFrame, charset: str = UTF_8) -> DataFrame:
         fault=F.col("_fault"),
         header=F.when(sound, header),
         records=F.when(sound, F.slice(records, 2, F.size(records))),
-    ).drop("content", "_text", "_records", "_header", "_fault")
+    ).drop("content", "known_fault", "_text", "_records", "_header", "_fault")
 
 
 def sound_files(parsed: DataFrame) -> DataFrame:
@@ -60,7 +69,7 @@ def sound_files(parsed: DataFrame) -> DataFrame:
 
 def file_outcomes(parsed: DataFrame) -> DataFrame:
     """Return file_path and `outcome`, which is the file's fault or else "loaded"."""
-    return parsed.select("file_path", F.coalesce("fault", F.lit("loaded")).alias("outcome"))
+    return parsed.where("part_no = 0").selectExpr("file_path", "nvl(fault, 'loaded') AS outcome")
 
 
 def text_records(parsed: DataFrame) -> DataFrame:
@@ -88,7 +97,7 @@ def typed_records(parsed: DataFrame, schema: StructType) -> DataFrame:
 
 
 def reassemble_records(files: DataFrame) -> DataFrame:
-    """Cut UTF-8 files, broken ones too, into raw records with the physical lines they span.
+    """Cut whole UTF-8 files, broken ones too, into raw records with the physical lines they span.
 
     The header is record 0. `closed` is false for a record whose quote the file never closes.
     """
@@ -106,5 +115,5 @@ def reassemble_records(files: DataFrame) -> DataFrame:
 
 
 def _raw_records(parsed: DataFrame) -> DataFrame:
-    rows = explode_numbered(parsed, F.col("records"), "record_no", "record")
-    return rows.drop("fault", "records")
+    rows = explode_numbered(parsed, F.col("records"), "record_no", "record", F.col("rows_before"))
+    return rows.drop("fault", "records", "part_no", "rows_before")

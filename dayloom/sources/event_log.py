@@ -17,7 +17,7 @@ from dayloom.functions.dates import folder_date, folder_name, from_micros, parse
 from dayloom.schemas import LOGGED_EVENT, USER_ID
 from dayloom.sources import storage
 from dayloom.sources.json_lines import holds_string, parse_json_lines
-from dayloom.sources.tables import spread_if_small, stream_parquet
+from dayloom.sources.tables import file_stream, spread_if_small, stream_parquet
 
 EVENTS_FOLDER = "data/events"
 LOG_ENDING = ".json.gz"
@@ -39,9 +39,10 @@ def day_folder(root: str, day: date) -> str:
 
 
 def logged_days(
-    spark: SparkSession, root: str, first: date = date.min, last: date = date.max
+    spark: SparkSession, root: str, first: str | date | None = None, last: str | date | None = None
 ) -> list[date]:
     """List the days from `first` to `last` that have at least one log file."""
+    first, last = parse_run_date(first or date.min), parse_run_date(last or date.max)
     days = []
     for name in storage.matching_names(spark, f"{events_folder(root)}/{'[0-9]' * 8}"):
         with suppress(InvalidRunDate):
@@ -64,7 +65,7 @@ def read_days(spark: SparkSession, root: str, days: Sequence[date]) -> DataFrame
 
 def stream_log(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Read log lines as their files arrive, at most `max_files` in one batch."""
-    reader = spark.readStream
+    reader = file_stream(spark)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     text = reader.text(f"{events_folder(root)}/*", lineSep="\n", pathGlobFilter=f"*{LOG_ENDING}")

@@ -1,29 +1,32 @@
 """Stored files as rows of (file_path, modified_at, content).
 
 Files lie either loose under a folder or packed, one per row, in a Parquet table. Packing is the
-way to keep billions of small files, which no listing could handle. Every job takes both.
+way to keep billions of small files, which no listing could handle. Loose files may be of any
+size: given a cutter from `dayloom.sources.parts`, a large one is read in parts by many tasks.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from functools import cached_property
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayloom.functions.dates import from_micros
-from dayloom.functions.paths import decode_path, encode_path
-from dayloom.operators.reuse import with_computed
-from dayloom.schemas import BIGINT, BINARY, optional
-from dayloom.sources.storage import open_folder, qualified
-from dayloom.sources.tables import TASK_BYTES, spread_if_small, stream_parquet
+from dayloom.functions.paths import decode_path
+from dayloom.sources.parts import Cutter, as_parts
+from dayloom.sources.ranges import locate_files, read_ranges
+from dayloom.sources.storage import is_file, qualified
+from dayloom.sources.tables import TASK_BYTES, file_stream, spread_if_small, stream_parquet
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_FETCHED = optional(modified_micros=BIGINT, content=BINARY)
+# The session setting for the size above which a loose file is cut, and of its parts.
+PART_BYTES_SETTING = "spark.dayloom.files.partBytes"
+_PART_BYTES = 32 * 2**20
 
 # What opening one file costs, in bytes that could have been processed instead.
-_OPEN_COST_BYTES = 2**17
+_OPEN_COST_BYTES = 2**16
+
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class FileStore(ABC):
@@ -38,45 +41,54 @@ class FileStore(ABC):
         """Return file_path, modified_at and size_bytes of every file."""
 
     @abstractmethod
-    def read(self) -> DataFrame:
+    def read(self, cut: Cutter | None = None) -> DataFrame:
         """Return file_path, modified_at and content of every file."""
 
     @abstractmethod
-    def stream(self) -> DataFrame:
-        """Return the rows of `read` as a stream that takes each file once as it arrives."""
+    def fetch(self, wanted: DataFrame, cut: Cutter | None = None) -> DataFrame:
+        """Add modified_at and content to rows with a file_path; null where the file is missing."""
 
     @abstractmethod
-    def fetch(self, wanted: DataFrame) -> DataFrame:
-        """Add modified_at and content to rows with a file_path; null where the file is missing."""
+    def watch(self) -> DataFrame:
+        """Return a stream with one row for each file as it arrives; see `read_batch`."""
+
+    @abstractmethod
+    def read_batch(self, batch: DataFrame, cut: Cutter | None = None) -> DataFrame:
+        """Return what `read` would for the files in one batch of `watch`."""
 
 
 def open_store(spark: SparkSession, location: str) -> FileStore:
-    """Open a packed table if `location` ends in ".parquet", and otherwise a folder."""
+    """Open a packed table if `location` ends in ".parquet", and otherwise a folder or one file."""
     packed = location.rstrip("/").endswith(".parquet")
     return PackedFiles(spark, location) if packed else LooseFiles(spark, location)
 
 
 class PackedFiles(FileStore):
-    """Files kept as the rows of a Parquet table, no path twice."""
+    """Files kept as the rows of a Parquet table, no path twice.
+
+    A file that fits one Parquet value is a bounded piece of work, so none is ever cut.
+    """
 
     def listing(self) -> DataFrame:
-        size = F.octet_length("content").cast("bigint")
-        return self._rows.select("file_path", "modified_at", size.alias("size_bytes"))
+        size = "bigint(octet_length(content)) AS size_bytes"
+        return self._rows.selectExpr("file_path", "modified_at", size)
 
-    def read(self) -> DataFrame:
+    def read(self, cut: Cutter | None = None) -> DataFrame:
         return spread_if_small(self._rows, self.location, "file_path")
 
-    def stream(self) -> DataFrame:
-        rows = stream_parquet(self.spark, self.location)
-        return spread_if_small(rows, self.location, "file_path")
-
-    def fetch(self, wanted: DataFrame) -> DataFrame:
+    def fetch(self, wanted: DataFrame, cut: Cutter | None = None) -> DataFrame:
         # An outer join could not broadcast `wanted`, however small, and would always shuffle the
         # contents. Split in two, only the list of paths has to be shuffled.
         found = wanted.join(self.read(), "file_path")
         missing = wanted.join(self._rows.select("file_path"), "file_path", "left_anti")
         return found.unionByName(missing, allowMissingColumns=True)
 
+    def watch(self) -> DataFrame:
+        return stream_parquet(self.spark, self.location)
+
+    def read_batch(self, batch: DataFrame, cut: Cutter | None = None) -> DataFrame:
+        return spread_if_small(batch, self.location, "file_path")
+
     @cached_property
     def _rows(self) -> DataFrame:
         return self.spark.read.parquet(self.location).select("file_path", "modified_at", "content")
@@ -86,63 +98,79 @@ class LooseFiles(FileStore):
     """The files at any depth under a folder; file_path is relative to it.
 
     As everywhere in Spark, listings pass over files of zero bytes and over names that start
-    with "_" or ".". `fetch` finds those too.
+    with "_" or ".". `fetch` finds those too, and its cost doesn't grow with the folder.
     """
 
     def listing(self) -> DataFrame:
-        return self._scan.select(*self._identity(), F.col("length").alias("size_bytes"))
-
-    def read(self) -> DataFrame:
-        # Spark would give a task only some thirty files, however tiny they are.
-        cost = self._scan.agg(F.sum(F.col("length") + _OPEN_COST_BYTES)).first()[0] or 0
-        tasks = max(self.spark.sparkContext.defaultParallelism, cost // TASK_BYTES)
-        return self._scan.select(*self._identity(), "content").coalesce(tasks)
-
-    def stream(self) -> DataFrame:
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-        files = reader.load(self.location, recursiveFileLookup=True)
-        return files.select(*self._identity(), "content")
-
-    def fetch(self, wanted: DataFrame) -> DataFrame:
-        # Tasks open just the named files, so the cost doesn't grow with the size of the folder.
-        location = self.location
-
-        @F.arrow_udf(_FETCHED)
-        def fetch_batch(paths: pa.Array, encoded_paths: pa.Array) -> pa.Array:
-            folder = open_folder(location)
-            spellings = zip(encoded_paths.to_pylist(), paths.to_pylist(), strict=True)
-            kind = pa.struct([("modified_micros", pa.int64()), ("content", pa.binary())])
-            return pa.array([_read_first(folder, names) for names in spellings], kind)
-
-        path = F.col("file_path")
-        spread = wanted.repartition(self.spark.sparkContext.defaultParallelism, path)
-        return with_computed(spread, file=fetch_batch(path, encode_path(path))).select(
-            *wanted.columns,
-            from_micros(F.col("file.modified_micros")).alias("modified_at"),
-            "file.content",
-        )
+        return self._files.select("file_path", "modified_at", "size_bytes")
+
+    def read(self, cut: Cutter | None = None) -> DataFrame:
+        def read_whole(files: DataFrame, tasks: int, tiny: bool) -> DataFrame:
+            # Spark gives a task some thirty files however tiny they are, and each task would
+            # write its own output. Next to opening tiny files, shuffling them costs nothing.
+            return files.repartition(tasks, "file_path") if tiny else files
+
+        return self._whole_and_parts(self._files, read_whole, cut)
+
+    def fetch(self, wanted: DataFrame, cut: Cutter | None = None) -> DataFrame:
+        def read_whole(files: DataFrame, tasks: int, tiny: bool) -> DataFrame:
+            return self._read(files.selectExpr("*", "0L AS start", "size_bytes AS end"), tasks)
+
+        spread = wanted.repartition(self.spark.sparkContext.defaultParallelism, "file_path")
+        return self._whole_and_parts(locate_files(spread, self._folder), read_whole, cut)
+
+    def watch(self) -> DataFrame:
+        reader = file_stream(self.spark).format("binaryFile").schema(_BINARY_FILE)
+        return self._named(reader.load(self.location, recursiveFileLookup=True)).select("file_path")
+
+    def read_batch(self, batch: DataFrame, cut: Cutter | None = None) -> DataFrame:
+        return self.fetch(batch, cut)
+
+    @cached_property
+    def _folder(self) -> str:
+        single = is_file(self.spark, self.location)
+        return self.location.rpartition("/")[0] if single else self.location
 
     @cached_property
-    def _scan(self) -> DataFrame:
-        return self.spark.read.format("binaryFile").load(self.location, recursiveFileLookup=True)
-
-    def _identity(self) -> list[Column]:
-        """Derive path and time from file metadata, so filters on them skip files unopened."""
-        uri = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        below = F.substr(uri, F.lit(len(self.location) + 2))
-        relative = F.when(below == "", F.substring_index(uri, "/", -1)).otherwise(below)
-        modified_at = from_micros(F.unix_micros("_metadata.file_modification_time"))
-        return [decode_path(relative).alias("file_path"), modified_at.alias("modified_at")]
-
-
-def _read_first(folder: FileSystem, names: tuple[str, ...]) -> tuple[int | None, bytes | None]:
-    """Read the first of the names that is a file; one that could leave the folder is none."""
-    for name in dict.fromkeys(names):
-        parts = name.encode().split(b"/")
-        if any(part in (b"", b".", b"..") or len(part) > 255 or b"\0" in part for part in parts):
-            continue
-        info = folder.get_file_info(name)
-        if info.is_file:
-            with folder.open_input_file(name) as file:
-                return info.mtime_ns // 1000, file.read()
-    return None, None
+    def _files(self) -> DataFrame:
+        reader = self.spark.read.format("binaryFile")
+        return self._named(reader.load(self.location, recursiveFileLookup=True))
+
+    def _named(self, scan: DataFrame) -> DataFrame:
+        """Describe files by their metadata, so that a filter on it skips them unopened."""
+        uri = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+        return scan.select(
+            F.substr(uri, F.lit(len(self._folder) + 2)).alias("stored_as"),
+            F.col("_metadata.file_size").alias("size_bytes"),
+            from_micros(F.unix_micros("_metadata.file_modification_time")).alias("modified_at"),
+            "content",
+        ).select(decode_path(F.col("stored_as")).alias("file_path"), "*")
+
+    def _whole_and_parts(
+        self,
+        files: DataFrame,
+        read_whole: Callable[[DataFrame, int, bool], DataFrame],
+        cut: Cutter | None,
+    ) -> DataFrame:
+        """Measure the files; read whole those that fit a part, and have the others cut."""
+        part_bytes = int(self.spark.conf.get(PART_BYTES_SETTING, str(_PART_BYTES)))
+        sizes = files.selectExpr("count(*)", "sum(size_bytes)", "max(size_bytes)").first()
+        count, total, largest = (value or 0 for value in sizes)
+        opening = count * _OPEN_COST_BYTES
+        tasks = max(self.spark.sparkContext.defaultParallelism, (total + opening) // TASK_BYTES)
+
+        if cut is None or largest <= part_bytes:
+            rows = read_whole(files, tasks, total < opening)
+        else:
+            is_large = F.expr(f"coalesce(size_bytes, 0) > {part_bytes}")
+            starts = f"explode(sequence(0L, size_bytes - 1, {part_bytes})) AS start"
+            ranges = files.where(is_large).drop("content").selectExpr("*", starts)
+            ranges = ranges.selectExpr("*", f"start + {part_bytes} AS end")
+            parts = cut(ranges, lambda some: self._read(some, tasks))
+            whole = read_whole(files.where(~is_large), tasks, total < opening)
+            rows = as_parts(whole).unionByName(as_parts(parts), allowMissingColumns=True)
+        return rows.drop("stored_as", "size_bytes", "start", "end")
+
+    def _read(self, ranges: DataFrame, tasks: int) -> DataFrame:
+        # Ranges are tiny rows that stand for much work, so adaptive execution must not merge them.
+        return read_ranges(ranges.repartition(tasks, "file_path", "start"), self._folder)

@@ -18,6 +18,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toString().rstrip("/")
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Tell whether a location is a single file."""
+    filesystem, path = _hadoop_path(spark, location)
+    return filesystem.isFile(path)
+
+
 def stored_bytes(spark: SparkSession, location: str) -> int:
     """Return the size of a file, or of all files under a folder."""
     filesystem, path = _hadoop_path(spark, location)

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from dayloom.sources.storage import stored_bytes
@@ -22,12 +23,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """Return a reader of arriving files that takes each of them, whatever its date.
+
+    By default Spark ignores a file modified over a week before the newest that it has seen.
+    """
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def stream_parquet(spark: SparkSession, location: str) -> DataFrame:
     """Read a Parquet file, or a growing folder of them, as a stream."""
     # A stream's path must be a folder or a pattern; braces make a pattern of a single file.
     parent, _, name = location.rstrip("/").rpartition("/")
     schema = spark.read.parquet(location).schema
-    return spark.readStream.schema(schema).parquet(f"{parent}/{{{name}}}")
+    return file_stream(spark).schema(schema).parquet(f"{parent}/{{{name}}}")
 
 
 def spread_if_small(rows: DataFrame, location: str, *keys: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Text files as rows of lines."""
+"""UTF-8 text files as rows of lines."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,19 +6,27 @@ from pyspark.sql import functions as F
 from dayloom.functions.text import split_lines
 from dayloom.operators.columns import explode_numbered
 from dayloom.sources.files import open_store
+from dayloom.sources.parts import PART_COLUMNS, as_parts, cut_unnumbered
 
 
 def file_lines(files: DataFrame) -> DataFrame:
-    """Replace the UTF-8 `content` of each file by one row per `line`, with `line_no` from 1."""
+    """Replace the `content` of files, or of parts from `cut_lines`, by `line_no` and `line`."""
     lines = split_lines(F.col("content").cast("string"))
-    return explode_numbered(files, lines, "line_no", "line").drop("content")
+    rows = explode_numbered(as_parts(files), lines, "line_no", "line", after=F.col("rows_before"))
+    return rows.drop("content", *PART_COLUMNS)
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Read a text file, a folder or a packed table of them as a single column `line`."""
-    return file_lines(open_store(spark, location).read()).select("line")
+    """Read a text file, a folder or a packed table of them as a single column `line`.
+
+    Spark's text reader would drop a leading byte-order mark, and either end a line at a lone CR
+    or be unable to tell one at the end of a file from a CRLF. This keeps every character.
+    """
+    files = open_store(spark, location).read(cut_unnumbered)
+    return files.select(F.explode(split_lines(F.col("content").cast("string"))).alias("line"))
 
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Read back what `dayloom.sinks.files.write_lines` wrote, where only LF ends a line."""
-    return spark.read.text(folder, lineSep="\n").toDF("line")
+    lines = F.regexp_extract_all(F.col("content").cast("string"), F.lit(r"([^\n]*+)\n"), 1)
+    return open_store(spark, folder).read(cut_unnumbered).select(F.explode(lines).alias("line"))

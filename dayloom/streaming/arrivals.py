@@ -11,8 +11,7 @@ from dayloom.operators.reuse import cached
 from dayloom.plans.notices import accepted_files
 from dayloom.schemas import joined
 from dayloom.sinks.tables import Table
-from dayloom.sources.csv_files import parse_files
-from dayloom.sources.files import open_store
+from dayloom.sources.csv_files import fetch_csv_files
 from dayloom.streaming.runtime import BATCH, StreamOptions, append_once, start_batches
 
 
@@ -42,8 +41,7 @@ def consume_arrivals(
         with cached(accepted_files(batch).join(done, "file_path", "left_anti")) as wanted:
             # Filling the cache gives the list a measured size, so Spark broadcasts a small one.
             any_wanted = wanted.count() > 0
-            files = open_store(batch.sparkSession, store).fetch(wanted)
-            with cached(parse_files(files, charset)) as parsed:
+            with cached(fetch_csv_files(wanted, store, charset)) as parsed:
                 if any_wanted:
                     load(parsed, batch_name)
                 report = arrival_outcomes(batch, parsed).hint("rebalance")

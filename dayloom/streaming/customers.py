@@ -11,6 +11,8 @@ from dayloom.schemas import CUSTOMER_COLUMN_NAMES, RECORD_ORIGIN, TIMESTAMP, joi
 from dayloom.sinks.files import write_csv_files
 from dayloom.sinks.keyed_table import KeyedTable
 from dayloom.sources.csv_files import file_outcomes, parse_files
+from dayloom.sources.files import open_store
+from dayloom.sources.parts import cut_records
 from dayloom.streaming.arrivals import arrival_log, consume_arrivals
 from dayloom.streaming.runtime import StreamOptions, append_once, start_batches
 
@@ -49,18 +51,24 @@ def current_customers(spark: SparkSession, name: str) -> KeyedTable:
 
 
 def upsert_customers(
-    files: DataFrame, options: StreamOptions, table: str, log_table: str, charset: str = SHIFT_JIS
+    spark: SparkSession,
+    options: StreamOptions,
+    store: str,
+    table: str,
+    log_table: str,
+    charset: str = SHIFT_JIS,
 ) -> StreamingQuery:
-    """Merge a stream of files, as from `FileStore.stream`, into the customer table by id.
+    """Merge the files that arrive in a folder or packed table into the customer table by id.
 
     Every file's outcome goes to the log, and a broken file holds up nothing.
     """
-    customers = current_customers(files.sparkSession, table)
-    outcomes = arrival_log(files.sparkSession, log_table).create_if_absent()
+    files = open_store(spark, store)
+    customers = current_customers(spark, table)
+    outcomes = arrival_log(spark, log_table).create_if_absent()
 
     def merge(batch: DataFrame, batch_name: str) -> None:
-        with cached(parse_files(batch, charset)) as parsed:
+        with cached(parse_files(files.read_batch(batch, cut_records(charset)), charset)) as parsed:
             customers.upsert(customer_records(parsed, CUSTOMER_COLUMN_NAMES))
             append_once(outcomes, file_outcomes(parsed).hint("rebalance"), batch_name)
 
-    return start_batches(files, merge, options)
+    return start_batches(files.watch(), merge, options)

@@ -1,7 +1,10 @@
-"""Comparing query results with what DuckDB or plain Python says."""
+"""Comparing results, making input files, and stopping a job at a chosen step."""
 
+import gzip
+import itertools
 from collections import Counter
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 
@@ -27,6 +30,12 @@ def assert_same_rows(actual, expected):
     assert not extra and not lacking, f"extra: {extra!r:.1500}\nlacking: {lacking!r:.1500}"
 
 
+def assert_same_records(actual, expected: list[dict]):
+    """Compare a DataFrame with dicts, by column name."""
+    assert all(record.keys() == set(actual.columns) for record in expected)
+    assert_same_rows(actual, [[record[name] for name in actual.columns] for record in expected])
+
+
 def duck(data_dir: str, statement: str):
     """Run SQL over the tables of a data folder; return the column names and the rows."""
     with duckdb.connect() as connection:
@@ -42,3 +51,23 @@ def put_files(folder: Path, contents: dict[str, bytes | str]) -> str:
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
     return str(folder)
+
+
+def log_file(*lines: str) -> bytes:
+    return gzip.compress("".join(f"{line}\n" for line in lines).encode())
+
+
+class Stop(Exception):
+    """Stands in for the crash of a job."""
+
+
+def failing_call(owner: type, method: str, number: int = 1):
+    """Patch a method so that its `number`-th call raises `Stop` instead of running."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def sometimes_failing(*args, **kwargs):
+        if next(calls) == number:
+            raise Stop
+        return original(*args, **kwargs)
+
+    return patch.object(owner, method, sometimes_failing)
