@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -14,13 +15,16 @@ from pyspark.sql.types import StructType
 from dayloom.errors import JobError
 from dayloom.jobs import csv_tables, customers, dau, event_log, text, transfers, uploads, warehouse
 from dayloom.jobs.dau_range import count_range
+from dayloom.jobs.dau_restatement import publish_on_time, restate_late_days
+from dayloom.jobs.file_stores import pack_files, unpack_files
+from dayloom.operators.pivot import Pivot
 from dayloom.plans.transfers import transfer_settings
 from dayloom.plans.uploads import Tag
 from dayloom.queries import all_queries
 from dayloom.session import build_session
 from dayloom.sinks.event_log import restore_event_log, write_event_log
 from dayloom.sinks.tables import Table
-from dayloom.sources.event_log import stream_log
+from dayloom.sources.event_log import read_log, stream_log
 from dayloom.sources.tables import stream_parquet
 from dayloom.streaming import customers as customer_streams
 from dayloom.streaming import events as event_streams
@@ -48,6 +52,8 @@ COMMANDS: dict[str, Callable] = {
     "count-day-by-user-type": dau.count_day_by_user_type,
     "count-range": count_range,
     "backfill": dau.backfill,
+    "publish-on-time": publish_on_time,
+    "restate-late-days": restate_late_days,
     "load-log": event_log.load_logged_days,
     "export-log": write_event_log,
     "restore-log": restore_event_log,
@@ -59,12 +65,17 @@ COMMANDS: dict[str, Callable] = {
     "copy-lines": text.copy_lines,
     "load-csv": csv_tables.load_csv_table,
     "export-csv": csv_tables.export_csv,
+    "export-pivot": csv_tables.export_pivot,
+    "pack-files": pack_files,
+    "unpack-files": unpack_files,
     "load-uploads": uploads.load_into_new_table,
     "publish-latest-upload": uploads.publish_latest,
     "replace-customers": customers.replace_master,
     "transcode": customers.transcode,
+    "create-destinations": transfers.create_destinations,
     "transfer": transfers.run_transfers,
     "transfer-new-files": transfers.run_incrementally,
+    "merge-requests": transfers.merge_requests,
     "stream-events": event_streams.ingest_events,
     "stream-active-users": event_streams.list_active_users,
     "stream-dau": event_streams.keep_dau_current,
@@ -88,15 +99,17 @@ def _streamed_table(spark: SparkSession, name: str) -> DataFrame:
 
 # For each parameter that isn't plain text: how its option is written, and how that is read.
 _TABLE = ("TABLE_OR_PARQUET_PATH", _table)
+_TIME = ("UTC_TIME", lambda _, value: datetime.fromisoformat(value))
 _OPTIONS = {
     **dict.fromkeys(("users", "events", "notices", "rows", "delivery", "archive"), _TABLE),
     "transfers": (_TABLE[0], lambda spark, name: transfer_settings(_table(spark, name))),
-    "lines": ("STORAGE_ROOT", stream_log),
+    "lines": ("STORAGE_ROOT", read_log),
     "schema": ("DDL", lambda _, ddl: StructType.fromDDL(ddl)),
     "renames": ("JSON", lambda _, value: json.loads(value)),
     "charsets": ("A,B,...", lambda _, value: value.split(",")),
     "tag": ("COLUMN=VALUE", lambda _, value: Tag(*value.split("=", 1))),
-    "modified_before": ("UTC_TIME", lambda _, value: datetime.fromisoformat(value)),
+    "pivot": ("JSON", lambda _, value: Pivot(**json.loads(value))),
+    **dict.fromkeys(("modified_from", "modified_before"), _TIME),
     "retry_delay": ("SECONDS", lambda _, value: float(value)),
     **dict.fromkeys(("columns", "max_delay_days", "max_lines"), ("N", lambda _, n: int(n))),
 }
@@ -111,7 +124,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(f"dayloom {command}")
     try:
         _present(COMMANDS[command](**_arguments(spark, COMMANDS[command], given)))
-    except JobError as failure:
+    except (JobError, AnalysisException) as failure:
         log.error("%s", failure)
         return 1
     return 0
@@ -151,7 +164,7 @@ def _arguments(spark: SparkSession, job: Callable, given: dict) -> dict:
     readers = {name: read for name, (_, read) in _OPTIONS.items()}
     if "options" in parameters:
         arguments["options"] = StreamOptions(given.pop("checkpoint"), given.pop("every", None))
-        readers.update(events=_streamed_table, notices=_streamed_table)
+        readers.update(lines=stream_log, events=_streamed_table, notices=_streamed_table)
     for name, value in given.items():
         arguments[name] = readers[name](spark, value) if name in readers else value
     return arguments

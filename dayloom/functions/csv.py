@@ -5,8 +5,8 @@ commas and line breaks are data and two quotes are one. Other quotes, backslashe
 a closing quote are data. Records end at LF or CRLF outside quotes; empty lines are no records.
 
 Spark's CSV reader applies one header to all files, repairs stray quotes by guessing and can't
-say why a file is broken. These patterns can, and stay in the JVM. All their repeats are
-possessive, so they run in linear time and constant stack on fields of any length.
+say why a file is broken. These patterns can, and stay in the JVM. None of them
+backtracks, so they run in linear time and constant stack on fields of any length.
 """
 
 from pyspark.sql import Column
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from dayloom.functions.text import BYTE_ORDER_MARK, count_line_feeds
 
-_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,\n]*+'
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_INSIDE_QUOTES}"?|"|\r(?!\n))++'
+_INSIDE_QUOTES = r'(?>[^"]*)(?:""[^"]*)*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))(?>[^,\n]*)'
+_RECORD = rf'(?:[^"\r\n]+|(?<![^,\n])"{_INSIDE_QUOTES}"?|"|\r(?!\n))++'
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
 _NEEDS_QUOTES = rf'[",\r\n{BYTE_ORDER_MARK}]'
 
@@ -93,7 +93,8 @@ def render_record(fields: Column) -> Column:
 
 
 def _cut_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    by_pattern = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    return F.when(record.contains('"'), by_pattern).otherwise(F.split(record, ","))
 
 
 def _unquote(field: Column) -> Column:

@@ -1,6 +1,7 @@
 """Run dates, day folders and zone-free timestamps. Nothing here depends on the session's zone."""
 
 import re
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column
@@ -34,6 +35,16 @@ def folder_date(folder: Column) -> Column:
     return F.when(folder.rlike(r"\A(?!0000)[0-9]{8}\z"), dashed.try_cast("date"))
 
 
+def date_literal(day: date) -> Column:
+    """Return a day as a column."""
+    return F.expr(f"DATE '{day}'")
+
+
+def is_any_of(column: str, days: Collection[date]) -> Column:
+    """Tell whether a date column holds one of `days`."""
+    return F.col(column).isin([date_literal(day) for day in sorted(days)])
+
+
 def from_micros(micros: Column) -> Column:
     """Turn microseconds since 1970 into a UTC timestamp; null outside the years 1 to 9999."""
     in_range = micros.between(-62_135_596_800_000_000, 253_402_300_799_999_999)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-_LINE = r"(?!\z)((?:[^\r\n]++|\r(?!\n))*+)(?:\r?\n|\z)"
+_LINE = r"(?!\z)((?:[^\r\n]+|\r(?!\n))*+)(?:\r?\n|\z)"
 
 
 def split_lines(text: Column) -> Column:

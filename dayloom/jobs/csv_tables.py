@@ -4,23 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dayloom.jobs.file_report import write_file_report
+from dayloom.operators.pivot import Pivot, fit_for_sheet, pivot_cells
 from dayloom.operators.reuse import cached
-from dayloom.schemas import FORUM_POST, RECORD_ORIGIN, joined
-from dayloom.sinks.files import write_csv_shards
+from dayloom.plans.csv_reports import infer_schema
+from dayloom.schemas import RECORD_ORIGIN, joined
+from dayloom.sinks.files import STANDARD_CSV, write_csv_shards
 from dayloom.sinks.tables import Table
 from dayloom.sources.csv_files import file_outcomes, read_csv_files, typed_records
 
 
 def load_csv_table(
-    spark: SparkSession, input_path: str, table: str, schema: StructType = FORUM_POST
+    spark: SparkSession, input_path: str, table: str, schema: StructType | None = None
 ) -> Table:
-    """Replace a table with the records of all sound UTF-8 files, by default forum posts.
+    """Replace a table with the records of all sound UTF-8 files.
 
-    Broken files give no rows and are listed in `<table>_report`, which is written first.
+    Without a `schema`, one is inferred from all values. Broken files give no rows and are listed
+    in `<table>_report`, which is written before the table is touched.
     """
-    records = Table(spark, table, joined(RECORD_ORIGIN, schema))
     with cached(read_csv_files(spark, input_path)) as parsed:
         write_file_report(file_outcomes(parsed), f"{table}_report")
+        schema = schema or infer_schema(parsed)
+        records = Table(spark, table, joined(RECORD_ORIGIN, schema))
         records.replace(typed_records(parsed, schema).drop("modified_at"))
     return records
 
@@ -30,6 +34,14 @@ def export_csv(rows: DataFrame, output_folder: str) -> None:
     write_csv_shards(rows, output_folder, mode="overwrite")
 
 
+def export_pivot(rows: DataFrame, pivot: Pivot, output_folder: str) -> None:
+    """Compute a pivot table over any number of rows, and export its cells as one small CSV file."""
+    cells = fit_for_sheet(pivot_cells(rows, pivot)).coalesce(1)
+    in_order = cells.sortWithinPartitions("all_rows", "row_label", "all_columns", "column_label")
+    export_csv(in_order, output_folder)
+
+
 def read_csv_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read an export back. The one change is that empty text, like null, comes back as null."""
-    return typed_records(read_csv_files(spark, folder), schema).select(schema.names)
+    reader = spark.read.options(**STANDARD_CSV)
+    return reader.csv(folder, schema, multiLine=True, enforceSchema=False, mode="FAILFAST")

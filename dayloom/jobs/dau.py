@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dayloom.errors import MalformedLines
-from dayloom.functions.dates import folder_name, parse_run_date
+from dayloom.functions.dates import date_literal, folder_name, parse_run_date
 from dayloom.plans.active_users import (
     CountingRule,
     checked_daily_counts,
@@ -25,7 +25,6 @@ from dayloom.schemas import DATE, DAU, DAU_BY_USER_TYPE, EVENT, required
 from dayloom.sinks.tables import Table
 from dayloom.sources.event_log import logged_days, parse_events, parse_user_ids, read_day, read_days
 from dayloom.sources.tables import literal_rows
-from dayloom.workspace import materialize
 
 RETRY_DELAY_SECONDS = 300.0
 
@@ -65,9 +64,9 @@ def count_day_by_user_type(
 ) -> None:
     """Count one day leniently per user type, and replace the table with those rows."""
     lines = read_day(spark, root, parse_run_date(run_date))
-    # Counted first, so that a run that fails leaves the earlier table in place.
-    counts = materialize(daily_counts_by_type(parse_user_ids(lines), users))
-    Table(spark, table, DAU_BY_USER_TYPE).replace(counts)
+    # The two rows are counted first, so that a run that fails leaves the earlier table in place.
+    counts = [row.asDict() for row in daily_counts_by_type(parse_user_ids(lines), users).collect()]
+    Table(spark, table, DAU_BY_USER_TYPE).replace(literal_rows(spark, counts, DAU_BY_USER_TYPE))
 
 
 def count_day_staged(
@@ -111,14 +110,14 @@ class StagedDailyCount:
             F.expr("count_if(is_bad)").alias("bad_lines"),
             F.expr("min(if(is_bad, file_name, NULL))").alias("bad_file"),
         )
-        self.staging.replace(events.select(EVENT.names))
+        self.staging.create_if_absent().replace_rows(events.select(EVENT.names))
         if found.get["bad_lines"]:
             self.drop_staging()
         _refuse_bad_lines(self.day, **found.get)
 
     def insert(self) -> None:
         """Count the staged events and make that the day's row."""
-        staged = self.staging.read().withColumn("dt", F.lit(self.day.isoformat()).cast("date"))
+        staged = self.staging.read().withColumn("dt", date_literal(self.day))
         counts = daily_counts(_keeping_days(staged, [self.day]), self.users)
         self.dau.create_if_absent().replace_partitions(counts)
 
@@ -142,7 +141,8 @@ def backfill(
     days = logged_days(spark, root, first_date, last_date)
     dau = dau_table(spark, table).create_if_absent()
     if days:
-        dau.replace_partitions(daily_counts(_user_ids(read_days(spark, root, days), days), users))
+        events = _user_ids(read_days(spark, root, days), days)
+        dau.replace_small_partitions(daily_counts(events, users))
     return days
 
 

@@ -56,7 +56,7 @@ def count_range(
 
     def standing() -> DataFrame:
         in_range = ledger.read().where(F.col("dt").between(str(first), str(last)))
-        return newest_per_key(in_range, "dt", ["attempts"])
+        return newest_per_key(in_range, ["dt"], ["attempts"])
 
     entries = {row.dt: row.asDict() for row in standing().collect()}
     dates = [first + timedelta(offset) for offset in range((end - first).days + 1)]
@@ -68,7 +68,7 @@ def count_range(
             result["attempts"] = entries.get(result["dt"], {}).get("attempts", 0) + 1
             entries[result["dt"]] = result
         if done := [result for result in results if result["status"] == DONE]:
-            dau.replace_partitions(literal_rows(spark, done, DAU))
+            dau.replace_small_partitions(literal_rows(spark, done, DAU))
         ledger.append(literal_rows(spark, results, LEDGER))
         log.info("%d of %d run dates are done", len(done), len(results))
         pause = retry_delay

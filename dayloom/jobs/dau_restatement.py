@@ -1,11 +1,12 @@
 """Publishing daily counts at the nightly deadline, and correcting them when files land later.
 
-`lines` are log lines that have an `arrived_at`.
+`lines` are log lines, from files or from an archive.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dayloom.functions.dates import is_any_of
 from dayloom.jobs.dau import dau_table
 from dayloom.plans.active_users import daily_counts
 from dayloom.sources.event_log import parse_user_ids
@@ -24,7 +25,7 @@ def publish_on_time(lines: DataFrame, users: DataFrame, table: str = "dau") -> N
     """Publish for every day what the nightly run saw: zeros if all its lines came late."""
     seen = lines.withColumn("line", F.when(~is_late(), F.col("line")))
     dau = dau_table(lines.sparkSession, table).create_if_absent()
-    dau.replace_partitions(daily_counts(parse_user_ids(seen), users))
+    dau.replace_small_partitions(daily_counts(parse_user_ids(seen), users))
 
 
 def restate_late_days(lines: DataFrame, users: DataFrame, table: str = "dau") -> DataFrame:
@@ -38,10 +39,10 @@ def restate_late_days(lines: DataFrame, users: DataFrame, table: str = "dau") ->
     lateness = lines.groupBy("dt").agg(F.count_if(is_late()).alias("late_lines"))
     before = materialize(lateness.join(published, "dt", "left").fillna(0))
 
-    late_days = [str(row.dt) for row in before.where("late_lines > 0").collect()]
+    late_days = [row.dt for row in before.where("late_lines > 0").collect()]
     if late_days:
-        affected = lines.where(F.col("dt").cast("string").isin(late_days))
-        dau.replace_partitions(daily_counts(parse_user_ids(affected), users))
+        affected = lines.where(is_any_of("dt", late_days))
+        dau.replace_small_partitions(daily_counts(parse_user_ids(affected), users))
 
     restated = F.expr("first_paid_users != paid_users OR first_free_users != free_to_play_users")
     return before.join(dau.read(), "dt", "left").fillna(0).withColumn("restated", restated)

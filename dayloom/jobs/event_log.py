@@ -1,37 +1,19 @@
-"""Moving events between the JSON log and the warehouse."""
+"""Loading the JSON event log into the warehouse."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from datetime import date
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from dayloom.errors import NoInputFiles
-from dayloom.operators.reuse import cached
+from dayloom.functions.dates import is_any_of
 from dayloom.schemas import BIGINT, DATE, EVENT, STRING, joined, required
 from dayloom.sinks.tables import Table
-from dayloom.sources.event_log import logged_days, number_lines, parse_events, read_days
-from dayloom.sources.tables import literal_rows
+from dayloom.sources.event_log import parse_events, parse_user_ids, read_log
 
 _LOG_PLACE = required(dt=DATE, file_name=STRING, line_no=BIGINT)
 LOADED_EVENT = joined(_LOG_PLACE, EVENT)
 MALFORMED_LINE = joined(_LOG_PLACE, required(line=STRING))
-DATED_EVENT = joined(required(dt=DATE), EVENT)
-
-
-def load_event_log(lines: DataFrame, events_table: str, quarantine_table: str) -> Table:
-    """Load numbered log lines into a typed table stored by day, and return that table.
-
-    Malformed lines go to the quarantine with their file, number and text. Both tables have the
-    loaded days replaced, also a day that no longer has any row for one of them.
-    """
-    spark = lines.sparkSession
-    events = Table(spark, events_table, LOADED_EVENT, ("dt",)).create_if_absent()
-    quarantine = Table(spark, quarantine_table, MALFORMED_LINE, ("dt",)).create_if_absent()
-    with cached(sort_out_lines(lines.select(MALFORMED_LINE.names))) as parsed:
-        present = {tuple(row) for row in parsed.select("dt", "is_bad").distinct().collect()}
-        for table, is_bad in ((events, False), (quarantine, True)):
-            rows = parsed.where(F.col("is_bad") == is_bad).select(table.schema.names)
-            table.replace_partitions(rows.hint("rebalance", "dt"))
-            table.empty_days(day for day, _ in present if (day, is_bad) not in present)
-    return events
 
 
 def load_logged_days(
@@ -42,23 +24,48 @@ def load_logged_days(
     first_date: str | None = None,
     last_date: str | None = None,
 ) -> Table:
-    """Load the log files of a range of days, by default all; see `load_event_log`."""
-    days = logged_days(spark, root, first_date, last_date)
-    if not days:
-        raise NoInputFiles(f"{root} has no log files in that range")
-    lines = number_lines(read_days(spark, root, days))
+    """Load the log files of a range of days, by default all, into a typed table stored by day."""
+    lines = read_log(spark, root, first_date, last_date)
     return load_event_log(lines, events_table, quarantine_table)
 
 
-def sort_out_lines(lines: DataFrame) -> DataFrame:
-    """Parse log lines into events, keeping the raw `line` only where it `is_bad`."""
-    return parse_events(lines).withColumn("line", F.when(F.col("is_bad"), F.col("line")))
+def load_event_log(lines: DataFrame, events_table: str, quarantine_table: str) -> Table:
+    """Load numbered log lines into a typed table stored by day, and return that table.
+
+    Malformed lines go to the quarantine with their file, number and text. Both tables have the
+    loaded days replaced, also a day that no longer has any row for one of them.
+    """
+    spark = lines.sparkSession
+    events = Table(spark, events_table, LOADED_EVENT, ("dt",)).create_if_absent()
+    quarantine = Table(spark, quarantine_table, MALFORMED_LINE, ("dt",)).create_if_absent()
+    event_days, bad_days = sort_out_lines(
+        lines.select(MALFORMED_LINE.names), events.replace_partitions, quarantine.replace_partitions
+    )
+    events.empty_days(bad_days - event_days)
+    quarantine.empty_days(event_days - bad_days)
+    return events
+
 
+def sort_out_lines(
+    lines: DataFrame,
+    write_events: Callable[[DataFrame], None],
+    write_bad_lines: Callable[[DataFrame], None],
+) -> tuple[set[date], set[date]]:
+    """Hand typed events to one writer and malformed lines to the other; return the days of each.
 
-def read_event_log(spark: SparkSession, root: str) -> DataFrame:
-    """Read the events of all days under a storage root, passing over malformed lines."""
-    days = logged_days(spark, root)
-    if not days:
-        return literal_rows(spark, [], DATED_EVENT)
-    events = parse_events(read_days(spark, root, days))
-    return events.where(~F.col("is_bad")).select(DATED_EVENT.names)
+    Writing the events shows which days have malformed lines, and only those are read again, so
+    the input is never cached. A large day is split over many tasks and files.
+    """
+    days = Observation()
+    parsed = parse_events(lines).drop("line").hint("rebalance", "dt")
+    observed = parsed.observe(
+        days,
+        F.expr("collect_set(if(is_bad, NULL, dt))").cast("array<string>").alias("events"),
+        F.expr("collect_set(if(is_bad, dt, NULL))").cast("array<string>").alias("bad"),
+    )
+    write_events(observed.where("NOT is_bad").drop("is_bad"))
+    event_days, bad_days = (set(map(date.fromisoformat, days.get[k])) for k in ("events", "bad"))
+    if bad_days:
+        checked = parse_user_ids(lines.where(is_any_of("dt", bad_days)))
+        write_bad_lines(checked.where("is_bad").select(lines.columns).hint("rebalance", "dt"))
+    return event_days, bad_days

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayloom.operators.reuse import cached
@@ -66,6 +66,12 @@ def destination(spark: SparkSession, name: str) -> Table:
     return Table(spark, name, TRANSFERRED_REQUEST)
 
 
+def create_destinations(spark: SparkSession, transfers: Sequence[Transfer]) -> None:
+    """Create the destination tables that don't exist yet; a transfer itself never does."""
+    for transfer in transfers:
+        destination(spark, transfer.destination_table).create_if_absent()
+
+
 def run_transfers(
     spark: SparkSession, root: str, transfers: Sequence[Transfer], quarantine_table: str
 ) -> list[TransferReport]:
@@ -107,9 +113,7 @@ def run_incrementally(
         return claims.read().join(this_run, _RUN_KEY.names, "left_semi")
 
     resuming = not claimed().isEmpty()
-    seen = store.listing()
-    if modified_before:
-        seen = seen.where(F.col("modified_at") < F.lit(str(modified_before)).cast("timestamp_ntz"))
+    seen = store.listing().where(_modified(None, modified_before))
     new = assign_files(seen, ready).join(claims.read(), ["transfer_name", "file_path"], "left_anti")
     claims.append(new.join(this_run, "transfer_name").select(CLAIMED_FILE.names))
 
@@ -136,12 +140,27 @@ def current_requests(spark: SparkSession, name: str) -> KeyedTable:
     return KeyedTable(spark, name, schema, "unique_key", newest_by)
 
 
-def merge_requests(files: DataFrame, transfers: Sequence[Transfer], table: str) -> KeyedTable:
-    """Upsert the requests that the transfers would load from a delivery of files."""
-    requests = current_requests(files.sparkSession, table)
+def merge_requests(
+    spark: SparkSession,
+    root: str,
+    transfers: Sequence[Transfer],
+    table: str,
+    modified_from: datetime | None = None,
+    modified_before: datetime | None = None,
+) -> None:
+    """Upsert by unique_key the requests that the transfers would load; see `current_requests`.
+
+    The two UTC times narrow the delivery to the files modified between them.
+    """
+    files = open_store(spark, root).read(cut_lines).where(_modified(modified_from, modified_before))
     lines = loaded_lines(judge_lines(assign_files(files, transfers)))
-    requests.upsert(lines.drop("transfer_name"))
-    return requests
+    current_requests(spark, table).upsert(lines.drop("transfer_name"))
+
+
+def _modified(since: datetime | None, before: datetime | None) -> Column:
+    bounds = {">=": since, "<": before}
+    tests = [f"modified_at {sign} TIMESTAMP_NTZ '{time}'" for sign, time in bounds.items() if time]
+    return F.expr(" AND ".join(["true", *tests]))
 
 
 def _check_destinations(

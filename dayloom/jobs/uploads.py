@@ -72,10 +72,12 @@ def publish_latest(
     candidates = fetch_csv_files(accepted.groupBy("file_path").agg(newest), store)
     winner = sound_files(candidates).agg(F.max("notice")).first()[0]
     current = history.read().agg(newest).first()[0]
-    if winner and (current is None or winner > current):
-        published = literal_rows(spark, [winner.asDict()], PUBLISHED_UPLOAD)
-        tagged = tag_files(parse_files(open_store(spark, store).fetch(published)), tag)
-        write_csv_files(tagged.withColumn("file_path", F.lit(SNAPSHOT_NAME)), output_folder)
-        history.append(published)
-        current = winner
-    return current and current.file_path
+    if winner is None or (current is not None and current >= winner):
+        return current.file_path if current else None
+
+    published = literal_rows(spark, [winner.asDict()], PUBLISHED_UPLOAD)
+    file = open_store(spark, store).fetch(published).where(F.col("file_path") == winner.file_path)
+    tagged = tag_files(parse_files(file), tag)
+    write_csv_files(tagged.withColumn("file_path", F.lit(SNAPSHOT_NAME)), output_folder)
+    history.append(published)
+    return winner.file_path

@@ -50,5 +50,5 @@ def replace_clean_users(users: DataFrame, table: str) -> Table:
 def store_daily_sketches(events: DataFrame, table: str) -> Table:
     """Store a bounded summary of the users of each day in `events`; other days stay."""
     sketches = Table(events.sparkSession, table, DAILY_SKETCH, ("dt",)).create_if_absent()
-    sketches.replace_partitions(daily_sketches(events))
+    sketches.replace_small_partitions(daily_sketches(events))
     return sketches

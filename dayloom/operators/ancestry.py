@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from dayloom.workspace import materialize
 
+_JUMPS_PER_PASS = 3
+
 
 def find_roots(links: DataFrame) -> DataFrame:
     """Add root_id, depth and root_found to rows of a distinct `id` and its `parent`.
@@ -12,9 +14,9 @@ def find_roots(links: DataFrame) -> DataFrame:
     The root is the first id on the way up that has no parent, or no row (root_found is false
     then). A walk that runs into a loop has no root and no depth.
 
-    Every pass lets each unfinished walk adopt the progress of the id it has reached, which
-    doubles its length: depth d takes about log2(d) passes. While a finite walk is unfinished,
-    some walk finishes in every pass, so after a pass that finishes none only loops are left.
+    In a jump, a walk adopts the progress of the id it has reached. A pass of three jumps makes
+    every unfinished walk four times as long, so depth d takes about log4(d) passes. While a
+    finite walk is unfinished, every pass finishes one; after a pass without, only loops are left.
     """
     top = F.col("parent").isNull()
     walks, unfinished, _ = _save(
@@ -29,7 +31,10 @@ def find_roots(links: DataFrame) -> DataFrame:
     is_finished = F.col("root_found").isNotNull()
     finished, walking = walks.where(is_finished), walks.where(~is_finished)
     while unfinished:
-        walks, unfinished, arrived = _save(_jump(walking, finished.unionByName(walking)))
+        all_walks = finished.unionByName(walking)
+        for _ in range(_JUMPS_PER_PASS):
+            walking = _jump(walking, all_walks)
+        walks, unfinished, arrived = _save(walking)
         finished = finished.unionByName(walks.where(is_finished))
         walking = walks.where(~is_finished)
         if not arrived:
@@ -39,9 +44,9 @@ def find_roots(links: DataFrame) -> DataFrame:
 
 
 def _jump(walking: DataFrame, all_walks: DataFrame) -> DataFrame:
-    """Extend each walk by that of the id it has reached.
+    """Extend each walk by that of the id it has reached; a finished walk stays as it is.
 
-    Both sides are plain scans, so adaptive execution can split an id that very many walks reach.
+    Neither side is aggregated, so adaptive execution can split an id that very many walks reach.
     """
     onward = F.struct("root_id", "depth", "root_found").alias("onward")
     reached = all_walks.select(F.col("id").alias("root_id"), onward)

@@ -1,4 +1,4 @@
-"""Grouping by a key that may hold a large share of all rows."""
+"""Grouping and distributing rows by a key that may hold a large share of them."""
 
 from collections.abc import Sequence
 
@@ -10,14 +10,23 @@ from dayloom.functions.names import identifier
 _COPIES_PER_BLOCK = 1_000
 
 
-def newest_per_key(rows: DataFrame, key: str, newest_by: Sequence[str]) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal a few rows that each stand for much work out to all cores.
+
+    Adaptive execution goes by bytes, and would leave them to a single task.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def newest_per_key(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
     """Keep for each key the whole row that is greatest by `newest_by`, null being least.
 
     As an aggregate this picks a winner in every task before the shuffle, so a hot key sends one
     row per task.
     """
     row = F.struct(*map(identifier, rows.columns))
-    return rows.groupBy(key).agg(F.max_by(row, F.struct(*newest_by)).alias("row")).select("row.*")
+    newest = F.max_by(row, F.struct(*newest_by)).alias("row")
+    return rows.groupBy(*keys).agg(newest).select("row.*")
 
 
 def cogroup(key: str, **sides: DataFrame) -> GroupedData:

@@ -8,17 +8,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
+from dayloom.errors import SchemaMismatch
 from dayloom.functions import csv
 from dayloom.functions.sketches import estimate_distinct, fingerprint
 from dayloom.functions.values import parse_value
-from dayloom.schemas import BIGINT, BOOLEAN, DOUBLE
+from dayloom.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, optional
 from dayloom.sources.csv_files import sound_files, text_records
 
 # The types that inference tries, narrowest first.
 _INFERRED_TYPES = (BIGINT, DOUBLE, BOOLEAN)
 
+# More names than this mean that the files have no real headers, and inference gives up.
+_MAX_COLUMNS = 10_000
+
 
 def preview(parsed: DataFrame, records: int = 5) -> DataFrame:
     """Show the first records of every file, in file order."""
@@ -32,19 +36,19 @@ def infer_types(parsed: DataFrame) -> DataFrame:
 
     Empty fields say nothing about the type. Any other column is a string.
     """
-    value = F.col("value")
-    inferred = F.when(F.count(value) == 0, "string")
-    for kind in _INFERRED_TYPES:
-        all_fit = F.count(parse_value(value, kind)) == F.count(value)
-        inferred = inferred.when(all_fit, kind.simpleString())
-    return (
-        _cells(parsed, F.col("header"))
-        .groupBy("file_path", "column_no", "column_name")
-        .agg(
-            inferred.otherwise("string").alias("inferred_type"),
-            F.count(value).alias("filled_values"),
-        )
-    )
+    columns = _cells(parsed, F.col("header")).groupBy("file_path", "column_no", "column_name")
+    return columns.agg(_inferred_type(), F.count("value").alias("filled_values"))
+
+
+def infer_schema(parsed: DataFrame) -> StructType:
+    """Infer one schema for all files together, with a column for every non-empty header name."""
+    columns = _named_cells(parsed).where("column_name != ''").groupBy("column_name")
+    types = columns.agg(F.min("column_no").alias("place"), _inferred_type())
+    rows = types.orderBy("place", "column_name").take(_MAX_COLUMNS + 1)
+    if len(rows) > _MAX_COLUMNS:
+        raise SchemaMismatch(f"the files have over {_MAX_COLUMNS} different header names")
+    kinds = {kind.simpleString(): kind for kind in (*_INFERRED_TYPES, STRING)}
+    return optional(**{row.column_name: kinds[row.inferred_type] for row in rows})
 
 
 def profile_columns(parsed: DataFrame) -> DataFrame:
@@ -52,12 +56,9 @@ def profile_columns(parsed: DataFrame) -> DataFrame:
 
     `distinct_values` and `median_length` are estimates from sketches, the rest is exact.
     """
-    first_names = F.transform(
-        "header", lambda name, index: F.when(F.array_position("header", name) == index + 1, name)
-    )
-    cells = _cells(parsed, first_names).where(F.col("column_name").isNotNull())
     length = F.length("value").cast("bigint")
-    return cells.groupBy("column_name").agg(
+    columns = _named_cells(parsed).groupBy("column_name")
+    return columns.agg(
         F.count_if("in_record").alias("records"),
         F.count("value").alias("filled_values"),
         F.max(length).alias("max_length"),
@@ -69,19 +70,15 @@ def profile_columns(parsed: DataFrame) -> DataFrame:
 def header_drift(parsed: DataFrame, expected: Sequence[str]) -> DataFrame:
     """List the distinct headers and how each differs from the `expected` names."""
     names = F.lit(list(expected))
-    return (
-        sound_files(parsed)
-        .groupBy("header")
-        .agg(
-            F.array_except(names, "header").alias("missing_columns"),
-            F.filter("header", lambda name: ~F.array_contains(names, name)).alias("extra_columns"),
-            (F.array_intersect("header", names) != F.array_intersect(names, "header")).alias(
-                "reordered"
-            ),
-            F.count_if(F.col("part_no") == 0).alias("files"),
-            F.sum(F.array_size("records")).alias("records"),
-            F.min("modified_at").alias("first_seen"),
-        )
+    reordered = F.array_intersect("header", names) != F.array_intersect(names, "header")
+    layouts = sound_files(parsed).groupBy("header")
+    return layouts.agg(
+        F.array_except(names, "header").alias("missing_columns"),
+        F.filter("header", lambda name: ~F.array_contains(names, name)).alias("extra_columns"),
+        reordered.alias("reordered"),
+        F.count_if(F.col("part_no") == 0).alias("files"),
+        F.sum(F.array_size("records")).alias("records"),
+        F.min("modified_at").alias("first_seen"),
     )
 
 
@@ -110,6 +107,24 @@ def validate_files(parsed: DataFrame, checked: StructField) -> DataFrame:
     return files.agg(*(F.sum(F.array_size(rows)).alias(name) for name, rows in counted.items()))
 
 
+def _inferred_type() -> Column:
+    """Aggregate cells into the name of the narrowest type that all their values fit."""
+    value = F.col("value")
+    inferred = F.when(F.count(value) == 0, "string")
+    for kind in _INFERRED_TYPES:
+        all_fit = F.count(parse_value(value, kind)) == F.count(value)
+        inferred = inferred.when(all_fit, kind.simpleString())
+    return inferred.otherwise("string").alias("inferred_type")
+
+
+def _named_cells(parsed: DataFrame) -> DataFrame:
+    """Return the cells that a lookup by name finds: those under a name's first place."""
+    first_names = F.transform(
+        "header", lambda name, index: F.when(F.array_position("header", name) == index + 1, name)
+    )
+    return _cells(parsed, first_names).where(F.col("column_name").isNotNull())
+
+
 def _cells(parsed: DataFrame, names: Column) -> DataFrame:
     """Return one row per record and column; a file without records keeps one row per column."""
     files = sound_files(parsed).select("file_path", names.alias("names"), "records")

@@ -21,12 +21,10 @@ def all_queries() -> dict[str, Query]:
     return {name: query for each in modules for name, query in inspect.getmembers(each, _is_query)}
 
 
-def duckdb_statements() -> dict[str, str]:
-    """Return by query name the SQL in `sql/` that says, for DuckDB, what the query returns."""
-    return {
-        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for file in sorted((files(__name__) / "sql").iterdir(), key=lambda file: file.name)
-    }
+def duckdb_sql(name: str) -> str | None:
+    """Return the statement in `sql/` that says, for DuckDB, what a query returns, if it has one."""
+    file = files(__name__) / "sql" / f"{name}.sql"
+    return file.read_text(encoding="utf-8") if file.is_file() else None
 
 
 def _is_query(member: object) -> bool:

@@ -5,14 +5,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayloom.jobs.event_log import load_event_log, read_event_log
+from dayloom.jobs.event_log import load_event_log
 from dayloom.operators.columns import first_columns
 from dayloom.operators.row_index import with_row_index
 from dayloom.plans import log_checks
 from dayloom.plans.users import event_users
 from dayloom.schemas import USER_ID
 from dayloom.sinks.event_log import write_event_log
-from dayloom.sources.event_log import archived_log_lines, parse_user_ids, read_archive
+from dayloom.sources.event_log import (
+    archived_log_lines,
+    parse_user_ids,
+    read_archive,
+    read_exported_events,
+)
 from dayloom.sources.tables import read_table, table_path
 from dayloom.streaming.events import ingest_events, landed_events, landed_quarantine
 from dayloom.streaming.replay import replay_with_restart
@@ -30,7 +35,7 @@ def event_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the warehouse's events as day folders of gzip JSON lines, and read them back."""
     root = Workspace(spark).path("storage")
     write_event_log(read_table(spark, data_dir, "work_events"), root)
-    return read_event_log(spark, root)
+    return read_exported_events(spark, root)
 
 
 def run_date_folders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dayloom.sinks.files import write_files
+from dayloom.jobs.file_stores import unpack_files
 from dayloom.sources.csv_files import read_csv_files, text_records
-from dayloom.sources.files import open_store
 from dayloom.sources.storage import make_folder
 from dayloom.sources.tables import table_path
 from dayloom.workspace import Workspace
@@ -13,7 +12,7 @@ from dayloom.workspace import Workspace
 def unpack(spark: SparkSession, data_dir: str, table: str) -> str:
     """Lay the files of a packed table out under their paths in a fresh folder, and return it."""
     folder = Workspace(spark).path(table)
-    write_files(open_store(spark, table_path(data_dir, table)).read(), folder)
+    unpack_files(spark, table_path(data_dir, table), folder)
     return folder
 
 

@@ -5,15 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from dayloom.jobs.csv_tables import export_csv, load_csv_table, read_csv_export
 from dayloom.plans.csv_reports import profile_columns
 from dayloom.plans.forum import thread_roots
+from dayloom.schemas import FORUM_POST
 from dayloom.sources.csv_files import read_csv_files, reassemble_records
 from dayloom.sources.files import open_store
-from dayloom.sources.tables import read_table, spread_if_small, table_path
+from dayloom.sources.tables import read_parquet, table_path
 from dayloom.workspace import Workspace
 
 
 def comment_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the forum exports into a typed table, every record whole, and return it."""
-    return load_csv_table(spark, _store(data_dir), Workspace(spark).table("posts")).read()
+    table = Workspace(spark).table("posts")
+    return load_csv_table(spark, _store(data_dir), table, FORUM_POST).read()
 
 
 def csv_record_reassembly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +36,8 @@ def comment_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_export_readback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the documents as standard CSV, and return them as read back from it."""
     folder = Workspace(spark).path("export")
-    documents = read_table(spark, data_dir, "documents")
-    export_csv(spread_if_small(documents, table_path(data_dir, "documents"), "doc_id"), folder)
+    documents = read_parquet(spark, table_path(data_dir, "documents"), spread_by=["doc_id"])
+    export_csv(documents, folder)
     return read_csv_export(spark, folder, documents.schema)
 
 

@@ -59,10 +59,10 @@ def bulk_transfer_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def service_request_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the exports, in two deliveries, into a table with the newest state of each request."""
     table = Workspace(spark).table("current_requests")
-    files, transfers = open_store(spark, _store(data_dir)).read(), _settings(spark, data_dir)
-    early = F.expr(f"modified_at < TIMESTAMP_NTZ '{FIRST_CUTOFF}'")
-    jobs.merge_requests(files.where(early), transfers, table)
-    return jobs.merge_requests(files.where(~early), transfers, table).read().drop("modified_at")
+    root, transfers = _store(data_dir), _settings(spark, data_dir)
+    jobs.merge_requests(spark, root, transfers, table, modified_before=FIRST_CUTOFF)
+    jobs.merge_requests(spark, root, transfers, table, modified_from=FIRST_CUTOFF)
+    return jobs.current_requests(spark, table).read().drop("modified_at")
 
 
 def _store(data_dir: str) -> str:

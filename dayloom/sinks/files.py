@@ -16,6 +16,7 @@ from dayloom.sources import storage
 STANDARD_CSV = {
     "header": "true",
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -34,7 +35,7 @@ def write_csv_shards(rows: DataFrame, folder: str, mode: str = "errorifexists")
 
     Every value is quoted, because the writer wouldn't quote a lone carriage return by itself.
     """
-    rows.write.options(**STANDARD_CSV).csv(folder, mode=mode, quoteAll=True, lineSep="\n")
+    rows.write.options(**STANDARD_CSV).csv(folder, mode=mode, quoteAll=True)
 
 
 def write_csv_files(files: DataFrame, folder: str) -> None:

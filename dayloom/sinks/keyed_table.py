@@ -54,12 +54,13 @@ class KeyedTable:
         """
         keyed = delivery.where(F.col(self._key).isNotNull())
         bucket = F.pmod(F.xxhash64(self._key), F.lit(self._buckets)).cast("int")
-        with cached(self._newest(keyed).withColumn(_BUCKET, bucket)) as changes:
+        with cached(self._newest(keyed.withColumn(_BUCKET, bucket))) as changes:
             touched = changes.agg(F.collect_set(_BUCKET)).first()[0]
             if touched:
                 stored = self._table.read().where(F.col(_BUCKET).isin(touched))
-                merged = self._newest(changes.unionByName(stored))
-                self._table.replace_partitions(merged.hint("rebalance", _BUCKET))
+                # One shuffle both pairs the rows of a key and lays the buckets out for writing.
+                paired = changes.unionByName(stored).repartitionByRange(_BUCKET, self._key)
+                self._table.replace_partitions(self._newest(paired))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return newest_per_key(rows, self._key, self._newest_by)
+        return newest_per_key(rows, [_BUCKET, self._key], self._newest_by)

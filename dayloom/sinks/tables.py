@@ -9,6 +9,8 @@ from pyspark.sql.types import StructField, StructType
 
 from dayloom.errors import SchemaMismatch, TableExists
 from dayloom.functions.names import identifier, string_literal
+from dayloom.operators.groups import spread
+from dayloom.sources.storage import any_match
 
 
 @dataclass(frozen=True)
@@ -17,6 +19,9 @@ class Table:
 
     Every write checks the names and types of the columns first. Parquet tables don't enforce
     NOT NULL, so every write also fails, before it commits, on a null in a required column.
+
+    Without a metastore Spark forgets its tables on exit but keeps their folders. Such a table is
+    registered again when it is next used.
     """
 
     spark: SparkSession
@@ -25,8 +30,15 @@ class Table:
     partitioned_by: tuple[str, ...] = ()
 
     def exists(self) -> bool:
-        """Tell whether the catalog knows the table."""
-        return self.spark.catalog.tableExists(self.name)
+        """Tell whether the table exists."""
+        if self.spark.catalog.tableExists(self.name):
+            return True
+        folder = self._folder_without_metastore()
+        if folder:
+            self._declare(f"LOCATION {string_literal(folder)}")
+            if self.partitioned_by:
+                self.spark.catalog.recoverPartitions(self.name)
+        return folder is not None
 
     def read(self) -> DataFrame:
         """Read what the table holds now, with the columns in declared order."""
@@ -35,11 +47,8 @@ class Table:
 
     def create_if_absent(self) -> "Table":
         """Create the table empty unless it exists, and return it."""
-        partitions = f"PARTITIONED BY ({self._partition_list})" if self.partitioned_by else ""
-        columns = self.schema.toDDL()
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {partitions}"
-        )
+        if not self.exists():
+            self._declare()
         return self
 
     def create(self, rows: DataFrame) -> None:
@@ -56,6 +65,10 @@ class Table:
         """Add `rows` to the table, which must exist."""
         self._insert(f"INSERT INTO {self.name}", rows)
 
+    def replace_rows(self, rows: DataFrame) -> None:
+        """Replace all rows of the table, which must exist."""
+        self._insert(f"INSERT OVERWRITE {self.name}", rows)
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows`; all others stay."""
         self._insert(
@@ -64,6 +77,10 @@ class Table:
             rows,
         )
 
+    def replace_small_partitions(self, rows: DataFrame) -> None:
+        """Do the same for summaries of a few rows per partition, writing their files in parallel."""
+        self.replace_partitions(spread(rows, *self.partitioned_by))
+
     def empty_days(self, days: Iterable[date]) -> None:
         """Overwrite with no rows those of `days` that a table stored by day has."""
         (column,) = self.partitioned_by
@@ -88,13 +105,34 @@ class Table:
     def _partition_list(self) -> str:
         return ", ".join(map(identifier, self.partitioned_by))
 
+    def _declare(self, location: str = "") -> None:
+        partitions = f"PARTITIONED BY ({self._partition_list})" if self.partitioned_by else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) "
+            f"USING parquet {partitions} {location}"
+        )
+
+    def _folder_without_metastore(self) -> str | None:
+        """Return the table's default folder, if the session has no metastore and it exists."""
+        if self.spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            return None
+        catalog = self.spark.catalog
+        database, _, table = self.name.rpartition(".")
+        database = database or catalog.currentDatabase()
+        if not catalog.databaseExists(database):
+            return None
+        folder = f"{catalog.getDatabase(database).locationUri}/{table.lower()}"
+        return folder if any_match(self.spark, folder) else None
+
     def _guarded(self, rows: DataFrame) -> DataFrame:
         self.check(rows)
         return rows.selectExpr(*map(_refusing_nulls, self.schema))
 
     def _save(self, rows: DataFrame, mode: str) -> None:
         partitions = list(self.partitioned_by) or None
-        self._guarded(rows).write.saveAsTable(self.name, "parquet", mode, partitions)
+        folder = self._folder_without_metastore()
+        options = {"path": folder} if folder else {}
+        self._guarded(rows).write.saveAsTable(self.name, "parquet", mode, partitions, **options)
 
     def _insert(self, statement: str, rows: DataFrame) -> None:
         rows.sparkSession.sql(f"{statement} BY NAME TABLE {{rows}}", rows=self._guarded(rows))

@@ -39,14 +39,14 @@ def parse_files(files: DataFrame, charset: str = UTF_8) -> DataFrame:
     """
     text, records, header = F.col("_text"), F.col("_records"), F.col("_header")
     fault = (
-        F.when(F.col("content").isNull(), "missing")
-        .when(text.isNull(), "undecodable")
+        F.when(text.isNull(), "undecodable")
         .when(F.size(records) == 0, "no_header")
         .when(~csv.quotes_closed(F.try_element_at(records, F.lit(-1))), "open_quote")
         .when(~csv.fits_width(text, F.size(header)), "long_record")
     )
     judged = (
         as_parts(files)
+        .withColumn("known_fault", F.expr("if(content IS NULL, 'missing', known_fault)"))
         .withColumn("_text", decode(F.col("content"), charset))
         .withColumn("_text", drop_byte_order_mark(text))
         .withColumn("_records", csv.split_records(text))

@@ -1,27 +1,35 @@
 """The event log: gzip JSON lines under `data/events/YYYYMMDD/*.json.gz` of a storage root.
 
 The log comes as those files or as an archive, a table with one row per line (folder, file_name,
-line_no, arrived_at, line). Either gives *log lines*: rows with `dt`, `file_name` and `line`.
+line_no, arrived_at, line). Either gives *log lines*: dt, file_name, arrived_at and line.
 """
 
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dayloom.errors import InvalidRunDate, NoInputFiles
-from dayloom.functions.dates import folder_date, folder_name, from_micros, parse_run_date
-from dayloom.schemas import LOGGED_EVENT, USER_ID
+from dayloom.functions.dates import (
+    date_literal,
+    folder_date,
+    folder_name,
+    from_micros,
+    parse_run_date,
+)
+from dayloom.schemas import DATE, EVENT, LOGGED_EVENT, USER_ID, joined, optional
 from dayloom.sources import storage
 from dayloom.sources.json_lines import holds_string, parse_json_lines
-from dayloom.sources.tables import file_stream, spread_if_small, stream_parquet
+from dayloom.sources.tables import file_stream, literal_rows, read_parquet, stream_parquet
+from dayloom.sources.text import line_numbers
 
 EVENTS_FOLDER = "data/events"
 LOG_ENDING = ".json.gz"
 
+_LOG_FILES = f"*{LOG_ENDING}"
 _ARCHIVE_KEY = ("folder", "file_name", "line_no")
 
 # How the JSON values that are neither strings nor integers begin when they are read as text.
@@ -53,14 +61,47 @@ def logged_days(
 def read_day(spark: SparkSession, root: str, day: date) -> DataFrame:
     """Read one day's log lines, or raise `NoInputFiles`."""
     if not _has_files(spark, root, day):
-        raise NoInputFiles(f"no files match {day_folder(root, day)}/*{LOG_ENDING}")
-    return read_days(spark, root, [day]).withColumn("dt", F.lit(day.isoformat()).cast("date"))
+        raise NoInputFiles(f"no files match {day_folder(root, day)}/{_LOG_FILES}")
+    return read_days(spark, root, [day]).withColumn("dt", date_literal(day))
 
 
-def read_days(spark: SparkSession, root: str, days: Sequence[date]) -> DataFrame:
-    """Read the log lines of some `logged_days`; no other folder is listed or opened."""
+def read_days(
+    spark: SparkSession, root: str, days: Sequence[date], large_file_bytes: int = 128 * 2**20
+) -> DataFrame:
+    """Read the numbered log lines of some `logged_days`; no other folder is listed or opened.
+
+    A gzip file can only be unpacked by one task. Parsing costs far more than that, so the lines
+    of a large file are then dealt out to many.
+    """
     folders = [day_folder(root, day) for day in days]
-    return _with_origin(spark.read.text(folders, lineSep="\n", pathGlobFilter=f"*{LOG_ENDING}"))
+    text = spark.read.text(folders, lineSep="\n", pathGlobFilter=_LOG_FILES)
+    is_large = F.col("_metadata.file_size") > large_file_bytes
+    columns = [*_log_line_columns(), line_numbers().alias("line_no")]
+    large = text.where(is_large).select(columns).hint("rebalance")
+    return text.where(~is_large).select(columns).union(large)
+
+
+def read_log(
+    spark: SparkSession, root: str, first: str | None = None, last: str | None = None
+) -> DataFrame:
+    """Read the log lines of a range of days, by default all, or raise `NoInputFiles`."""
+    days = logged_days(spark, root, first, last)
+    if not days:
+        raise NoInputFiles(f"{events_folder(root)} has no log files for those days")
+    return read_days(spark, root, days)
+
+
+def read_exported_events(spark: SparkSession, root: str) -> DataFrame:
+    """Read all events of a log that is known to be well-formed, such as an export.
+
+    This is Spark's own JSON reader: faster than `parse_events`, but a malformed line fails it.
+    """
+    folders = [day_folder(root, day) for day in logged_days(spark, root)]
+    if not folders:
+        return literal_rows(spark, [], joined(optional(dt=DATE), EVENT))
+    logged = spark.read.json(folders, LOGGED_EVENT, mode="FAILFAST", pathGlobFilter=_LOG_FILES)
+    events = logged.select(_folder_day(), "*")
+    return events.withColumn("event_timestamp", from_micros(F.col("event_timestamp")))
 
 
 def stream_log(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
@@ -68,28 +109,18 @@ def stream_log(spark: SparkSession, root: str, max_files: int | None = None) ->
     reader = file_stream(spark)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    text = reader.text(f"{events_folder(root)}/*", lineSep="\n", pathGlobFilter=f"*{LOG_ENDING}")
-    return _with_origin(text).where(F.col("dt").isNotNull())
-
-
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Add `line_no` to log lines just read from files.
-
-    A gzip file can't be split, so its lines reach one task in order.
-    """
-    in_file_order = Window.partitionBy("dt", "file_name").orderBy("line_no")
-    placed = lines.withColumn("line_no", F.monotonically_increasing_id())
-    return placed.withColumn("line_no", F.row_number().over(in_file_order).cast("bigint"))
+    text = reader.text(f"{events_folder(root)}/*", lineSep="\n", pathGlobFilter=_LOG_FILES)
+    return text.select(_log_line_columns()).where(F.col("dt").isNotNull())
 
 
 def read_archive(spark: SparkSession, location: str) -> DataFrame:
     """Read an archive so that all cores share the parsing of its lines."""
-    return spread_if_small(spark.read.parquet(location), location, *_ARCHIVE_KEY)
+    return read_parquet(spark, location, spread_by=_ARCHIVE_KEY)
 
 
 def stream_archive(spark: SparkSession, location: str) -> DataFrame:
     """Read an archive as a stream."""
-    return spread_if_small(stream_parquet(spark, location), location, *_ARCHIVE_KEY)
+    return stream_parquet(spark, location, spread_by=_ARCHIVE_KEY)
 
 
 def archived_log_lines(archive: DataFrame) -> DataFrame:
@@ -121,11 +152,18 @@ def _user_id() -> Column:
 
 
 def _has_files(spark: SparkSession, root: str, day: date) -> bool:
-    return storage.any_match(spark, f"{day_folder(root, day)}/*{LOG_ENDING}")
+    return storage.any_match(spark, f"{day_folder(root, day)}/{_LOG_FILES}")
+
+
+def _log_line_columns() -> list[Column]:
+    return [
+        _folder_day(),
+        F.col("_metadata.file_name"),
+        from_micros(F.unix_micros("_metadata.file_modification_time")).alias("arrived_at"),
+        F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"),
+    ]
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
+def _folder_day() -> Column:
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    value = F.col("value")
-    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    return text.select(folder_date(folder).alias("dt"), "_metadata.file_name", line.alias("line"))
+    return folder_date(folder).alias("dt")

@@ -14,16 +14,14 @@ from pyspark.sql import functions as F
 
 from dayloom.functions.dates import from_micros
 from dayloom.functions.paths import decode_path
-from dayloom.sources.parts import Cutter, as_parts
+from dayloom.operators.groups import spread
+from dayloom.sources.parts import Cutter, as_parts, part_bytes
 from dayloom.sources.ranges import locate_files, read_ranges
 from dayloom.sources.storage import is_file, qualified
-from dayloom.sources.tables import TASK_BYTES, file_stream, spread_if_small, stream_parquet
+from dayloom.sources.tables import file_stream, read_parquet, stream_parquet
 
-# The session setting for the size above which a loose file is cut, and of its parts.
-PART_BYTES_SETTING = "spark.dayloom.files.partBytes"
-_PART_BYTES = 32 * 2**20
-
-# What opening one file costs, in bytes that could have been processed instead.
+# The bytes that one task should get, and how many of them opening a file is worth.
+_TASK_BYTES = 128 * 2**20
 _OPEN_COST_BYTES = 2**16
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -71,27 +69,24 @@ class PackedFiles(FileStore):
 
     def listing(self) -> DataFrame:
         size = "bigint(octet_length(content)) AS size_bytes"
-        return self._rows.selectExpr("file_path", "modified_at", size)
+        return read_parquet(self.spark, self.location).selectExpr("file_path", "modified_at", size)
 
     def read(self, cut: Cutter | None = None) -> DataFrame:
-        return spread_if_small(self._rows, self.location, "file_path")
+        return read_parquet(self.spark, self.location, spread_by=["file_path"])
 
     def fetch(self, wanted: DataFrame, cut: Cutter | None = None) -> DataFrame:
         # An outer join could not broadcast `wanted`, however small, and would always shuffle the
         # contents. Split in two, only the list of paths has to be shuffled.
         found = wanted.join(self.read(), "file_path")
-        missing = wanted.join(self._rows.select("file_path"), "file_path", "left_anti")
+        paths = self.spark.read.schema("file_path string").parquet(self.location)
+        missing = wanted.join(paths, "file_path", "left_anti")
         return found.unionByName(missing, allowMissingColumns=True)
 
     def watch(self) -> DataFrame:
-        return stream_parquet(self.spark, self.location)
+        return stream_parquet(self.spark, self.location, spread_by=["file_path"])
 
     def read_batch(self, batch: DataFrame, cut: Cutter | None = None) -> DataFrame:
-        return spread_if_small(batch, self.location, "file_path")
-
-    @cached_property
-    def _rows(self) -> DataFrame:
-        return self.spark.read.parquet(self.location).select("file_path", "modified_at", "content")
+        return batch
 
 
 class LooseFiles(FileStore):
@@ -116,8 +111,8 @@ class LooseFiles(FileStore):
         def read_whole(files: DataFrame, tasks: int, tiny: bool) -> DataFrame:
             return self._read(files.selectExpr("*", "0L AS start", "size_bytes AS end"), tasks)
 
-        spread = wanted.repartition(self.spark.sparkContext.defaultParallelism, "file_path")
-        return self._whole_and_parts(locate_files(spread, self._folder), read_whole, cut)
+        located = locate_files(spread(wanted, "file_path"), self._folder)
+        return self._whole_and_parts(located, read_whole, cut)
 
     def watch(self) -> DataFrame:
         reader = file_stream(self.spark).format("binaryFile").schema(_BINARY_FILE)
@@ -153,19 +148,19 @@ class LooseFiles(FileStore):
         cut: Cutter | None,
     ) -> DataFrame:
         """Measure the files; read whole those that fit a part, and have the others cut."""
-        part_bytes = int(self.spark.conf.get(PART_BYTES_SETTING, str(_PART_BYTES)))
+        limit = part_bytes(self.spark)
         sizes = files.selectExpr("count(*)", "sum(size_bytes)", "max(size_bytes)").first()
         count, total, largest = (value or 0 for value in sizes)
         opening = count * _OPEN_COST_BYTES
-        tasks = max(self.spark.sparkContext.defaultParallelism, (total + opening) // TASK_BYTES)
+        tasks = max(self.spark.sparkContext.defaultParallelism, (total + opening) // _TASK_BYTES)
 
-        if cut is None or largest <= part_bytes:
+        if cut is None or largest <= limit:
             rows = read_whole(files, tasks, total < opening)
         else:
-            is_large = F.expr(f"coalesce(size_bytes, 0) > {part_bytes}")
-            starts = f"explode(sequence(0L, size_bytes - 1, {part_bytes})) AS start"
+            is_large = F.expr(f"coalesce(size_bytes, 0) > {limit}")
+            starts = f"explode(sequence(0L, size_bytes - 1, {limit})) AS start"
             ranges = files.where(is_large).drop("content").selectExpr("*", starts)
-            ranges = ranges.selectExpr("*", f"start + {part_bytes} AS end")
+            ranges = ranges.selectExpr("*", f"start + {limit} AS end")
             parts = cut(ranges, lambda some: self._read(some, tasks))
             whole = read_whole(files.where(~is_large), tasks, total < opening)
             rows = as_parts(whole).unionByName(as_parts(parts), allowMissingColumns=True)

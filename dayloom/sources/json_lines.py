@@ -30,7 +30,8 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     clean, is_bad = F.col("_clean"), F.col("is_bad")
     rows = with_computed(lines, _envelope=_parse_enveloped(line, schema))
     rows = rows.withColumn("_clean", _is_clean(envelope))
-    rows = rows.withColumn("is_bad", ~clean & ~_is_clean(_parse_enveloped(line, StructType())))
+    is_object = _is_clean(_parse_enveloped(F.when(~clean, line), StructType()))
+    rows = rows.withColumn("is_bad", ~(clean | is_object))
     record = F.get(envelope["_values"], 0)
     values = {
         field.name: F.when(clean, record[field.name]).when(~is_bad, _parse_field(line, field))

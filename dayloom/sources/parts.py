@@ -11,7 +11,7 @@ range, never the text.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dayloom.functions import csv
@@ -22,6 +22,8 @@ from dayloom.functions.text import count_line_feeds
 RangeReader = Callable[[DataFrame], DataFrame]
 Cutter = Callable[[DataFrame, RangeReader], DataFrame]
 
+PART_BYTES_SETTING = "spark.dayloom.files.partBytes"
+
 # The columns of a part, with their values for a whole file.
 PART_COLUMNS = {"part_no": "0", "rows_before": "0L", "known_fault": "string(NULL)"}
 
@@ -30,6 +32,11 @@ PART_COLUMNS = {"part_no": "0", "rows_before": "0L", "known_fault": "string(NULL
 _BYTEWISE = "ISO-8859-1"
 
 
+def part_bytes(spark: SparkSession) -> int:
+    """Return the size above which a file is cut. Parsing a part takes ten times that in memory."""
+    return int(spark.conf.get(PART_BYTES_SETTING, str(4 * 2**20)))
+
+
 def as_parts(files: DataFrame) -> DataFrame:
     """Give rows of whole files the columns of parts; parts stay as they are."""
     absent = [name for name in PART_COLUMNS if name not in files.columns]

@@ -1,16 +1,17 @@
-"""Parquet tables in a data folder, and small tables made from Python values."""
+"""Parquet tables, and small tables made from Python values."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from dayloom.sources.storage import stored_bytes
-
-TASK_BYTES = 128 * 2**20
+from dayloom.operators.groups import spread
+from dayloom.sources.storage import open_folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,39 +21,50 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the table `name` of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return read_parquet(spark, table_path(data_dir, name))
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """Return a reader of arriving files that takes each of them, whatever its date.
+def read_parquet(spark: SparkSession, location: str, spread_by: Sequence[str] = ()) -> DataFrame:
+    """Read a Parquet file or folder.
 
-    By default Spark ignores a file modified over a week before the newest that it has seen.
+    Name `spread_by` columns for rows that are costly to parse. A row group is read by one task,
+    so a table with too few of them is then spread over all cores. No other is shuffled.
     """
-    return spark.readStream.option("maxFileAge", "36500d")
+    table = spark.read.parquet(location)
+    return spread(table, *spread_by) if spread_by and _leaves_cores_idle(table) else table
 
 
-def stream_parquet(spark: SparkSession, location: str) -> DataFrame:
-    """Read a Parquet file, or a growing folder of them, as a stream."""
+def stream_parquet(spark: SparkSession, location: str, spread_by: Sequence[str] = ()) -> DataFrame:
+    """Read a Parquet file, or a growing folder of them, as a stream; see `read_parquet`."""
+    table = spark.read.parquet(location)
     # A stream's path must be a folder or a pattern; braces make a pattern of a single file.
-    parent, _, name = location.rstrip("/").rpartition("/")
-    schema = spark.read.parquet(location).schema
-    return file_stream(spark).schema(schema).parquet(f"{parent}/{{{name}}}")
+    parent, slash, name = location.rstrip("/").rpartition("/")
+    rows = file_stream(spark).schema(table.schema).parquet(f"{parent}{slash}{{{name}}}")
+    return spread(rows, *spread_by) if spread_by and _leaves_cores_idle(table) else rows
 
 
-def spread_if_small(rows: DataFrame, location: str, *keys: str) -> DataFrame:
-    """Spread rows read from `location` over all cores, if the scan alone would leave some idle.
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """Return a reader of arriving files that takes each of them, whatever its date.
 
-    A Parquet row group is read by one task, so a small table would be parsed by one core. A
-    table with a row group per core is never shuffled.
+    By default Spark ignores a file modified over a week before the newest that it has seen.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if stored_bytes(spark, location) >= cores * TASK_BYTES:
-        return rows
-    return rows.repartition(cores, *keys)
+    return spark.readStream.option("maxFileAge", "36500d")
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping], schema: StructType) -> DataFrame:
     """Make a one-partition DataFrame of bookkeeping rows, such as one per run date."""
     table = pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
     return spark.createDataFrame(table, schema).coalesce(1)
+
+
+def _leaves_cores_idle(table: DataFrame) -> bool:
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if table.rdd.getNumPartitions() > 2 * cores:
+        return False
+    files = table.inputFiles()
+    return len(files) < cores and sum(map(_row_groups, files)) < 2 * cores
+
+
+def _row_groups(file_uri: str) -> int:
+    folder, _, name = unquote(file_uri).rpartition("/")
+    return pq.read_metadata(name, filesystem=open_folder(folder)).num_row_groups

@@ -1,6 +1,11 @@
 """UTF-8 text files as rows of lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayloom.functions.text import split_lines
@@ -30,3 +35,23 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Read back what `dayloom.sinks.files.write_lines` wrote, where only LF ends a line."""
     lines = F.regexp_extract_all(F.col("content").cast("string"), F.lit(r"([^\n]*+)\n"), 1)
     return open_store(spark, folder).read(cut_unnumbered).select(F.explode(lines).alias("line"))
+
+
+def line_numbers() -> Column:
+    """Number from 1 the lines of each file, in a select right on a scan of compressed text.
+
+    A compressed file is never split, so one task sees its lines in order and can count along.
+    """
+
+    @F.arrow_udf("bigint")
+    def count_along(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        seen = Counter()
+        for files in batches:
+            numbers = []
+            for run in files.value_counts().to_pylist():
+                numbers.append(seen[run["values"]] + 1 + np.arange(run["counts"]))
+                seen[run["values"]] += run["counts"]
+            yield pa.array(np.concatenate(numbers))
+
+    # Being nondeterministic keeps filters from moving in front of the count.
+    return count_along.asNondeterministic()(F.col("_metadata.file_path"))

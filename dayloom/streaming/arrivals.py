@@ -8,11 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dayloom.jobs.file_report import FILE_REPORT, arrival_outcomes
 from dayloom.operators.reuse import cached
-from dayloom.plans.notices import accepted_files
+from dayloom.plans.notices import INGEST
 from dayloom.schemas import joined
 from dayloom.sinks.tables import Table
 from dayloom.sources.csv_files import fetch_csv_files
-from dayloom.streaming.runtime import BATCH, StreamOptions, append_once, start_batches
+from dayloom.streaming.runtime import (
+    BATCH,
+    StreamOptions,
+    append_once,
+    distinct_stream,
+    start_batches,
+)
 
 
 def arrival_log(spark: SparkSession, name: str) -> Table:
@@ -28,23 +34,22 @@ def consume_arrivals(
     log_table: str,
     load: Callable[[DataFrame, str], None],
 ) -> StreamingQuery:
-    """Fetch and parse the accepted files of each batch, and call `load(parsed, batch_name)`.
+    """Fetch and parse each batch's newly accepted files, and call `load(parsed, batch_name)`.
 
-    The log gets every skipped, missing, broken and loaded file, and doubles as the stream's
-    memory: a loaded file is never taken again, while one that failed gets a new chance with its
-    next notice. `load` must be safe to repeat for the same batch name.
+    A path is taken at its first accepted notice and never again. The log gets every skipped,
+    missing, broken and loaded file. `load` must be safe to repeat for the same batch name.
     """
     outcomes = arrival_log(arrivals.sparkSession, log_table).create_if_absent()
 
     def take_files(batch: DataFrame, batch_name: str) -> None:
-        done = outcomes.read().where("outcome = 'loaded'").where(F.col("batch") != batch_name)
-        with cached(accepted_files(batch).join(done, "file_path", "left_anti")) as wanted:
-            # Filling the cache gives the list a measured size, so Spark broadcasts a small one.
+        with cached(batch):
+            # Filling the cache gives the batch a measured size, so Spark broadcasts a small one.
+            wanted = batch.where(F.col("route") == INGEST).select("file_path")
             any_wanted = wanted.count() > 0
             with cached(fetch_csv_files(wanted, store, charset)) as parsed:
                 if any_wanted:
                     load(parsed, batch_name)
-                report = arrival_outcomes(batch, parsed).hint("rebalance")
-                append_once(outcomes, report, batch_name)
+                append_once(outcomes, arrival_outcomes(batch, parsed).hint("rebalance"), batch_name)
 
-    return start_batches(arrivals.select("file_path", "route"), take_files, options)
+    first_notices = distinct_stream(arrivals.select("file_path", "route"))
+    return start_batches(first_notices, take_files, options)

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from dayloom.functions.dates import tokyo_day
 from dayloom.jobs.dau import dau_table
 from dayloom.jobs.event_log import sort_out_lines
-from dayloom.operators.reuse import cached
 from dayloom.plans.active_users import by_user_type, count_user_days
 from dayloom.schemas import BIGINT, BOOLEAN, DATE, EVENT, STRING, USER_ID, joined, required
 from dayloom.sinks.tables import Table
@@ -52,13 +51,13 @@ def ingest_events(
     quarantine = landed_quarantine(lines.sparkSession, quarantine_table).create_if_absent()
 
     def land(batch: DataFrame, batch_name: str) -> None:
-        with cached(batch):
-            good = batch.where("NOT is_bad").drop("is_bad", "line")
-            bad = batch.where("is_bad").select(*_SOURCE_FILE.names, "line")
-            append_once(events, good.hint("rebalance", "dt"), batch_name)
-            append_once(quarantine, bad.hint("rebalance"), batch_name)
+        sort_out_lines(
+            batch,
+            lambda typed: append_once(events, typed, batch_name),
+            lambda malformed: append_once(quarantine, malformed, batch_name),
+        )
 
-    return start_batches(sort_out_lines(lines.select(*_SOURCE_FILE.names, "line")), land, options)
+    return start_batches(lines.select(*_SOURCE_FILE.names, "line"), land, options)
 
 
 def list_active_users(events: DataFrame, options: StreamOptions, table: str) -> StreamingQuery:
@@ -71,8 +70,11 @@ def keep_dau_current(
 ) -> StreamingQuery:
     """Replace a day's row in the table whenever arriving lines bring it new users."""
     dau = dau_table(lines.sparkSession, table).create_if_absent()
-    counts = _running_counts(parse_user_ids(lines), users)
-    return start_batches(counts, lambda days, _: dau.replace_partitions(days), options, "update")
+
+    def publish(days: DataFrame, _: str) -> None:
+        dau.replace_small_partitions(days)
+
+    return start_batches(_running_counts(parse_user_ids(lines), users), publish, options, "update")
 
 
 def count_by_event_day(
@@ -88,7 +90,7 @@ def count_by_event_day(
     timely = events.where(F.datediff("dt", event_day).between(0, max_delay_days))
 
     def publish(days: DataFrame, _: str) -> None:
-        output.replace_partitions(by_user_type(days).withColumnRenamed("dt", "event_day"))
+        output.replace_small_partitions(by_user_type(days).withColumnRenamed("dt", "event_day"))
 
     counts = _running_counts(timely.withColumn("dt", event_day), users)
     return start_batches(counts, publish, options, "update")

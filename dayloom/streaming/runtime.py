@@ -1,6 +1,7 @@
 """What all streams share: how they start, drop repeats and write each batch exactly once."""
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -14,13 +15,14 @@ from dayloom.sinks.tables import Table
 
 BATCH = required(batch=STRING)
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-
-# Rows may come any time late, so no state can be dropped. RocksDB keeps it off the heap, and
-# with a changelog each batch uploads only what it changed.
+# Rows may come any time late, so no state can be dropped. RocksDB keeps it off the heap, with a
+# changelog each batch uploads only what it changed, and not counting rows saves a read per write.
 _STATE_SETTINGS = {
-    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -87,6 +89,12 @@ def _writer(rows: DataFrame, options: StreamOptions) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", options.checkpoint).trigger(**trigger)
 
 
-def _state_settings(spark: SparkSession):
-    """Choose the state store for a stream about to start, unless the session has chosen one."""
-    return session_settings(spark, {} if spark.conf.get(_PROVIDER, None) else _STATE_SETTINGS)
+def _state_settings(spark: SparkSession) -> AbstractContextManager:
+    """Fill in, for a stream about to start, the state settings that the session leaves open.
+
+    State partitions are never merged at run time, so their default is one per core.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    wanted = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
+    unset = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
+    return session_settings(spark, unset)

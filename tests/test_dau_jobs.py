@@ -8,10 +8,10 @@ import pytest
 from dayloom.errors import InvalidRunDate, MalformedLines, NoInputFiles
 from dayloom.jobs import dau, dau_range
 from dayloom.jobs.dau_restatement import publish_on_time, restate_late_days
-from dayloom.jobs.event_log import load_logged_days, read_event_log
+from dayloom.jobs.event_log import load_logged_days
 from dayloom.sinks.event_log import restore_event_log, write_event_log
 from dayloom.sinks.tables import Table
-from dayloom.sources.event_log import archived_log_lines
+from dayloom.sources.event_log import archived_log_lines, read_days, read_exported_events
 from dayloom.sources.tables import read_table
 from tests.helpers import Stop, assert_same_rows, failing_call, log_file, put_files
 from tests.odd_tables import event_line
@@ -177,6 +177,15 @@ def test_reloading_a_day_replaces_its_events_and_its_quarantine(spark, tmp_path,
     assert_same_rows(spark.sql(quarantine), [])
 
 
+def test_large_gzip_file_keeps_its_line_numbers_when_dealt_out(spark, tmp_path):
+    sizes = {"large.json.gz": 25_000, "small.json.gz": 3, "tiny.json.gz": 2}
+    files = {name: log_file(*map(str, range(1, size + 1))) for name, size in sizes.items()}
+    put_files(tmp_path / "data" / "events" / "20240301", files)
+    lines = read_days(spark, str(tmp_path), [CLEAN], large_file_bytes=1000).where("line != '1'")
+    expected = [(name, n, str(n)) for name, size in sizes.items() for n in range(2, size + 1)]
+    assert_same_rows(lines.select("file_name", "line_no", "line"), expected)
+
+
 def test_export_replaces_only_the_days_it_writes(spark, tmp_path, odd_dir):
     events = read_table(spark, odd_dir, "work_events")
     first_day = events.where("dt = '2024-01-01' AND user_pseudo_id = 'mixed'")
@@ -184,7 +193,7 @@ def test_export_replaces_only_the_days_it_writes(spark, tmp_path, odd_dir):
     write_event_log(first_day, str(tmp_path))
 
     expected = events.where("dt != '2024-01-01'").union(first_day)
-    assert_same_rows(read_event_log(spark, str(tmp_path)), expected)
+    assert_same_rows(read_exported_events(spark, str(tmp_path)), expected)
     (file,) = tmp_path.glob("data/events/20240101/*.json.gz")
     assert gzip.decompress(file.read_bytes()).startswith(b'{"user_pseudo_id":"mixed"')
 

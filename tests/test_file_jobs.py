@@ -8,9 +8,10 @@ import pytest
 from dayloom.errors import TableExists
 from dayloom.functions.charsets import WINDOWS_31J
 from dayloom.jobs import text
-from dayloom.jobs.csv_tables import export_csv, load_csv_table
+from dayloom.jobs.csv_tables import export_csv, export_pivot, load_csv_table
 from dayloom.jobs.customers import replace_master, transcode
 from dayloom.jobs.uploads import load_into_new_table, publish_latest
+from dayloom.operators.pivot import Pivot
 from dayloom.plans.uploads import Tag
 from dayloom.sources.tables import read_table
 from tests.helpers import assert_same_rows, put_files
@@ -60,6 +61,14 @@ def test_export_is_standard_csv_and_replaces_the_earlier_one(spark, tmp_path, od
     assert_same_rows(read, [(row.doc_id, row.text or "") for row in documents.collect()])
 
 
+def test_pivot_reaches_the_sheet_as_one_ordered_file(spark, tmp_path):
+    source = spark.range(6).selectExpr("id", "if(id < 2, 'a', 'b') AS kind")
+    export_pivot(source, Pivot("kind", "'n'", {"total": "sum(id)"}, "id > 0"), str(tmp_path))
+    (sheet,) = tmp_path.glob("*.csv")
+    cells = [(row["row_label"], row["total"]) for row in csv.DictReader(sheet.open())]
+    assert cells == [("a", "1")] * 2 + [("b", "14")] * 2 + [("", "15")] * 2
+
+
 def test_csv_load_reports_broken_files_and_replaces_the_table(spark, tmp_path, work):
     load_csv_table(spark, put_files(tmp_path / "1", {"old.csv": "id\n1"}), work.table("posts"))
     folder = put_files(tmp_path / "2", {"good.csv": 'id,text\n2,"a\nb"', "cut.csv": 'id\n"3'})
@@ -69,6 +78,14 @@ def test_csv_load_reports_broken_files_and_replaces_the_table(spark, tmp_path, w
     assert_same_rows(report, [("good.csv", "loaded"), ("cut.csv", "open_quote")])
 
 
+def test_csv_load_infers_one_schema_over_all_files(spark, tmp_path, work):
+    folder = put_files(tmp_path, {"1.csv": "n,x.y,ok\n1,1,true", "2.csv": "n,x.y,fields\n2,.5,1e3"})
+    table = load_csv_table(spark, folder, work.table("inferred")).read()
+    types = [("n", "bigint"), ("x.y", "string"), ("fields", "double"), ("ok", "boolean")]
+    assert table.dtypes[2:] == types
+    assert_same_rows(table, [("1.csv", 1, 1, "1", None, True), ("2.csv", 1, 2, ".5", 1e3, None)])
+
+
 def test_customer_master_takes_a_charset_and_a_rename_map(spark, tmp_path, work):
     folder = put_files(tmp_path, {"c.csv": "年齢,名前\n30,髙①\n".encode("cp932")})
     name = work.table("customers")

@@ -8,14 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from dayloom.functions.charsets import SHIFT_JIS, UTF_8
+from dayloom.jobs.file_stores import pack_files, unpack_files
 from dayloom.plans import csv_reports
 from dayloom.plans.customers import indexed_first_columns
 from dayloom.schemas import INT, optional
 from dayloom.session import session_settings
 from dayloom.sinks.files import write_csv_files, write_files
 from dayloom.sources.csv_files import fetch_csv_files, file_outcomes, read_csv_files, text_records
-from dayloom.sources.files import PART_BYTES_SETTING, open_store
-from dayloom.sources.parts import cut_lines, cut_unnumbered
+from dayloom.sources.files import open_store
+from dayloom.sources.parts import PART_BYTES_SETTING, cut_lines, cut_unnumbered
 from dayloom.sources.text import file_lines, read_lines
 from tests import brute_force
 from tests.helpers import assert_same_rows, put_files
@@ -61,6 +62,14 @@ def test_fetch_marks_missing_files_and_stays_inside_its_folder(spark, tmp_path):
     assert_same_rows(fetched.drop("modified_at"), expected)
 
 
+def test_packing_and_unpacking_change_no_byte(spark, tmp_path):
+    files = {"a/one.txt": b"\xff\r\n", "two.csv.gz": b"not really gzip"}
+    packed = str(tmp_path / "files.parquet")
+    pack_files(spark, put_files(tmp_path / "in", files), packed)
+    unpack_files(spark, packed, str(tmp_path / "out"))
+    assert {name: (tmp_path / "out" / name).read_bytes() for name in files} == files
+
+
 def test_modification_time_is_utc(spark, tmp_path):
     folder = put_files(tmp_path, {"a.txt": "abc"})
     os.utime(tmp_path / "a.txt", (0, 1710037800))

@@ -2,23 +2,23 @@
 
 import pytest
 
-from dayloom.queries import all_queries, duckdb_statements
+from dayloom.queries import all_queries, duckdb_sql
 from tests import brute_force
 from tests.helpers import assert_same_records, assert_same_rows, duck
 
 QUERIES = all_queries()
-STATEMENTS = duckdb_statements()
+STATED_IN_SQL = [name for name in QUERIES if duckdb_sql(name)]
 BRUTE_FORCED = [name for name in QUERIES if hasattr(brute_force, name)]
 ESTIMATED = ["dau_approx", "active_user_summary_merge", "csv_column_profile", "paid_flag_prediction"]
 
 
 def test_every_query_is_checked_one_way():
-    assert sorted([*STATEMENTS, *BRUTE_FORCED, *ESTIMATED]) == sorted(QUERIES)
+    assert sorted([*STATED_IN_SQL, *BRUTE_FORCED, *ESTIMATED]) == sorted(QUERIES)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_query_agrees_with_sql(spark, data_dir, name):
-    columns, expected = duck(data_dir, STATEMENTS[name])
+    columns, expected = duck(data_dir, duckdb_sql(name))
     result = QUERIES[name](spark, data_dir)
     assert result.columns == columns
     assert_same_rows(result, expected)

@@ -104,32 +104,34 @@ def test_notice_delivered_again_after_a_restart_is_queued_once(spark, tmp_path,
     assert_same_rows(spark.table(work.table("queue")).select("notice_id"), [(1,), (2,), (3,)])
 
 
-def test_upload_is_appended_once_and_a_failed_one_gets_another_chance(spark, tmp_path, work):
+def test_each_upload_is_taken_once_whatever_its_notices(spark, tmp_path, work, options):
     store = put_files(tmp_path / "store", {"b/in/1.csv": "city\nA\nA", "b/in/2.csv": 'city\n"B'})
     table = uploads.appended_requests(spark, work.table("requests"))
     log = arrival_log(spark, work.table("log"))
 
-    def start(checkpoint="first"):
+    def start():
         stream = stream_parquet(spark, str(tmp_path / "notices"))
-        options = StreamOptions(work.path(checkpoint))
         return uploads.append_to_table(stream, options, store, "in", table.name, log.name)
 
-    def announce(number):
-        rows = [upload_notice(10 * number + file, f"in/{file}.csv") for file in (1, 2)]
+    def announce(number, *names):
+        rows = [upload_notice(10 * number + place, name) for place, name in enumerate(names)]
         write_table(tmp_path / "notices" / f"{number}.parquet", "upload_notices", rows)
 
-    announce(1)
+    announce(0, "elsewhere/1.csv")
+    start().awaitTermination()
+    assert not table.exists()
+
+    announce(1, "in/1.csv", "in/2.csv")
     run_cut_short(start, write=2)
     start().awaitTermination()
-    put_files(tmp_path / "store", {"b/in/2.csv": "city\nB"})
-    announce(2)
+    put_files(tmp_path / "store", {"b/in/3.csv": "city\nB"})
+    announce(2, "in/1.csv", "in/2.csv", "in/3.csv")
     start().awaitTermination()
     start().awaitTermination()
-    start(checkpoint="after losing the first").awaitTermination()
 
     assert_same_rows(table.read().select("city"), [("A",), ("A",), ("B",)])
-    outcomes = [("b/in/1.csv", "loaded"), ("b/in/2.csv", "open_quote"), ("b/in/2.csv", "loaded")]
-    assert_same_rows(log.read().drop("batch"), outcomes)
+    outcomes = [("b/in/1.csv", "loaded"), ("b/in/2.csv", "open_quote"), ("b/in/3.csv", "loaded")]
+    assert_same_rows(log.read().drop("batch"), [*outcomes, ("b/elsewhere/1.csv", "wrong_folder")])
 
 
 def test_first_columns_of_every_entry(spark, tmp_path, work, options):

@@ -53,6 +53,18 @@ def test_replace_changes_rows_and_schema(spark, table):
     assert_same_rows(spark.table(table.name), [("new",)])
 
 
+def test_table_that_an_earlier_session_left_is_found_again(spark, work):
+    appended, replaced = (Table(spark, work.table(name), NOTE, ("dt",)) for name in ("a", "b"))
+    for name in ("a", "b"):
+        notes(spark, (MONDAY, 1, None)).write.parquet(work.path(f"warehouse/{name}"), None, "dt")
+
+    appended.create_if_absent().append(notes(spark, (TUESDAY, 2, "b")))
+    assert_same_rows(appended.read(), [(MONDAY, 1, None), (TUESDAY, 2, "b")])
+    for n in (2, 3):
+        replaced.replace(notes(spark, (TUESDAY, n, "b")))
+    assert_same_rows(replaced.read(), [(TUESDAY, 3, "b")])
+
+
 def test_create_refuses_an_existing_table(spark, table):
     with pytest.raises(TableExists):
         table.create(notes(spark, (MONDAY, 9, "x")))
