@@ -50,7 +50,7 @@ def key_census(lines: DataFrame) -> DataFrame:
     A key that isn't `declared` in the event schema is one that every load silently ignores.
     """
     objects = parse_user_ids(lines).where(~F.col("is_bad"))
-    keys = objects.select("dt", F.explode(F.array_distinct(F.json_object_keys("line"))).alias("key"))
+    keys = objects.selectExpr("dt", "explode(array_distinct(json_object_keys(line))) AS key")
     return keys.groupBy("key").agg(
         F.col("key").isin(EVENT.names).alias("declared"),
         F.count("*").alias("lines"),

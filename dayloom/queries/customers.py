@@ -67,9 +67,9 @@ def customer_notice_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match files with notices in the upload and the customer store."""
-    upload_path = object_path(F.col("bucket"), F.col("name"))
+    uploads = read_table(spark, data_dir, "upload_notices")
     named = {
-        "upload": read_table(spark, data_dir, "upload_notices").withColumn("file_path", upload_path),
+        "upload": uploads.withColumn("file_path", object_path(F.col("bucket"), F.col("name"))),
         "customer": notices.customer_entries(read_table(spark, data_dir, "customer_notices")),
     }
 

@@ -60,7 +60,7 @@ def restore_event_log(archive: DataFrame, root: str, max_lines: int = MAX_LINES_
         text = "\n".join(lines.sort_by("line_no")["line"].to_pylist()) + "\n"
         content = gzip.compress(text.encode(), compresslevel=1, mtime=0)
         put_file(storage.open_folder(location), lines["path"][0].as_py(), content)
-        return lines.select(["path"]).slice(0, 1)
+        return pa.table({"lines": [len(lines)]})
 
     folder, name = F.col("folder"), F.col("file_name")
     piece = F.expr(f"(line_no - 1) div {max_lines:d}")
@@ -72,4 +72,4 @@ def restore_event_log(archive: DataFrame, root: str, max_lines: int = MAX_LINES_
         F.when(is_plain_file_name(name) & (piece == 0), name).otherwise(digest_name),
     )
     files = archive.select(path.alias("path"), "line_no", "line").groupBy("path")
-    files.applyInArrow(write_file, "path string").write.save(format="noop", mode="append")
+    files.applyInArrow(write_file, "lines bigint").write.save(format="noop", mode="append")

@@ -78,7 +78,7 @@ class Table:
         )
 
     def replace_small_partitions(self, rows: DataFrame) -> None:
-        """Do the same for summaries of a few rows per partition, writing their files in parallel."""
+        """Replace partitions of a few rows each, such as daily counts, writing them in parallel."""
         self.replace_partitions(spread(rows, *self.partitioned_by))
 
     def empty_days(self, days: Iterable[date]) -> None:

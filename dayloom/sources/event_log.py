@@ -104,11 +104,9 @@ def read_exported_events(spark: SparkSession, root: str) -> DataFrame:
     return events.withColumn("event_timestamp", from_micros(F.col("event_timestamp")))
 
 
-def stream_log(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """Read log lines as their files arrive, at most `max_files` in one batch."""
-    reader = file_stream(spark)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+def stream_log(spark: SparkSession, root: str, batch_bytes: int | None = None) -> DataFrame:
+    """Read log lines as their files arrive, about `batch_bytes` of them at a time."""
+    reader = file_stream(spark, batch_bytes)
     text = reader.text(f"{events_folder(root)}/*", lineSep="\n", pathGlobFilter=_LOG_FILES)
     return text.select(_log_line_columns()).where(F.col("dt").isNotNull())
 

@@ -44,11 +44,11 @@ def read_ranges(ranges: DataFrame, location: str) -> DataFrame:
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = open_folder(location)
         for batch in batches:
-            start_index = batch.schema.get_field_index("start")
+            place = batch.schema.get_field_index("start")
             for index, row in enumerate(batch.select(["stored_as", "start", "end"]).to_pylist()):
                 start, content = _read_lines(folder, **row) if row["stored_as"] else (0, None)
                 if content or start == 0:
-                    moved = batch.slice(index, 1).set_column(start_index, "start", pa.array([start]))
+                    moved = batch.slice(index, 1).set_column(place, "start", pa.array([start]))
                     yield moved.append_column("content", pa.array([content], pa.binary()))
 
     schema = joined(ranges.schema.toNullable(), optional(content=BINARY))

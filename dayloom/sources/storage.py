@@ -24,12 +24,6 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return filesystem.isFile(path)
 
 
-def stored_bytes(spark: SparkSession, location: str) -> int:
-    """Return the size of a file, or of all files under a folder."""
-    filesystem, path = _hadoop_path(spark, location)
-    return filesystem.getContentSummary(path).getLength()
-
-
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """Return the last name part of every path that matches a glob pattern."""
     filesystem, path = _hadoop_path(spark, pattern)

@@ -43,12 +43,14 @@ def stream_parquet(spark: SparkSession, location: str, spread_by: Sequence[str]
     return spread(rows, *spread_by) if spread_by and _leaves_cores_idle(table) else rows
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
+def file_stream(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
     """Return a reader of arriving files that takes each of them, whatever its date.
 
-    By default Spark ignores a file modified over a week before the newest that it has seen.
+    By default Spark would ignore a file modified over a week before the newest that it has seen.
+    A backlog is worked off in batches of `batch_bytes`, by default 1 GiB per core.
     """
-    return spark.readStream.option("maxFileAge", "36500d")
+    batch_bytes = batch_bytes or spark.sparkContext.defaultParallelism * 2**30
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping], schema: StructType) -> DataFrame:

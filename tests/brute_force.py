@@ -165,7 +165,8 @@ stream_upload_append = upload_tag_table_job
 
 def upload_latest_snapshot(data_dir):
     files = accepted_uploads(data_dir)
-    sound = [n for n in routed_notices(data_dir) if not n["skip"] and not parse(files[n["path"]])[0]]
+    accepted = [notice for notice in routed_notices(data_dir) if not notice["skip"]]
+    sound = [notice for notice in accepted if not parse(files[notice["path"]])[0]]
     winner = max(sound, key=lambda n: (n["notified_at"], n["notice_id"]), default=None)
     return list(tagged(winner["path"], files[winner["path"]])) if winner else []
 

@@ -310,7 +310,8 @@ def _text_files():
         "\n",
         "a\r\n\r\nA\n\nno ending",
         " two\t words \r\r\nlone\rreturn\x0c\N{LINE SEPARATOR}\x85\nends in\r",
-        "\N{CYRILLIC SMALL LETTER A} ａ á\na\N{COMBINING ACUTE ACCENT}\nx\xa0y\N{IDEOGRAPHIC SPACE}z\n",
+        "\N{CYRILLIC SMALL LETTER A} ａ á\na\N{COMBINING ACUTE ACCENT}\n",
+        "x\xa0y\N{IDEOGRAPHIC SPACE}z\n",
         f'{BOM}"q",\\\x00\n \t \n' + "long " * 30_000,
     ]
     awkward = [(name, march(1), "same\nsame\n") for name in AWKWARD_NAMES]
@@ -320,7 +321,7 @@ def _text_files():
 def _documents():
     texts = ["", None, " NA ", "null", 'a,"b"\r\nc\rd\n', '"', "\\", '\\"', "#x", "\x00🎲", BOM]
     texts.append('"line",\n' * 20_000)
-    return [(n, text, text and "en", "", text and len(text) or None) for n, text in enumerate(texts)]
+    return [(n, text, text and "en", "", len(text or "") or None) for n, text in enumerate(texts)]
 
 
 def odd_rows():

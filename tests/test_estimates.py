@@ -90,7 +90,8 @@ def test_column_profile(spark, data_dir):
 def test_every_active_id_gets_a_label_and_a_score(spark, data_dir):
     _, expected = duck(
         data_dir,
-        """SELECT user_pseudo_id, if(count(DISTINCT is_paid_user) = 1, max(is_paid_user), NULL) flag,
+        """SELECT user_pseudo_id,
+            if(count(DISTINCT is_paid_user) = 1, max(is_paid_user), NULL) flag,
             flag IS NOT NULL AND right(user_pseudo_id, 1) IN ('0', '1', '2', '3')
         FROM work_events LEFT JOIN app_users USING (user_pseudo_id)
         WHERE user_pseudo_id IS NOT NULL GROUP BY 1""",

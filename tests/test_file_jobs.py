@@ -13,10 +13,13 @@ from dayloom.jobs.customers import replace_master, transcode
 from dayloom.jobs.uploads import load_into_new_table, publish_latest
 from dayloom.operators.pivot import Pivot
 from dayloom.plans.uploads import Tag
+from dayloom.schemas import BIGINT, STRING, TIMESTAMP, optional
 from dayloom.sources.tables import read_table
 from tests.helpers import assert_same_rows, put_files
 
-NOTICE = "notice_id long, notified_at timestamp_ntz, bucket string, name string, content_type string"
+NOTICE = optional(
+    notice_id=BIGINT, notified_at=TIMESTAMP, bucket=STRING, name=STRING, content_type=STRING
+)
 
 
 def written_lines(folder):
@@ -123,10 +126,10 @@ def test_second_upload_load_is_refused_but_writes_its_csv(spark, tmp_path, work)
 
 def test_snapshot_changes_only_for_a_newer_sound_upload(spark, tmp_path, work):
     store = put_files(tmp_path / "store", {"b/in/1": "n\n1", "b/in/2": "m\n2", "b/in/cut": 'n\n"'})
-    output = tmp_path / "out"
+    output, history = tmp_path / "out", work.table("history")
 
     def publish(*rows):
-        return publish_latest(notices(spark, *rows), store, "in", str(output), work.table("history"))
+        return publish_latest(notices(spark, *rows), store, "in", str(output), history)
 
     assert publish((1, "in/cut")) is None
     assert publish((5, "in/1")) == "b/in/1"

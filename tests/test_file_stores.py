@@ -32,7 +32,8 @@ def tiny_parts(spark):
 def random_files(charset):
     """Made-up CSV files, sound and broken, whose quotes and line breaks fall anywhere."""
     chance, files = random.Random(7), {}
-    pieces = ["表", "ab", ",", "\n", "\n", "\r\n", "\r", '"', '""', ',"x\n\ny"', '\n"p\nq,""\n"', "z" * 25]
+    pieces = ["表", "ab", ",", "\n", "\n", "\r\n", "\r", '"', '""']
+    pieces += [',"x\n\ny"', '\n"p\nq,""\n"', "z" * 25]
     for number in range(150):
         header = chance.choice(["a,b,c,d,e\n", "\n" * 20 + '"a\n' + "a" * 12 + '\n",b,c,d\r\n', ""])
         mark = BOM if charset == UTF_8 and number % 4 == 0 else ""
@@ -111,7 +112,8 @@ def test_records_and_faults_of_large_files(spark, tmp_path, tiny_parts, charset)
     assert len({outcome for _, outcome in outcomes}) == 5
 
     wanted = spark.createDataFrame([(name,) for name in files], "file_path string")
-    for parsed in (read_csv_files(spark, folder, charset), fetch_csv_files(wanted, folder, charset)):
+    listed = read_csv_files(spark, folder, charset)
+    for parsed in (listed, fetch_csv_files(wanted, folder, charset)):
         assert_same_rows(file_outcomes(parsed), outcomes)
         found = text_records(parsed).select("file_path", "record_no", "header", "fields")
         assert_same_rows(found, records)

@@ -86,7 +86,8 @@ def test_huge_fields_and_wide_records_need_no_stack(spark):
 
 
 def test_values_must_have_their_exact_written_form(spark):
-    texts = ["0", "-0", "007", "0" * 40, "+1", " 1", "1 ", "1\n", "１", "1_0", "--1", "-", "0x1", "1L"]
+    texts = ["0", "-0", "007", "0" * 40, "+1", " 1", "1 ", "1\n", "１", "1_0"]
+    texts += ["--1", "-", "0x1", "1L"]
     texts += [str(n) for power in (31, 63) for n in (2**power - 1, 2**power, -(2**power) - 1)]
     texts += ["1.5", "1.", ".5", "1e3", "1E-3", "1e+3", "1e", "1e999", "-1e999", "NaN", "inf", "1d"]
     texts += ["true", "FALSE", "tRuE", "t", "yes", "falſe", "2024-02-29", "2024-2-29 00:00:00"]
@@ -138,7 +139,8 @@ def test_mutated_json_lines_are_read_strictly(spark, parse):
         line = chance.choice(whole)
         for _ in range(chance.randint(1, 2)):
             at, gone = chance.randint(0, len(line)), chance.choice([0, 0, 1, 1, 9, 500])
-            line = line[:at] + chance.choice(["", *"{}[],:\"'\\ \t0/", "{}", "]}"]) + line[at + gone :]
+            put_in = chance.choice(["", *"{}[],:\"'\\ \t0/", "{}", "]}"])
+            line = line[:at] + put_in + line[at + gone :]
         lines.append(line)
     parsed = parse(column_of(spark, "line", lines)).select("line", "is_bad", "user_pseudo_id")
     assert_same_rows(parsed, [(line, *read_strictly(line)) for line in lines])

@@ -13,10 +13,10 @@ from dayloom.queries import all_queries
 from dayloom.schemas import SERVICE_REQUEST
 from dayloom.session import session_settings
 from dayloom.sources.csv_files import parse_files, typed_records
-from dayloom.sources.event_log import parse_user_ids
+from dayloom.sources.event_log import parse_user_ids, read_log
 from dayloom.sources.files import open_store
 from dayloom.sources.tables import read_table
-from tests.helpers import put_files
+from tests.helpers import log_file, put_files
 
 QUERIES = all_queries()
 
@@ -29,8 +29,11 @@ def plan_of(spark, capsys):
         rows.explain()
         return capsys.readouterr().out
 
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
-    with session_settings(spark, large):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxMetadataStringLength": "999",
+    }
+    with session_settings(spark, settings):
         yield explain
 
 
@@ -72,6 +75,13 @@ def test_filters_do_not_parse_a_line_again(spark, sample_dir, plan_of):
     assert len(re.findall(r'concat\(\{"_values":\[, line#', plan)) == 1
 
 
+def test_daily_count_reads_its_files_without_python(spark, tmp_path, sample_dir, plan_of):
+    root = put_files(tmp_path, {"data/events/20240301/a.json.gz": log_file("{}")})
+    listed = read_table(spark, sample_dir, "app_users")
+    counts = active_users.daily_counts(parse_user_ids(read_log(spark, root)), listed)
+    assert not re.search("Python|Arrow", plan_of(counts))
+
+
 def test_estimates_broadcast_only_a_counted_small_user_table(spark, sample_dir, plan_of):
     tables = [read_table(spark, sample_dir, name) for name in ("work_events", "app_users")]
     assert "BroadcastHashJoin" in plan_of(estimate_daily_counts(*tables))

@@ -9,7 +9,12 @@ from tests.helpers import assert_same_records, assert_same_rows, duck
 QUERIES = all_queries()
 STATED_IN_SQL = [name for name in QUERIES if duckdb_sql(name)]
 BRUTE_FORCED = [name for name in QUERIES if hasattr(brute_force, name)]
-ESTIMATED = ["dau_approx", "active_user_summary_merge", "csv_column_profile", "paid_flag_prediction"]
+ESTIMATED = [
+    "active_user_summary_merge",
+    "csv_column_profile",
+    "dau_approx",
+    "paid_flag_prediction",
+]
 
 
 def test_every_query_is_checked_one_way():

@@ -48,7 +48,7 @@ def test_events_land_exactly_once(spark, tmp_path, work, options):
     quarantine = events.landed_quarantine(spark, work.table("bad"))
 
     def start():
-        lines = stream_log(spark, str(tmp_path), max_files=1)
+        lines = stream_log(spark, str(tmp_path), batch_bytes=1)
         return events.ingest_events(lines, options, landed.name, quarantine.name)
 
     folder = tmp_path / "data" / "events"
@@ -89,7 +89,8 @@ def test_a_clock_far_ahead_closes_no_event_day(spark, tmp_path, work, options, u
         [(date(2024, 3, 4), "b", march(1)), (SECOND, "a", march(1))],
     ]
     for number, rows in enumerate(deliveries):
-        write_table(tmp_path / f"{number}.parquet", "work_events", [(*r, "", None, []) for r in rows])
+        whole_rows = [(*row, "", None, []) for row in rows]
+        write_table(tmp_path / f"{number}.parquet", "work_events", whole_rows)
         stream = stream_parquet(spark, str(tmp_path))
         events.count_by_event_day(stream, options, users, table.name).awaitTermination()
     assert_same_rows(table.read(), [(FIRST, True, 1), (FIRST, False, 2)])

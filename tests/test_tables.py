@@ -78,7 +78,7 @@ def test_null_in_a_required_column_writes_nothing(spark, table, write):
     assert_same_rows(table.read(), [(MONDAY, 1, None), (TUESDAY, 2, "b")])
 
 
-@pytest.mark.parametrize("columns", [["dt", "n"], ["dt", "bigint(n) AS n", "note"], ["*", "1 AS x"]])
+@pytest.mark.parametrize("columns", [["dt", "n"], ["dt", "bigint(n) n", "note"], ["*", "1 AS x"]])
 def test_delivery_with_other_columns_is_refused(spark, work, columns):
     with pytest.raises(SchemaMismatch):
         append_delivery(notes(spark, (MONDAY, 1, "a")).selectExpr(columns), work.table("t"), NOTE)
@@ -103,7 +103,8 @@ def test_upserts_keep_the_newest_row_and_rewrite_only_their_buckets(spark, work)
         opened(buckets=99).upsert(notes(spark, delivery))
 
     after = opened(4).read()
-    assert_same_rows(after, [(TUESDAY, 7, None), *((MONDAY, n, "old") for n in range(40) if n != 7)])
+    others = [(MONDAY, n, "old") for n in range(40) if n != 7]
+    assert_same_rows(after, [(TUESDAY, 7, None), *others])
     assert len({path.split("/")[-2] for path in before - set(after.inputFiles())}) == 1
 
 
