@@ -100,6 +100,7 @@ def _streamed_table(spark: SparkSession, name: str) -> DataFrame:
 # For each parameter that isn't plain text: how its option is written, and how that is read.
 _TABLE = ("TABLE_OR_PARQUET_PATH", _table)
 _TIME = ("UTC_TIME", lambda _, value: datetime.fromisoformat(value))
+_COUNT = ("N", lambda _, value: int(value))
 _OPTIONS = {
     **dict.fromkeys(("users", "events", "notices", "rows", "delivery", "archive"), _TABLE),
     "transfers": (_TABLE[0], lambda spark, name: transfer_settings(_table(spark, name))),
@@ -111,7 +112,7 @@ _OPTIONS = {
     "pivot": ("JSON", lambda _, value: Pivot(**json.loads(value))),
     **dict.fromkeys(("modified_from", "modified_before"), _TIME),
     "retry_delay": ("SECONDS", lambda _, value: float(value)),
-    **dict.fromkeys(("columns", "max_delay_days", "max_lines"), ("N", lambda _, n: int(n))),
+    **dict.fromkeys(("columns", "max_delay_days", "max_lines", "max_bytes"), _COUNT),
 }
 
 

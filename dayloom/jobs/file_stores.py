@@ -1,14 +1,24 @@
 """Moving stored files between a folder and a packed table."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from dayloom.errors import JobError
 from dayloom.sinks.files import write_files
 from dayloom.sources.files import LooseFiles, PackedFiles
 
 
-def pack_files(spark: SparkSession, folder: str, packed_path: str) -> None:
-    """Copy a folder's small files into a new packed table, whose path should end in .parquet."""
-    LooseFiles(spark, folder).read().write.parquet(packed_path)
+def pack_files(
+    spark: SparkSession, folder: str, packed_path: str, max_bytes: int = 64 * 2**20
+) -> None:
+    """Copy a folder's files into a new packed table, whose path should end in .parquet.
+
+    A packed file is always parsed by one task, so a folder with one over `max_bytes` is refused.
+    """
+    files = LooseFiles(spark, folder)
+    if too_large := files.listing().where(F.col("size_bytes") > max_bytes).first():
+        raise JobError(f"{too_large.file_path} has over {max_bytes} bytes and should stay loose")
+    files.read().write.parquet(packed_path)
 
 
 def unpack_files(spark: SparkSession, packed_path: str, folder: str) -> None:

@@ -12,9 +12,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dayloom.jobs.transfer_runs import TransferRun
 from dayloom.operators.reuse import cached
 from dayloom.plans.transfers import (
-    LINE_COUNTS,
     REJECTED_LINE,
     TRANSFER_ORIGIN,
     Transfer,
@@ -24,29 +24,15 @@ from dayloom.plans.transfers import (
     loaded_lines,
     rejected_lines,
 )
-from dayloom.schemas import (
-    BIGINT,
-    INT,
-    LINE_ORIGIN,
-    SERVICE_REQUEST,
-    STRING,
-    TIMESTAMP,
-    joined,
-    required,
-)
+from dayloom.schemas import LINE_ORIGIN, SERVICE_REQUEST, TIMESTAMP, joined, required
 from dayloom.sinks.keyed_table import KeyedTable
 from dayloom.sinks.tables import Table
 from dayloom.sources.files import open_store
 from dayloom.sources.parts import cut_lines
-from dayloom.sources.tables import literal_rows
 
 TRANSFERRED_REQUEST = joined(TRANSFER_ORIGIN, SERVICE_REQUEST)
 CURRENT_REQUEST = joined(SERVICE_REQUEST, LINE_ORIGIN)
 
-_RUN_KEY = required(transfer_name=STRING, run_no=INT)
-CLAIMED_FILE = joined(_RUN_KEY, required(file_path=STRING, skip_rows=BIGINT))
-FINISHED_RUN = joined(_RUN_KEY, required(files=BIGINT), LINE_COUNTS)
-
 log = logging.getLogger(__name__)
 
 
@@ -100,33 +86,19 @@ def run_incrementally(
     it up under the same number and appends only the lines that hadn't arrived.
     """
     ready, failed = _check_destinations(spark, transfers)
-    store = open_store(spark, root)
-    runs = Table(spark, runs_table, FINISHED_RUN).create_if_absent()
-    claims = Table(spark, f"{runs_table}_files", CLAIMED_FILE).create_if_absent()
-
-    finished = dict(runs.read().groupBy("transfer_name").max("run_no").collect())
-    run_no = {each.transfer_name: finished.get(each.transfer_name, 0) + 1 for each in ready}
-    keys = [{"transfer_name": name, "run_no": number} for name, number in run_no.items()]
-    this_run = literal_rows(spark, keys, _RUN_KEY)
-
-    def claimed() -> DataFrame:
-        return claims.read().join(this_run, _RUN_KEY.names, "left_semi")
-
-    resuming = not claimed().isEmpty()
-    seen = store.listing().where(_modified(None, modified_before))
-    new = assign_files(seen, ready).join(claims.read(), ["transfer_name", "file_path"], "left_anti")
-    claims.append(new.join(this_run, "transfer_name").select(CLAIMED_FILE.names))
+    if not ready:
+        return failed
+    store, run = open_store(spark, root), TransferRun(spark, runs_table, ready)
+    resuming = not run.claimed_files().isEmpty()
+    run.claim(store.listing().where(_modified(None, modified_before)))
 
-    files = dict(claimed().groupBy("transfer_name").count().collect())
+    files = dict(run.claimed_files().groupBy("transfer_name").count().collect())
     if files:
-        reports = _load(store.fetch(claimed(), cut_lines), ready, quarantine_table, resuming)
+        contents = store.fetch(run.claimed_files(), cut_lines)
+        reports = _load(contents, ready, quarantine_table, resuming)
     else:
-        reports = [TransferReport(name) for name in run_no]
-    counts = [
-        {**asdict(report), **key, "files": files.get(report.transfer_name, 0)}
-        for report, key in zip(reports, keys, strict=True)
-    ]
-    runs.append(literal_rows(spark, counts, FINISHED_RUN))
+        reports = [TransferReport(transfer.transfer_name) for transfer in ready]
+    run.finish([{**asdict(each), "files": files.get(each.transfer_name, 0)} for each in reports])
     return reports + failed
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayloom.jobs import transfers as jobs
+from dayloom.jobs.transfer_runs import FINISHED_RUN
 from dayloom.plans.transfers import (
     Transfer,
     assign_files,
@@ -50,7 +51,8 @@ def bulk_transfer_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the transfers on the early files and then twice on all; return the report of each run."""
     work = Workspace(spark)
     transfers, _ = _with_destinations(work, _settings(spark, data_dir))
-    runs, rejects = Table(spark, work.table("runs"), jobs.FINISHED_RUN), work.table("rejects")
+    runs = Table(spark, work.table("runs"), FINISHED_RUN).create_if_absent()
+    rejects = work.table("rejected_lines")
     for cutoff in (FIRST_CUTOFF, None, None):
         jobs.run_incrementally(spark, _store(data_dir), transfers, rejects, runs.name, cutoff)
     return runs.read()

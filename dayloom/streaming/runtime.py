@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from dayloom.schemas import STRING, required
 from dayloom.session import session_settings
 from dayloom.sinks.tables import Table
+from dayloom.sources.storage import qualified
 
 BATCH = required(batch=STRING)
 
@@ -25,6 +26,14 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a mounted folder, Spark's default way of writing checkpoints starts a process per rename.
+_MOUNTED_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -55,7 +64,7 @@ def distinct_stream(rows: DataFrame) -> DataFrame:
 
 def start_appending(rows: DataFrame, table: str, options: StreamOptions) -> StreamingQuery:
     """Append a stream to a table of its own; the file sink's log makes that exactly once."""
-    with _state_settings(rows.sparkSession):
+    with _stream_settings(rows.sparkSession, options):
         return _writer(rows, options).toTable(table, format="parquet")
 
 
@@ -75,7 +84,7 @@ def start_batches(
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, f"{stream_id}-{number}")
 
-    with _state_settings(rows.sparkSession):
+    with _stream_settings(rows.sparkSession, options):
         return _writer(rows, options).outputMode(output_mode).foreachBatch(handle_named).start()
 
 
@@ -89,12 +98,14 @@ def _writer(rows: DataFrame, options: StreamOptions) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", options.checkpoint).trigger(**trigger)
 
 
-def _state_settings(spark: SparkSession) -> AbstractContextManager:
-    """Fill in, for a stream about to start, the state settings that the session leaves open.
+def _stream_settings(spark: SparkSession, options: StreamOptions) -> AbstractContextManager:
+    """Fill in, for a stream about to start, the settings that the session leaves open.
 
     State partitions are never merged at run time, so their default is one per core.
     """
     cores = spark.sparkContext.defaultParallelism
     wanted = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
+    if qualified(spark, options.checkpoint).startswith("file:"):
+        wanted |= _MOUNTED_CHECKPOINT_SETTINGS
     unset = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
     return session_settings(spark, unset)

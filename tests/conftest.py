@@ -6,16 +6,22 @@ from dayloom.session import build_session
 from dayloom.workspace import Workspace
 from tests.odd_tables import odd_rows, write_data_folder
 
+# The tests run thousands of tiny jobs, for which the optimising compiler never pays off.
+_QUICK_WARM_UP = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session, in a zone with summer time so that reliance on UTC would show."""
+    """A local session that retries a failed task, in a zone where reliance on UTC would show."""
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         "dayloom tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": _QUICK_WARM_UP,
+            "spark.default.parallelism": "3",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.sql.shuffle.partitions": "8",

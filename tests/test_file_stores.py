@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from dayloom.errors import JobError
 from dayloom.functions.charsets import SHIFT_JIS, UTF_8
 from dayloom.jobs.file_stores import pack_files, unpack_files
 from dayloom.plans import csv_reports
@@ -66,7 +67,10 @@ def test_fetch_marks_missing_files_and_stays_inside_its_folder(spark, tmp_path):
 def test_packing_and_unpacking_change_no_byte(spark, tmp_path):
     files = {"a/one.txt": b"\xff\r\n", "two.csv.gz": b"not really gzip"}
     packed = str(tmp_path / "files.parquet")
-    pack_files(spark, put_files(tmp_path / "in", files), packed)
+    folder = put_files(tmp_path / "in", files)
+    with pytest.raises(JobError, match="two.csv.gz"):
+        pack_files(spark, folder, packed, max_bytes=10)
+    pack_files(spark, folder, packed)
     unpack_files(spark, packed, str(tmp_path / "out"))
     assert {name: (tmp_path / "out" / name).read_bytes() for name in files} == files
 
