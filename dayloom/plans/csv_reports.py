@@ -4,6 +4,7 @@
 except by `validate_files`.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -47,6 +48,9 @@ def infer_schema(parsed: DataFrame) -> StructType:
     rows = types.orderBy("place", "column_name").take(_MAX_COLUMNS + 1)
     if len(rows) > _MAX_COLUMNS:
         raise SchemaMismatch(f"the files have over {_MAX_COLUMNS} different header names")
+    folded = Counter(row.column_name.lower() for row in rows)
+    if clashing := [name for name, spellings in folded.items() if spellings > 1]:
+        raise SchemaMismatch(f"headers spell {clashing} in several cases; declare a schema")
     kinds = {kind.simpleString(): kind for kind in (*_INFERRED_TYPES, STRING)}
     return optional(**{row.column_name: kinds[row.inferred_type] for row in rows})
 

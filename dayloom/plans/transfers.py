@@ -41,13 +41,11 @@ def transfer_settings(configs: DataFrame) -> list[Transfer]:
 
 def assign_files(files: DataFrame, transfers: Sequence[Transfer]) -> DataFrame:
     """Return each file once per transfer that takes it, with `transfer_name` and `skip_rows`."""
-    entries = ", ".join(
-        f"({string_literal(transfer.transfer_name)}, {string_literal(transfer.source_prefix)},"
-        f" {transfer.skip_rows or 0:d})"
-        for transfer in transfers
-    )
-    kind = "array<struct<transfer_name: string, source_prefix: string, skip_rows: bigint>>"
-    settings = F.expr(f"array({entries})").cast(kind)
+    settings = F.arrays_zip(
+        F.lit([transfer.transfer_name for transfer in transfers]),
+        F.lit([transfer.source_prefix for transfer in transfers]),
+        F.lit([transfer.skip_rows or 0 for transfer in transfers]),
+    ).cast("array<struct<transfer_name: string, source_prefix: string, skip_rows: bigint>>")
     takers = F.filter(settings, lambda each: F.col("file_path").startswith(each["source_prefix"]))
     # The filter reaches the scan, so a folder's files that nobody takes are never opened.
     return files.where(F.size(takers) > 0).select("*", F.inline(takers)).drop("source_prefix")

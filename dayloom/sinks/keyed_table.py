@@ -2,25 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dayloom.operators.groups import newest_per_key
 from dayloom.operators.reuse import cached
-from dayloom.schemas import INT, joined, required
+from dayloom.schemas import STRING, joined, required
 from dayloom.sinks.tables import Table
 
 _BUCKET = "key_bucket"
-_BUCKETS_PROPERTY = "dayloom.key_buckets"
 
 
 class KeyedTable:
     """A table with one row per `key`: the one that is greatest by the `newest_by` columns.
 
     The table is created if absent. It is partitioned by a hash of the key, and an upsert reads
-    and rewrites only the buckets that its keys fall in. The number of buckets, by default one
-    per core, is fixed when the table is created and kept as a table property.
+    and rewrites only the buckets that its keys fall in. The first upsert fixes the number of
+    buckets, by default one per core; it is part of their names, as in "3-of-8".
     """
 
     def __init__(
@@ -33,15 +32,9 @@ class KeyedTable:
         buckets: int | None = None,
     ):
         self._key, self._newest_by = key, newest_by
-        self._table = Table(spark, name, joined(schema, required(key_bucket=INT)), (_BUCKET,))
-        self._table.create_if_absent()
-        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-        if _BUCKETS_PROPERTY in properties:
-            self._buckets = int(properties[_BUCKETS_PROPERTY])
-        else:
-            self._buckets = buckets or spark.sparkContext.defaultParallelism
-            setting = f"'{_BUCKETS_PROPERTY}' = '{self._buckets}'"
-            spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({setting})")
+        self._first_buckets = buckets or spark.sparkContext.defaultParallelism
+        stored_schema = joined(schema, required(key_bucket=STRING))
+        self._table = Table(spark, name, stored_schema, (_BUCKET,)).create_if_absent()
 
     def read(self) -> DataFrame:
         """Read the current row of every key."""
@@ -52,9 +45,8 @@ class KeyedTable:
 
         A row replaces only an older one, so deliveries may come in any order and more than once.
         """
-        keyed = delivery.where(F.col(self._key).isNotNull())
-        bucket = F.pmod(F.xxhash64(self._key), F.lit(self._buckets)).cast("int")
-        with cached(self._newest(keyed.withColumn(_BUCKET, bucket))) as changes:
+        keyed = delivery.where(F.col(self._key).isNotNull()).withColumn(_BUCKET, self._bucket())
+        with cached(self._newest(keyed)) as changes:
             touched = changes.agg(F.collect_set(_BUCKET)).first()[0]
             if touched:
                 stored = self._table.read().where(F.col(_BUCKET).isin(touched))
@@ -62,5 +54,11 @@ class KeyedTable:
                 paired = changes.unionByName(stored).repartitionByRange(_BUCKET, self._key)
                 self._table.replace_partitions(self._newest(paired))
 
+    def _bucket(self) -> Column:
+        stored = self._table.partitions()
+        count = int(stored[0].rpartition("-of-")[2]) if stored else self._first_buckets
+        number = F.pmod(F.xxhash64(self._key), F.lit(count))
+        return F.concat(number.cast("string"), F.lit(f"-of-{count}"))
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         return newest_per_key(rows, [_BUCKET, self._key], self._newest_by)

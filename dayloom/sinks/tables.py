@@ -45,6 +45,10 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name).selectExpr(*map(identifier, self.schema.names))
 
+    def partitions(self) -> list[str]:
+        """List the table's partitions, each as "column=value"."""
+        return [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+
     def create_if_absent(self) -> "Table":
         """Create the table empty unless it exists, and return it."""
         if not self.exists():
@@ -84,7 +88,7 @@ class Table:
     def empty_days(self, days: Iterable[date]) -> None:
         """Overwrite with no rows those of `days` that a table stored by day has."""
         (column,) = self.partitioned_by
-        stored = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        stored = set(self.partitions())
         for day in days:
             if f"{column}={day}" in stored:
                 self.spark.sql(

@@ -6,8 +6,8 @@ size: given a cutter from `dayloom.sources.parts`, a large one is read in parts
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from functools import cached_property
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,6 +89,23 @@ class PackedFiles(FileStore):
         return batch
 
 
+@dataclass(frozen=True)
+class _Sizes:
+    """What the sizes of some files mean for reading them."""
+
+    largest: int
+    tasks: int
+    mostly_tiny: bool
+
+    @classmethod
+    def of(cls, files: DataFrame) -> "_Sizes":
+        measured = files.selectExpr("count(*)", "sum(size_bytes)", "max(size_bytes)").first()
+        count, total, largest = (value or 0 for value in measured)
+        opening = count * _OPEN_COST_BYTES
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        return cls(largest, max(cores, (total + opening) // _TASK_BYTES), total < opening)
+
+
 class LooseFiles(FileStore):
     """The files at any depth under a folder; file_path is relative to it.
 
@@ -100,19 +117,20 @@ class LooseFiles(FileStore):
         return self._files.select("file_path", "modified_at", "size_bytes")
 
     def read(self, cut: Cutter | None = None) -> DataFrame:
-        def read_whole(files: DataFrame, tasks: int, tiny: bool) -> DataFrame:
+        sizes = _Sizes.of(self._files)
+        whole, parts = self._cut_large_files(self._files, sizes, cut)
+        if sizes.mostly_tiny:
             # Spark gives a task some thirty files however tiny they are, and each task would
             # write its own output. Next to opening tiny files, shuffling them costs nothing.
-            return files.repartition(tasks, "file_path") if tiny else files
-
-        return self._whole_and_parts(self._files, read_whole, cut)
+            whole = whole.repartition(sizes.tasks, "file_path")
+        return _together(whole, parts)
 
     def fetch(self, wanted: DataFrame, cut: Cutter | None = None) -> DataFrame:
-        def read_whole(files: DataFrame, tasks: int, tiny: bool) -> DataFrame:
-            return self._read(files.selectExpr("*", "0L AS start", "size_bytes AS end"), tasks)
-
-        located = locate_files(spread(wanted, "file_path"), self._folder)
-        return self._whole_and_parts(located, read_whole, cut)
+        files = locate_files(spread(wanted, "file_path"), self._folder)
+        sizes = _Sizes.of(files)
+        whole, parts = self._cut_large_files(files, sizes, cut)
+        ranges = whole.selectExpr("*", "0L AS start", "size_bytes AS end")
+        return _together(self._read_ranges(ranges, sizes.tasks), parts)
 
     def watch(self) -> DataFrame:
         reader = file_stream(self.spark).format("binaryFile").schema(_BINARY_FILE)
@@ -141,31 +159,28 @@ class LooseFiles(FileStore):
             "content",
         ).select(decode_path(F.col("stored_as")).alias("file_path"), "*")
 
-    def _whole_and_parts(
-        self,
-        files: DataFrame,
-        read_whole: Callable[[DataFrame, int, bool], DataFrame],
-        cut: Cutter | None,
-    ) -> DataFrame:
-        """Measure the files; read whole those that fit a part, and have the others cut."""
+    def _cut_large_files(
+        self, files: DataFrame, sizes: _Sizes, cut: Cutter | None
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """Return the files that stay whole and, if there are others, their parts."""
         limit = part_bytes(self.spark)
-        sizes = files.selectExpr("count(*)", "sum(size_bytes)", "max(size_bytes)").first()
-        count, total, largest = (value or 0 for value in sizes)
-        opening = count * _OPEN_COST_BYTES
-        tasks = max(self.spark.sparkContext.defaultParallelism, (total + opening) // _TASK_BYTES)
-
-        if cut is None or largest <= limit:
-            rows = read_whole(files, tasks, total < opening)
-        else:
-            is_large = F.expr(f"coalesce(size_bytes, 0) > {limit}")
-            starts = f"explode(sequence(0L, size_bytes - 1, {limit})) AS start"
-            ranges = files.where(is_large).drop("content").selectExpr("*", starts)
-            ranges = ranges.selectExpr("*", f"start + {limit} AS end")
-            parts = cut(ranges, lambda some: self._read(some, tasks))
-            whole = read_whole(files.where(~is_large), tasks, total < opening)
-            rows = as_parts(whole).unionByName(as_parts(parts), allowMissingColumns=True)
-        return rows.drop("stored_as", "size_bytes", "start", "end")
-
-    def _read(self, ranges: DataFrame, tasks: int) -> DataFrame:
+        if cut is None or sizes.largest <= limit:
+            return files, None
+        is_large = F.expr(f"coalesce(size_bytes, 0) > {limit}")
+        ranges = (
+            files.where(is_large)
+            .drop("content")
+            .selectExpr("*", f"explode(sequence(0L, size_bytes - 1, {limit})) AS start")
+            .selectExpr("*", f"start + {limit} AS end")
+        )
+        return files.where(~is_large), cut(ranges, partial(self._read_ranges, tasks=sizes.tasks))
+
+    def _read_ranges(self, ranges: DataFrame, tasks: int) -> DataFrame:
         # Ranges are tiny rows that stand for much work, so adaptive execution must not merge them.
         return read_ranges(ranges.repartition(tasks, "file_path", "start"), self._folder)
+
+
+def _together(whole: DataFrame, parts: DataFrame | None) -> DataFrame:
+    if parts is not None:
+        whole = as_parts(whole).unionByName(as_parts(parts), allowMissingColumns=True)
+    return whole.drop("stored_as", "size_bytes", "start", "end")

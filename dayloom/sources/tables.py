@@ -68,5 +68,9 @@ def _leaves_cores_idle(table: DataFrame) -> bool:
 
 
 def _row_groups(file_uri: str) -> int:
+    """Count a file's row groups; on storage that only Hadoop can reach, assume one."""
     folder, _, name = unquote(file_uri).rpartition("/")
-    return pq.read_metadata(name, filesystem=open_folder(folder)).num_row_groups
+    try:
+        return pq.read_metadata(name, filesystem=open_folder(folder)).num_row_groups
+    except (OSError, pa.ArrowException):
+        return 1

@@ -64,6 +64,7 @@ def distinct_stream(rows: DataFrame) -> DataFrame:
 
 def start_appending(rows: DataFrame, table: str, options: StreamOptions) -> StreamingQuery:
     """Append a stream to a table of its own; the file sink's log makes that exactly once."""
+    Table(rows.sparkSession, table, rows.schema.toNullable()).create_if_absent()
     with _stream_settings(rows.sparkSession, options):
         return _writer(rows, options).toTable(table, format="parquet")
 

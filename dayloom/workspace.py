@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dayloom.errors import JobError
 from dayloom.functions.names import string_literal
+from dayloom.sources.storage import qualified
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -18,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
-        return folder.rstrip("/")
+        return qualified(spark, folder)
     if not context.master.startswith("local"):
         raise JobError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="dayloom-"))
@@ -26,7 +27,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Workspace:
-    """A fresh folder, and on demand a database inside it, for the files and tables of one run."""
+    """A fresh folder, and on demand a database inside it, for the files and tables of one run.
+
+    Results are read from it lazily, so it outlives the run. All are named `dayloom_<id>`.
+    """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark

@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from dayloom.errors import TableExists
+from dayloom.errors import SchemaMismatch, TableExists
 from dayloom.functions.charsets import WINDOWS_31J
 from dayloom.jobs import text
 from dayloom.jobs.csv_tables import export_csv, export_pivot, load_csv_table
@@ -88,6 +88,11 @@ def test_csv_load_infers_one_schema_over_all_files(spark, tmp_path, work):
     assert table.dtypes[2:] == types
     assert_same_rows(table, [("1.csv", 1, 1, "1", None, True), ("2.csv", 1, 2, ".5", 1e3, None)])
 
+    put_files(tmp_path, {"3.csv": "N\n3"})
+    with pytest.raises(SchemaMismatch, match="several cases"):
+        load_csv_table(spark, folder, work.table("inferred"))
+    assert table.count() == 2
+
 
 def test_customer_master_takes_a_charset_and_a_rename_map(spark, tmp_path, work):
     folder = put_files(tmp_path, {"c.csv": "年齢,名前\n30,髙①\n".encode("cp932")})
