@@ -13,7 +13,7 @@ def pack_files(
 ) -> None:
     """Copy a folder's files into a new packed table, whose path should end in .parquet.
 
-    A packed file is always parsed by one task, so a folder with one over `max_bytes` is refused.
+    Every job would have to unpack a large file again, so one over `max_bytes` is refused.
     """
     files = LooseFiles(spark, folder)
     if too_large := files.listing().where(F.col("size_bytes") > max_bytes).first():

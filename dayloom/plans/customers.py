@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from dayloom.functions import csv
 from dayloom.schemas import CUSTOMER_COLUMN_TYPES, STRING, optional
 from dayloom.sources.csv_files import sound_files, typed_records
+from dayloom.sources.parts import PART_KEY
 
 ROW_INDEX = "row_index"
 
@@ -39,4 +40,4 @@ def indexed_first_columns(parsed: DataFrame, columns: int) -> DataFrame:
     rows = F.transform(
         "records", lambda record, i: cut(F.col("rows_before") + i, csv.split_fields(record))
     )
-    return files.select("file_path", "part_no", header, rows.alias("rows"))
+    return files.select(*PART_KEY, header, rows.alias("rows"))

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from dayloom.functions import csv
 from dayloom.schemas import RECORD_ORIGIN, SERVICE_REQUEST, STRING, joined, required
 from dayloom.sources.csv_files import sound_files, typed_records
+from dayloom.sources.parts import PART_KEY
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,7 @@ def tag_files(parsed: DataFrame, tag: Tag) -> DataFrame:
 
     rows = F.transform("records", lambda record: put(csv.split_fields(record), tag.value))
     header = put(F.col("header"), tag.column)
-    return files.select("file_path", "part_no", header.alias("header"), rows.alias("rows"))
+    return files.select(*PART_KEY, header.alias("header"), rows.alias("rows"))
 
 
 def tagged_request_schema(tag: Tag) -> StructType:

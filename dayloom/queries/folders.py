@@ -1,7 +1,9 @@
 """Handing a data folder's packed files to the file jobs, and reading what those wrote."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dayloom.functions.paths import split_part_path
 from dayloom.jobs.file_stores import unpack_files
 from dayloom.sources.csv_files import read_csv_files, text_records
 from dayloom.sources.storage import make_folder
@@ -25,4 +27,6 @@ def output_folder(work: Workspace) -> str:
 def written_records(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of written CSV files as file_path, record_no, header and fields."""
     records = text_records(read_csv_files(spark, folder))
-    return records.select("file_path", "record_no", "header", "fields")
+    source, rows_before = split_part_path(F.col("file_path"))
+    number = F.col("record_no") + rows_before
+    return records.select(source.alias("file_path"), number.alias("record_no"), "header", "fields")

@@ -8,6 +8,7 @@ from dayloom.plans.forum import thread_roots
 from dayloom.schemas import FORUM_POST
 from dayloom.sources.csv_files import read_csv_files, reassemble_records
 from dayloom.sources.files import open_store
+from dayloom.sources.parts import cut_raw_records
 from dayloom.sources.tables import read_parquet, table_path
 from dayloom.workspace import Workspace
 
@@ -20,7 +21,7 @@ def comment_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_record_reassembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the exports' physical lines into whole raw records."""
-    return reassemble_records(open_store(spark, _store(data_dir)).read())
+    return reassemble_records(open_store(spark, _store(data_dir)).read(cut_raw_records))
 
 
 def csv_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

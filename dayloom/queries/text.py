@@ -8,6 +8,7 @@ from dayloom.operators.flat_map import flat_map
 from dayloom.queries.folders import unpack
 from dayloom.schemas import STRING
 from dayloom.sources.files import open_store
+from dayloom.sources.parts import cut_lines
 from dayloom.sources.tables import table_path
 from dayloom.sources.text import file_lines, read_shards
 from dayloom.workspace import Workspace
@@ -41,7 +42,7 @@ def csv_line_copy_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_line_flat_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply a caller's own rule to every text line: here, one that splits it into words."""
-    files = open_store(spark, table_path(data_dir, "text_files")).read()
+    files = open_store(spark, table_path(data_dir, "text_files")).read(cut_lines)
     lines = file_lines(files).select("file_path", "line_no", "line")
     return flat_map(lines, "line", words, STRING)
 

@@ -19,6 +19,7 @@ from dayloom.queries.folders import unpack
 from dayloom.schemas import STRING, joined, required
 from dayloom.sinks.tables import Table
 from dayloom.sources.files import open_store
+from dayloom.sources.parts import cut_lines
 from dayloom.sources.tables import literal_rows, read_table, table_path
 from dayloom.workspace import Workspace
 
@@ -43,7 +44,7 @@ def bulk_transfer_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bulk_transfer_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lines that the transfers refuse, with the reason, without loading anything."""
-    files = open_store(spark, _store(data_dir)).read()
+    files = open_store(spark, _store(data_dir)).read(cut_lines)
     return rejected_lines(judge_lines(assign_files(files, _settings(spark, data_dir))))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dayloom.functions.csv import render_record
-from dayloom.functions.paths import encode_path
+from dayloom.functions.paths import encode_path, part_path
 from dayloom.sources import storage
 
 # Standard CSV: a quote is escaped by doubling it, and nothing is trimmed.
@@ -42,11 +42,11 @@ def write_csv_files(files: DataFrame, folder: str) -> None:
     """Write one UTF-8 CSV file per row of `files`, under its `file_path` in `folder`.
 
     Column `header` is an array of names, and `rows` an array of arrays of values. Each further
-    part of a large file becomes a CSV file of its own, `<file_path>.part-<part_no>.csv`.
+    part of a large file becomes a CSV file of its own, named by `part_path`.
     """
     records = F.transform(F.concat(F.array("header"), "rows"), render_record)
     content = F.concat(F.array_join(records, "\n"), F.lit("\n"))
-    path = F.expr("if(part_no = 0, file_path, printf('%s.part-%06d.csv', file_path, part_no))")
+    path = part_path(F.col("file_path"), F.col("part_no"), F.col("rows_before"))
     write_files(files.select(path.alias("file_path"), content.alias("content")), folder)
 
 

@@ -15,7 +15,7 @@ from dayloom.functions.values import parse_value
 from dayloom.operators.columns import explode_numbered
 from dayloom.operators.reuse import with_computed
 from dayloom.sources.files import open_store
-from dayloom.sources.parts import as_parts, cut_records
+from dayloom.sources.parts import PART_COLUMNS, as_parts, cut_records
 
 
 def read_csv_files(spark: SparkSession, location: str, charset: str = UTF_8) -> DataFrame:
@@ -34,8 +34,7 @@ def parse_files(files: DataFrame, charset: str = UTF_8) -> DataFrame:
 
     The fault is null for a sound file. Otherwise it is the first that applies of "missing",
     "undecodable", "no_header", "open_quote" and "long_record" (more fields than the header),
-    and header and records are null. A large file keeps one row per part, so `part_no` and
-    `rows_before` stay too.
+    and header and records are null. A large file keeps one row per part.
     """
     text, records, header = F.col("_text"), F.col("_records"), F.col("_header")
     fault = (
@@ -97,16 +96,18 @@ def typed_records(parsed: DataFrame, schema: StructType) -> DataFrame:
 
 
 def reassemble_records(files: DataFrame) -> DataFrame:
-    """Cut whole UTF-8 files, broken ones too, into raw records with the physical lines they span.
+    """Cut UTF-8 files, or parts from `cut_raw_records`, into raw records and the lines they span.
 
-    The header is record 0. `closed` is false for a record whose quote the file never closes.
+    Broken files count too. The header is record 0. `closed` is false for a record whose quote
+    the file never closes.
     """
-    text = drop_byte_order_mark(F.col("content").cast("string"))
-    records = files.select("file_path", F.posexplode(csv.locate_records(text)))
-    first_line, raw_record = F.col("col.first_line").cast("bigint"), F.col("col.raw_record")
+    content = F.col("content").cast("string")
+    text = F.when(F.col("part_no") == 0, drop_byte_order_mark(content)).otherwise(content)
+    records = as_parts(files).select("*", F.posexplode(csv.locate_records(text)))
+    first_line, raw_record = F.expr("lines_before + col.first_line"), F.col("col.raw_record")
     return records.select(
         "file_path",
-        F.col("pos").cast("bigint").alias("record_no"),
+        F.expr("rows_before + pos AS record_no"),
         first_line.alias("first_line"),
         (first_line + count_line_feeds(raw_record)).alias("last_line"),
         raw_record,
@@ -116,4 +117,4 @@ def reassemble_records(files: DataFrame) -> DataFrame:
 
 def _raw_records(parsed: DataFrame) -> DataFrame:
     rows = explode_numbered(parsed, F.col("records"), "record_no", "record", F.col("rows_before"))
-    return rows.drop("fault", "records", "part_no", "rows_before")
+    return rows.drop("fault", "records", *PART_COLUMNS)

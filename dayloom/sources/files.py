@@ -1,30 +1,29 @@
 """Stored files as rows of (file_path, modified_at, content).
 
 Files lie either loose under a folder or packed, one per row, in a Parquet table. Packing is the
-way to keep billions of small files, which no listing could handle. Loose files may be of any
-size: given a cutter from `dayloom.sources.parts`, a large one is read in parts by many tasks.
+way to keep billions of small files, which no listing could handle. Given a cutter from
+`dayloom.sources.parts`, either store gives a large file as parts for many tasks to parse.
 """
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayloom.functions.dates import from_micros
-from dayloom.functions.paths import decode_path
+from dayloom.functions.paths import decode_path, encode_path
 from dayloom.operators.groups import spread
-from dayloom.sources.parts import Cutter, as_parts, part_bytes
+from dayloom.sinks.files import write_files
+from dayloom.sources.parts import Cutter, as_parts
 from dayloom.sources.ranges import locate_files, read_ranges
+from dayloom.sources.sizing import Sizing, measure
 from dayloom.sources.storage import is_file, qualified
 from dayloom.sources.tables import file_stream, read_parquet, stream_parquet
-
-# The bytes that one task should get, and how many of them opening a file is worth.
-_TASK_BYTES = 128 * 2**20
-_OPEN_COST_BYTES = 2**16
+from dayloom.workspace import Workspace, materialize
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_PLACE_COLUMNS = ("stored_as", "size_bytes", "start", "end")
 
 
 class FileStore(ABC):
@@ -62,48 +61,38 @@ def open_store(spark: SparkSession, location: str) -> FileStore:
 
 
 class PackedFiles(FileStore):
-    """Files kept as the rows of a Parquet table, no path twice.
-
-    A file that fits one Parquet value is a bounded piece of work, so none is ever cut.
-    """
+    """Files kept as the rows of a Parquet table, no path twice. `fetch` scans the table."""
 
     def listing(self) -> DataFrame:
-        size = "bigint(octet_length(content)) AS size_bytes"
-        return read_parquet(self.spark, self.location).selectExpr("file_path", "modified_at", size)
+        return _with_size(read_parquet(self.spark, self.location)).drop("content")
 
     def read(self, cut: Cutter | None = None) -> DataFrame:
-        return read_parquet(self.spark, self.location, spread_by=["file_path"])
+        files = read_parquet(self.spark, self.location, spread_by=["file_path"])
+        return self._cut_large(files, measure(self.listing()), cut) if cut else files
 
     def fetch(self, wanted: DataFrame, cut: Cutter | None = None) -> DataFrame:
         # An outer join could not broadcast `wanted`, however small, and would always shuffle the
         # contents. Split in two, only the list of paths has to be shuffled.
-        found = wanted.join(self.read(), "file_path")
         paths = self.spark.read.schema("file_path string").parquet(self.location)
         missing = wanted.join(paths, "file_path", "left_anti")
-        return found.unionByName(missing, allowMissingColumns=True)
+        files = wanted.join(self.read(), "file_path").unionByName(missing, allowMissingColumns=True)
+        return self._cut_large(files, measure(self.listing()), cut) if cut else files
 
     def watch(self) -> DataFrame:
         return stream_parquet(self.spark, self.location, spread_by=["file_path"])
 
     def read_batch(self, batch: DataFrame, cut: Cutter | None = None) -> DataFrame:
-        return batch
-
-
-@dataclass(frozen=True)
-class _Sizes:
-    """What the sizes of some files mean for reading them."""
-
-    largest: int
-    tasks: int
-    mostly_tiny: bool
+        return self._cut_large(batch, measure(_with_size(batch)), cut) if cut else batch
 
-    @classmethod
-    def of(cls, files: DataFrame) -> "_Sizes":
-        measured = files.selectExpr("count(*)", "sum(size_bytes)", "max(size_bytes)").first()
-        count, total, largest = (value or 0 for value in measured)
-        opening = count * _OPEN_COST_BYTES
-        cores = files.sparkSession.sparkContext.defaultParallelism
-        return cls(largest, max(cores, (total + opening) // _TASK_BYTES), total < opening)
+    def _cut_large(self, files: DataFrame, sizing: Sizing, cut: Cutter) -> DataFrame:
+        """Unpack the large files into the shared folder, where they can be read in ranges."""
+        if not sizing.any_large:
+            return files
+        is_large, folder = sizing.is_large(F.octet_length("content")), Workspace(self.spark).root
+        write_files(files.where(is_large), folder)
+        large = _with_size(files.where(is_large)).drop("content")
+        unpacked = materialize(large.withColumn("stored_as", encode_path(F.col("file_path"))))
+        return _with_parts(files.where(~is_large), unpacked, folder, sizing, cut)
 
 
 class LooseFiles(FileStore):
@@ -117,20 +106,19 @@ class LooseFiles(FileStore):
         return self._files.select("file_path", "modified_at", "size_bytes")
 
     def read(self, cut: Cutter | None = None) -> DataFrame:
-        sizes = _Sizes.of(self._files)
-        whole, parts = self._cut_large_files(self._files, sizes, cut)
-        if sizes.mostly_tiny:
+        sizing = measure(self._files)
+        whole = self._uncut(self._files, sizing, cut)
+        if sizing.mostly_tiny:
             # Spark gives a task some thirty files however tiny they are, and each task would
             # write its own output. Next to opening tiny files, shuffling them costs nothing.
-            whole = whole.repartition(sizes.tasks, "file_path")
-        return _together(whole, parts)
+            whole = whole.repartition(sizing.tasks, "file_path")
+        return self._add_cut(whole, self._files, sizing, cut)
 
     def fetch(self, wanted: DataFrame, cut: Cutter | None = None) -> DataFrame:
         files = locate_files(spread(wanted, "file_path"), self._folder)
-        sizes = _Sizes.of(files)
-        whole, parts = self._cut_large_files(files, sizes, cut)
-        ranges = whole.selectExpr("*", "0L AS start", "size_bytes AS end")
-        return _together(self._read_ranges(ranges, sizes.tasks), parts)
+        sizing = measure(files)
+        ranges = self._uncut(files, sizing, cut).selectExpr("*", "0L AS start", "size_bytes AS end")
+        return self._add_cut(read_ranges(ranges, self._folder, sizing.tasks), files, sizing, cut)
 
     def watch(self) -> DataFrame:
         reader = file_stream(self.spark).format("binaryFile").schema(_BINARY_FILE)
@@ -159,28 +147,30 @@ class LooseFiles(FileStore):
             "content",
         ).select(decode_path(F.col("stored_as")).alias("file_path"), "*")
 
-    def _cut_large_files(
-        self, files: DataFrame, sizes: _Sizes, cut: Cutter | None
-    ) -> tuple[DataFrame, DataFrame | None]:
-        """Return the files that stay whole and, if there are others, their parts."""
-        limit = part_bytes(self.spark)
-        if cut is None or sizes.largest <= limit:
-            return files, None
-        is_large = F.expr(f"coalesce(size_bytes, 0) > {limit}")
-        ranges = (
-            files.where(is_large)
-            .drop("content")
-            .selectExpr("*", f"explode(sequence(0L, size_bytes - 1, {limit})) AS start")
-            .selectExpr("*", f"start + {limit} AS end")
-        )
-        return files.where(~is_large), cut(ranges, partial(self._read_ranges, tasks=sizes.tasks))
-
-    def _read_ranges(self, ranges: DataFrame, tasks: int) -> DataFrame:
-        # Ranges are tiny rows that stand for much work, so adaptive execution must not merge them.
-        return read_ranges(ranges.repartition(tasks, "file_path", "start"), self._folder)
-
-
-def _together(whole: DataFrame, parts: DataFrame | None) -> DataFrame:
-    if parts is not None:
-        whole = as_parts(whole).unionByName(as_parts(parts), allowMissingColumns=True)
-    return whole.drop("stored_as", "size_bytes", "start", "end")
+    def _uncut(self, files: DataFrame, sizing: Sizing, cut: Cutter | None) -> DataFrame:
+        if cut is None or not sizing.any_large:
+            return files
+        return files.where(~sizing.is_large(F.col("size_bytes")))
+
+    def _add_cut(
+        self, whole: DataFrame, files: DataFrame, sizing: Sizing, cut: Cutter | None
+    ) -> DataFrame:
+        if cut is None or not sizing.any_large:
+            return whole.drop(*_PLACE_COLUMNS)
+        large = files.where(sizing.is_large(F.col("size_bytes"))).drop("content")
+        return _with_parts(whole, large, self._folder, sizing, cut)
+
+
+def _with_size(files: DataFrame) -> DataFrame:
+    return files.selectExpr("*", "bigint(octet_length(content)) AS size_bytes")
+
+
+def _with_parts(
+    whole: DataFrame, large: DataFrame, folder: str, sizing: Sizing, cut: Cutter
+) -> DataFrame:
+    """Return the whole files together with the parts of the large ones, which lie in `folder`."""
+    starts = f"explode(sequence(0L, size_bytes - 1, {sizing.part_bytes})) AS start"
+    ranges = large.selectExpr("*", starts).withColumn("end", F.col("start") + sizing.part_bytes)
+    parts = cut(ranges, lambda some: read_ranges(some, folder, sizing.tasks))
+    together = as_parts(whole).unionByName(as_parts(parts), allowMissingColumns=True)
+    return together.drop(*_PLACE_COLUMNS)

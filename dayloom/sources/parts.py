@@ -11,32 +11,31 @@ range, never the text.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dayloom.functions import csv
-from dayloom.functions.charsets import decode
+from dayloom.functions.charsets import UTF_8, decode
 from dayloom.functions.names import identifier
 from dayloom.functions.text import count_line_feeds
 
 RangeReader = Callable[[DataFrame], DataFrame]
 Cutter = Callable[[DataFrame, RangeReader], DataFrame]
 
-PART_BYTES_SETTING = "spark.dayloom.files.partBytes"
-
 # The columns of a part, with their values for a whole file.
-PART_COLUMNS = {"part_no": "0", "rows_before": "0L", "known_fault": "string(NULL)"}
+PART_COLUMNS = {
+    "part_no": "0",
+    "rows_before": "0L",
+    "lines_before": "0L",
+    "known_fault": "string(NULL)",
+}
+PART_KEY = ("file_path", "part_no", "rows_before")
 
 # One character per byte. Commas, quotes and line ends never occur inside a UTF-8 or Shift_JIS
 # character, so records can be found in this view, and its lengths are byte offsets.
 _BYTEWISE = "ISO-8859-1"
 
 
-def part_bytes(spark: SparkSession) -> int:
-    """Return the size above which a file is cut. Parsing a part takes ten times that in memory."""
-    return int(spark.conf.get(PART_BYTES_SETTING, str(4 * 2**20)))
-
-
 def as_parts(files: DataFrame) -> DataFrame:
     """Give rows of whole files the columns of parts; parts stay as they are."""
     absent = [name for name in PART_COLUMNS if name not in files.columns]
@@ -50,14 +49,14 @@ def cut_unnumbered(ranges: DataFrame, read: RangeReader) -> DataFrame:
 
 def cut_lines(ranges: DataFrame, read: RangeReader) -> DataFrame:
     """Cut between lines, counting them first."""
-    in_order = _in_file_order(ranges)
-    counted = read(ranges).select(*ranges.columns, count_line_feeds(_bytewise()).alias("lines"))
-    numbered = counted.select(
-        *ranges.columns,
-        (F.row_number().over(in_order) - 1).alias("part_no"),
-        (F.sum("lines").over(in_order) - F.col("lines")).alias("rows_before"),
-    )
-    return read(numbered)
+    return _read_numbered(ranges, read, rows_before=count_line_feeds(_bytewise()))
+
+
+def cut_raw_records(ranges: DataFrame, read: RangeReader) -> DataFrame:
+    """Cut between CSV records, sound or not; the header counts as a row, and lines count too."""
+    aligned = _align_with_records(ranges, read, UTF_8).drop("known_fault")
+    records, lines = F.size(csv.split_records(_bytewise())), count_line_feeds(_bytewise())
+    return _read_numbered(aligned, read, rows_before=records, lines_before=lines)
 
 
 def cut_records(charset: str) -> Cutter:
@@ -69,13 +68,22 @@ def cut_records(charset: str) -> Cutter:
 
     def cut(ranges: DataFrame, read: RangeReader) -> DataFrame:
         parts = read(_number_records(_align_with_records(ranges, read, charset), read))
-        header = F.encode(F.concat("header", F.lit("\r\n")), _BYTEWISE)
+        # The empty line keeps a header that begins with a byte-order mark from losing it.
+        header = F.encode(F.format_string("\n%s\r\n", "header"), _BYTEWISE)
         content = F.when(F.col("part_no") > 0, F.concat(header, "content"))
         return parts.withColumn("content", content.otherwise(F.col("content"))).drop("header")
 
     return cut
 
 
+def _read_numbered(ranges: DataFrame, read: RangeReader, **counts: Column) -> DataFrame:
+    """Read ranges twice: to take the `counts` of each, then with their sums over earlier ones."""
+    in_order = _in_file_order(ranges)
+    counted = read(ranges).withColumns(counts).drop("content")
+    earlier = {name: F.sum(name).over(in_order) - F.col(name) for name in counts}
+    return read(counted.withColumns({**earlier, "part_no": F.row_number().over(in_order) - 1}))
+
+
 def _align_with_records(ranges: DataFrame, read: RangeReader, charset: str) -> DataFrame:
     """Move the ranges' bounds out of quotes, and find undecodable and unclosed files."""
     in_order = _in_file_order(ranges)
@@ -98,11 +106,8 @@ def _align_with_records(ranges: DataFrame, read: RangeReader, charset: str) -> D
     begins_inside = F.lag("ends_inside", 1, False).over(in_order)
     start = F.col("start") + F.when(begins_inside, F.col("overhang")).otherwise(0)
     bounds = states.withColumns({"start": start, "known_fault": fault}).where("start IS NOT NULL")
-    end = F.when(F.col("known_fault").isNotNull(), 0).otherwise(
-        F.coalesce(F.lead("start").over(in_order), "size_bytes")
-    )
-    aligned = bounds.withColumn("end", end).where("start < end OR start = 0")
-    return aligned.select(*ranges.columns, "known_fault")
+    end = F.coalesce(F.lead("start").over(in_order), "size_bytes")
+    return bounds.withColumn("end", end).where("start < end").select(*ranges.columns, "known_fault")
 
 
 def _with_ends_inside(probed: DataFrame, in_order: WindowSpec) -> DataFrame:
@@ -122,7 +127,7 @@ def _number_records(aligned: DataFrame, read: RangeReader) -> DataFrame:
     """Count the records of aligned ranges, pass the header on, and hold all records against it."""
     in_order = _in_file_order(aligned)
     counted = (
-        read(aligned)
+        read(_without_text_if_broken(aligned))
         .withColumn("records", csv.split_records(_bytewise()))
         .select(
             *aligned.columns,
@@ -135,14 +140,16 @@ def _number_records(aligned: DataFrame, read: RangeReader) -> DataFrame:
     too_wide = F.max("widest").over(_whole(in_order)) > csv.count_fields(F.col("header"))
     fault = F.when(F.col("header").isNull(), "no_header").when(too_wide, "long_record")
     judged = counted.withColumn("known_fault", F.coalesce("known_fault", fault))
-    parts = judged.where("if(known_fault IS NULL, count > 0, start = 0)").withColumns(
-        {
-            "end": F.expr("if(known_fault IS NULL, end, 0)"),
-            "part_no": F.row_number().over(in_order) - 1,
-            "rows_before": F.greatest(F.sum("count").over(in_order) - F.col("count") - 1, F.lit(0)),
-        }
-    )
-    return parts.drop("count", "widest")
+    parts = _without_text_if_broken(judged).where("count > 0 OR known_fault IS NOT NULL")
+    after_header = F.greatest(F.sum("count").over(in_order) - F.col("count") - 1, F.lit(0))
+    numbers = {"part_no": F.row_number().over(in_order) - 1, "rows_before": after_header}
+    return parts.withColumns(numbers).drop("count", "widest")
+
+
+def _without_text_if_broken(ranges: DataFrame) -> DataFrame:
+    """Shrink each file that has a known fault to one empty range."""
+    kept = ranges.where("known_fault IS NULL OR start = 0")
+    return kept.withColumn("end", F.expr("if(known_fault IS NULL, end, 0)"))
 
 
 def _bytewise() -> Column:

@@ -34,7 +34,7 @@ def locate_files(wanted: DataFrame, location: str) -> DataFrame:
     )
 
 
-def read_ranges(ranges: DataFrame, location: str) -> DataFrame:
+def read_ranges(ranges: DataFrame, location: str, tasks: int) -> DataFrame:
     """Add as `content` the whole lines that begin from `start` to before `end` of `stored_as`.
 
     `start` moves to where the first of them begins. A later range in which no line begins gives
@@ -52,7 +52,8 @@ def read_ranges(ranges: DataFrame, location: str) -> DataFrame:
                     yield moved.append_column("content", pa.array([content], pa.binary()))
 
     schema = joined(ranges.schema.toNullable(), optional(content=BINARY))
-    return ranges.mapInArrow(read_batches, schema)
+    # Ranges are tiny rows that stand for much work, so adaptive execution must not merge them.
+    return ranges.repartition(tasks, "stored_as", "start").mapInArrow(read_batches, schema)
 
 
 def _first_file(folder: FileSystem, names: tuple[str, ...]) -> tuple:

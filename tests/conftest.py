@@ -2,7 +2,8 @@ import os
 
 import pytest
 
-from dayloom.session import build_session
+from dayloom.session import build_session, session_settings
+from dayloom.sources.sizing import MAX_WHOLE_BYTES_SETTING, PART_BYTES_SETTING
 from dayloom.workspace import Workspace
 from tests.odd_tables import odd_rows, write_data_folder
 
@@ -39,6 +40,13 @@ def work(spark):
     return Workspace(spark)
 
 
+@pytest.fixture
+def tiny_parts(spark):
+    """Make nearly every file count as large."""
+    with session_settings(spark, {PART_BYTES_SETTING: "9", MAX_WHOLE_BYTES_SETTING: "9"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -13,23 +13,22 @@ from dayloom.jobs.file_stores import pack_files, unpack_files
 from dayloom.plans import csv_reports
 from dayloom.plans.customers import indexed_first_columns
 from dayloom.schemas import INT, optional
-from dayloom.session import session_settings
 from dayloom.sinks.files import write_csv_files, write_files
-from dayloom.sources.csv_files import fetch_csv_files, file_outcomes, read_csv_files, text_records
+from dayloom.sources.csv_files import (
+    fetch_csv_files,
+    file_outcomes,
+    read_csv_files,
+    reassemble_records,
+    text_records,
+)
 from dayloom.sources.files import open_store
-from dayloom.sources.parts import PART_BYTES_SETTING, cut_lines, cut_unnumbered
+from dayloom.sources.parts import cut_lines, cut_raw_records, cut_unnumbered
 from dayloom.sources.text import file_lines, read_lines
 from tests import brute_force
 from tests.helpers import assert_same_rows, put_files
 from tests.odd_tables import AWKWARD_NAMES, BOM
 
 
-@pytest.fixture
-def tiny_parts(spark):
-    with session_settings(spark, {PART_BYTES_SETTING: "9"}):
-        yield
-
-
 def random_files(charset):
     """Made-up CSV files, sound and broken, whose quotes and line breaks fall anywhere."""
     chance, files = random.Random(7), {}
@@ -123,6 +122,17 @@ def test_records_and_faults_of_large_files(spark, tmp_path, tiny_parts, charset)
         assert_same_rows(found, records)
 
 
+def test_raw_records_of_large_files(spark, tmp_path, tiny_parts):
+    files = {name: text.decode(errors="ignore") for name, text in random_files(UTF_8).items()}
+    expected = [
+        (name, number, record.first_line, record.raw, record.closed)
+        for name, text in files.items()
+        for number, record in enumerate(brute_force.records_of(text.removeprefix(BOM)))
+    ]
+    parts = open_store(spark, put_files(tmp_path, files)).read(cut_raw_records)
+    assert_same_rows(reassemble_records(parts).drop("last_line"), expected)
+
+
 def test_reports_see_a_large_file_as_one(spark, tmp_path, tiny_parts):
     folder = put_files(tmp_path, {"f.csv": "n,m\n" + "10,1.5\n" * 20 + "x\n"})
     parsed = read_csv_files(spark, folder)

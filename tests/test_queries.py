@@ -32,3 +32,16 @@ def test_query_agrees_with_sql(spark, data_dir, name):
 @pytest.mark.parametrize("name", BRUTE_FORCED)
 def test_query_agrees_with_brute_force(spark, data_dir, name):
     assert_same_records(QUERIES[name](spark, data_dir), getattr(brute_force, name)(data_dir))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "bulk_transfer_incremental",
+        "stream_customer_upsert",
+        "upload_outcome_report",
+        "upload_tag_csv_job",
+    ],
+)
+def test_cutting_packed_files_into_parts_changes_no_result(spark, odd_dir, tiny_parts, name):
+    assert_same_records(QUERIES[name](spark, odd_dir), getattr(brute_force, name)(odd_dir))
