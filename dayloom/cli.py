@@ -17,6 +17,7 @@ from dayloom.jobs import csv_tables, customers, dau, event_log, text, transfers,
 from dayloom.jobs.dau_range import count_range
 from dayloom.jobs.dau_restatement import publish_on_time, restate_late_days
 from dayloom.jobs.file_stores import pack_files, unpack_files
+from dayloom.jobs.snapshots import publish_latest_customers, publish_latest_upload
 from dayloom.operators.pivot import Pivot
 from dayloom.plans.transfers import transfer_settings
 from dayloom.plans.uploads import Tag
@@ -69,7 +70,8 @@ COMMANDS: dict[str, Callable] = {
     "pack-files": pack_files,
     "unpack-files": unpack_files,
     "load-uploads": uploads.load_into_new_table,
-    "publish-latest-upload": uploads.publish_latest,
+    "publish-latest-upload": publish_latest_upload,
+    "publish-latest-customers": publish_latest_customers,
     "replace-customers": customers.replace_master,
     "transcode": customers.transcode,
     "create-destinations": transfers.create_destinations,

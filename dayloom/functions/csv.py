@@ -16,6 +16,7 @@ from dayloom.functions.text import BYTE_ORDER_MARK, count_line_feeds
 
 _INSIDE_QUOTES = r'(?>[^"]*)(?:""[^"]*)*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))(?>[^,\n]*)'
+_STANDARD_FIELD = rf'(?>"{_INSIDE_QUOTES}"|[^",\r\n]*)'
 _RECORD = rf'(?:[^"\r\n]+|(?<![^,\n])"{_INSIDE_QUOTES}"?|"|\r(?!\n))++'
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
 _NEEDS_QUOTES = rf'[",\r\n{BYTE_ORDER_MARK}]'
@@ -54,13 +55,13 @@ def first_record_length(text: Column) -> Column:
 
 def quotes_closed(text: Column) -> Column:
     """Tell whether a record, or a run of records, ends outside quotes."""
-    return text.rlike(rf"\A{_FIELD}(?:[,\n]{_FIELD})*+\z")
+    return text.rlike(rf'\A(?:[^"]+|(?<![^,\n])"{_INSIDE_QUOTES}"|(?<=[^,\n])")*+\z')
 
 
 def fits_width(text: Column, width: Column) -> Column:
     """Tell whether all records of the text are closed and have at most `width` fields."""
-    pattern = rf"\A(?:{_FIELD}(?:,{_FIELD}){{0,%d}}+(?:\n|\z))*+\z"
-    return F.rlike(text, F.format_string(pattern, width - 1))
+    pattern = rf"\A(?:{_FIELD}(?:,{_FIELD}){{0,COMMAS}}+(?:\n|\z))*+\z"
+    return F.rlike(text, _for_width(pattern, width))
 
 
 def count_fields(record: Column) -> Column:
@@ -83,15 +84,37 @@ def resize(fields: Column, width: Column) -> Column:
     return F.slice(F.concat(fields, F.array_repeat(F.lit(None).cast("string"), width)), 1, width)
 
 
+def quote(value: Column) -> Column:
+    """Write a value as a field, in quotes if it needs them."""
+    mark = F.lit('"')
+    quoted = F.concat(mark, F.replace(value, mark, F.lit('""')), mark)
+    return F.when(value.rlike(_NEEDS_QUOTES), quoted).otherwise(value)
+
+
 def render_record(fields: Column) -> Column:
     """Write an array of values as one record, quoting only where needed.
 
     A lone empty field is written as two quotes, since an empty line would be no record.
     """
-    record = F.array_join(F.transform(fields, _quote), ",", "")
+    record = F.array_join(F.transform(fields, quote), ",", "")
     return F.regexp_replace(record, r"\A\z", '""')
 
 
+def resize_record(record: Column, width: Column) -> Column:
+    """Cut a closed record down to `width` fields, or fill it up, and give it as standard CSV.
+
+    Fields that any reader would take as they are written are copied without being unquoted.
+    """
+    pattern = rf"\A{_STANDARD_FIELD}(?:,{_STANDARD_FIELD}){{COMMAS}}+(?![^,])"
+    as_written = F.get(F.regexp_extract_all(record, _for_width(pattern, width), 0), 0)
+    return F.coalesce(as_written, render_record(resize(split_fields(record), width)))
+
+
+def _for_width(pattern: str, width: Column) -> Column:
+    """Fill in the number of COMMAS that a record of `width` fields has."""
+    return F.replace(F.lit(pattern), F.lit("COMMAS"), (width - 1).cast("string"))
+
+
 def _cut_fields(record: Column) -> Column:
     by_pattern = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
     return F.when(record.contains('"'), by_pattern).otherwise(F.split(record, ","))
@@ -101,9 +124,3 @@ def _unquote(field: Column) -> Column:
     inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_extract(field, _QUOTED_FIELD, 2)
     return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
-
-
-def _quote(field: Column) -> Column:
-    quote = F.lit('"')
-    quoted = F.concat(quote, F.replace(field, quote, F.lit('""')), quote)
-    return F.when(field.rlike(_NEEDS_QUOTES), quoted).otherwise(field)

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Collection
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,6 +40,11 @@ def date_literal(day: date) -> Column:
     return F.expr(f"DATE '{day}'")
 
 
+def timestamp_literal(moment: datetime) -> Column:
+    """Return a UTC time, given without a zone, as a column."""
+    return F.expr(f"TIMESTAMP_NTZ '{moment}'")
+
+
 def is_any_of(column: str, days: Collection[date]) -> Column:
     """Tell whether a date column holds one of `days`."""
     return F.col(column).isin([date_literal(day) for day in sorted(days)])

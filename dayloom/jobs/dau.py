@@ -64,9 +64,8 @@ def count_day_by_user_type(
 ) -> None:
     """Count one day leniently per user type, and replace the table with those rows."""
     lines = read_day(spark, root, parse_run_date(run_date))
-    # The two rows are counted first, so that a run that fails leaves the earlier table in place.
-    counts = [row.asDict() for row in daily_counts_by_type(parse_user_ids(lines), users).collect()]
-    Table(spark, table, DAU_BY_USER_TYPE).replace(literal_rows(spark, counts, DAU_BY_USER_TYPE))
+    counts = daily_counts_by_type(parse_user_ids(lines), users)
+    Table(spark, table, DAU_BY_USER_TYPE).replace(counts)
 
 
 def count_day_staged(

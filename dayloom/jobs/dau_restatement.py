@@ -29,15 +29,15 @@ def publish_on_time(lines: DataFrame, users: DataFrame, table: str = "dau") -> N
 
 
 def restate_late_days(lines: DataFrame, users: DataFrame, table: str = "dau") -> DataFrame:
-    """Count again the days that have late lines; other days are neither parsed nor touched.
+    """Count again the days that have late lines; other days are neither read nor touched.
 
     Returns per day its `late_lines`, the counts that the table held before (`first_...`), those
     it holds now, and whether they differ (`restated`). Repeating the call changes nothing.
     """
     dau = dau_table(lines.sparkSession, table).create_if_absent()
     published = dau.read().toDF("dt", "first_paid_users", "first_free_users")
-    lateness = lines.groupBy("dt").agg(F.count_if(is_late()).alias("late_lines"))
-    before = materialize(lateness.join(published, "dt", "left").fillna(0))
+    lateness = lines.where(is_late()).groupBy("dt").agg(F.count("*").alias("late_lines"))
+    before = materialize(lateness.join(published, "dt", "full").fillna(0))
 
     late_days = [row.dt for row in before.where("late_lines > 0").collect()]
     if late_days:

@@ -26,10 +26,12 @@ def load_logged_days(
 ) -> Table:
     """Load the log files of a range of days, by default all, into a typed table stored by day."""
     lines = read_log(spark, root, first_date, last_date)
-    return load_event_log(lines, events_table, quarantine_table)
+    return load_event_log(lines, events_table, quarantine_table, regroup=False)
 
 
-def load_event_log(lines: DataFrame, events_table: str, quarantine_table: str) -> Table:
+def load_event_log(
+    lines: DataFrame, events_table: str, quarantine_table: str, regroup: bool = True
+) -> Table:
     """Load numbered log lines into a typed table stored by day, and return that table.
 
     Malformed lines go to the quarantine with their file, number and text. Both tables have the
@@ -39,7 +41,10 @@ def load_event_log(lines: DataFrame, events_table: str, quarantine_table: str) -
     events = Table(spark, events_table, LOADED_EVENT, ("dt",)).create_if_absent()
     quarantine = Table(spark, quarantine_table, MALFORMED_LINE, ("dt",)).create_if_absent()
     event_days, bad_days = sort_out_lines(
-        lines.select(MALFORMED_LINE.names), events.replace_partitions, quarantine.replace_partitions
+        lines.select(MALFORMED_LINE.names),
+        events.replace_partitions,
+        quarantine.replace_partitions,
+        regroup,
     )
     events.empty_days(bad_days - event_days)
     quarantine.empty_days(event_days - bad_days)
@@ -50,15 +55,17 @@ def sort_out_lines(
     lines: DataFrame,
     write_events: Callable[[DataFrame], None],
     write_bad_lines: Callable[[DataFrame], None],
+    regroup: bool = True,
 ) -> tuple[set[date], set[date]]:
     """Hand typed events to one writer and malformed lines to the other; return the days of each.
 
     Writing the events shows which days have malformed lines, and only those are read again, so
-    the input is never cached. A large day is split over many tasks and files.
+    the input is never cached. `regroup` shuffles the events by day, splitting a large one, so
+    that few files are written. Lines that come straight from day folders can do without.
     """
     days = Observation()
-    parsed = parse_events(lines).drop("line").hint("rebalance", "dt")
-    observed = parsed.observe(
+    parsed = parse_events(lines).drop("line")
+    observed = (parsed.hint("rebalance", "dt") if regroup else parsed).observe(
         days,
         F.expr("collect_set(if(is_bad, NULL, dt))").cast("array<string>").alias("events"),
         F.expr("collect_set(if(is_bad, dt, NULL))").cast("array<string>").alias("bad"),

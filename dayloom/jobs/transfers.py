@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dayloom.functions.dates import timestamp_literal
 from dayloom.jobs.transfer_runs import TransferRun
 from dayloom.operators.reuse import cached
 from dayloom.plans.transfers import (
@@ -130,9 +131,10 @@ def merge_requests(
 
 
 def _modified(since: datetime | None, before: datetime | None) -> Column:
-    bounds = {">=": since, "<": before}
-    tests = [f"modified_at {sign} TIMESTAMP_NTZ '{time}'" for sign, time in bounds.items() if time]
-    return F.expr(" AND ".join(["true", *tests]))
+    modified_at = F.col("modified_at")
+    late_enough = modified_at >= timestamp_literal(since) if since else F.lit(True)
+    early_enough = modified_at < timestamp_literal(before) if before else F.lit(True)
+    return late_enough & early_enough
 
 
 def _check_destinations(

@@ -1,14 +1,13 @@
-"""Batch jobs over the CSV uploads that notices announce in one watched folder.
+"""The batch load of the CSV uploads that notices announce in one watched folder.
 
 `store` is the folder, or packed table, that holds the files under `bucket/name`.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dayloom.jobs.file_report import arrival_outcomes, write_file_report
 from dayloom.operators.reuse import cached
-from dayloom.plans.notices import INGEST, accepted_files, route_uploads
+from dayloom.plans.notices import accepted_files, route_uploads
 from dayloom.plans.uploads import (
     DEFAULT_TAG,
     Tag,
@@ -16,15 +15,9 @@ from dayloom.plans.uploads import (
     tagged_request_schema,
     tagged_requests,
 )
-from dayloom.schemas import BIGINT, STRING, TIMESTAMP, required
 from dayloom.sinks.files import write_csv_files
 from dayloom.sinks.tables import Table
-from dayloom.sources.csv_files import fetch_csv_files, parse_files, sound_files
-from dayloom.sources.files import open_store
-from dayloom.sources.tables import literal_rows
-
-SNAPSHOT_NAME = "latest.csv"
-PUBLISHED_UPLOAD = required(notified_at=TIMESTAMP, notice_id=BIGINT, file_path=STRING)
+from dayloom.sources.csv_files import fetch_csv_files
 
 
 def load_into_new_table(
@@ -48,36 +41,3 @@ def load_into_new_table(
         write_csv_files(tag_files(parsed, tag), output_folder)
         requests.create(tagged_requests(parsed, tag))
     return requests
-
-
-def publish_latest(
-    notices: DataFrame,
-    store: str,
-    watched_folder: str,
-    output_folder: str,
-    history_table: str,
-    tag: Tag = DEFAULT_TAG,
-) -> str | None:
-    """Keep `latest.csv` in the output folder equal to the newest sound upload, tagged.
-
-    Newest means the latest notice, then the highest notice id. The history table remembers what
-    was published, so an older notice that turns up in a later run replaces nothing. Returns the
-    path of the upload that the output now holds, or None if there never was one.
-    """
-    spark = notices.sparkSession
-    history = Table(spark, history_table, PUBLISHED_UPLOAD).create_if_absent()
-    accepted = route_uploads(notices, watched_folder).where(F.col("route") == INGEST)
-    newest = F.max(F.struct(*PUBLISHED_UPLOAD.names)).alias("notice")
-
-    candidates = fetch_csv_files(accepted.groupBy("file_path").agg(newest), store)
-    winner = sound_files(candidates).agg(F.max("notice")).first()[0]
-    current = history.read().agg(newest).first()[0]
-    if winner is None or (current is not None and current >= winner):
-        return current.file_path if current else None
-
-    published = literal_rows(spark, [winner.asDict()], PUBLISHED_UPLOAD)
-    file = open_store(spark, store).fetch(published).where(F.col("file_path") == winner.file_path)
-    tagged = tag_files(parse_files(file), tag)
-    write_csv_files(tagged.withColumn("file_path", F.lit(SNAPSHOT_NAME)), output_folder)
-    history.append(published)
-    return winner.file_path

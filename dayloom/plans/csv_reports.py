@@ -37,7 +37,7 @@ def infer_types(parsed: DataFrame) -> DataFrame:
 
     Empty fields say nothing about the type. Any other column is a string.
     """
-    columns = _cells(parsed, F.col("header")).groupBy("file_path", "column_no", "column_name")
+    columns = _cells(parsed).groupBy("file_path", "column_no", "column_name")
     return columns.agg(_inferred_type(), F.count("value").alias("filled_values"))
 
 
@@ -111,6 +111,30 @@ def validate_files(parsed: DataFrame, checked: StructField) -> DataFrame:
     return files.agg(*(F.sum(F.array_size(rows)).alias(name) for name, rows in counted.items()))
 
 
+def value_losses(parsed: DataFrame, schema: StructType) -> DataFrame:
+    """Count per column name the filled fields that a load with `schema` loses without a word.
+
+    The `reason` is "undeclared" for a name that the schema lacks, "repeated" for a name's later
+    places in a header, and "invalid" for text that doesn't fit the column's type. `example` is
+    the least such value, and `example_file` the least path that holds it.
+    """
+    name, value = F.col("column_name"), F.col("value")
+    reason = F.when(~name.isin(schema.names), "undeclared").when(F.col("is_repeat"), "repeated")
+    for kind in dict.fromkeys(field.dataType for field in schema if field.dataType != STRING):
+        of_kind = name.isin([field.name for field in schema if field.dataType == kind])
+        reason = reason.when(of_kind & parse_value(value, kind).isNull(), "invalid")
+    filled = _cells(parsed).where(value.isNotNull())
+    lost = filled.withColumn("reason", reason).where("reason IS NOT NULL")
+    per_file = lost.groupBy("column_name", "reason", "file_path").agg(
+        F.count("*").alias("lost_values"), F.min(value).alias("example")
+    )
+    least = F.min(F.struct("example", F.col("file_path").alias("example_file"))).alias("least")
+    totals = per_file.groupBy("column_name", "reason").agg(
+        F.sum("lost_values").alias("lost_values"), F.count("*").alias("files"), least
+    )
+    return totals.select("column_name", "reason", "lost_values", "files", "least.*")
+
+
 def _inferred_type() -> Column:
     """Aggregate cells into the name of the narrowest type that all their values fit."""
     value = F.col("value")
@@ -123,26 +147,25 @@ def _inferred_type() -> Column:
 
 def _named_cells(parsed: DataFrame) -> DataFrame:
     """Return the cells that a lookup by name finds: those under a name's first place."""
-    first_names = F.transform(
-        "header", lambda name, index: F.when(F.array_position("header", name) == index + 1, name)
-    )
-    return _cells(parsed, first_names).where(F.col("column_name").isNotNull())
+    return _cells(parsed).where("NOT is_repeat")
 
 
-def _cells(parsed: DataFrame, names: Column) -> DataFrame:
-    """Return one row per record and column; a file without records keeps one row per column."""
-    files = sound_files(parsed).select("file_path", names.alias("names"), "records")
-    records = files.select("file_path", "names", F.explode_outer("records").alias("record"))
-    rows = records.select(
-        "file_path",
-        "names",
-        F.col("record").isNotNull().alias("in_record"),
-        csv.split_fields(F.col("record")).alias("fields"),
+def _cells(parsed: DataFrame) -> DataFrame:
+    """Return one row per record and column; a file without records keeps one row per column.
+
+    `is_repeat` marks the columns whose name stands earlier in the header too.
+    """
+    repeats = F.transform("header", lambda name, index: F.array_position("header", name) <= index)
+    files = sound_files(parsed).withColumn("repeats", repeats)
+    records = files.select("*", F.explode_outer("records").alias("record"))
+    rows = records.withColumns(
+        {"in_record": F.col("record").isNotNull(), "fields": csv.split_fields(F.col("record"))}
     )
-    return rows.select("*", F.posexplode("names").alias("index", "column_name")).select(
+    return rows.select("*", F.posexplode("header").alias("index", "column_name")).selectExpr(
         "file_path",
-        F.expr("bigint(index + 1) AS column_no"),
+        "bigint(index + 1) AS column_no",
         "column_name",
+        "repeats[index] AS is_repeat",
         "in_record",
-        F.get("fields", F.col("index")).alias("value"),
+        "get(fields, index) AS value",
     )

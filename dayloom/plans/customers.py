@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dayloom.errors import JobError
 from dayloom.functions import csv
 from dayloom.schemas import CUSTOMER_COLUMN_TYPES, STRING, optional
 from dayloom.sources.csv_files import sound_files, typed_records
@@ -27,17 +28,20 @@ def customer_records(parsed: DataFrame, renames: Mapping[str, str]) -> DataFrame
 
 
 def indexed_first_columns(parsed: DataFrame, columns: int) -> DataFrame:
-    """Return the `header` and `rows` of the sound files, cut to their first columns.
+    """Return the `header` and CSV `records` of the sound files, cut to their first columns.
 
     A row index, which counts each file's records from 0, is put in front.
     """
+    if columns < 1:
+        raise JobError(f"cannot keep {columns} columns; at least one is needed")
     files = sound_files(parsed).withColumn("width", F.least(F.size("header"), F.lit(columns)))
 
-    def cut(index: Column, values: Column) -> Column:
-        return F.concat(F.array(index.cast("string")), csv.resize(values, F.col("width")))
+    def cut(record: Column, place: Column) -> Column:
+        index = (F.col("rows_before") + place).cast("string")
+        return F.concat_ws(",", index, csv.resize_record(record, F.col("width")))
 
-    header = cut(F.lit(ROW_INDEX), F.col("header")).alias("header")
-    rows = F.transform(
-        "records", lambda record, i: cut(F.col("rows_before") + i, csv.split_fields(record))
+    return files.select(
+        *PART_KEY,
+        F.array_prepend(F.slice("header", 1, columns), ROW_INDEX).alias("header"),
+        F.transform("records", cut).alias("records"),
     )
-    return files.select(*PART_KEY, header, rows.alias("rows"))

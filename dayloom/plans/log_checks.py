@@ -71,3 +71,30 @@ def delivery_delays(events: DataFrame) -> DataFrame:
     plausible = F.col("delay_days") >= 0
     kept = F.sum(F.when(plausible, F.col("events"))).over(Window.orderBy("delay_days"))
     return counts.withColumn("share_kept", kept / F.sum("events").over(Window.partitionBy()))
+
+
+def day_completeness(events: DataFrame, usual_days: int = 7, tolerance: float = 2.0) -> DataFrame:
+    """Judge every day from the first to the last with events, to catch lost or doubled loads.
+
+    `usual_events` is the median over those of the `usual_days` before that have events. A day is
+    "missing" without events, "low" or "high" if it is off by more than the factor `tolerance`,
+    and otherwise "normal".
+    """
+    # One row per day: the calendar bounds these windows, not the data.
+    calendar = Window.orderBy("dt")
+    loaded = events.groupBy("dt").agg(F.count("*").alias("events"))
+    until_next = F.coalesce(F.datediff(F.lead("dt").over(calendar), "dt"), F.lit(1))
+    days = (
+        loaded.withColumn("until_next", until_next)
+        .withColumn("later", F.expr("explode(sequence(0, until_next - 1))"))
+        .selectExpr("date_add(dt, later) AS dt", "if(later = 0, events, 0) AS events")
+    )
+    count, usual = F.col("events"), F.col("usual_events")
+    median = F.percentile(F.nullifzero(count), 0.5).over(calendar.rowsBetween(-usual_days, -1))
+    status = (
+        F.when(count == 0, "missing")
+        .when(count * tolerance < usual, "low")
+        .when(count > usual * tolerance, "high")
+        .otherwise("normal")
+    )
+    return days.withColumn("usual_events", median).withColumn("status", status)

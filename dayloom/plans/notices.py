@@ -1,7 +1,7 @@
 """Arrival notices, which announce stored files and may be delivered more than once.
 
 An upload notice names one file by bucket and name. A customer notice holds a list of entries
-that each name one. Either kind gives *arrivals*: rows of a `file_path` and its `route`.
+that each name one. Either kind gives *arrivals*: notices with one `file_path` and its `route`.
 """
 
 from pyspark.sql import DataFrame
@@ -56,7 +56,7 @@ def customer_arrivals(notices: DataFrame, every_entry: bool = False) -> DataFram
     entries = customer_entries(notices).where(F.col("file_path").isNotNull())
     if not every_entry:
         entries = entries.where("entry_no = 1")
-    return entries.select("file_path", F.lit(INGEST).alias("route"))
+    return entries.select("notice_id", "notified_at", "file_path", F.lit(INGEST).alias("route"))
 
 
 def audit_customer_entries(notices: DataFrame, listing: DataFrame) -> DataFrame:

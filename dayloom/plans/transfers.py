@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from dayloom.functions import csv
 from dayloom.functions.names import identifier, string_literal
@@ -19,6 +19,10 @@ TRANSFER_ORIGIN = joined(required(transfer_name=STRING), LINE_ORIGIN)
 REJECTED_LINE = joined(TRANSFER_ORIGIN, optional(reason=STRING, bad_column=STRING, line=STRING))
 LINE_COUNTS = required(skipped_lines=BIGINT, loaded_lines=BIGINT, rejected_lines=BIGINT)
 
+_SETTINGS = optional(
+    transfer_name=STRING, source_prefix=STRING, destination_table=STRING, skip_rows=BIGINT
+)
+
 
 @dataclass(frozen=True)
 class Transfer:
@@ -39,16 +43,23 @@ def transfer_settings(configs: DataFrame) -> list[Transfer]:
     return [Transfer(**row.asDict()) for row in sorted(configs.collect())]
 
 
-def assign_files(files: DataFrame, transfers: Sequence[Transfer]) -> DataFrame:
-    """Return each file once per transfer that takes it, with `transfer_name` and `skip_rows`."""
+def takers_of_file(transfers: Sequence[Transfer]) -> Column:
+    """Return as an array of structs the settings of the transfers that take a `file_path`."""
     settings = F.arrays_zip(
         F.lit([transfer.transfer_name for transfer in transfers]),
         F.lit([transfer.source_prefix for transfer in transfers]),
+        F.lit([transfer.destination_table for transfer in transfers]),
         F.lit([transfer.skip_rows or 0 for transfer in transfers]),
-    ).cast("array<struct<transfer_name: string, source_prefix: string, skip_rows: bigint>>")
-    takers = F.filter(settings, lambda each: F.col("file_path").startswith(each["source_prefix"]))
+    ).cast(ArrayType(_SETTINGS))
+    return F.filter(settings, lambda each: F.col("file_path").startswith(each["source_prefix"]))
+
+
+def assign_files(files: DataFrame, transfers: Sequence[Transfer]) -> DataFrame:
+    """Return each file once per transfer that takes it, with `transfer_name` and `skip_rows`."""
+    takers = takers_of_file(transfers)
     # The filter reaches the scan, so a folder's files that nobody takes are never opened.
-    return files.where(F.size(takers) > 0).select("*", F.inline(takers)).drop("source_prefix")
+    taken = files.where(F.size(takers) > 0).select("*", F.inline(takers))
+    return taken.drop("source_prefix", "destination_table")
 
 
 def judge_lines(assigned: DataFrame, schema: StructType = SERVICE_REQUEST) -> DataFrame:

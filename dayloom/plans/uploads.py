@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dayloom.functions import csv
+from dayloom.operators.reuse import with_computed
 from dayloom.schemas import RECORD_ORIGIN, SERVICE_REQUEST, STRING, joined, required
 from dayloom.sources.csv_files import sound_files, typed_records
 from dayloom.sources.parts import PART_KEY
@@ -24,22 +25,30 @@ DEFAULT_TAG = Tag()
 
 
 def tag_files(parsed: DataFrame, tag: Tag) -> DataFrame:
-    """Return the `header` and `rows` of the sound files, with the tag as last column.
+    """Return the `header` and CSV `records` of the sound files, with the tag as last column.
 
     A file that has a column of the tag's name keeps it in place, and its values are overwritten.
     """
-    found = F.array_position("header", tag.column).cast("int")
-    place = F.when(found > 0, found).otherwise(F.size("header") + 1)
-    width = F.greatest(F.size("header"), place)
-    files = sound_files(parsed).withColumns({"index": place - 1, "width": width})
-
-    def put(values: Column, value: str) -> Column:
-        wide = csv.resize(values, F.col("width"))
-        return F.transform(wide, lambda old, i: F.when(i == F.col("index"), value).otherwise(old))
-
-    rows = F.transform("records", lambda record: put(csv.split_fields(record), tag.value))
-    header = put(F.col("header"), tag.column)
-    return files.select(*PART_KEY, header.alias("header"), rows.alias("rows"))
+    header, width, place = F.col("header"), F.col("width"), F.col("tag_place")
+
+    def append_tag(record: Column) -> Column:
+        return F.concat_ws(",", csv.resize_record(record, width), csv.quote(F.lit(tag.value)))
+
+    def overwrite_tag(record: Column) -> Column:
+        fields = csv.resize(csv.split_fields(record), width)
+        return csv.render_record(
+            F.transform(fields, lambda old, i: F.when(i + 1 == place, tag.value).otherwise(old))
+        )
+
+    files = with_computed(
+        sound_files(parsed), width=F.size(header), tag_place=F.array_position(header, tag.column)
+    )
+    records = F.when(place > 0, F.transform("records", overwrite_tag))
+    return files.select(
+        *PART_KEY,
+        F.when(place > 0, header).otherwise(F.array_append(header, tag.column)).alias("header"),
+        records.otherwise(F.transform("records", append_tag)).alias("records"),
+    )
 
 
 def tagged_request_schema(tag: Tag) -> StructType:

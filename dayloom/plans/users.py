@@ -4,6 +4,8 @@ Ids compare exactly. The table may list an id several times, with different or n
 one id may hold a large share of either table, so both are aggregated before they are joined.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,6 +75,27 @@ def unknown_event_users(events: DataFrame, users: DataFrame) -> DataFrame:
     return activity.join(users.select(USER_ID).distinct(), USER_ID, "left_anti")
 
 
+def near_matches(events: DataFrame, users: DataFrame) -> DataFrame:
+    """Keep the `unknown_event_users` that differ from a listed id only in case or outer spaces.
+
+    These are listed users whom a client's fault hides from the counts. `candidates` counts the
+    listed ids that fit, and `listed_id` names it where there is just one.
+    """
+    spelling = F.translate(F.trim(USER_ID), ascii_lowercase, ascii_uppercase).alias("spelling")
+    candidates = F.count("*")
+    listed = (
+        users.select(USER_ID)
+        .distinct()
+        .groupBy(spelling)
+        .agg(
+            candidates.alias("candidates"),
+            F.when(candidates == 1, F.min(USER_ID)).alias("listed_id"),
+        )
+    )
+    unknown = unknown_event_users(events, users).select("*", spelling)
+    return unknown.join(listed, "spelling").drop("spelling")
+
+
 def events_beside_users(events: DataFrame, users: DataFrame) -> DataFrame:
     """Put each id's events and user rows side by side, for ids of either table, null included.
 

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructField
 from dayloom.functions.charsets import SHIFT_JIS
 from dayloom.functions.paths import object_path
 from dayloom.jobs.customers import replace_master, transcode
+from dayloom.jobs.snapshots import publish_latest_customers
 from dayloom.plans import csv_reports, notices
 from dayloom.queries.folders import output_folder, unpack, written_records
 from dayloom.schemas import INT
@@ -31,12 +32,15 @@ def customer_first_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
         output,
         work.table("arrival_log"),
     ).awaitTermination()
-    return written_records(spark, output).selectExpr(
-        "file_path",
-        "bigint(fields[0]) AS row_index",
-        "slice(header, 2, size(header)) AS header",
-        "slice(fields, 2, size(fields)) AS fields",
-    )
+    return _indexed_records(spark, output)
+
+
+def customer_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the newest sound file's first columns to one fixed location, and return them."""
+    work = Workspace(spark)
+    announced, output = read_table(spark, data_dir, "customer_notices"), output_folder(work)
+    source = publish_latest_customers(announced, _store(data_dir), output, work.table("published"))
+    return _indexed_records(spark, output).withColumn("file_path", F.lit(source).cast("string"))
 
 
 def customer_master_replace_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +96,13 @@ def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _store(data_dir: str) -> str:
     return table_path(data_dir, "customer_files")
+
+
+def _indexed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Read written CSV files back, with their leading row index as a column of its own."""
+    return written_records(spark, folder).selectExpr(
+        "file_path",
+        "bigint(fields[0]) AS row_index",
+        "slice(header, 2, size(header)) AS header",
+        "slice(fields, 2, size(fields)) AS fields",
+    )

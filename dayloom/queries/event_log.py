@@ -58,6 +58,11 @@ def event_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_checks.delivery_delays(read_table(spark, data_dir, "work_events"))
 
 
+def event_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days that the warehouse lacks, or holds with far more or fewer events than usual."""
+    return log_checks.day_completeness(read_table(spark, data_dir, "work_events"))
+
+
 def distinct_event_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the id of every log line and keep each once: the first step of any user count."""
     return event_users(parse_user_ids(_log_lines(spark, data_dir)))

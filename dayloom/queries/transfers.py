@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dayloom.jobs import transfers as jobs
 from dayloom.jobs.transfer_runs import FINISHED_RUN
+from dayloom.plans.transfer_checks import audit_skip_rows, transfer_coverage
 from dayloom.plans.transfers import (
     Transfer,
     assign_files,
@@ -48,6 +49,18 @@ def bulk_transfer_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected_lines(judge_lines(assign_files(files, _settings(spark, data_dir))))
 
 
+def bulk_transfer_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stored files that no transfer takes, or that reach one table twice."""
+    listing = open_store(spark, _store(data_dir)).listing()
+    return transfer_coverage(listing, _settings(spark, data_dir))
+
+
+def bulk_transfer_skip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell per transfer and file whether the header rows to skip fit, or drop real records."""
+    files = open_store(spark, _store(data_dir)).read(cut_lines)
+    return audit_skip_rows(files, _settings(spark, data_dir))
+
+
 def bulk_transfer_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the transfers on the early files and then twice on all; return the report of each run."""
     work = Workspace(spark)

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayloom.errors import TableExists
-from dayloom.jobs.uploads import load_into_new_table, publish_latest
+from dayloom.jobs.snapshots import publish_latest_upload
+from dayloom.jobs.uploads import load_into_new_table
 from dayloom.plans import csv_reports
 from dayloom.plans.notices import accepted_files, route_uploads, upload_outcomes
 from dayloom.queries.folders import output_folder, written_records
 from dayloom.schemas import SERVICE_REQUEST
-from dayloom.sources.csv_files import parse_files, read_csv_files
-from dayloom.sources.files import open_store
+from dayloom.sources.csv_files import fetch_csv_files, read_csv_files
 from dayloom.sources.tables import read_table, stream_parquet, table_path
 from dayloom.streaming import uploads
 from dayloom.streaming.replay import replay_with_restart
@@ -59,15 +59,21 @@ def upload_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark)
     notices, output = read_table(spark, data_dir, "upload_notices"), output_folder(work)
     history = work.table("published_uploads")
-    source = publish_latest(notices, _store(data_dir), WATCHED_FOLDER, output, history)
+    source = publish_latest_upload(notices, _store(data_dir), WATCHED_FOLDER, output, history)
     return written_records(spark, output).withColumn("file_path", F.lit(source).cast("string"))
 
 
 def upload_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every notice whether its file was skipped, failed or loaded, and why."""
     routed = route_uploads(read_table(spark, data_dir, "upload_notices"), WATCHED_FOLDER)
-    files = open_store(spark, _store(data_dir)).fetch(accepted_files(routed))
-    return upload_outcomes(routed, parse_files(files))
+    return upload_outcomes(routed, fetch_csv_files(accepted_files(routed), _store(data_dir)))
+
+
+def upload_value_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the values that loading the accepted uploads as service requests would lose."""
+    routed = route_uploads(read_table(spark, data_dir, "upload_notices"), WATCHED_FOLDER)
+    parsed = fetch_csv_files(accepted_files(routed), _store(data_dir))
+    return csv_reports.value_losses(parsed, SERVICE_REQUEST)
 
 
 def csv_head_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,11 @@ def unknown_event_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.unknown_event_users(*_events_and_users(spark, data_dir))
 
 
+def unknown_user_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the unknown ids that are a listed id in another case or with spaces around it."""
+    return users.near_matches(*_events_and_users(spark, data_dir))
+
+
 def user_event_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each id's events and user rows side by side, keeping ids that only one side has."""
     return users.events_beside_users(*_events_and_users(spark, data_dir))

@@ -59,7 +59,7 @@ def restore_event_log(archive: DataFrame, root: str, max_lines: int = MAX_LINES_
     def write_file(lines: pa.Table) -> pa.Table:
         text = "\n".join(lines.sort_by("line_no")["line"].to_pylist()) + "\n"
         content = gzip.compress(text.encode(), compresslevel=1, mtime=0)
-        put_file(storage.open_folder(location), lines["path"][0].as_py(), content)
+        put_file(storage.open_folder(location), lines["path"][0].as_py(), [content])
         return pa.table({"lines": [len(lines)]})
 
     folder, name = F.col("folder"), F.col("file_name")

@@ -1,11 +1,13 @@
 """Writers of files: shards named by Spark, or one file per row under the row's own path."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow.fs import SubTreeFileSystem
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dayloom.functions.csv import render_record
@@ -41,29 +43,41 @@ def write_csv_shards(rows: DataFrame, folder: str, mode: str = "errorifexists")
 def write_csv_files(files: DataFrame, folder: str) -> None:
     """Write one UTF-8 CSV file per row of `files`, under its `file_path` in `folder`.
 
-    Column `header` is an array of names, and `rows` an array of arrays of values. Each further
+    Column `header` is an array of names, and `records` an array of CSV records. Each further
     part of a large file becomes a CSV file of its own, named by `part_path`.
     """
-    records = F.transform(F.concat(F.array("header"), "rows"), render_record)
-    content = F.concat(F.array_join(records, "\n"), F.lit("\n"))
     path = part_path(F.col("file_path"), F.col("part_no"), F.col("rows_before"))
-    write_files(files.select(path.alias("file_path"), content.alias("content")), folder)
+    write_files(files.select(path.alias("file_path"), _csv_content(F.lit(True))), folder)
+
+
+def write_single_csv(parts: DataFrame, folder: str, name: str) -> None:
+    """Write the parts of one file, given as for `write_csv_files`, as the single CSV file `name`.
+
+    A file has one writer. It only copies the finished parts, in order and a few at a time.
+    """
+    content = _csv_content(with_header=F.col("part_no") == 0)
+    named = parts.select(F.lit(name).alias("file_path"), "part_no", content)
+    write_files(named.repartition(1).sortWithinPartitions("part_no"), folder)
 
 
 def write_files(files: DataFrame, folder: str) -> None:
     """Write the `content` of each row to its `file_path` under `folder`.
 
-    Spark's writers choose file names themselves, so the tasks write these. A task that runs
-    again puts the same bytes under the same name.
+    Spark's writers choose file names themselves, so the tasks write these. Rows that follow each
+    other with the same path make one file. A task that runs again writes the same files.
     """
     location = prepare_folder(files, folder)
 
     def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target = storage.open_folder(location)
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"], strict=True):
-                put_file(target, path.as_py(), content.as_buffer())
-            yield batch.select(["path"])
+        rows = (
+            row
+            for batch in batches
+            for row in zip(batch["path"].to_pylist(), batch["content"], strict=True)
+        )
+        for path, pieces in groupby(rows, key=itemgetter(0)):
+            put_file(target, path, (content.as_buffer() for _, content in pieces))
+        yield from ()
 
     named = files.select(
         encode_path(F.col("file_path")).alias("path"), F.col("content").cast("binary")
@@ -77,7 +91,7 @@ def prepare_folder(rows: DataFrame, folder: str) -> str:
     return storage.qualified(rows.sparkSession, folder)
 
 
-def put_file(folder: SubTreeFileSystem, path: str, content: bytes | pa.Buffer) -> None:
+def put_file(folder: SubTreeFileSystem, path: str, pieces: Iterable[bytes | pa.Buffer]) -> None:
     """Write one file from a task, so that no reader ever sees a part of it.
 
     An object store publishes an upload only when it is complete. On a file system the bytes go
@@ -89,6 +103,11 @@ def put_file(folder: SubTreeFileSystem, path: str, content: bytes | pa.Buffer) -
     if has_folders and parent:
         folder.create_dir(parent)
     with folder.open_output_stream(first_name, compression=None) as file:
-        file.write(content)
+        file.writelines(pieces)
     if has_folders:
         folder.move(first_name, path)
+
+
+def _csv_content(with_header: Column) -> Column:
+    header = F.when(with_header, render_record(F.col("header")))
+    return F.concat_ws("\n", header, "records", F.lit("")).alias("content")

@@ -11,6 +11,7 @@ from dayloom.errors import SchemaMismatch, TableExists
 from dayloom.functions.names import identifier, string_literal
 from dayloom.operators.groups import spread
 from dayloom.sources.storage import any_match
+from dayloom.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -59,11 +60,16 @@ class Table:
         """Create the table with `rows`; if it exists, leave it alone and raise `TableExists`."""
         if self.exists():
             raise TableExists(f"table {self.name} exists and was left unchanged")
-        self._save(rows, "errorifexists")
+        self._save(self._guarded(rows), "errorifexists")
 
     def replace(self, rows: DataFrame) -> None:
-        """Create the table, or replace all its rows and its schema."""
-        self._save(rows, "overwrite")
+        """Create the table, or replace all its rows and its schema.
+
+        Spark drops a table before it computes the new rows. So where there is one to lose, they
+        are written down first: a run that fails leaves it as it was, and they may stem from it.
+        """
+        guarded = self._guarded(rows)
+        self._save(materialize(guarded) if self.exists() else guarded, "overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to the table, which must exist."""
@@ -136,7 +142,7 @@ class Table:
         partitions = list(self.partitioned_by) or None
         folder = self._folder_without_metastore()
         options = {"path": folder} if folder else {}
-        self._guarded(rows).write.saveAsTable(self.name, "parquet", mode, partitions, **options)
+        rows.write.saveAsTable(self.name, "parquet", mode, partitions, **options)
 
     def _insert(self, statement: str, rows: DataFrame) -> None:
         rows.sparkSession.sql(f"{statement} BY NAME TABLE {{rows}}", rows=self._guarded(rows))

@@ -19,7 +19,7 @@ from dayloom.sources.parts import Cutter, as_parts
 from dayloom.sources.ranges import locate_files, read_ranges
 from dayloom.sources.sizing import Sizing, measure
 from dayloom.sources.storage import is_file, qualified
-from dayloom.sources.tables import file_stream, read_parquet, stream_parquet
+from dayloom.sources.tables import file_stream, stream_parquet, use_all_cores
 from dayloom.workspace import Workspace, materialize
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -64,17 +64,16 @@ class PackedFiles(FileStore):
     """Files kept as the rows of a Parquet table, no path twice. `fetch` scans the table."""
 
     def listing(self) -> DataFrame:
-        return _with_size(read_parquet(self.spark, self.location)).drop("content")
+        return _with_size(self._files).drop("content")
 
     def read(self, cut: Cutter | None = None) -> DataFrame:
-        files = read_parquet(self.spark, self.location, spread_by=["file_path"])
+        files = use_all_cores(self._files, "file_path")
         return self._cut_large(files, measure(self.listing()), cut) if cut else files
 
     def fetch(self, wanted: DataFrame, cut: Cutter | None = None) -> DataFrame:
         # An outer join could not broadcast `wanted`, however small, and would always shuffle the
         # contents. Split in two, only the list of paths has to be shuffled.
-        paths = self.spark.read.schema("file_path string").parquet(self.location)
-        missing = wanted.join(paths, "file_path", "left_anti")
+        missing = wanted.join(self._files.select("file_path"), "file_path", "left_anti")
         files = wanted.join(self.read(), "file_path").unionByName(missing, allowMissingColumns=True)
         return self._cut_large(files, measure(self.listing()), cut) if cut else files
 
@@ -84,6 +83,10 @@ class PackedFiles(FileStore):
     def read_batch(self, batch: DataFrame, cut: Cutter | None = None) -> DataFrame:
         return self._cut_large(batch, measure(_with_size(batch)), cut) if cut else batch
 
+    @cached_property
+    def _files(self) -> DataFrame:
+        return self.spark.read.parquet(self.location)
+
     def _cut_large(self, files: DataFrame, sizing: Sizing, cut: Cutter) -> DataFrame:
         """Unpack the large files into the shared folder, where they can be read in ranges."""
         if not sizing.any_large:
@@ -103,16 +106,18 @@ class LooseFiles(FileStore):
     """
 
     def listing(self) -> DataFrame:
-        return self._files.select("file_path", "modified_at", "size_bytes")
+        return self._named(self._scan).select("file_path", "modified_at", "size_bytes")
 
     def read(self, cut: Cutter | None = None) -> DataFrame:
-        sizing = measure(self._files)
-        whole = self._uncut(self._files, sizing, cut)
-        if sizing.mostly_tiny:
-            # Spark gives a task some thirty files however tiny they are, and each task would
-            # write its own output. Next to opening tiny files, shuffling them costs nothing.
-            whole = whole.repartition(sizing.tasks, "file_path")
-        return self._add_cut(whole, self._files, sizing, cut)
+        sizes = self._scan.select(F.col("length").alias("size_bytes"))
+        sizing = measure(sizes.coalesce(self.spark.sparkContext.defaultParallelism))
+        # Spark gives a task some thirty files however tiny they are, and each would write its own
+        # output. Merged tasks get the files in order of size, which a shuffle then evens out.
+        merge = sizing.mostly_tiny
+        files = self._named(self._scan.coalesce(sizing.tasks) if merge else self._scan)
+        whole = self._uncut(files, sizing, cut)
+        whole = whole.repartition(sizing.tasks, "file_path") if merge else whole
+        return self._add_cut(whole, files, sizing, cut)
 
     def fetch(self, wanted: DataFrame, cut: Cutter | None = None) -> DataFrame:
         files = locate_files(spread(wanted, "file_path"), self._folder)
@@ -133,9 +138,8 @@ class LooseFiles(FileStore):
         return self.location.rpartition("/")[0] if single else self.location
 
     @cached_property
-    def _files(self) -> DataFrame:
-        reader = self.spark.read.format("binaryFile")
-        return self._named(reader.load(self.location, recursiveFileLookup=True))
+    def _scan(self) -> DataFrame:
+        return self.spark.read.format("binaryFile").load(self.location, recursiveFileLookup=True)
 
     def _named(self, scan: DataFrame) -> DataFrame:
         """Describe files by their metadata, so that a filter on it skips them unopened."""

@@ -1,13 +1,13 @@
 """Lines that must each be exactly one strict JSON object.
 
 `from_json` stops after the first value, so it accepts a line with anything behind its object.
-Here a line is parsed as the first element of a two-element list: the closing element is reached
-only if the line was a single value, which checks and reads it in one pass.
+Here a marker key is put in front of the line's last brace. The parser reaches the marker only if
+that brace closes the first object, so one pass both checks the line and reads it.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
+from pyspark.sql.types import StructField, StructType, VariantType
 
 from dayloom.operators.reuse import with_computed
 from dayloom.schemas import BOOLEAN, STRING, joined, optional
@@ -18,26 +18,29 @@ _STRICT = {
     "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "_unparsed",
 }
+_MARKED_END = b',"_end_of_line":true}'
+_VERDICT = optional(_end_of_line=BOOLEAN, _unparsed=STRING)
+
+_WHITE_SPACE = " \t\r\n"
+_EMPTY_OBJECT = r"\A[ \t\r\n]*+\{[ \t\r\n]*+\}\z"
 
 
 def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add `is_bad` and a column per field of `schema` to rows with a `line`.
 
     A line is bad unless it is one JSON object, and then all its fields are null. A value of the
-    wrong type is null and leaves the other fields intact; only such lines are parsed again.
+    wrong type is null and leaves the other fields intact. Only the lines that the first pass
+    stumbles over are parsed again.
     """
-    line, envelope = F.col("line"), F.col("_envelope")
-    clean, is_bad = F.col("_clean"), F.col("is_bad")
-    rows = with_computed(lines, _envelope=_parse_enveloped(line, schema))
-    rows = rows.withColumn("_clean", _is_clean(envelope))
-    is_object = _is_clean(_parse_enveloped(F.when(~clean, line), StructType()))
-    rows = rows.withColumn("is_bad", ~(clean | is_object))
-    record = F.get(envelope["_values"], 0)
+    line, record, is_bad = F.col("line"), F.col("_record"), F.col("is_bad")
+    clean = _is_clean(record)
+    rows = with_computed(lines, _record=_parse_marked(line, schema))
+    rows = rows.withColumn("is_bad", ~(clean | _is_object(F.when(~clean, line))))
     values = {
         field.name: F.when(clean, record[field.name]).when(~is_bad, _parse_field(line, field))
         for field in schema
     }
-    return rows.withColumns(values).drop("_envelope", "_clean")
+    return rows.withColumns(values).drop("_record")
 
 
 def holds_string(line: Column, key: str) -> Column:
@@ -45,16 +48,22 @@ def holds_string(line: Column, key: str) -> Column:
     return F.schema_of_variant(_parse_field(line, StructField(key, VariantType()))) == "STRING"
 
 
-def _parse_enveloped(line: Column, schema: StructType) -> Column:
-    element = joined(schema, optional(_end_of_line=BOOLEAN))
-    text = F.concat(F.lit('{"_values":['), line, F.lit(',{"_end_of_line":true}]}'))
-    return F.from_json(text, optional(_values=ArrayType(element), _unparsed=STRING), _STRICT)
+def _is_object(line: Column) -> Column:
+    """Tell whether a line is one object, whatever it holds and whatever white space follows."""
+    trimmed = F.rtrim(line, F.lit(_WHITE_SPACE))
+    reaches_end = _parse_marked(trimmed, StructType())["_end_of_line"]
+    return (reaches_end | trimmed.rlike(_EMPTY_OBJECT)).eqNullSafe(True)
+
+
+def _parse_marked(line: Column, schema: StructType) -> Column:
+    # In bytes, the last brace is found without counting characters.
+    marked = F.overlay(line.cast("binary"), F.lit(_MARKED_END), F.octet_length(line))
+    text = F.when(line.endswith("}"), marked.cast("string"))
+    return F.from_json(text, joined(schema, _VERDICT), _STRICT)
 
 
-def _is_clean(envelope: Column) -> Column:
-    values = envelope["_values"]
-    whole = (F.size(values) == 2) & F.get(values, 0).isNotNull() & F.get(values, 1)["_end_of_line"]
-    return (envelope["_unparsed"].isNull() & whole).eqNullSafe(True)
+def _is_clean(record: Column) -> Column:
+    return record["_end_of_line"].eqNullSafe(True) & record["_unparsed"].isNull()
 
 
 def _parse_field(line: Column, field: StructField) -> Column:

@@ -31,7 +31,12 @@ def read_parquet(spark: SparkSession, location: str, spread_by: Sequence[str] =
     so a table with too few of them is then spread over all cores. No other is shuffled.
     """
     table = spark.read.parquet(location)
-    return spread(table, *spread_by) if spread_by and _leaves_cores_idle(table) else table
+    return use_all_cores(table, *spread_by) if spread_by else table
+
+
+def use_all_cores(table: DataFrame, *keys: str) -> DataFrame:
+    """Spread a Parquet table by `keys` if it has too few row groups to give every core a task."""
+    return spread(table, *keys) if _leaves_cores_idle(table) else table
 
 
 def stream_parquet(spark: SparkSession, location: str, spread_by: Sequence[str] = ()) -> DataFrame:

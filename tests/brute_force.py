@@ -244,25 +244,59 @@ def csv_header_drift(data_dir):
     return report
 
 
-def customer_first_columns_job(data_dir):
-    files, paths, result = contents(data_dir, "customer_files"), set(), []
+def upload_value_losses(data_dir):
+    lost = defaultdict(list)
+    for path, content in accepted_uploads(data_dir).items():
+        _, header, rows = parse(content)
+        for index, value in (cell for row in rows for cell in enumerate(row) if cell[1]):
+            name = header[index]
+            if name not in REQUEST_TYPES:
+                lost[name, "undeclared"].append((value, path))
+            elif name in header[:index]:
+                lost[name, "repeated"].append((value, path))
+            elif value_of(value, REQUEST_TYPES[name]) is None:
+                lost[name, "invalid"].append((value, path))
+    return [
+        {
+            "column_name": name,
+            "reason": reason,
+            "lost_values": len(values),
+            "files": len({path for _, path in values}),
+            "example": min(values)[0],
+            "example_file": min(values)[1],
+        }
+        for (name, reason), values in lost.items()
+    ]
+
+
+def first_entries(data_dir):
+    """Yield time, id and path of every customer notice whose first entry names a file."""
     for notice in table(data_dir, "customer_notices"):
         s3 = ((notice["records"] or [None])[0] or {}).get("s3") or {}
         bucket, key = (s3.get("bucket") or {}).get("name"), (s3.get("object") or {}).get("key")
         if bucket is not None and key is not None:
-            paths.add(f"{bucket}/{key}")
-    for path in paths:
-        _, header, rows = parse(files.get(path), "shift_jis")
-        result += [
-            {
-                "file_path": path,
-                "row_index": index,
-                "header": header[:3],
-                "fields": padded(row, len(header[:3])),
-            }
-            for index, row in enumerate(rows)
-        ]
-    return result
+            yield notice["notified_at"], notice["notice_id"], f"{bucket}/{key}"
+
+
+def first_columns(path, content):
+    _, header, rows = parse(content, "shift_jis")
+    for index, row in enumerate(rows):
+        fields = padded(row, len(header[:3]))
+        yield {"file_path": path, "row_index": index, "header": header[:3], "fields": fields}
+
+
+def customer_first_columns_job(data_dir):
+    files = contents(data_dir, "customer_files")
+    paths = {path for _, _, path in first_entries(data_dir)}
+    return [row for path in paths for row in first_columns(path, files.get(path))]
+
+
+def customer_latest_snapshot(data_dir):
+    files = contents(data_dir, "customer_files")
+    for _, _, path in sorted(first_entries(data_dir), reverse=True):
+        if not parse(files.get(path), "shift_jis")[0]:
+            return list(first_columns(path, files[path]))
+    return []
 
 
 def customer_master_replace_job(data_dir):
@@ -412,6 +446,32 @@ def bulk_transfer_rejects(data_dir):
     ]
 
 
+def bulk_transfer_skip_audit(data_dir):
+    report = []
+    for config in table(data_dir, "transfer_configs"):
+        skip = max(config["skip_rows"] or 0, 0)
+        for path, text in contents(data_dir, "transfer_files").items():
+            if not text or not path.startswith(config["source_prefix"]):
+                continue
+            records = [index for index, line in enumerate(lines_of(text)) if judge_line(line)[2]]
+            leading = min(records, default=None)
+            if leading is None or leading == skip:
+                verdict = "fits" if records else "no_records"
+            else:
+                verdict = "drops_records" if leading < skip else "skips_too_few"
+            report.append(
+                {
+                    "transfer_name": config["transfer_name"],
+                    "file_path": path,
+                    "skip_rows": skip,
+                    "leading_lines": leading,
+                    "lost_records": sum(index < skip for index in records),
+                    "verdict": verdict,
+                }
+            )
+    return report
+
+
 def bulk_transfer_incremental(data_dir):
     def per_file(rows):
         return Counter((row["transfer_name"], row["file_path"]) for row in rows)

@@ -143,6 +143,7 @@ def _work_events():
         "": [2, 30],
         "PAID": [0, 70],
         " paid": [2],
+        "FREE": [1],
         None: [0, 45, 45],
     }
     devices = [("web", "1.0"), None, (None, None), ("", ' "\r\n')]
@@ -168,6 +169,7 @@ def _app_users():
         "half": [True, None],
         "unflagged": [None, None],
         "idle": [True],
+        "Paid ": [False],
         "": [False],
         "42": [True],
         "-7": [False],
@@ -339,6 +341,7 @@ def odd_rows():
             ("north's \\ {0}", "x/daily/north/", "Requests", 2),
             ("dump", "x/dump_", "old requests", None),
             ("dump again", "x/dump_/3", "old requests", -1),
+            ("too eager", "x/daily/1", "eager", 4),
             ("idle", "y/", "unused", 2),
         ],
         "comment_files": _comment_files(),

@@ -1,7 +1,8 @@
 """The daily count jobs on real gzip files: reruns, failures, retries and restarts."""
 
 import gzip
-from datetime import date
+import os
+from datetime import UTC, date, datetime
 
 import pytest
 
@@ -11,7 +12,7 @@ from dayloom.jobs.dau_restatement import publish_on_time, restate_late_days
 from dayloom.jobs.event_log import load_logged_days
 from dayloom.sinks.event_log import restore_event_log, write_event_log
 from dayloom.sinks.tables import Table
-from dayloom.sources.event_log import archived_log_lines, read_days, read_exported_events
+from dayloom.sources.event_log import archived_log_lines, read_days, read_exported_events, read_log
 from dayloom.sources.tables import read_table
 from tests.helpers import Stop, assert_same_rows, failing_call, log_file, put_files
 from tests.odd_tables import event_line
@@ -162,6 +163,22 @@ def test_restatement_touches_only_late_days_and_can_be_repeated(spark, odd_dir,
     assert_same_rows(table.read(), corrected)
 
 
+def test_restatement_opens_no_file_of_a_day_that_came_on_time(spark, tmp_path, users, table):
+    def deliver(name, content, day):
+        put_files(tmp_path, {f"data/events/{name}": content})
+        arrived = datetime(2024, 3, day, tzinfo=UTC).timestamp()
+        os.utime(tmp_path / "data" / "events" / name, (0, arrived))
+
+    deliver("20240301/a.json.gz", log_file(event_line("a")), 1)
+    deliver("20240302/a.json.gz", log_file(event_line("a")), 2)
+    publish_on_time(read_log(spark, str(tmp_path)), users, table.name)
+
+    deliver("20240301/a.json.gz", b"made up: not gzip", 1)
+    deliver("20240302/late.json.gz", log_file(event_line("c")), 5)
+    changes = restate_late_days(read_log(spark, str(tmp_path)), users, table.name)
+    assert_same_rows(changes, [(CLEAN, 0, 1, 1, 1, 1, False), (DIRTY, 1, 1, 1, 2, 1, True)])
+
+
 def test_reloading_a_day_replaces_its_events_and_its_quarantine(spark, tmp_path, root, work):
     def load(*dates):
         events = load_logged_days(spark, root, work.table("events"), work.table("bad"), *dates)

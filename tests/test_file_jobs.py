@@ -10,7 +10,8 @@ from dayloom.functions.charsets import WINDOWS_31J
 from dayloom.jobs import text
 from dayloom.jobs.csv_tables import export_csv, export_pivot, load_csv_table
 from dayloom.jobs.customers import replace_master, transcode
-from dayloom.jobs.uploads import load_into_new_table, publish_latest
+from dayloom.jobs.snapshots import FIRST_CANDIDATES, publish_latest_upload
+from dayloom.jobs.uploads import load_into_new_table
 from dayloom.operators.pivot import Pivot
 from dayloom.plans.uploads import Tag
 from dayloom.schemas import BIGINT, STRING, TIMESTAMP, optional
@@ -134,7 +135,7 @@ def test_snapshot_changes_only_for_a_newer_sound_upload(spark, tmp_path, work):
     output, history = tmp_path / "out", work.table("history")
 
     def publish(*rows):
-        return publish_latest(notices(spark, *rows), store, "in", str(output), history)
+        return publish_latest_upload(notices(spark, *rows), store, "in", str(output), history)
 
     assert publish((1, "in/cut")) is None
     assert publish((5, "in/1")) == "b/in/1"
@@ -142,3 +143,19 @@ def test_snapshot_changes_only_for_a_newer_sound_upload(spark, tmp_path, work):
     assert (output / "latest.csv").read_text() == "n,tag\n1,ingested\n"
     assert publish((9, "in/2")) == "b/in/2"
     assert [path.read_text() for path in output.iterdir()] == ["m,tag\n2,ingested\n"]
+
+
+def test_snapshot_looks_past_any_number_of_broken_uploads(spark, tmp_path, work):
+    files = {f"b/in/{number}": 'n\n"cut' for number in range(FIRST_CANDIDATES + 5)}
+    store = put_files(tmp_path / "store", {**files, "b/in/0": "n\n0", "b/in/1": "n\n1"})
+    rows = [(n, datetime(2024, 3, 1), "b", f"in/{n}", "text/csv") for n in range(len(files))]
+    settings = (store, "in", str(tmp_path / "out"), work.table("history"))
+    assert publish_latest_upload(spark.createDataFrame(rows, NOTICE), *settings) == "b/in/1"
+
+
+def test_snapshot_of_a_large_upload_is_one_file_in_order(spark, tmp_path, work, tiny_parts):
+    store = put_files(tmp_path, {"b/in/big": "n\n" + "".join(f'"{n}\n"\n' for n in range(40))})
+    settings = (store, "in", str(tmp_path / "out"), work.table("history"), Tag("t", 'a,"b"'))
+    publish_latest_upload(notices(spark, (1, "in/big")), *settings)
+    expected = "n,t\n" + "".join(f'"{n}\n","a,""b"""\n' for n in range(40))
+    assert [path.read_text() for path in (tmp_path / "out").iterdir()] == [expected]

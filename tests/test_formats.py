@@ -3,9 +3,11 @@
 The damaged text in here is made up for the tests.
 """
 
+import io
 import itertools
 import json
 import random
+from csv import reader as standard_reader
 from datetime import date, datetime
 
 import pyarrow as pa
@@ -77,6 +79,20 @@ def test_rendered_records_read_back(short_files):
         assert read == [[text], [text, "", text]]
 
 
+@pytest.mark.parametrize("width", [1, 2, 3])
+def test_resized_records_are_standard_csv(spark, width):
+    records = {
+        record.raw: record.fields
+        for text in ALL_SHORT_TEXTS
+        for record in brute_force.records_of(text)
+        if record.closed
+    }
+    resized = csv.resize_record(F.col("raw"), F.lit(width))
+    for raw, written in column_of(spark, "raw", list(records)).select("raw", resized).collect():
+        read = list(standard_reader(io.StringIO(f"{written},end", newline=""), strict=True))
+        assert read == [[*(records[raw] + [""] * width)[:width], "end"]]
+
+
 def test_huge_fields_and_wide_records_need_no_stack(spark):
     field = 'say "hi",\n' * 200_000
     text = ",".join("h" * 5_000) + '\n"' + field.replace('"', '""') + '"\n' + "x\n" * 100_000
@@ -134,8 +150,9 @@ def test_mutated_json_lines_are_read_strictly(spark, parse):
     rest = '"device":{"platform":"x"},"event_params":[{"key":"k"}],"event_timestamp":5'
     whole = [f'{{"user_pseudo_id":{user},{rest}}}' for user in ids]
     whole += [f'{{{rest},"user_pseudo_id":{user}}}' for user in ids]
+    whole += ["{}", " {\t} ", '{"a":{}} ']
     chance, lines = random.Random(1), list(whole)
-    for _ in range(20_000):
+    for _ in range(25_000):
         line = chance.choice(whole)
         for _ in range(chance.randint(1, 2)):
             at, gone = chance.randint(0, len(line)), chance.choice([0, 0, 1, 1, 9, 500])

@@ -72,7 +72,7 @@ def test_csv_is_parsed_in_the_jvm_without_a_shuffle(spark, sample_dir, plan_of):
 def test_filters_do_not_parse_a_line_again(spark, sample_dir, plan_of):
     parsed = parse_user_ids(read_table(spark, sample_dir, "event_lines"))
     plan = plan_of(parsed.where("NOT is_bad AND user_pseudo_id IS NOT NULL"))
-    assert len(re.findall(r'concat\(\{"_values":\[, line#', plan)) == 1
+    assert len(re.findall(r"from_json\([^\n]*?CASE WHEN EndsWith\(line#", plan)) == 1
 
 
 def test_daily_count_reads_its_files_without_python(spark, tmp_path, sample_dir, plan_of):

@@ -53,6 +53,11 @@ def test_replace_changes_rows_and_schema(spark, table):
     assert_same_rows(spark.table(table.name), [("new",)])
 
 
+def test_table_can_be_replaced_by_rows_made_from_it(table):
+    table.replace(table.read().where("n = 2"))
+    assert_same_rows(table.read(), [(TUESDAY, 2, "b")])
+
+
 def test_table_that_an_earlier_session_left_is_found_again(spark, work):
     appended, replaced = (Table(spark, work.table(name), NOTE, ("dt",)) for name in ("a", "b"))
     for name in ("a", "b"):
@@ -71,7 +76,7 @@ def test_create_refuses_an_existing_table(spark, table):
     assert table.read().count() == 2
 
 
-@pytest.mark.parametrize("write", [Table.append, Table.replace_partitions])
+@pytest.mark.parametrize("write", [Table.append, Table.replace_partitions, Table.replace])
 def test_null_in_a_required_column_writes_nothing(spark, table, write):
     with pytest.raises(Exception, match="required column n is null"):
         write(table, notes(spark, (MONDAY, 5, "fine"), (MONDAY, None, "x")))
