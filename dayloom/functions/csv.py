@@ -12,7 +12,7 @@ backtracks, so they run in linear time and constant stack on fields of any lengt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dayloom.functions.text import BYTE_ORDER_MARK, count_line_feeds
+from dayloom.functions.text import BYTE_ORDER_MARK, count_character, count_line_feeds
 
 _INSIDE_QUOTES = r'(?>[^"]*)(?:""[^"]*)*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))(?>[^,\n]*)'
@@ -66,7 +66,8 @@ def fits_width(text: Column, width: Column) -> Column:
 
 def count_fields(record: Column) -> Column:
     """Count the fields of a closed record."""
-    return F.array_size(_cut_fields(record))
+    bare = F.regexp_replace(record, rf'"(?<![^,]"){_INSIDE_QUOTES}"', "")
+    return count_character(bare, ",") + 1
 
 
 def split_header(record: Column) -> Column:

@@ -17,9 +17,14 @@ def split_lines(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_LINE), 1)
 
 
+def count_character(text: Column, character: str) -> Column:
+    """Count how often an ASCII character occurs in text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
 def count_line_feeds(text: Column) -> Column:
     """Count the line endings in text."""
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+    return count_character(text, "\n")
 
 
 def drop_byte_order_mark(text: Column) -> Column:

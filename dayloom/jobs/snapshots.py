@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dayloom.functions.charsets import SHIFT_JIS, UTF_8
 from dayloom.functions.dates import timestamp_literal
+from dayloom.operators.reuse import cached
 from dayloom.plans.customers import indexed_first_columns
 from dayloom.plans.notices import INGEST, customer_arrivals, route_uploads
 from dayloom.plans.uploads import DEFAULT_TAG, Tag, tag_files
@@ -67,33 +68,26 @@ def _publish(
 ) -> str | None:
     spark = arrivals.sparkSession
     history = Table(spark, history_table, PUBLISHED_NOTICE).create_if_absent()
+
+    def publish_newest_of(notices: list[Row]) -> Row | None:
+        wanted = literal_rows(spark, map(Row.asDict, notices), PUBLISHED_NOTICE)
+        with cached(sound_files(fetch_csv_files(wanted, store, charset))) as sound:
+            if newest := _newest(sound):
+                parts = rewrite(sound.where(F.col("file_path") == newest.file_path))
+                write_single_csv(parts, output_folder, SNAPSHOT_NAME)
+                history.append(literal_rows(spark, [newest.asDict()], PUBLISHED_NOTICE))
+        return newest
+
     current = _newest(history.read())
-    candidates = arrivals.where(F.col("route") == INGEST).where(_is_after(current))
-    winner = _newest_sound(candidates, store, charset)
-    if winner is None:
-        return current.file_path if current else None
-
-    published = literal_rows(spark, [winner.asDict()], PUBLISHED_NOTICE)
-    parts = rewrite(fetch_csv_files(published, store, charset))
-    write_single_csv(parts, output_folder, SNAPSHOT_NAME)
-    history.append(published)
-    return winner.file_path
-
-
-def _newest_sound(arrivals: DataFrame, store: str, charset: str) -> Row | None:
-    """Return the newest notice of a sound file, trying all files only if the newest few fail."""
-    last_notices = arrivals.groupBy("file_path").agg(F.max(_notice()).alias("notice"))
-    files = last_notices.select("notice.*")
-    newest_few = files.orderBy(_notice().desc()).take(FIRST_CANDIDATES)
-    if not newest_few:
-        return None
-
-    def newest_of(wanted: DataFrame) -> Row | None:
-        return _newest(sound_files(fetch_csv_files(wanted, store, charset)))
-
-    tried_first = literal_rows(arrivals.sparkSession, map(Row.asDict, newest_few), PUBLISHED_NOTICE)
-    winner = newest_of(tried_first)
-    return newest_of(files) if winner is None and len(newest_few) == FIRST_CANDIDATES else winner
+    newer = arrivals.where((F.col("route") == INGEST) & _is_after(current))
+    candidates = newer.groupBy("file_path").agg(F.max(_notice()).alias("last")).select("last.*")
+    newest_few = candidates.orderBy(_notice().desc()).take(FIRST_CANDIDATES)
+    winner = publish_newest_of(newest_few) if newest_few else None
+    if winner is None and len(newest_few) == FIRST_CANDIDATES:
+        older = _newest(sound_files(fetch_csv_files(candidates, store, charset)))
+        winner = publish_newest_of([older]) if older else None
+    published = winner or current
+    return published.file_path if published else None
 
 
 def _newest(notices: DataFrame) -> Row | None:

@@ -8,6 +8,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from dayloom.plans.transfers import (
     rejected_lines,
 )
 from dayloom.schemas import LINE_ORIGIN, SERVICE_REQUEST, TIMESTAMP, joined, required
+from dayloom.session import run_together
 from dayloom.sinks.keyed_table import KeyedTable
 from dayloom.sinks.tables import Table
 from dayloom.sources.files import open_store
@@ -170,11 +172,13 @@ def _load(
         for transfer in transfers:
             if reports[transfer.transfer_name].loaded_lines:
                 senders[transfer.destination_table].append(transfer.transfer_name)
+        writes = []
         for table, names in senders.items():
             rows = loaded_lines(judged).where(F.col("transfer_name").isin(names))
-            append(destination(spark, table), rows)
+            writes.append(partial(append, destination(spark, table), rows))
         if any(report.rejected_lines for report in reports.values()):
-            append(quarantine, rejected_lines(judged))
+            writes.append(partial(append, quarantine, rejected_lines(judged)))
+        run_together(spark, writes)
     for report in reports.values():
         log.info("%s", report)
     return list(reports.values())

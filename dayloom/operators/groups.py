@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from dayloom.functions.names import identifier
@@ -10,7 +10,7 @@ from dayloom.functions.names import identifier
 _COPIES_PER_BLOCK = 1_000
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Deal a few rows that each stand for much work out to all cores.
 
     Adaptive execution goes by bytes, and would leave them to a single task.
@@ -44,15 +44,22 @@ def cogroup(key: str, **sides: DataFrame) -> GroupedData:
     return tagged.groupBy(key)
 
 
+def count_copies(rows: DataFrame, copies: str) -> DataFrame:
+    """Keep each distinct row once, with how often it occurs in a new column `copies`."""
+    return rows.groupBy(*map(identifier, rows.columns)).agg(F.count("*").alias(copies))
+
+
 def repeat_rows(counted: DataFrame, copies: str) -> DataFrame:
-    """Undo a count: give each row as often as its column `copies` says, and drop that column.
+    """Undo `count_copies`: give each row as often as `copies` says, and drop that column.
 
-    The copies are dealt out in blocks, so no task has to make all copies of a hot row.
+    The copies are dealt out in blocks, so no task has to make all copies of a hot row. The number
+    of tasks is fixed, because adaptive execution would take the blocks for the few bytes they are.
     """
     total, start = F.col(copies), F.col("_start")
     starts = F.sequence(F.lit(0), total - 1, F.lit(_COPIES_PER_BLOCK))
     blocks = counted.where(total > 0).withColumn("_start", F.explode(starts))
     size = F.least(total - start, F.lit(_COPIES_PER_BLOCK))
-    dealt = blocks.repartition(*map(identifier, blocks.columns))
+    tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = blocks.repartition(tasks, *map(identifier, blocks.columns))
     repeated = dealt.withColumn("_copy", F.explode(F.sequence(F.lit(1), size)))
     return repeated.drop(copies, "_start", "_copy")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayloom.operators.combine import Combiner, combine
+from dayloom.operators.groups import count_copies, repeat_rows
 from dayloom.plans.users import all_rows_paid, events_per_user_day, paid_flags, user_tallies
 from dayloom.schemas import BIGINT, USER_ID, optional
 
@@ -95,7 +96,9 @@ def daily_counts_by_type(events: DataFrame, users: DataFrame) -> DataFrame:
 
 def active_user_list(events: DataFrame, users: DataFrame) -> DataFrame:
     """List for each day the user rows of its active ids: the rows behind the per-row counts."""
-    return user_days(events).join(users, USER_ID).select("dt", USER_ID, "is_paid_user")
+    listed = count_copies(users.select(USER_ID, "is_paid_user"), "copies")
+    active = repeat_rows(user_days(events).join(listed, USER_ID), "copies")
+    return active.select("dt", USER_ID, "is_paid_user")
 
 
 def reconcile_rules(events: DataFrame, users: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dayloom.operators.groups import cogroup, repeat_rows
+from dayloom.operators.groups import cogroup, count_copies, repeat_rows
 from dayloom.schemas import USER_ID
 
 
@@ -58,8 +58,7 @@ def events_per_user_day(events: DataFrame) -> DataFrame:
 
 def users_with_events(users: DataFrame, events: DataFrame) -> DataFrame:
     """Keep the user rows, repeats included, whose id has at least one event."""
-    counted = users.groupBy(users.columns).agg(F.count("*").alias("copies"))
-    active = counted.join(event_users(events), USER_ID, "left_semi")
+    active = count_copies(users, "copies").join(event_users(events), USER_ID, "left_semi")
     return repeat_rows(active, "copies").select(users.columns)
 
 

@@ -1,8 +1,10 @@
-"""Building a Spark session and changing its settings for a while."""
+"""Building a Spark session, changing its settings for a while, and running actions side by side."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Adaptive execution splits the hot keys of joins and the large days of writes. Call-site
@@ -14,6 +16,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+_ACTIONS_AT_ONCE = 4
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults, overridden by `settings`."""
@@ -35,3 +39,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
+    """Run independent actions a few at a time, so that one's last tasks leave no cores idle.
+
+    If any fails, the first failure is raised once all have ended.
+    """
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for run in runs:
+        run.result()

@@ -17,7 +17,7 @@ from dayloom.sources.event_log import LOG_ENDING, day_folder, events_folder
 from dayloom.workspace import Workspace
 
 # A gzip file is written and read by a single task, so none may grow without bound.
-MAX_LINES_PER_FILE = 250_000
+MAX_LINES_PER_FILE = 50_000
 
 
 def write_event_log(events: DataFrame, root: str) -> None:

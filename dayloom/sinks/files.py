@@ -1,9 +1,8 @@
 """Writers of files: shards named by Spark, or one file per row under the row's own path."""
 
 import uuid
-from collections.abc import Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyarrow.fs import SubTreeFileSystem
@@ -23,6 +22,8 @@ STANDARD_CSV = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_Batches = Iterator[pa.RecordBatch]
+
 
 def write_lines(lines: DataFrame, folder: str, mode: str = "errorifexists") -> int:
     """Write a single text column as UTF-8 shards, each line ended by LF; return the line count."""
@@ -55,34 +56,30 @@ def write_single_csv(parts: DataFrame, folder: str, name: str) -> None:
 
     A file has one writer. It only copies the finished parts, in order and a few at a time.
     """
-    content = _csv_content(with_header=F.col("part_no") == 0)
-    named = parts.select(F.lit(name).alias("file_path"), "part_no", content)
-    write_files(named.repartition(1).sortWithinPartitions("part_no"), folder)
+
+    def write(target: SubTreeFileSystem, batches: _Batches) -> None:
+        pieces = (content.as_buffer() for batch in batches for content in batch["content"])
+        if (first := next(pieces, None)) is not None:
+            put_file(target, name, chain([first], pieces))
+
+    contents = parts.select("part_no", _csv_content(with_header=F.col("part_no") == 0))
+    _write_in_tasks(contents.repartition(1).sortWithinPartitions("part_no"), folder, write)
 
 
 def write_files(files: DataFrame, folder: str) -> None:
     """Write the `content` of each row to its `file_path` under `folder`.
 
-    Spark's writers choose file names themselves, so the tasks write these. Rows that follow each
-    other with the same path make one file. A task that runs again writes the same files.
+    Spark's writers choose file names themselves, so the tasks write these. A row that comes
+    again, as in a task that is retried, puts the same bytes under the same name.
     """
-    location = prepare_folder(files, folder)
 
-    def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target = storage.open_folder(location)
-        rows = (
-            row
-            for batch in batches
-            for row in zip(batch["path"].to_pylist(), batch["content"], strict=True)
-        )
-        for path, pieces in groupby(rows, key=itemgetter(0)):
-            put_file(target, path, (content.as_buffer() for _, content in pieces))
-        yield from ()
+    def write(target: SubTreeFileSystem, batches: _Batches) -> None:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"], strict=True):
+                put_file(target, path.as_py(), [content.as_buffer()])
 
-    named = files.select(
-        encode_path(F.col("file_path")).alias("path"), F.col("content").cast("binary")
-    )
-    named.mapInArrow(write_batches, "path string").write.save(format="noop", mode="append")
+    path = encode_path(F.col("file_path")).alias("path")
+    _write_in_tasks(files.select(path, F.col("content").cast("binary")), folder, write)
 
 
 def prepare_folder(rows: DataFrame, folder: str) -> str:
@@ -108,6 +105,19 @@ def put_file(folder: SubTreeFileSystem, path: str, pieces: Iterable[bytes | pa.B
         folder.move(first_name, path)
 
 
+def _write_in_tasks(
+    rows: DataFrame, folder: str, write: Callable[[SubTreeFileSystem, _Batches], None]
+) -> None:
+    """Have every task call `write` with the opened folder and its share of the rows."""
+    location = prepare_folder(rows, folder)
+
+    def write_share(batches: _Batches) -> _Batches:
+        write(storage.open_folder(location), batches)
+        return iter(())
+
+    rows.mapInArrow(write_share, "unused int").write.save(format="noop", mode="append")
+
+
 def _csv_content(with_header: Column) -> Column:
     header = F.when(with_header, render_record(F.col("header")))
     return F.concat_ws("\n", header, "records", F.lit("")).alias("content")

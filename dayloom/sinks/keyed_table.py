@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,9 @@ from dayloom.sinks.tables import Table
 
 _BUCKET = "key_bucket"
 
+# A broadcast key is a 64-bit fingerprint, so this many take under 100 MB.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 class KeyedTable:
     """A table with one row per `key`: the one that is greatest by the `newest_by` columns.
@@ -40,25 +43,43 @@ class KeyedTable:
         """Read the current row of every key."""
         return self._table.read().drop(_BUCKET)
 
-    def upsert(self, delivery: DataFrame) -> None:
+    def upsert(self, delivery: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> None:
         """Merge a delivery in, dropping its rows without a key.
 
         A row replaces only an older one, so deliveries may come in any order and more than once.
         """
-        keyed = delivery.where(F.col(self._key).isNotNull()).withColumn(_BUCKET, self._bucket())
-        with cached(self._newest(keyed)) as changes:
-            touched = changes.agg(F.collect_set(_BUCKET)).first()[0]
-            if touched:
+        stored_buckets = self._table.partitions()
+        if not stored_buckets:
+            first = self._newest(self._with_bucket(delivery, self._first_buckets))
+            self._table.replace_partitions(first.hint("rebalance", _BUCKET))
+            return
+        buckets = int(stored_buckets[0].rpartition("-of-")[2])
+        with cached(self._newest(self._with_bucket(delivery, buckets))) as changes:
+            touched, keys = changes.agg(F.collect_set(_BUCKET), F.count("*")).first()
+            if keys:
                 stored = self._table.read().where(F.col(_BUCKET).isin(touched))
-                # One shuffle both pairs the rows of a key and lays the buckets out for writing.
-                paired = changes.unionByName(stored).repartitionByRange(_BUCKET, self._key)
-                self._table.replace_partitions(self._newest(paired))
-
-    def _bucket(self) -> Column:
-        stored = self._table.partitions()
-        count = int(stored[0].rpartition("-of-")[2]) if stored else self._first_buckets
-        number = F.pmod(F.xxhash64(self._key), F.lit(count))
-        return F.concat(number.cast("string"), F.lit(f"-of-{count}"))
+                merge = self._merge_few if keys <= max_broadcast_keys else self._merge_many
+                self._table.replace_partitions(merge(stored, changes))
+
+    def _merge_few(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """Copy the stored rows of other keys without a shuffle, and merge only the rest.
+
+        A row whose fingerprint merely collides with a changed key's comes out unchanged as well.
+        """
+        changed = F.broadcast(changes.select(F.xxhash64(self._key).alias("_changed")))
+        is_changed = F.xxhash64(self._key) == F.col("_changed")
+        merged = self._newest(stored.join(changed, is_changed, "left_semi").unionByName(changes))
+        others = stored.join(changed, is_changed, "left_anti")
+        return others.unionByName(merged.hint("rebalance", _BUCKET))
+
+    def _merge_many(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """Pair the rows of each key and lay the buckets out for writing, in one shuffle."""
+        return self._newest(stored.unionByName(changes).repartitionByRange(_BUCKET, self._key))
+
+    def _with_bucket(self, delivery: DataFrame, buckets: int) -> DataFrame:
+        number = F.pmod(F.xxhash64(self._key), F.lit(buckets))
+        bucket = F.concat(number.cast("string"), F.lit(f"-of-{buckets}"))
+        return delivery.where(F.col(self._key).isNotNull()).withColumn(_BUCKET, bucket)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return newest_per_key(rows, [_BUCKET, self._key], self._newest_by)

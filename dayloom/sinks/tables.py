@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from dayloom.errors import SchemaMismatch, TableExists
@@ -89,7 +90,8 @@ class Table:
 
     def replace_small_partitions(self, rows: DataFrame) -> None:
         """Replace partitions of a few rows each, such as daily counts, writing them in parallel."""
-        self.replace_partitions(spread(rows, *self.partitioned_by))
+        # Spark would drop a shuffle by the plain columns after an aggregate by the same.
+        self.replace_partitions(spread(rows, F.struct(*self.partitioned_by)))
 
     def empty_days(self, days: Iterable[date]) -> None:
         """Overwrite with no rows those of `days` that a table stored by day has."""

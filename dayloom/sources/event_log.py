@@ -32,6 +32,10 @@ LOG_ENDING = ".json.gz"
 _LOG_FILES = f"*{LOG_ENDING}"
 _ARCHIVE_KEY = ("folder", "file_name", "line_no")
 
+# A gzip file under the first size is never worth a shuffle, and one over the second always is.
+_MIN_LARGE_BYTES = 2**20
+_MAX_SMALL_BYTES = 512 * 2**20
+
 # How the JSON values that are neither strings nor integers begin when they are read as text.
 _OTHER_JSON_VALUE = r'\A(?:[\[{"]|true\z|false\z|-?[0-9]+[.eE][-+.0-9eE]*\z)'
 
@@ -66,16 +70,17 @@ def read_day(spark: SparkSession, root: str, day: date) -> DataFrame:
 
 
 def read_days(
-    spark: SparkSession, root: str, days: Sequence[date], large_file_bytes: int = 128 * 2**20
+    spark: SparkSession, root: str, days: Sequence[date], large_file_bytes: int | None = None
 ) -> DataFrame:
     """Read the numbered log lines of some `logged_days`; no other folder is listed or opened.
 
     A gzip file can only be unpacked by one task. Parsing costs far more than that, so the lines
-    of a large file are then dealt out to many.
+    of a large file are then dealt out to many. By default a file is large if it would keep the
+    other cores waiting; a log of many similar files is not shuffled.
     """
     folders = [day_folder(root, day) for day in days]
     text = spark.read.text(folders, lineSep="\n", pathGlobFilter=_LOG_FILES)
-    is_large = F.col("_metadata.file_size") > large_file_bytes
+    is_large = F.col("_metadata.file_size") > (large_file_bytes or _core_share(spark, folders))
     columns = [*_log_line_columns(), line_numbers().alias("line_no")]
     large = text.where(is_large).select(columns).hint("rebalance")
     return text.where(~is_large).select(columns).union(large)
@@ -149,6 +154,12 @@ def _user_id() -> Column:
     return F.when(~text.rlike(_OTHER_JSON_VALUE) | holds_string(F.col("line"), USER_ID), text)
 
 
+def _core_share(spark: SparkSession, folders: Sequence[str]) -> int:
+    total = sum(storage.total_bytes(spark, folder) for folder in folders)
+    share = total // spark.sparkContext.defaultParallelism
+    return min(max(share, _MIN_LARGE_BYTES), _MAX_SMALL_BYTES)
+
+
 def _has_files(spark: SparkSession, root: str, day: date) -> bool:
     return storage.any_match(spark, f"{day_folder(root, day)}/{_LOG_FILES}")
 

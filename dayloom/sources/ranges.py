@@ -52,8 +52,9 @@ def read_ranges(ranges: DataFrame, location: str, tasks: int) -> DataFrame:
                     yield moved.append_column("content", pa.array([content], pa.binary()))
 
     schema = joined(ranges.schema.toNullable(), optional(content=BINARY))
-    # Ranges are tiny rows that stand for much work, so adaptive execution must not merge them.
-    return ranges.repartition(tasks, "stored_as", "start").mapInArrow(read_batches, schema)
+    # Ranges are tiny rows that stand for much work: adaptive execution must not merge them, and
+    # dealing them out in turn is more even than hashing so few.
+    return ranges.repartition(tasks).mapInArrow(read_batches, schema)
 
 
 def _first_file(folder: FileSystem, names: tuple[str, ...]) -> tuple:

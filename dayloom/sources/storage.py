@@ -36,6 +36,12 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(filesystem.globStatus(path))
 
 
+def total_bytes(spark: SparkSession, location: str) -> int:
+    """Add up the sizes of all files under a folder."""
+    filesystem, path = _hadoop_path(spark, location)
+    return filesystem.getContentSummary(path).getLength()
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, unless it exists."""
     filesystem, path = _hadoop_path(spark, location)

@@ -3,7 +3,7 @@
 import pytest
 
 from dayloom.cli import COMMANDS, main
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, log_file, put_files
 
 
 @pytest.mark.parametrize("command", COMMANDS)
@@ -39,3 +39,45 @@ def test_query_by_name(spark, odd_dir, capsys):
     assert main(["query", "--name", "unknown_event_users", "--data-dir", odd_dir]) == 0
     assert "PAID" in capsys.readouterr().out
     assert main(["query", "--name", "nothing", "--data-dir", odd_dir]) == 1
+
+
+def test_queries_are_listed_with_their_purpose(spark, capsys):
+    assert main(["list-queries"]) == 0
+    assert "users_with_events: Keep the user rows" in capsys.readouterr().out
+
+
+def test_report_takes_typed_options_and_is_written_whole(spark, odd_dir, tmp_path):
+    tables = [f"--events={odd_dir}/work_events.parquet", f"--users={odd_dir}/app_users.parquet"]
+    output = str(tmp_path / "report")
+    assert main(["rolling-counts", *tables, "--windows", "2,x"]) == 1
+    assert main(["rolling-counts", *tables, "--windows", "2,14", "--output", output]) == 0
+    assert_same_rows(spark.read.parquet(output).select("window_days").distinct(), [(2,), (14,)])
+
+
+@pytest.mark.parametrize(
+    ("command", "shown"),
+    [
+        (["find-broken-csv"], "cut.csv|open_quote"),
+        (["preview-csv", "--records", "1"], "[1,a]"),
+        (["infer-csv-types"], "good.csv|1|n|double|2"),
+        (["profile-csv"], "note|2|1|1|1|1"),
+        (["compare-headers", "--schema", "n int, m int"], "[m]|[note]"),
+        (["find-value-losses", "--schema", "n int"], "n|invalid|1|1|2.5|good.csv"),
+    ],
+)
+def test_csv_folder_is_inspected(spark, tmp_path, capsys, command, shown):
+    # Both files are made up, the second as one that was cut off.
+    folder = put_files(tmp_path, {"good.csv": "n,note\n1,a\n2.5,\n", "cut.csv": 'n\n"3'})
+    assert main([*command, "--input-path", folder]) == 0
+    assert shown in capsys.readouterr().out.replace(" ", "")
+
+
+def test_log_and_transfers_are_inspected(spark, tmp_path, odd_dir, capsys):
+    root = put_files(tmp_path, {"data/events/20240301/a.json.gz": log_file("{}", "{", "{}")})
+    transfers = [f"--root={odd_dir}/transfer_files.parquet"]
+    transfers += [f"--transfers={odd_dir}/transfer_configs.parquet"]
+    assert main(["check-log", "--root", root]) == 0
+    assert main(["check-coverage", *transfers]) == main(["check-skip-rows", *transfers]) == 0
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "20240301|a.json.gz|3|1|2|2|1|false" in shown
+    assert "loaded_twice" in shown and "drops_records" in shown

@@ -54,6 +54,12 @@ def test_any_object_name_survives_a_folder(spark, tmp_path):
     assert list(folder.parent.iterdir()) == [folder]
 
 
+def test_a_file_given_twice_is_written_once(spark, tmp_path):
+    twice = spark.range(0, 2, 1, 1).selectExpr("'a.txt' AS file_path", "'once' AS content")
+    write_files(twice, str(tmp_path))
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["once"]
+
+
 def test_fetch_marks_missing_files_and_stays_inside_its_folder(spark, tmp_path):
     put_files(tmp_path, {"outside.csv": "no", "store/_odd name.csv": "yes", "store/d/empty": ""})
     expected = [("_odd name.csv", b"yes"), ("d/empty", b"")]

@@ -79,14 +79,20 @@ def test_rendered_records_read_back(short_files):
         assert read == [[text], [text, "", text]]
 
 
+@pytest.fixture(scope="module")
+def records():
+    """The fields of every closed record that occurs in a short text."""
+    found = (record for text in ALL_SHORT_TEXTS for record in brute_force.records_of(text))
+    return {record.raw: record.fields for record in found if record.closed}
+
+
+def test_field_counts_of_all_short_records(spark, records):
+    counts = column_of(spark, "raw", list(records)).select("raw", csv.count_fields(F.col("raw")))
+    assert_same_rows(counts, [(raw, len(fields)) for raw, fields in records.items()])
+
+
 @pytest.mark.parametrize("width", [1, 2, 3])
-def test_resized_records_are_standard_csv(spark, width):
-    records = {
-        record.raw: record.fields
-        for text in ALL_SHORT_TEXTS
-        for record in brute_force.records_of(text)
-        if record.closed
-    }
+def test_resized_records_are_standard_csv(spark, records, width):
     resized = csv.resize_record(F.col("raw"), F.lit(width))
     for raw, written in column_of(spark, "raw", list(records)).select("raw", resized).collect():
         read = list(standard_reader(io.StringIO(f"{written},end", newline=""), strict=True))

@@ -1,5 +1,6 @@
 """What keeps the jobs fast on large tables: pruned scans, few shuffles and no hot task."""
 
+import random
 import re
 
 import pytest
@@ -82,6 +83,19 @@ def test_daily_count_reads_its_files_without_python(spark, tmp_path, sample_dir,
     assert not re.search("Python|Arrow", plan_of(counts))
 
 
+def test_only_a_log_file_far_larger_than_the_others_is_shared_among_tasks(spark, tmp_path):
+    def tasks_per_file(files):
+        root = put_files(tmp_path, {f"data/events/20240301/{name}": big for name in files})
+        lines = read_log(spark, root).withColumn("task", F.spark_partition_id())
+        per_file = lines.groupBy("file_name").agg(F.count_distinct("task"), F.max("line"))
+        return {tasks for _, tasks, _ in per_file.collect()}
+
+    chance = random.Random(0)
+    big = log_file(*(chance.randbytes(100).hex() for _ in range(30_000)))
+    assert min(tasks_per_file(["a.json.gz"])) > 1
+    assert tasks_per_file([f"{name}.json.gz" for name in "abcd"]) == {1}
+
+
 def test_estimates_broadcast_only_a_counted_small_user_table(spark, sample_dir, plan_of):
     tables = [read_table(spark, sample_dir, name) for name in ("work_events", "app_users")]
     assert "BroadcastHashJoin" in plan_of(estimate_daily_counts(*tables))
@@ -114,21 +128,19 @@ def hot_ids(spark):
     )
 
 
-def test_joins_that_keep_every_row_split_a_hot_key(spark, plan_of, eager_skew_splitting):
+def test_a_file_named_by_most_notices_is_split_in_the_join(spark, plan_of, eager_skew_splitting):
     hot = hot_ids(spark)
     entry = "named_struct('bucket', struct('b' name), 'object', struct(user_pseudo_id key))"
     notices = hot.selectExpr("id notice_id", "id notified_at", f"array(struct({entry} s3)) records")
-    joins = [
-        active_users.active_user_list(hot.withColumn("dt", F.col("id") < 5), hot),
-        audit_customer_entries(notices, spark.range(500).selectExpr("'b/' || id AS file_path")),
-    ]
-    for joined in joins:
-        joined.toArrow()
-        assert "skew=true" in plan_of(joined)
+    joined = audit_customer_entries(notices, spark.range(500).selectExpr("'b/' || id AS file_path"))
+    joined.toArrow()
+    assert "skew=true" in plan_of(joined)
 
 
-def test_copies_of_a_hot_user_row_are_made_by_many_tasks(spark, eager_skew_splitting):
+@pytest.mark.parametrize("plan", [users.users_with_events, active_users.active_user_list])
+def test_copies_of_a_hot_user_row_are_made_by_many_tasks(spark, plan):
     hot = hot_ids(spark).drop("id")
-    per_task = users.users_with_events(hot, hot).groupBy(F.spark_partition_id()).count().collect()
+    kept = plan(users=hot, events=hot.withColumn("dt", F.current_date()))
+    per_task = kept.groupBy(F.spark_partition_id()).count().collect()
     assert sum(rows for _, rows in per_task) == 400_000
     assert max(rows for _, rows in per_task) < 100_000

@@ -98,14 +98,17 @@ def test_incomplete_rows_are_quarantined_with_their_null_columns(spark, work):
     assert_same_rows(spark.table(work.table("t_quarantine")), set_aside)
 
 
-def test_upserts_keep_the_newest_row_and_rewrite_only_their_buckets(spark, work):
+@pytest.mark.parametrize("max_broadcast_keys", [0, 100])
+def test_upserts_keep_the_newest_row_and_rewrite_only_their_buckets(
+    spark, work, max_broadcast_keys
+):
     def opened(buckets):
         return KeyedTable(spark, work.table("latest"), NOTE.toNullable(), "n", ["dt"], buckets)
 
     opened(4).upsert(notes(spark, *((MONDAY, n, "old") for n in range(40)), (MONDAY, None, "")))
     before = set(opened(4).read().inputFiles())
     for delivery in ((TUESDAY, 7, None), (TUESDAY, 7, None), (MONDAY, 7, "late"), (None, 7, "?")):
-        opened(buckets=99).upsert(notes(spark, delivery))
+        opened(buckets=99).upsert(notes(spark, delivery), max_broadcast_keys)
 
     after = opened(4).read()
     others = [(MONDAY, n, "old") for n in range(40) if n != 7]
