@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from dayloom.functions.names import identifier
+from dayloom.session import shuffle_partitions
 
 _COPIES_PER_BLOCK = 1_000
 
@@ -59,7 +60,7 @@ def repeat_rows(counted: DataFrame, copies: str) -> DataFrame:
     starts = F.sequence(F.lit(0), total - 1, F.lit(_COPIES_PER_BLOCK))
     blocks = counted.where(total > 0).withColumn("_start", F.explode(starts))
     size = F.least(total - start, F.lit(_COPIES_PER_BLOCK))
-    tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(counted.sparkSession)
     dealt = blocks.repartition(tasks, *map(identifier, blocks.columns))
     repeated = dealt.withColumn("_copy", F.explode(F.sequence(F.lit(1), size)))
     return repeated.drop(copies, "_start", "_copy")

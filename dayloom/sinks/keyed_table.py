@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from dayloom.operators.groups import newest_per_key
 from dayloom.operators.reuse import cached
 from dayloom.schemas import STRING, joined, required
+from dayloom.session import shuffle_partitions
 from dayloom.sinks.tables import Table
 
 _BUCKET = "key_bucket"
@@ -16,6 +17,9 @@ _BUCKET = "key_bucket"
 # A broadcast key is a 64-bit fingerprint, so this many take under 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# How many times its number of files after a full merge a table may have before the next one.
+_MAX_FILE_GROWTH = 4
+
 
 class KeyedTable:
     """A table with one row per `key`: the one that is greatest by the `newest_by` columns.
@@ -58,9 +62,15 @@ class KeyedTable:
             touched, keys = changes.agg(F.collect_set(_BUCKET), F.count("*")).first()
             if keys:
                 stored = self._table.read().where(F.col(_BUCKET).isin(touched))
-                merge = self._merge_few if keys <= max_broadcast_keys else self._merge_many
+                few = keys <= max_broadcast_keys and not self._is_fragmented(buckets)
+                merge = self._merge_few if few else self._merge_all
                 self._table.replace_partitions(merge(stored, changes))
 
+    def _is_fragmented(self, buckets: int) -> bool:
+        """Tell whether the small files that `_merge_few` adds have piled up."""
+        after_full_merge = buckets + shuffle_partitions(self._table.spark)
+        return len(self.read().inputFiles()) > _MAX_FILE_GROWTH * after_full_merge
+
     def _merge_few(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         """Copy the stored rows of other keys without a shuffle, and merge only the rest.
 
@@ -72,7 +82,7 @@ class KeyedTable:
         others = stored.join(changed, is_changed, "left_anti")
         return others.unionByName(merged.hint("rebalance", _BUCKET))
 
-    def _merge_many(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+    def _merge_all(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         """Pair the rows of each key and lay the buckets out for writing, in one shuffle."""
         return self._newest(stored.unionByName(changes).repartitionByRange(_BUCKET, self._key))
 

@@ -1,5 +1,8 @@
 """Every exact query against DuckDB or a brute-force version, on odd, sample and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
+
 import pytest
 
 from dayloom.queries import all_queries, duckdb_sql
@@ -17,21 +20,39 @@ ESTIMATED = [
 ]
 
 
+@pytest.fixture(scope="module")
+def runs(spark, request, empty_dir):
+    """Run the selected cases a few at a time, since one small query leaves most cores idle."""
+
+    def run(name, data_dir):
+        result = QUERIES[name](spark.newSession(), data_dir)
+        rows = result.collect()
+        return SimpleNamespace(columns=result.columns, collect=lambda: rows)
+
+    # PySpark sets up its stream callbacks on first use, which two threads must not do at once.
+    run("stream_dau", empty_dir)
+    chosen = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    cases = [(each["name"], request.getfixturevalue(f"{each['data_dir']}_dir")) for each in chosen]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 def test_every_query_is_checked_one_way():
     assert sorted([*STATED_IN_SQL, *BRUTE_FORCED, *ESTIMATED]) == sorted(QUERIES)
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_agrees_with_sql(spark, data_dir, name):
+def test_query_agrees_with_sql(runs, data_dir, name):
     columns, expected = duck(data_dir, duckdb_sql(name))
-    result = QUERIES[name](spark, data_dir)
+    result = runs[name, data_dir].result()
     assert result.columns == columns
     assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCED)
-def test_query_agrees_with_brute_force(spark, data_dir, name):
-    assert_same_records(QUERIES[name](spark, data_dir), getattr(brute_force, name)(data_dir))
+def test_query_agrees_with_brute_force(runs, data_dir, name):
+    assert_same_records(runs[name, data_dir].result(), getattr(brute_force, name)(data_dir))
 
 
 @pytest.mark.parametrize(

@@ -116,6 +116,16 @@ def test_upserts_keep_the_newest_row_and_rewrite_only_their_buckets(
     assert len({path.split("/")[-2] for path in before - set(after.inputFiles())}) == 1
 
 
+def test_many_small_upserts_leave_few_files(spark, work):
+    table = KeyedTable(spark, work.table("latest"), NOTE, "n", ["dt"], buckets=1)
+    one_task_per_file = {"spark.sql.files.minPartitionNum": "99"}
+    with session_settings(spark, {**one_task_per_file, "spark.sql.shuffle.partitions": "1"}):
+        for n in range(10):
+            table.upsert(notes(spark, (MONDAY, n, None)))
+    assert_same_rows(table.read(), [(MONDAY, n, None) for n in range(10)])
+    assert len(table.read().inputFiles()) == 1
+
+
 def test_materialized_rows_live_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
