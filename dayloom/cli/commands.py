@@ -87,6 +87,8 @@ _STREAMS = {
     "stream-notices": upload_streams.queue_notices,
     "stream-uploads-to-csv": upload_streams.tag_to_csv,
     "stream-uploads-to-table": upload_streams.append_to_table,
+    "stream-latest-upload": upload_streams.keep_latest_upload,
+    "stream-latest-customers": customer_streams.keep_latest_customers,
     "stream-first-columns": customer_streams.extract_first_columns,
     "stream-customers": customer_streams.upsert_customers,
 }

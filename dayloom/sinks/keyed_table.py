@@ -17,7 +17,7 @@ _BUCKET = "key_bucket"
 # A broadcast key is a 64-bit fingerprint, so this many take under 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
 
-# How many times its number of files after a full merge a table may have before the next one.
+# Small upserts add files. Once they have multiplied by this factor, a full merge compacts them.
 _MAX_FILE_GROWTH = 4
 
 

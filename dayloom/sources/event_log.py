@@ -33,8 +33,9 @@ _LOG_FILES = f"*{LOG_ENDING}"
 _ARCHIVE_KEY = ("folder", "file_name", "line_no")
 
 # A gzip file under the first size is never worth a shuffle, and one over the second always is.
-_MIN_LARGE_BYTES = 2**20
+_MIN_LARGE_BYTES = 2**17
 _MAX_SMALL_BYTES = 512 * 2**20
+_SCAN_TASK_BYTES = 128 * 2**20
 
 # How the JSON values that are neither strings nor integers begin when they are read as text.
 _OTHER_JSON_VALUE = r'\A(?:[\[{"]|true\z|false\z|-?[0-9]+[.eE][-+.0-9eE]*\z)'
@@ -80,7 +81,7 @@ def read_days(
     """
     folders = [day_folder(root, day) for day in days]
     text = spark.read.text(folders, lineSep="\n", pathGlobFilter=_LOG_FILES)
-    is_large = F.col("_metadata.file_size") > (large_file_bytes or _core_share(spark, folders))
+    is_large = F.col("_metadata.file_size") > (large_file_bytes or _large_size(spark, folders))
     columns = [*_log_line_columns(), line_numbers().alias("line_no")]
     large = text.where(is_large).select(columns).hint("rebalance")
     return text.where(~is_large).select(columns).union(large)
@@ -154,10 +155,18 @@ def _user_id() -> Column:
     return F.when(~text.rlike(_OTHER_JSON_VALUE) | holds_string(F.col("line"), USER_ID), text)
 
 
-def _core_share(spark: SparkSession, folders: Sequence[str]) -> int:
-    total = sum(storage.total_bytes(spark, folder) for folder in folders)
-    share = total // spark.sparkContext.defaultParallelism
-    return min(max(share, _MIN_LARGE_BYTES), _MAX_SMALL_BYTES)
+def _large_size(spark: SparkSession, folders: Sequence[str]) -> int:
+    """Return the size above which a file holds up a scan: one core's share of all bytes.
+
+    A scan with less than a task's worth per core is split by the number of files, and its first
+    task gets all the largest. There, twice the average size is enough.
+    """
+    sizes = [storage.folder_size(spark, folder) for folder in folders]
+    files, total = map(sum, zip(*sizes, strict=True))
+    limit = total // spark.sparkContext.defaultParallelism
+    if limit < _SCAN_TASK_BYTES:
+        limit = min(limit, 2 * total // files)
+    return min(max(limit, _MIN_LARGE_BYTES), _MAX_SMALL_BYTES)
 
 
 def _has_files(spark: SparkSession, root: str, day: date) -> bool:

@@ -35,7 +35,8 @@ def measure(files: DataFrame) -> Sizing:
     """Size up rows that have a `size_bytes`.
 
     A file is large if it exceeds both a part and one core's share of all bytes, and in any
-    case if it would take too much memory whole.
+    case if it would take too much memory whole. Parts shrink, down to an eighth of their set
+    size, until the largest file has one for every core.
     """
     spark = files.sparkSession
     part, max_whole = (int(spark.conf.get(key, str(size))) for key, size in _DEFAULTS.items())
@@ -45,4 +46,5 @@ def measure(files: DataFrame) -> Sizing:
     cores = spark.sparkContext.defaultParallelism
     tasks = max(cores, (total + opening) // _TASK_BYTES)
     whole = min(max(part, total // cores), max_whole)
+    part = min(part, max(largest // cores + 1, part // 8))
     return Sizing(tasks, part, whole, any_large=largest > whole, mostly_tiny=total < opening)

@@ -36,10 +36,11 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(filesystem.globStatus(path))
 
 
-def total_bytes(spark: SparkSession, location: str) -> int:
-    """Add up the sizes of all files under a folder."""
+def folder_size(spark: SparkSession, location: str) -> tuple[int, int]:
+    """Return how many files lie under a folder, and how many bytes they hold."""
     filesystem, path = _hadoop_path(spark, location)
-    return filesystem.getContentSummary(path).getLength()
+    summary = filesystem.getContentSummary(path)
+    return summary.getFileCount(), summary.getLength()
 
 
 def make_folder(spark: SparkSession, location: str) -> None:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dayloom.functions.charsets import SHIFT_JIS
+from dayloom.jobs.snapshots import publish_latest_customers
 from dayloom.operators.reuse import cached
 from dayloom.plans.customers import customer_records, customer_schema, indexed_first_columns
 from dayloom.plans.notices import customer_arrivals
@@ -40,6 +41,23 @@ def extract_first_columns(
     return consume_arrivals(arrivals, options, store, charset, log_table, load)
 
 
+def keep_latest_customers(
+    notices: DataFrame,
+    options: StreamOptions,
+    store: str,
+    output_folder: str,
+    history_table: str,
+    columns: int = 3,
+    charset: str = SHIFT_JIS,
+) -> StreamingQuery:
+    """Overwrite one fixed file with the first columns of each newer sound customer file."""
+
+    def publish(batch: DataFrame, _: str) -> None:
+        publish_latest_customers(batch, store, output_folder, history_table, columns, charset)
+
+    return start_batches(notices, publish, options)
+
+
 def current_customers(spark: SparkSession, name: str) -> KeyedTable:
     """Open, or create, the table that holds the newest record of each customer.
 

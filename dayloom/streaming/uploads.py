@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dayloom.functions.charsets import UTF_8
+from dayloom.jobs.snapshots import publish_latest_upload
 from dayloom.plans.notices import route_uploads
 from dayloom.plans.uploads import (
     DEFAULT_TAG,
@@ -55,6 +56,23 @@ def tag_to_csv(
     return consume_arrivals(arrivals, options, store, UTF_8, log_table, load)
 
 
+def keep_latest_upload(
+    notices: DataFrame,
+    options: StreamOptions,
+    store: str,
+    watched_folder: str,
+    output_folder: str,
+    history_table: str,
+    tag: Tag = DEFAULT_TAG,
+) -> StreamingQuery:
+    """Overwrite one fixed file with each newer sound upload as its notice arrives."""
+
+    def publish(batch: DataFrame, _: str) -> None:
+        publish_latest_upload(batch, store, watched_folder, output_folder, history_table, tag)
+
+    return start_batches(notices, publish, options)
+
+
 def appended_requests(spark: SparkSession, name: str, tag: Tag = DEFAULT_TAG) -> Table:
     """Describe the table that `append_to_table` fills."""
     return Table(spark, name, joined(tagged_request_schema(tag), BATCH), ("batch",))

@@ -13,6 +13,8 @@ from dayloom.plans.transfers import Transfer, assign_files, judge_lines, rejecte
 from dayloom.queries import all_queries
 from dayloom.schemas import SERVICE_REQUEST
 from dayloom.session import session_settings
+from dayloom.sinks.keyed_table import KeyedTable
+from dayloom.sinks.tables import Table
 from dayloom.sources.csv_files import parse_files, typed_records
 from dayloom.sources.event_log import parse_user_ids, read_log
 from dayloom.sources.files import open_store
@@ -102,6 +104,17 @@ def test_estimates_broadcast_only_a_counted_small_user_table(spark, sample_dir,
     assert "Broadcast" not in plan_of(estimate_daily_counts(*tables, max_broadcast_users=10))
 
 
+def test_upsert_broadcasts_only_a_counted_few_keys(spark, work, plan_of, monkeypatch):
+    rows, plans = spark.range(9), []
+    table = KeyedTable(spark, work.table("latest"), rows.schema, "id", ["id"])
+    table.upsert(rows)
+    monkeypatch.setattr(Table, "replace_partitions", lambda _, new: plans.append(plan_of(new)))
+    for max_broadcast_keys in (9, 8):
+        table.upsert(rows, max_broadcast_keys)
+    assert re.search(r"Union\n.*BroadcastHashJoin.*LeftAnti.*\n.*FileScan", plans[0])
+    assert "Broadcast" not in plans[1]
+
+
 def test_files_that_no_transfer_takes_are_never_opened(spark, tmp_path):
     folder = put_files(tmp_path, {"taken/a.csv": "x", "other/b.csv": "y"})
     assigned = assign_files(open_store(spark, folder).read(), [Transfer("t", "taken/", "requests")])

@@ -135,6 +135,33 @@ def test_each_upload_is_taken_once_whatever_its_notices(spark, tmp_path, work, o
     assert_same_rows(log.read().drop("batch"), [*outcomes, ("b/elsewhere/1.csv", "wrong_folder")])
 
 
+def test_each_newer_upload_overwrites_the_snapshot(spark, tmp_path, work, options):
+    store = put_files(tmp_path / "store", {f"b/in/{n}.csv": f"n\n{n}" for n in (1, 2, 3)})
+    settings = (options, store, "in", str(tmp_path / "out"), work.table("history"))
+    for notice_id, published in ((2, 2), (1, 2), (3, 3)):
+        rows = [upload_notice(notice_id, f"in/{notice_id}.csv")]
+        write_table(tmp_path / "notices" / f"{notice_id}.parquet", "upload_notices", rows)
+        stream = stream_parquet(spark, str(tmp_path / "notices"))
+        uploads.keep_latest_upload(stream, *settings).awaitTermination()
+        assert (tmp_path / "out" / "latest.csv").read_text() == f"n,tag\n{published},ingested\n"
+
+
+def test_customer_snapshot_survives_a_stop_before_its_history(spark, tmp_path, work, options):
+    store = put_files(tmp_path / "store", {"crm/1.csv": "名前,年齢\n表,3".encode("shift_jis")})
+    rows = [(1, march(1), [notice_entry("crm", "1.csv")])]
+    source = write_table(tmp_path / "notices.parquet", "customer_notices", rows)
+
+    def run():
+        settings = (options, store, str(tmp_path / "out"), work.table("history"), 1)
+        customers.keep_latest_customers(stream_parquet(spark, source), *settings).awaitTermination()
+
+    with failing_call(Table, "append"), pytest.raises(StreamingQueryException):
+        run()
+    run()
+    assert (tmp_path / "out" / "latest.csv").read_text("utf-8") == "row_index,名前\n0,表\n"
+    assert_same_rows(spark.table(work.table("history")), [(march(1), 1, "crm/1.csv")])
+
+
 def test_first_columns_of_every_entry(spark, tmp_path, work, options):
     content = "顧客 Id,名前,年齢\r\n007,表 ｿ,3\r\n8\r\n".encode("shift_jis")
     store = put_files(tmp_path / "store", {"crm/1.csv": content})
