@@ -26,6 +26,7 @@ from dayloom.streaming.runtime import (
     append_once,
     distinct_stream,
     start_appending,
+    start_batches,
 )
 
 
