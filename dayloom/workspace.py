@@ -52,12 +52,12 @@ class Workspace:
         return self.name
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write `rows` to the shared folder and return them as read from there.
 
     This cuts the lineage and pins the rows, also when executors are lost. Unlike a checkpoint,
     the copy is columnar and has a known size, so later steps prune columns and plan joins well.
     """
     path = Workspace(rows.sparkSession).path("rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
