@@ -1,17 +1,50 @@
 """Ready-made runs of the corpus operators, each over a whole table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from importlib.resources import files
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dayloom.llm.embedding_dedup import find_near_vectors
 from dayloom.llm.exact_dedup import find_exact_copies
+from dayloom.llm.html_extraction import extract_main_text
+from dayloom.llm.jaccard import find_near_copies
+from dayloom.llm.mixing import cycling_weights, mix_sources
 from dayloom.llm.packing import pack_sequences, packed_pieces
 from dayloom.llm.token_files import read_token_files, write_token_files
 from dayloom.llm.tokenizing import vocabulary_file
+from dayloom.llm.toxicity import fit_toxicity
+from dayloom.llm.url_filter import judge_urls, listed_rules, mine_rules
 from dayloom.llm.warc import read_archives, resolve_revisits, write_archives
 from dayloom.sources.tables import read_table
 from dayloom.workspace import Workspace
 
 VOCABULARY = "byte_bpe_50k.json"
+SOURCE_WEIGHTS = (5, 2, 1)
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
+
+
+def duckdb_sql(name: str) -> str:
+    """Return the statement in `sql/` that says, for DuckDB, what a query returns."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
+def is_held_out() -> Column:
+    """Mark the fifth of the documents whose labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, learned from the labels that aren't held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+    return model.score(docs).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +81,39 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     write_token_files(docs, folder, vocabulary_file(VOCABULARY), end_id=0)
     checksum = F.crc32("ids").alias("ids_crc32")
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", checksum)
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups that documents form whose three-word shingles are at least 90% alike."""
+    return find_near_copies(read_table(spark, data_dir, "documents"), width=3, threshold=0.9)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes that weighs the sources 5, 2, 1 in turn."""
+    docs = read_table(spark, data_dir, "documents")
+    return mix_sources(docs, cycling_weights(docs, SOURCE_WEIGHTS), share=1, max_epochs=3).amounts()
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its URL.
+
+    Rules are mined from two kinds of label: the listed verdict where there is one, and else
+    whether the document is toxic whose id is the number in the URL's path.
+    """
+    pages, listed = read_table(spark, data_dir, "pages"), listed_rules(spark, URL_RULES)
+    doc_id = F.regexp_extract("path", "/([0-9]+)", 1).try_cast("bigint")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    judged = judge_urls(pages, listed).withColumn("doc_id", doc_id).join(labels, "doc_id", "left")
+    blocked = F.expr("if(rule IS NULL, toxic = 1, verdict = 'block')").alias("blocked")
+    mined = mine_rules(judged.select("url", blocked))
+    return judge_urls(pages, listed, mined).select("page_id", "host", "path", "rule", "verdict")
+
+
+def near_vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups that embeddings form whose cosine is at least 0.9."""
+    return find_near_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without its boilerplate."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
