@@ -125,7 +125,8 @@ def _search_cells(cells: DataFrame, threshold: float, degree: int, beam: int) ->
     def search(cell: pa.Table) -> pa.Table:
         return _search(cell.sort_by("point"), threshold, beam // 2)
 
-    lists = by_cell(cells).applyInArrow(build, "point bigint, shard bigint, neighbours array<bigint>")
+    adjacency = "point bigint, shard bigint, neighbours array<bigint>"
+    lists = by_cell(cells).applyInArrow(build, adjacency)
     united = lists.groupBy("point").agg(
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours")))).alias("neighbours"),
         F.collect_set("shard").alias("shards"),

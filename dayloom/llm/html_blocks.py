@@ -19,9 +19,9 @@ _CHROME_WORDS = set(
     "ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb "
     "breadcrumbs byline comment commentlist comments complementary consent contentinfo cookie "
     "cookies copyright dialog disclaimer discussion disqus foot footer gdpr legal login masthead "
-    "menu menubar modal nav navbar navigation newsletter notice pager pagination paywall popup promo "
-    "recommended related replies reply respond search share sharing side sidebar signup social "
-    "sponsor sponsored subscribe tags toolbar topbar widget".split()
+    "menu menubar modal nav navbar navigation newsletter notice pager pagination paywall popup "
+    "promo recommended related replies reply respond search share sharing side sidebar signup "
+    "social sponsor sponsored subscribe tags toolbar topbar widget".split()
 )
 _CONTENT_WORDS = set("article content entry main post story".split())
 _CLOSED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th")}

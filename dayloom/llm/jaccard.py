@@ -42,7 +42,8 @@ def find_near_copies(
     if not (0 < threshold <= 1 and width > 0 and orders > 0):
         raise ValueError("threshold must lie in (0, 1], and width and orders must be positive")
     ratio, prefixes = Fraction(threshold).limit_denominator(10**6), prefix_columns(orders)
-    sets = materialize(shingle_sets(id_and_text(docs, id_column, text_column), width, ratio, orders))
+    texts = id_and_text(docs, id_column, text_column)
+    sets = materialize(shingle_sets(texts, width, ratio, orders))
 
     linkable = sets.where(F.col("set_key").isNotNull())
     firsts = materialize(linkable.groupBy("set_key").agg(F.min("doc_id").alias("first")))
@@ -54,7 +55,7 @@ def find_near_copies(
             "doc_id", "size", F.size(prefixes[0]).alias("prefix_size"), F.posexplode(prefixes[0])
         ).toDF("doc_id", "size", "prefix_size", "place", "shingle")
     )
-    holders = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
+    holders = postings.groupBy("shingle").agg(F.expr("count(*) n"), F.expr("min(doc_id) first"))
     postings = postings.join(materialize(holders.where("n > 1")), "shingle")
     is_crowded = F.col("n") > crowd_size
 
@@ -83,7 +84,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, prefixes: list[str], ratio: Fra
     for name in prefixes:
         pairs = pairs.where(F.arrays_overlap(f"{name}_a", f"{name}_b"))
     common = F.size(F.array_intersect("shared_a", "shared_b")).cast("bigint")
-    return _with_both(pairs, sets, "size", "shared").where(_suffices(common, ratio)).select("a", "b")
+    compared = _with_both(pairs, sets, "size", "shared")
+    return compared.where(_suffices(common, ratio)).select("a", "b")
 
 
 def _with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:

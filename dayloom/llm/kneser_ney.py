@@ -123,11 +123,12 @@ class Scorer:
 
 
 def _belief_in_difference(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Weigh, by likelihood ratio, whether two rates differ by more than language or topic explain."""
+    """Weigh by likelihood ratio whether two rates differ by more than topic or language explain."""
     tiny = 1e-9
     even, seen = ((each[:, 1] + tiny) / (each[:, 0] + tiny) for each in (totals, counts))
     odds = np.clip(seen, even / _USUAL_DRIFT, even * _USUAL_DRIFT)
-    evidence = counts[:, 1] * np.log(seen / odds) + counts.sum(axis=1) * np.log((1 + odds) / (1 + seen))
+    evidence = counts[:, 1] * np.log(seen / odds)
+    evidence += counts.sum(axis=1) * np.log((1 + odds) / (1 + seen))
     return 1 / (1 + np.exp(_NEEDED_EVIDENCE - evidence))
 
 

@@ -34,7 +34,7 @@ class Mix:
     _text_column: str
 
     def spans(self) -> DataFrame:
-        """Return the content of each slot: `length` words of doc_id from word `start`, at `offset`."""
+        """Return what each slot holds: at `offset`, `length` words of doc_id from word `start`."""
         return self._spans.select("shard", "slot", "offset", "doc_id", "epoch", "start", "length")
 
     def amounts(self) -> DataFrame:
@@ -157,7 +157,8 @@ def _end_to_end(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     numbers = sources.select("source_no", F.col("source").alias("name"))
     rows = sized.join(numbers, F.expr("source <=> name"))
     rows = rows.withColumn("lot", F.xxhash64("doc_id", "text_hash", F.lit(seed)))
-    rows = rows.withColumn("run", hash_bucket(group_count(rows, sized.count(), _DOCS_PER_RUN), "lot"))
+    runs = group_count(rows, sized.count(), _DOCS_PER_RUN)
+    rows = rows.withColumn("run", hash_bucket(runs, "lot"))
     run = ["source_no", "run"]
     run_sizes = rows.groupBy(run).agg(F.sum("size").alias("words"))
     run_starts = run_sizes.select(*run, sum_before("words", ["source_no"], ["run"]).alias("base"))
@@ -167,7 +168,8 @@ def _end_to_end(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
 
 def _fill(slots: DataFrame, placed: DataFrame, block_words: int) -> DataFrame:
     """Join each slot to the rows that lie in its block, and cut them to the words it takes."""
-    first, last = (F.expr(f"({at}) div {block_words}") for at in ("position", "position + size - 1"))
+    first = F.expr(f"position div {block_words}")
+    last = F.expr(f"(position + size - 1) div {block_words}")
     pieces = placed.where("size > 0").withColumn("block", F.explode(F.sequence(first, last)))
     block_start = F.col("block") * block_words
     begin = F.greatest(block_start, "position")

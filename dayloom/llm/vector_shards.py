@@ -36,11 +36,9 @@ def deal_into_cells(
     placed = points.withColumn("shard", F.xxhash64(F.octet_length("vector")))
     count = points.count()
     levels = math.ceil(math.log(count / usual, fanout / overlap)) if count > cell_size else 0
+    clusters = F.least(F.ceil(F.col("n") * overlap / usual), F.lit(fanout))
     for level in range(levels):
-        sizes = _sizes(placed).withColumn(
-            "clusters",
-            F.when(F.col("n") > cell_size, F.least(F.ceil(F.col("n") * overlap / usual), F.lit(fanout))),
-        )
+        sizes = _sizes(placed).withColumn("clusters", F.when(F.col("n") > cell_size, clusters))
         placed = materialize(_split(placed, sizes, overlap, threshold, level))
 
     blocks = F.greatest(F.ceil(F.col("n") * 2 / cell_size), F.lit(2))
@@ -63,7 +61,8 @@ def _split(
 ) -> DataFrame:
     def fit(sample: pa.Table) -> pa.Table:
         first = sample.slice(0, 1).select(["shard", "n"]).rename_columns(["parent", "n"])
-        centres = _k_means(matrix_of(sample.sort_by("lot")), sample["clusters"][0].as_py(), threshold)
+        vectors = matrix_of(sample.sort_by("lot"))
+        centres = _k_means(vectors, sample["clusters"][0].as_py(), threshold)
         return first.append_column("centres", pa.array([centres.tobytes()]))
 
     def route(rows: pa.Table, model: pa.Table) -> pa.Table:
