@@ -5,6 +5,7 @@ legacy switches, and then fails the task on a bad byte, so Python's codecs decod
 """
 
 import codecs
+import re
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -19,6 +20,9 @@ WINDOWS_31J = "windows-31j"
 
 _DECODED = optional(charset=STRING, text=STRING)
 
+# Python's cp932 reads the lone bytes 80, A0 and FD to FF, which stand for nothing, as these.
+_NOT_IN_WINDOWS_31J = re.compile("[\x80\uf8f0-\uf8f3]")
+
 
 def decode(content: Column, charset: str) -> Column:
     """Decode bytes in `charset`; null if any of them doesn't decode."""
@@ -34,9 +38,11 @@ def decode_first(content: Column, charsets: Sequence[str]) -> Column:
     def decode_one(data: bytes | None) -> tuple[str | None, str | None]:
         for charset, codec in candidates if data is not None else ():
             try:
-                return charset, data.decode(codec)
+                text = data.decode(codec)
             except UnicodeDecodeError:
                 continue
+            if codec != "cp932" or not _NOT_IN_WINDOWS_31J.search(text):
+                return charset, text
         return None, None
 
     @F.arrow_udf(_DECODED)

@@ -1,6 +1,7 @@
 """Writers of the event log's layout: gzip JSON lines in one YYYYMMDD folder per day."""
 
 import gzip
+import io
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from dayloom.sinks.files import prepare_folder, put_file
 from dayloom.sinks.tables import Table
 from dayloom.sources import storage
 from dayloom.sources.event_log import LOG_ENDING, day_folder, events_folder
+from dayloom.sources.gzip_heads import origin_note
 from dayloom.workspace import Workspace
 
 # A gzip file is written and read by a single task, so none may grow without bound.
@@ -52,14 +54,20 @@ def restore_event_log(archive: DataFrame, root: str, max_lines: int = MAX_LINES_
     """Write archived lines back, unchanged, as the gzip files that they came from.
 
     A file longer than `max_lines` comes back in pieces. Pieces after the first, and files whose
-    name no file system could take, are named by a digest; log files keep their ending.
+    name no file system could take, are named by a digest; log files keep their ending. Their gzip
+    headers note the true name and line numbers, which is what readers of the log then report.
     """
     location = prepare_folder(archive, events_folder(root))
 
     def write_file(lines: pa.Table) -> pa.Table:
         text = "\n".join(lines.sort_by("line_no")["line"].to_pylist()) + "\n"
-        content = gzip.compress(text.encode(), compresslevel=1, mtime=0)
-        put_file(storage.open_folder(location), lines["path"][0].as_py(), [content])
+        first, content = lines.slice(0, 1).to_pylist()[0], io.BytesIO()
+        lines_before = (first["line_no"] - 1) // max_lines * max_lines
+        is_renamed = first["path"].rpartition("/")[2] != first["file_name"]
+        note = origin_note(first["file_name"], lines_before) if is_renamed else ""
+        with gzip.GzipFile(note, "wb", compresslevel=1, fileobj=content, mtime=0) as file:
+            file.write(text.encode())
+        put_file(storage.open_folder(location), first["path"], [content.getvalue()])
         return pa.table({"lines": [len(lines)]})
 
     folder, name = F.col("folder"), F.col("file_name")
@@ -71,5 +79,5 @@ def restore_event_log(archive: DataFrame, root: str, max_lines: int = MAX_LINES_
         F.when(folder.rlike(r"\A[\w-]{1,200}\z"), folder).otherwise(F.sha2(folder, 256)),
         F.when(is_plain_file_name(name) & (piece == 0), name).otherwise(digest_name),
     )
-    files = archive.select(path.alias("path"), "line_no", "line").groupBy("path")
+    files = archive.select(path.alias("path"), "file_name", "line_no", "line").groupBy("path")
     files.applyInArrow(write_file, "lines bigint").write.save(format="noop", mode="append")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,8 +20,11 @@ from dayloom.functions.dates import (
     from_micros,
     parse_run_date,
 )
+from dayloom.functions.text import BYTE_ORDER_MARK
+from dayloom.operators.groups import spread
 from dayloom.schemas import DATE, EVENT, LOGGED_EVENT, USER_ID, joined, optional
 from dayloom.sources import storage
+from dayloom.sources.gzip_heads import gzip_head
 from dayloom.sources.json_lines import holds_string, parse_json_lines
 from dayloom.sources.tables import file_stream, literal_rows, read_parquet, stream_parquet
 from dayloom.sources.text import line_numbers
@@ -36,6 +39,7 @@ _ARCHIVE_KEY = ("folder", "file_name", "line_no")
 _MIN_LARGE_BYTES = 2**17
 _MAX_SMALL_BYTES = 512 * 2**20
 _SCAN_TASK_BYTES = 128 * 2**20
+_LARGE_STREAMED_BYTES = 32 * 2**20
 
 # How the JSON values that are neither strings nor integers begin when they are read as text.
 _OTHER_JSON_VALUE = r'\A(?:[\[{"]|true\z|false\z|-?[0-9]+[.eE][-+.0-9eE]*\z)'
@@ -81,8 +85,9 @@ def read_days(
     """
     folders = [day_folder(root, day) for day in days]
     text = spark.read.text(folders, lineSep="\n", pathGlobFilter=_LOG_FILES)
-    is_large = F.col("_metadata.file_size") > (large_file_bytes or _large_size(spark, folders))
-    columns = [*_log_line_columns(), line_numbers().alias("line_no")]
+    files = _size_up(spark, folders)
+    is_large = F.col("_metadata.file_size") > (large_file_bytes or _large_size(spark, files))
+    columns = _log_line_columns(files.any_pieces, files.any_marked)
     large = text.where(is_large).select(columns).hint("rebalance")
     return text.where(~is_large).select(columns).union(large)
 
@@ -110,11 +115,22 @@ def read_exported_events(spark: SparkSession, root: str) -> DataFrame:
     return events.withColumn("event_timestamp", from_micros(F.col("event_timestamp")))
 
 
-def stream_log(spark: SparkSession, root: str, batch_bytes: int | None = None) -> DataFrame:
-    """Read log lines as their files arrive, about `batch_bytes` of them at a time."""
+def stream_log(
+    spark: SparkSession,
+    root: str,
+    batch_bytes: int | None = None,
+    large_file_bytes: int = _LARGE_STREAMED_BYTES,
+) -> DataFrame:
+    """Read log lines as their files arrive, about `batch_bytes` of them at a time.
+
+    The lines of a file over `large_file_bytes` are dealt out to all cores.
+    """
     reader = file_stream(spark, batch_bytes)
     text = reader.text(f"{events_folder(root)}/*", lineSep="\n", pathGlobFilter=_LOG_FILES)
-    return text.select(_log_line_columns()).where(F.col("dt").isNotNull())
+    text, columns = text.where(_folder_day().isNotNull()), _log_line_columns(True, True)
+    is_large = F.col("_metadata.file_size") > large_file_bytes
+    large = spread(text.where(is_large).select(columns), "file_name", "line_no")
+    return text.where(~is_large).select(columns).union(large)
 
 
 def read_archive(spark: SparkSession, location: str) -> DataFrame:
@@ -155,17 +171,27 @@ def _user_id() -> Column:
     return F.when(~text.rlike(_OTHER_JSON_VALUE) | holds_string(F.col("line"), USER_ID), text)
 
 
-def _large_size(spark: SparkSession, folders: Sequence[str]) -> int:
+def _size_up(spark: SparkSession, folders: list[str]) -> Row:
+    """Have tasks size up the log files and look at their first bytes."""
+    files = spark.read.load(folders, "binaryFile", pathGlobFilter=_LOG_FILES)
+    heads = files.select("length", gzip_head().alias("head"))
+    return heads.coalesce(spark.sparkContext.defaultParallelism).selectExpr(
+        "count(*) AS files",
+        "coalesce(sum(length), 0) AS bytes",
+        "count(head.source_name) > 0 AS any_pieces",
+        "any(head.marked) AS any_marked",
+    ).first()
+
+
+def _large_size(spark: SparkSession, log: Row) -> int:
     """Return the size above which a file holds up a scan: one core's share of all bytes.
 
     A scan with less than a task's worth per core is split by the number of files, and its first
     task gets all the largest. There, twice the average size is enough.
     """
-    sizes = [storage.folder_size(spark, folder) for folder in folders]
-    files, total = map(sum, zip(*sizes, strict=True))
-    limit = total // spark.sparkContext.defaultParallelism
+    limit = log.bytes // spark.sparkContext.defaultParallelism
     if limit < _SCAN_TASK_BYTES:
-        limit = min(limit, 2 * total // files)
+        limit = min(limit, 2 * log.bytes // max(log.files, 1))
     return min(max(limit, _MIN_LARGE_BYTES), _MAX_SMALL_BYTES)
 
 
@@ -173,12 +199,23 @@ def _has_files(spark: SparkSession, root: str, day: date) -> bool:
     return storage.any_match(spark, f"{day_folder(root, day)}/{_LOG_FILES}")
 
 
-def _log_line_columns() -> list[Column]:
+def _log_line_columns(any_pieces: bool, any_marked: bool) -> list[Column]:
+    """Describe scanned lines; a file's head is consulted only where some file needs it.
+
+    A byte-order mark is put back, since it makes a line no JSON object here as in an archive.
+    """
+    head, number, name = gzip_head(), line_numbers(), F.col("_metadata.file_name")
+    line = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
+    if any_marked:
+        line = F.concat(F.when(head.marked & (number == 1), BYTE_ORDER_MARK).otherwise(""), line)
+    if any_pieces:
+        number, name = number + head.lines_before, F.coalesce(head.source_name, name)
     return [
         _folder_day(),
-        F.col("_metadata.file_name"),
+        name.alias("file_name"),
         from_micros(F.unix_micros("_metadata.file_modification_time")).alias("arrived_at"),
-        F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"),
+        line.alias("line"),
+        number.alias("line_no"),
     ]
 
 

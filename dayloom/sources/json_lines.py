@@ -2,9 +2,12 @@
 
 `from_json` stops after the first value, so it accepts a line with anything behind its object.
 Here a marker key is put in front of the line's last brace. The parser reaches the marker only if
-that brace closes the first object, so one pass both checks the line and reads it.
+that brace closes the first object, so one pass both checks the line and reads it. The key is drawn
+at random in every run, so no line can bring it along.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
@@ -15,11 +18,12 @@ from dayloom.schemas import BOOLEAN, STRING, joined, optional
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
     "columnNameOfCorruptRecord": "_unparsed",
 }
-_MARKED_END = b',"_end_of_line":true}'
-_VERDICT = optional(_end_of_line=BOOLEAN, _unparsed=STRING)
+_MARKER = f"_{secrets.token_hex(8)}"
+_MARKED_END = b',"%s":true}' % _MARKER.encode()
+_VERDICT = optional(**{_MARKER: BOOLEAN}, _unparsed=STRING)
 
 _WHITE_SPACE = " \t\r\n"
 _EMPTY_OBJECT = r"\A[ \t\r\n]*+\{[ \t\r\n]*+\}\z"
@@ -51,7 +55,7 @@ def holds_string(line: Column, key: str) -> Column:
 def _is_object(line: Column) -> Column:
     """Tell whether a line is one object, whatever it holds and whatever white space follows."""
     trimmed = F.rtrim(line, F.lit(_WHITE_SPACE))
-    reaches_end = _parse_marked(trimmed, StructType())["_end_of_line"]
+    reaches_end = _parse_marked(trimmed, StructType())[_MARKER]
     return (reaches_end | trimmed.rlike(_EMPTY_OBJECT)).eqNullSafe(True)
 
 
@@ -63,7 +67,7 @@ def _parse_marked(line: Column, schema: StructType) -> Column:
 
 
 def _is_clean(record: Column) -> Column:
-    return record["_end_of_line"].eqNullSafe(True) & record["_unparsed"].isNull()
+    return record[_MARKER].eqNullSafe(True) & record["_unparsed"].isNull()
 
 
 def _parse_field(line: Column, field: StructField) -> Column:
