@@ -1,6 +1,7 @@
 """The strict daily count over a range of run dates, with a ledger that lets it resume."""
 
 import logging
+import re
 from collections.abc import Sequence
 from datetime import date, timedelta
 from time import sleep
@@ -15,7 +16,7 @@ from dayloom.jobs.dau import RETRY_DELAY_SECONDS, check_and_count, dau_table
 from dayloom.operators.groups import newest_per_key
 from dayloom.schemas import BIGINT, DATE, DAU, INT, STRING, joined, optional, required
 from dayloom.sinks.tables import Table
-from dayloom.sources.event_log import logged_days, read_days
+from dayloom.sources.event_log import LOG_ENDING, logged_days, read_days
 from dayloom.sources.tables import literal_rows
 
 MAX_ATTEMPTS = 2
@@ -26,6 +27,8 @@ LEDGER = joined(
     optional(paid_users=BIGINT, free_to_play_users=BIGINT),
 )
 
+_DAMAGED_LOG_FILE = re.compile(rf"\[FAILED_READ_FILE.*{re.escape(LOG_ENDING)}")
+
 log = logging.getLogger(__name__)
 
 
@@ -44,7 +47,8 @@ def count_range(
 
     A date's status is "done", "no_files", "bad_lines" or "unreadable", and only a done date gets
     a row in `table`. A failed date is tried once more in all, `retry_delay` seconds later, and
-    holds up no other. `stop_after` ends the run early, leaving later dates to a restart.
+    holds up no other. `stop_after` ends the run early, leaving later dates to a restart. A failure
+    that isn't the log's, such as a wrong user table, is raised and uses up no attempt.
 
     All open dates share one Spark pass per attempt. Their rows are written before the ledger
     and replace their day, so a stop between the two writes repeats work but never a row.
@@ -86,12 +90,14 @@ def _attempt(spark: SparkSession, root: str, dates: Sequence[date], users: DataF
 
 
 def _count(spark: SparkSession, root: str, days: Sequence[date], users: DataFrame) -> list[dict]:
-    """Count days together; if the pass fails, as on a damaged file, halve them to find whose."""
+    """Count days together; if a log file turns out damaged, halve them to find whose it is."""
     if not days:
         return []
     try:
         rows = check_and_count(read_days(spark, root, days), days, users)
     except (PySparkException, Py4JJavaError) as error:
+        if not _DAMAGED_LOG_FILE.search(str(error)):
+            raise
         if len(days) == 1:
             log.error("the log of %s could not be read: %s", days[0], error)
             return [{"dt": days[0], "status": "unreadable"}]

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from dayloom.functions.dates import is_any_of
 from dayloom.jobs.dau import dau_table
-from dayloom.plans.active_users import daily_counts
+from dayloom.plans.active_users import daily_counts, summed_weights, user_weights
+from dayloom.schemas import DAU, USER_ID
 from dayloom.sources.event_log import parse_user_ids
 from dayloom.workspace import materialize
 
@@ -31,18 +32,27 @@ def publish_on_time(lines: DataFrame, users: DataFrame, table: str = "dau") -> N
 def restate_late_days(lines: DataFrame, users: DataFrame, table: str = "dau") -> DataFrame:
     """Count again the days that have late lines; other days are neither read nor touched.
 
-    Returns per day its `late_lines`, the counts that the table held before (`first_...`), those
-    it holds now, and whether they differ (`restated`). Repeating the call changes nothing.
+    Returns per day its `late_lines`, the counts without them (`first_...`), the counts with them,
+    and whether these differ (`restated`). Repeating the call changes neither table nor result.
     """
     dau = dau_table(lines.sparkSession, table).create_if_absent()
-    published = dau.read().toDF("dt", "first_paid_users", "first_free_users")
     lateness = lines.where(is_late()).groupBy("dt").agg(F.count("*").alias("late_lines"))
-    before = materialize(lateness.join(published, "dt", "full").fillna(0))
-
-    late_days = [row.dt for row in before.where("late_lines > 0").collect()]
-    if late_days:
-        affected = lines.where(is_any_of("dt", late_days))
-        dau.replace_small_partitions(daily_counts(parse_user_ids(affected), users))
-
+    lateness = materialize(lateness)
+    has_late_lines = is_any_of("dt", [row.dt for row in lateness.collect()])
+
+    pairs = parse_user_ids(lines.where(has_late_lines)).groupBy("dt", USER_ID)
+    seen = pairs.agg(F.bool_or(~is_late()).alias("on_time"))
+    weighted = seen.join(user_weights(users), USER_ID, "left")
+    recounted = materialize(
+        weighted.groupBy("dt").agg(
+            F.expr("coalesce(sum(if(on_time, paid_users, 0)), 0) AS first_paid_users"),
+            F.expr("coalesce(sum(if(on_time, free_to_play_users, 0)), 0) AS first_free_users"),
+            *summed_weights(),
+        )
+    )
+    dau.replace_small_partitions(recounted.select(DAU.names))
+
+    unchanged = dau.read().where(~has_late_lines).select("*", *DAU.names[1:])
     restated = F.expr("first_paid_users != paid_users OR first_free_users != free_to_play_users")
-    return before.join(dau.read(), "dt", "left").fillna(0).withColumn("restated", restated)
+    days = lateness.join(recounted.union(unchanged), "dt", "right").fillna(0)
+    return days.withColumn("restated", restated)
