@@ -54,19 +54,16 @@ def summed_weights() -> list[Column]:
     ]
 
 
-def count_user_days(
-    pairs: DataFrame, users: DataFrame, rule: CountingRule = CountingRule.PER_ROW
-) -> DataFrame:
-    """Count per day the paid and free users among already distinct pairs of day and id."""
-    weighted = pairs.join(user_weights(users, rule), USER_ID, "left")
-    return weighted.groupBy("dt").agg(*summed_weights())
+def count_user_days(pairs: DataFrame, weights: DataFrame) -> DataFrame:
+    """Add up per day the `user_weights` of already distinct pairs of day and id."""
+    return pairs.join(weights, USER_ID, "left").groupBy("dt").agg(*summed_weights())
 
 
 def daily_counts(
     events: DataFrame, users: DataFrame, rule: CountingRule = CountingRule.PER_ROW
 ) -> DataFrame:
     """Return dt, paid_users and free_to_play_users for every day that has an event."""
-    return count_user_days(user_days(events), users, rule)
+    return count_user_days(user_days(events), user_weights(users, rule))
 
 
 def checked_daily_counts(

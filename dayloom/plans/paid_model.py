@@ -1,19 +1,20 @@
 """Learning the paid flag from behaviour, to score users whose flag is unknown."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayloom.plans.users import user_tallies
-from dayloom.schemas import USER_ID
+from dayloom.schemas import STRING, USER_ID, optional
 from dayloom.workspace import materialize
 
-# The event columns whose mix describes a user, and how many of their values become features.
+# The event columns whose mix describes a user, and the number of slots their values hash to.
 _TRAITS = ("event_name", "device.platform")
-_MAX_TRAIT_VALUES = 48
+_SLOTS = 2**14
 
-# A user's mix is pulled towards everybody's by this many imagined average events.
+# A user's mix counts for less the fewer events it has, as if this many neutral ones were added.
 _PRIOR_EVENTS = 20.0
 
 
@@ -33,17 +34,30 @@ def predict_paid_flags(events: DataFrame, users: DataFrame, hold_out: Column) ->
 
 
 def user_features(events: DataFrame) -> DataFrame:
-    """Return per id an array of `features`: how much it plays and how its mix stands out.
+    """Return per id a sparse vector of `features`: how much it plays, and in what mix.
 
-    Each of the most common trait values gives one feature; rarer ones count towards the total.
+    Every value of every trait is hashed to a slot, which holds its share of the id's events.
     """
-    total = F.count("*")
-    features = [F.log(total)]
-    for trait, value, share in _common_trait_values(events):
-        matches = F.count_if(F.col(trait).eqNullSafe(value))
-        features.append((matches - total * share) / (total + _PRIOR_EVENTS))
-    identified = events.where(F.col(USER_ID).isNotNull())
-    return identified.groupBy(USER_ID).agg(F.array(*features).alias("features"))
+    slots = [F.pmod(F.xxhash64(F.lit(name), name), F.lit(_SLOTS)).cast("int") for name in _TRAITS]
+    hits = events.dropna(subset=USER_ID).select(USER_ID, F.explode(F.array(*slots)).alias("slot"))
+    per_slot = hits.groupBy(USER_ID, "slot").count()
+    mixes = per_slot.groupBy(USER_ID).agg(
+        F.sort_array(F.collect_list(F.struct("slot", "count"))).alias("mix"),
+        (F.sum("count") / len(_TRAITS)).alias("total"),
+    )
+    total = F.col("total")
+    counts = F.array_append(F.col("mix.count").cast("array<double>"), total)
+    shares = F.transform(counts, lambda count: count / (total + _PRIOR_EVENTS))
+    sparse = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(_SLOTS + 2).alias("size"),
+        F.concat("mix.slot", F.lit([_SLOTS, _SLOTS + 1])).alias("indices"),
+        F.array_append(shares, F.log(total)).alias("values"),
+    )
+    # SQL can't make a sparse vector, but takes its stored form back from Arrow as one.
+    stored = mixes.select(USER_ID, sparse.alias("features"))
+    schema = optional(user_pseudo_id=STRING, features=VectorUDT())
+    return stored.mapInArrow(lambda batches: batches, schema)
 
 
 def _learn_score(training: DataFrame) -> Column:
@@ -51,17 +65,10 @@ def _learn_score(training: DataFrame) -> Column:
     total, paid = training.agg(F.count("*"), F.count_if("label")).first()
     if paid in (0, total):
         return F.lit((paid + 1) / (total + 2))
-    vectors = array_to_vector(F.col("features")).alias("features")
     learner = LogisticRegression(regParam=0.02, maxIter=50, tol=1e-4)
-    model = learner.fit(training.select(vectors, F.col("label").cast("double")))
-    terms = F.zip_with("features", F.lit(model.coefficients.toArray().tolist()), lambda x, w: x * w)
+    model = learner.fit(training.select("features", F.col("label").cast("double")))
+    # Sent as one text, the weights take a single call to the JVM instead of one each.
+    listed = ",".join(map(repr, model.coefficients.toArray().tolist()))
+    weights, features = F.split(F.lit(listed), ",").cast("array<double>"), F.unwrap_udt("features")
+    terms = F.zip_with(features["indices"], features["values"], lambda slot, x: weights[slot] * x)
     return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(model.intercept), lambda sum_, x: sum_ + x)))
-
-
-def _common_trait_values(events: DataFrame) -> list[tuple[str, str | None, float]]:
-    """List the most common values of the traits, each with its share among those of its trait."""
-    values = events.select(F.posexplode(F.array(*_TRAITS)).alias("trait", "value"))
-    counts = values.groupBy("trait", "value").agg(F.count("*").alias("events"))
-    common = counts.orderBy(F.desc("events"), "trait", "value").take(_MAX_TRAIT_VALUES)
-    totals = [sum(row.events for row in common if row.trait == i) for i in range(len(_TRAITS))]
-    return [(_TRAITS[row.trait], row.value, row.events / totals[row.trait]) for row in common]

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dayloom.functions.dates import tokyo_day
 from dayloom.jobs.dau import dau_table
 from dayloom.jobs.event_log import sort_out_lines
-from dayloom.plans.active_users import by_user_type, count_user_days
+from dayloom.plans.active_users import by_user_type, count_user_days, user_weights
 from dayloom.schemas import BIGINT, BOOLEAN, DATE, EVENT, STRING, USER_ID, joined, required
 from dayloom.sinks.tables import Table
 from dayloom.sources.event_log import parse_user_ids
@@ -23,6 +23,7 @@ from dayloom.streaming.runtime import (
     start_appending,
     start_batches,
 )
+from dayloom.workspace import materialize
 
 _SOURCE_FILE = required(dt=DATE, file_name=STRING)
 USERS_BY_EVENT_DAY = required(event_day=DATE, is_paid_user=BOOLEAN, users=BIGINT)
@@ -97,5 +98,9 @@ def count_by_event_day(
 
 
 def _running_counts(events: DataFrame, users: DataFrame) -> DataFrame:
-    """Keep each day's totals in the stream's state, so writing a batch again changes nothing."""
-    return count_user_days(distinct_stream(events.select("dt", USER_ID)), users)
+    """Keep each day's totals in the stream's state, so writing a batch again changes nothing.
+
+    The user table is reduced to weights once, as it is when the stream starts.
+    """
+    pairs = distinct_stream(events.select("dt", USER_ID))
+    return count_user_days(pairs, materialize(user_weights(users)))

@@ -114,3 +114,13 @@ def test_model_ranks_held_out_users_without_seeing_their_flags(spark, sample_dir
     flipped = users.withColumn("is_paid_user", F.col("is_paid_user") != hold_out)
     again = sorted(predict_paid_flags(events, flipped, hold_out).collect())
     assert [row.paid_score for row in again] == pytest.approx([row.paid_score for row in scored])
+
+
+def test_model_learns_from_a_rare_event_name(spark):
+    users = spark.range(600).selectExpr("string(id) user_pseudo_id", "id % 7 < 3 AS is_paid_user")
+    names = "explode(sequence(1, if(is_paid_user, 60, 59))) AS name"
+    events = users.selectExpr("user_pseudo_id", names, "struct('ios' AS platform) AS device")
+    filler = events.join(users, "user_pseudo_id").where("name = 1 AND NOT is_paid_user")
+    events = events.union(filler.drop("is_paid_user")).selectExpr("*", "string(name) event_name")
+    scored = predict_paid_flags(events, users, F.col("user_pseudo_id").rlike("[0-3]$"))
+    assert all((row.paid_score > 0.5) == row.label for row in scored.where("held_out").collect())
