@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dayloom.errors import JobError
 from dayloom.jobs import (
+    compaction,
     csv_tables,
+    customer_history,
     customers,
     dau,
     dau_range,
@@ -16,6 +18,7 @@ from dayloom.jobs import (
     file_stores,
     inspection,
     snapshots,
+    table_transfers,
     text,
     transfers,
     uploads,
@@ -56,6 +59,8 @@ _USER_JOBS = {
     "restore-log": restore_event_log,
     "clean-users": warehouse.replace_clean_users,
     "store-sketches": warehouse.store_daily_sketches,
+    "store-sessions": warehouse.store_sessions,
+    "compact-events": compaction.compact_days,
     "append-delivery": warehouse.append_delivery,
     "export-pivot": csv_tables.export_pivot,
 }
@@ -69,13 +74,17 @@ _FILE_JOBS = {
     "pack-files": file_stores.pack_files,
     "unpack-files": file_stores.unpack_files,
     "load-uploads": uploads.load_into_new_table,
+    "load-any-uploads": uploads.load_any_schema,
     "publish-latest-upload": snapshots.publish_latest_upload,
     "publish-latest-customers": snapshots.publish_latest_customers,
     "replace-customers": customers.replace_master,
+    "merge-customer-history": customer_history.merge_into_history,
     "transcode": customers.transcode,
     "create-destinations": transfers.create_destinations,
     "transfer": transfers.run_transfers,
     "transfer-new-files": transfers.run_incrementally,
+    "prepare-table": table_transfers.prepare_table,
+    "transfer-into-table": table_transfers.transfer_into_table,
     "merge-requests": transfers.merge_requests,
 }
 
@@ -87,6 +96,7 @@ _STREAMS = {
     "stream-notices": upload_streams.queue_notices,
     "stream-uploads-to-csv": upload_streams.tag_to_csv,
     "stream-uploads-to-table": upload_streams.append_to_table,
+    "stream-reuploads": upload_streams.replace_on_reupload,
     "stream-latest-upload": upload_streams.keep_latest_upload,
     "stream-latest-customers": customer_streams.keep_latest_customers,
     "stream-first-columns": customer_streams.extract_first_columns,
@@ -101,6 +111,7 @@ _REPORTS = {
     "estimate-periods": estimates.estimate_periods,
     "unknown-users": users.unknown_event_users,
     "near-matches": users.near_matches,
+    "customer-history": customer_history.read_history,
     "check-days": log_checks.day_completeness,
     "check-log": inspection.check_log,
     "find-broken-csv": inspection.find_broken_csv,

@@ -10,7 +10,7 @@ class InvalidRunDate(JobError):
 
 
 class NoInputFiles(JobError):
-    """The run date has no event files."""
+    """The input doesn't exist, or the run date has no event files."""
 
 
 class MalformedLines(JobError):

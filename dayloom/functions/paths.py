@@ -29,19 +29,6 @@ def is_plain_file_name(name: Column) -> Column:
     return name.rlike(rf"\A{_PLAIN_FILE}\z")
 
 
-def part_path(path: Column, part_no: Column, rows_before: Column) -> Column:
-    """Name the CSV file that holds a part of a large file; the first keeps the file's own name."""
-    later = F.format_string("%s.after-record-%012d.csv", path, rows_before)
-    return F.when(part_no > 0, later).otherwise(path)
-
-
-def split_part_path(path: Column) -> tuple[Column, Column]:
-    """Undo `part_path`."""
-    ending = r"\.after-record-([0-9]{12,18})\.csv\z"
-    rows_before = F.zeroifnull(F.regexp_extract(path, ending, 1).try_cast("bigint"))
-    return F.regexp_replace(path, ending, ""), rows_before
-
-
 def encode_path(path: Column) -> Column:
     """Return the relative path under which an object is kept; plain paths stay as they are."""
     parts = rf"(?s)\A({_PLAIN_FOLDERS})(.*)"

@@ -8,14 +8,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from dayloom.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, TIMESTAMP
+from dayloom.errors import SchemaMismatch
+from dayloom.schemas import STRING
 
+_DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
+_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_FLOATING = ("float", "double")
 _WRITTEN_FORMS = {
-    INT: r"-?[0-9]+",
-    BIGINT: r"-?[0-9]+",
-    DOUBLE: r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?",
-    BOOLEAN: r"(?i:true|false)",
-    TIMESTAMP: r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
+    **dict.fromkeys(("byte", "short", "integer", "long"), r"-?[0-9]+"),
+    **dict.fromkeys(_FLOATING, _DECIMAL + r"(?:[eE][-+]?[0-9]+)?"),
+    **dict.fromkeys(("timestamp", "timestamp_ntz"), _DATE + " [0-9]{2}:[0-9]{2}:[0-9]{2}"),
+    "decimal": _DECIMAL,
+    "date": _DATE,
+    "boolean": r"(?i:true|false)",
 }
 
 
@@ -23,10 +28,10 @@ def parse_value(text: Column, kind: DataType) -> Column:
     """Convert text to `kind`; null if it is malformed, out of range or not finite."""
     if kind == STRING:
         return text
-    if kind not in _WRITTEN_FORMS:
-        raise ValueError(f"CSV fields cannot be read as {kind.simpleString()}")
+    if kind.typeName() not in _WRITTEN_FORMS:
+        raise SchemaMismatch(f"CSV fields cannot be read as {kind.simpleString()}")
     value = text.try_cast(kind.simpleString())
-    valid = text.rlike(rf"\A{_WRITTEN_FORMS[kind]}\z")
-    if kind == DOUBLE:
+    valid = text.rlike(rf"\A{_WRITTEN_FORMS[kind.typeName()]}\z")
+    if kind.typeName() in _FLOATING:
         valid &= F.abs(value) < float("inf")
     return F.when(valid, value)

@@ -5,27 +5,32 @@ from pyspark.sql.types import StructType
 
 from dayloom.jobs.file_report import write_file_report
 from dayloom.operators.pivot import Pivot, fit_for_sheet, pivot_cells
-from dayloom.operators.reuse import cached
 from dayloom.plans.csv_reports import infer_schema
 from dayloom.schemas import RECORD_ORIGIN, joined
 from dayloom.sinks.files import STANDARD_CSV, write_csv_shards
 from dayloom.sinks.tables import Table
 from dayloom.sources.csv_files import file_outcomes, read_csv_files, typed_records
+from dayloom.workspace import materialize
 
 
 def load_csv_table(
-    spark: SparkSession, input_path: str, table: str, schema: StructType | None = None
+    spark: SparkSession,
+    input_path: str,
+    table: str,
+    schema: StructType | None = None,
+    table_format: str = "parquet",
+    max_columns: int | None = None,
 ) -> Table:
     """Replace a table with the records of all sound UTF-8 files.
 
-    Without a `schema`, one is inferred from all values. Broken files give no rows and are listed
-    in `<table>_report`, which is written before the table is touched.
+    Without a `schema`, one is inferred from all values, and refused if it exceeds `max_columns`.
+    Broken files give no rows and are listed in `<table>_report`, which is written first.
     """
-    with cached(read_csv_files(spark, input_path)) as parsed:
-        write_file_report(file_outcomes(parsed), f"{table}_report")
-        schema = schema or infer_schema(parsed)
-        records = Table(spark, table, joined(RECORD_ORIGIN, schema))
-        records.replace(typed_records(parsed, schema).drop("modified_at"))
+    parsed = materialize(read_csv_files(spark, input_path))
+    write_file_report(file_outcomes(parsed), f"{table}_report")
+    schema = schema or infer_schema(parsed, max_columns)
+    records = Table(spark, table, joined(RECORD_ORIGIN, schema), file_format=table_format)
+    records.replace(typed_records(parsed, schema).drop("modified_at"))
     return records
 
 
@@ -34,9 +39,11 @@ def export_csv(rows: DataFrame, output_folder: str) -> None:
     write_csv_shards(rows, output_folder, mode="overwrite")
 
 
-def export_pivot(rows: DataFrame, pivot: Pivot, output_folder: str) -> None:
+def export_pivot(
+    rows: DataFrame, pivot: Pivot, output_folder: str, max_rows: int | None = None
+) -> None:
     """Compute a pivot table over any number of rows, and export its cells as one small CSV file."""
-    cells = fit_for_sheet(pivot_cells(rows, pivot)).coalesce(1)
+    cells = fit_for_sheet(pivot_cells(rows, pivot), max_rows).coalesce(1)
     in_order = cells.sortWithinPartitions("all_rows", "row_label", "all_columns", "column_label")
     export_csv(in_order, output_folder)
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from dayloom.functions.charsets import SHIFT_JIS, UTF_8, WINDOWS_31J, decode_first
 from dayloom.jobs.file_report import write_file_report
-from dayloom.operators.reuse import cached
 from dayloom.plans.customers import customer_records, customer_schema
 from dayloom.schemas import (
     BIGINT,
@@ -21,6 +20,7 @@ from dayloom.schemas import (
 from dayloom.sinks.tables import Table
 from dayloom.sources.csv_files import file_outcomes, read_csv_files
 from dayloom.sources.files import open_store
+from dayloom.workspace import materialize
 
 TRANSCODED_FILE = required(file_path=STRING, size_bytes=BIGINT, charset=STRING, text=STRING)
 UNDECODED_FILE = required(file_path=STRING, size_bytes=BIGINT, content=BINARY)
@@ -32,16 +32,17 @@ def replace_master(
     table: str,
     charset: str = SHIFT_JIS,
     renames: Mapping[str, str] = CUSTOMER_COLUMN_NAMES,
+    table_format: str = "parquet",
 ) -> Table:
     """Replace the customer table, rows and schema, with the records of all sound files.
 
     `renames` maps the header names to take to their column names. Broken files give no rows and
     are listed in `<table>_report`, which is written before the table is touched.
     """
-    master = Table(spark, table, joined(RECORD_ORIGIN, customer_schema(renames)))
-    with cached(read_csv_files(spark, input_path, charset)) as parsed:
-        write_file_report(file_outcomes(parsed), f"{table}_report")
-        master.replace(customer_records(parsed, renames).drop("modified_at"))
+    master = Table(spark, table, joined(RECORD_ORIGIN, customer_schema(renames)), (), table_format)
+    parsed = materialize(read_csv_files(spark, input_path, charset))
+    write_file_report(file_outcomes(parsed), f"{table}_report")
+    master.replace(customer_records(parsed, renames).drop("modified_at"))
     return master
 
 
@@ -66,7 +67,7 @@ def transcode(
         "decoded.*",
         "if(decoded.charset IS NULL, binary(content), NULL) AS content",
     )
-    with cached(files):
-        quarantine.replace(files.where("charset IS NULL").select(UNDECODED_FILE.names))
-        texts.replace(files.where("charset IS NOT NULL").select(TRANSCODED_FILE.names))
+    files = materialize(files)
+    quarantine.replace(files.where("charset IS NULL").select(UNDECODED_FILE.names))
+    texts.replace(files.where("charset IS NOT NULL").select(TRANSCODED_FILE.names))
     return texts, quarantine

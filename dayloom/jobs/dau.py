@@ -31,18 +31,26 @@ RETRY_DELAY_SECONDS = 300.0
 log = logging.getLogger(__name__)
 
 
-def dau_table(spark: SparkSession, name: str) -> Table:
+def dau_table(spark: SparkSession, name: str, table_format: str = "parquet") -> Table:
     """Describe the table of daily counts. It is stored by day, so one day can be replaced."""
-    return Table(spark, name, DAU, ("dt",))
+    return Table(spark, name, DAU, ("dt",), table_format)
 
 
 def count_day(
-    spark: SparkSession, root: str, run_date: str, users: DataFrame, table: str = "dau"
+    spark: SparkSession,
+    root: str,
+    run_date: str,
+    users: DataFrame,
+    table: str = "dau",
+    table_format: str = "parquet",
 ) -> None:
-    """Count one day leniently, per user row, and append its row; a rerun appends another."""
+    """Count one day leniently, per user row, and append its row; a rerun appends another.
+
+    `table_format` is used if the table has to be created; every job keeps the format it finds.
+    """
     day = parse_run_date(run_date)
     counts = daily_counts(_user_ids(read_day(spark, root, day), [day]), users)
-    dau_table(spark, table).create_if_absent().append(counts)
+    dau_table(spark, table, table_format).create_if_absent().append(counts)
 
 
 def count_day_per_user(

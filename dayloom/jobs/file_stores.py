@@ -9,16 +9,17 @@ from dayloom.sources.files import LooseFiles, PackedFiles
 
 
 def pack_files(
-    spark: SparkSession, folder: str, packed_path: str, max_bytes: int = 64 * 2**20
+    spark: SparkSession, folder: str, packed_path: str, max_bytes: int | None = None
 ) -> None:
-    """Copy a folder's files into a new packed table, whose path should end in .parquet.
+    """Copy a folder's files and their sizes into a new packed table, whose path ends in .parquet.
 
-    Every job would have to unpack a large file again, so one over `max_bytes` is refused.
+    Every job has to unpack a large file again. With `max_bytes`, a larger one is refused.
     """
     files = LooseFiles(spark, folder)
-    if too_large := files.listing().where(F.col("size_bytes") > max_bytes).first():
-        raise JobError(f"{too_large.file_path} has over {max_bytes} bytes and should stay loose")
-    files.read().write.parquet(packed_path)
+    if max_bytes and (large := files.listing().where(F.col("size_bytes") > max_bytes).first()):
+        raise JobError(f"{large.file_path} has over {max_bytes} bytes and should stay loose")
+    size = F.octet_length("content").cast("bigint")
+    files.read().withColumn("size_bytes", size).write.parquet(packed_path)
 
 
 def unpack_files(spark: SparkSession, packed_path: str, folder: str) -> None:

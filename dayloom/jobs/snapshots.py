@@ -1,4 +1,4 @@
-"""One fixed output file that always holds the newest sound file that was announced.
+"""Fixed output files that each hold the newest sound file that was announced for them.
 
 Newest means the latest notice, then the highest notice id. A history table remembers what was
 published, so an older notice that turns up in a later run replaces nothing. Each job returns the
@@ -8,28 +8,72 @@ path of the file that the output now holds, or None if there never was one.
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dayloom.functions.charsets import SHIFT_JIS, UTF_8
-from dayloom.functions.dates import timestamp_literal
-from dayloom.operators.reuse import cached
+from dayloom.operators.groups import newest_per_key
 from dayloom.plans.customers import indexed_first_columns
-from dayloom.plans.notices import INGEST, customer_arrivals, route_uploads
+from dayloom.plans.notices import INGEST, NOTICE_ORDER, customer_arrivals, route_uploads
 from dayloom.plans.uploads import DEFAULT_TAG, Tag, tag_files
 from dayloom.schemas import BIGINT, STRING, TIMESTAMP, required
-from dayloom.sinks.files import write_single_csv
+from dayloom.sinks.files import write_whole_csv
 from dayloom.sinks.tables import Table
 from dayloom.sources.csv_files import fetch_csv_files, sound_files
 from dayloom.sources.tables import literal_rows
+from dayloom.workspace import materialize, materialize_counting
 
 SNAPSHOT_NAME = "latest.csv"
-PUBLISHED_NOTICE = required(notified_at=TIMESTAMP, notice_id=BIGINT, file_path=STRING)
+PUBLISHED_NOTICE = required(
+    notified_at=TIMESTAMP, notice_id=BIGINT, file_path=STRING, output_path=STRING
+)
 
 # One of the newest few files is nearly always sound, and then no other has to be parsed.
 FIRST_CANDIDATES = 32
 
 
+def published_notices(spark: SparkSession, history_table: str) -> DataFrame:
+    """Return for each output_path the notice whose file it holds."""
+    history = Table(spark, history_table, PUBLISHED_NOTICE).create_if_absent()
+    return newest_per_key(history.read(), ["output_path"], NOTICE_ORDER)
+
+
+class Snapshots:
+    """The fixed files of one output folder. `rewrite` turns parsed files into their content."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_folder: str,
+        history_table: str,
+        rewrite: Callable[[DataFrame], DataFrame],
+    ):
+        self._folder, self._rewrite = output_folder, rewrite
+        self._history = Table(spark, history_table, PUBLISHED_NOTICE).create_if_absent()
+
+    def current(self) -> DataFrame:
+        """Return the `published_notices`."""
+        return published_notices(self._history.spark, self._history.name)
+
+    def newer(self, arrivals: DataFrame) -> DataFrame:
+        """Keep the arrivals that came after the notice that their output_path stands at."""
+        notice = F.struct(*NOTICE_ORDER)
+        standing = self.current().select("output_path", notice.alias("standing"))
+        both = arrivals.select(PUBLISHED_NOTICE.names).join(standing, "output_path", "left")
+        return both.where(F.isnull("standing") | (notice > F.col("standing"))).drop("standing")
+
+    def publish(self, parsed: DataFrame) -> int:
+        """Give each output its newest sound file, if that is newer; return how many changed."""
+        sound = sound_files(parsed)
+        newest = newest_per_key(sound.select(PUBLISHED_NOTICE.names), ["output_path"], NOTICE_ORDER)
+        winners, changed = materialize_counting(self.newer(newest))
+        if changed:
+            parts = sound.join(winners, "file_path", "left_semi")
+            write_whole_csv(self._rewrite(parts), self._folder)
+            self._history.append(winners)
+        return changed
+
+
 def publish_latest_upload(
     notices: DataFrame,
     store: str,
@@ -39,8 +83,9 @@ def publish_latest_upload(
     tag: Tag = DEFAULT_TAG,
 ) -> str | None:
     """Keep `latest.csv` in the output folder equal to the newest sound upload, tagged."""
-    arrivals, rewrite = route_uploads(notices, watched_folder), partial(tag_files, tag=tag)
-    return _publish(arrivals, store, UTF_8, rewrite, output_folder, history_table)
+    rewrite = partial(tag_files, tag=tag)
+    snapshots = Snapshots(notices.sparkSession, output_folder, history_table, rewrite)
+    return _publish_one(snapshots, route_uploads(notices, watched_folder), store, UTF_8)
 
 
 def publish_latest_customers(
@@ -53,53 +98,24 @@ def publish_latest_customers(
 ) -> str | None:
     """Keep `latest.csv` equal to a row index and the first columns of the newest customer file."""
     rewrite = partial(indexed_first_columns, columns=columns)
-    return _publish(
-        customer_arrivals(notices), store, charset, rewrite, output_folder, history_table
-    )
-
-
-def _publish(
-    arrivals: DataFrame,
-    store: str,
-    charset: str,
-    rewrite: Callable[[DataFrame], DataFrame],
-    output_folder: str,
-    history_table: str,
-) -> str | None:
-    spark = arrivals.sparkSession
-    history = Table(spark, history_table, PUBLISHED_NOTICE).create_if_absent()
-
-    def publish_newest_of(notices: list[Row]) -> Row | None:
-        wanted = literal_rows(spark, map(Row.asDict, notices), PUBLISHED_NOTICE)
-        with cached(sound_files(fetch_csv_files(wanted, store, charset))) as sound:
-            if newest := _newest(sound):
-                parts = rewrite(sound.where(F.col("file_path") == newest.file_path))
-                write_single_csv(parts, output_folder, SNAPSHOT_NAME)
-                history.append(literal_rows(spark, [newest.asDict()], PUBLISHED_NOTICE))
-        return newest
-
-    current = _newest(history.read())
-    newer = arrivals.where((F.col("route") == INGEST) & _is_after(current))
-    candidates = newer.groupBy("file_path").agg(F.max(_notice()).alias("last")).select("last.*")
-    newest_few = candidates.orderBy(_notice().desc()).take(FIRST_CANDIDATES)
-    winner = publish_newest_of(newest_few) if newest_few else None
-    if winner is None and len(newest_few) == FIRST_CANDIDATES:
-        older = _newest(sound_files(fetch_csv_files(candidates, store, charset)))
-        winner = publish_newest_of([older]) if older else None
-    published = winner or current
-    return published.file_path if published else None
-
-
-def _newest(notices: DataFrame) -> Row | None:
-    return notices.agg(F.max(_notice())).first()[0]
-
-
-def _notice() -> Column:
-    return F.struct(*PUBLISHED_NOTICE.names)
-
-
-def _is_after(notice: Row | None) -> Column:
-    if notice is None:
-        return F.lit(True)
-    bound = F.struct(timestamp_literal(notice.notified_at), F.lit(notice.notice_id).cast("bigint"))
-    return F.struct("notified_at", "notice_id") > bound
+    snapshots = Snapshots(notices.sparkSession, output_folder, history_table, rewrite)
+    return _publish_one(snapshots, customer_arrivals(notices), store, charset)
+
+
+def _publish_one(snapshots: Snapshots, arrivals: DataFrame, store: str, charset: str) -> str | None:
+    def publish_among(notices: list[Row]) -> int:
+        wanted = literal_rows(arrivals.sparkSession, map(Row.asDict, notices), PUBLISHED_NOTICE)
+        return snapshots.publish(materialize(fetch_csv_files(wanted, store, charset)))
+
+    def newest(notices: DataFrame, count: int) -> list[Row]:
+        in_order = notices.select(PUBLISHED_NOTICE.names).orderBy(*map(F.desc, NOTICE_ORDER))
+        return in_order.take(count)
+
+    accepted = arrivals.where(F.col("route") == INGEST)
+    newer = snapshots.newer(accepted.withColumn("output_path", F.lit(SNAPSHOT_NAME)))
+    candidates = newest_per_key(newer, ["file_path"], NOTICE_ORDER)
+    first = newest(candidates, FIRST_CANDIDATES)
+    if not publish_among(first) and len(first) == FIRST_CANDIDATES:
+        publish_among(newest(sound_files(fetch_csv_files(candidates, store, charset)), 1))
+    published = snapshots.current().first()
+    return published and published.file_path

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from dayloom.functions.dates import timestamp_literal
 from dayloom.jobs.transfer_runs import TransferRun
-from dayloom.operators.reuse import cached
 from dayloom.plans.transfers import (
     REJECTED_LINE,
     TRANSFER_ORIGIN,
     Transfer,
     assign_files,
     count_lines,
+    is_taken,
     judge_lines,
     loaded_lines,
     rejected_lines,
@@ -32,6 +32,7 @@ from dayloom.sinks.keyed_table import KeyedTable
 from dayloom.sinks.tables import Table
 from dayloom.sources.files import open_store
 from dayloom.sources.parts import cut_lines
+from dayloom.workspace import materialize
 
 TRANSFERRED_REQUEST = joined(TRANSFER_ORIGIN, SERVICE_REQUEST)
 CURRENT_REQUEST = joined(SERVICE_REQUEST, LINE_ORIGIN)
@@ -50,15 +51,17 @@ class TransferReport:
     error: str | None = None
 
 
-def destination(spark: SparkSession, name: str) -> Table:
+def destination(spark: SparkSession, name: str, table_format: str = "parquet") -> Table:
     """Describe a transfer's destination table."""
-    return Table(spark, name, TRANSFERRED_REQUEST)
+    return Table(spark, name, TRANSFERRED_REQUEST, file_format=table_format)
 
 
-def create_destinations(spark: SparkSession, transfers: Sequence[Transfer]) -> None:
+def create_destinations(
+    spark: SparkSession, transfers: Sequence[Transfer], table_format: str = "parquet"
+) -> None:
     """Create the destination tables that don't exist yet; a transfer itself never does."""
     for transfer in transfers:
-        destination(spark, transfer.destination_table).create_if_absent()
+        destination(spark, transfer.destination_table, table_format).create_if_absent()
 
 
 def run_transfers(
@@ -70,7 +73,7 @@ def run_transfers(
     without holding up the others. The files are read and parsed in one pass for all transfers.
     """
     ready, failed = _check_destinations(spark, transfers)
-    assigned = assign_files(open_store(spark, root).read(cut_lines), ready)
+    assigned = assign_files(open_store(spark, root).read(cut_lines, is_taken(ready)), ready)
     return _load(assigned, ready, quarantine_table, resuming=False) + failed
 
 
@@ -112,7 +115,7 @@ def current_requests(spark: SparkSession, name: str) -> KeyedTable:
     """
     schema = joined(CURRENT_REQUEST, required(modified_at=TIMESTAMP))
     newest_by = ["last_update_date", "modified_at", "file_path", "line_no"]
-    return KeyedTable(spark, name, schema, "unique_key", newest_by)
+    return KeyedTable(spark, name, schema, ["unique_key"], newest_by)
 
 
 def merge_requests(
@@ -127,7 +130,8 @@ def merge_requests(
 
     The two UTC times narrow the delivery to the files modified between them.
     """
-    files = open_store(spark, root).read(cut_lines).where(_modified(modified_from, modified_before))
+    delivered = is_taken(transfers) & _modified(modified_from, modified_before)
+    files = open_store(spark, root).read(cut_lines, delivered)
     lines = loaded_lines(judge_lines(assign_files(files, transfers)))
     current_requests(spark, table).upsert(lines.drop("transfer_name"))
 
@@ -164,21 +168,25 @@ def _load(
             rows = rows.join(table.read(), TRANSFER_ORIGIN.names, "left_anti")
         table.append(rows)
 
-    with cached(judge_lines(assigned).drop("modified_at")) as judged:
-        reports = {each.transfer_name: TransferReport(each.transfer_name) for each in transfers}
-        for row in count_lines(judged).collect():
-            reports[row.transfer_name] = TransferReport(**row.asDict())
-        senders = defaultdict(list)
-        for transfer in transfers:
-            if reports[transfer.transfer_name].loaded_lines:
-                senders[transfer.destination_table].append(transfer.transfer_name)
-        writes = []
-        for table, names in senders.items():
-            rows = loaded_lines(judged).where(F.col("transfer_name").isin(names))
-            writes.append(partial(append, destination(spark, table), rows))
-        if any(report.rejected_lines for report in reports.values()):
-            writes.append(partial(append, quarantine, rejected_lines(judged)))
-        run_together(spark, writes)
+    # Parsed once, and stored so that each append reads only its own rows.
+    names = [transfer.transfer_name for transfer in transfers]
+    number = F.array_position(F.lit(names).cast("array<string>"), F.col("transfer_name"))
+    judged = judge_lines(assigned).withColumn("transfer_no", number)
+    judged = materialize(judged, by=["outcome", "transfer_no"])
+    reports = {name: TransferReport(name) for name in names}
+    for row in count_lines(judged).collect():
+        reports[row.transfer_name] = TransferReport(**row.asDict())
+    senders = defaultdict(list)
+    for transfer_no, transfer in enumerate(transfers, 1):
+        if reports[transfer.transfer_name].loaded_lines:
+            senders[transfer.destination_table].append(transfer_no)
+    writes = []
+    for table, numbers in senders.items():
+        rows = loaded_lines(judged.where(F.col("transfer_no").isin(numbers))).drop("modified_at")
+        writes.append(partial(append, destination(spark, table), rows))
+    if any(report.rejected_lines for report in reports.values()):
+        writes.append(partial(append, quarantine, rejected_lines(judged)))
+    run_together(spark, writes)
     for report in reports.values():
         log.info("%s", report)
     return list(reports.values())

@@ -6,18 +6,19 @@
 from pyspark.sql import DataFrame
 
 from dayloom.jobs.file_report import arrival_outcomes, write_file_report
-from dayloom.operators.reuse import cached
 from dayloom.plans.notices import accepted_files, route_uploads
 from dayloom.plans.uploads import (
     DEFAULT_TAG,
     Tag,
     tag_files,
+    tagged_records,
     tagged_request_schema,
     tagged_requests,
 )
-from dayloom.sinks.files import write_csv_files
+from dayloom.sinks.csv_folder import CsvFolder
 from dayloom.sinks.tables import Table
 from dayloom.sources.csv_files import fetch_csv_files
+from dayloom.workspace import materialize
 
 
 def load_into_new_table(
@@ -27,17 +28,44 @@ def load_into_new_table(
     output_folder: str,
     table: str,
     tag: Tag = DEFAULT_TAG,
+    table_format: str = "parquet",
 ) -> Table:
-    """Tag the accepted uploads, write each as CSV, and create a table of their records.
+    """Tag the accepted uploads, write each as CSV, and create a table of their service requests.
 
     Skipped, missing and broken files are listed in `<table>_report`. If the table exists, it
     stays as it is and `TableExists` is raised; the CSV output is written all the same.
     """
     spark = notices.sparkSession
-    requests = Table(spark, table, tagged_request_schema(tag))
-    arrivals = route_uploads(notices, watched_folder)
-    with cached(fetch_csv_files(accepted_files(arrivals), store)) as parsed:
-        write_file_report(arrival_outcomes(arrivals, parsed), f"{table}_report")
-        write_csv_files(tag_files(parsed, tag), output_folder)
-        requests.create(tagged_requests(parsed, tag))
+    requests = Table(spark, table, tagged_request_schema(tag), file_format=table_format)
+    parsed = _fetch_and_report(notices, store, watched_folder, table)
+    CsvFolder(spark, output_folder).write(tag_files(parsed, tag))
+    requests.create(tagged_requests(parsed, tag))
     return requests
+
+
+def load_any_schema(
+    notices: DataFrame,
+    store: str,
+    watched_folder: str,
+    table: str,
+    table_format: str = "parquet",
+    tag: Tag = DEFAULT_TAG,
+    max_columns: int | None = None,
+) -> Table:
+    """Create a table of the accepted uploads whose columns and types come from the files.
+
+    See `tagged_records` for the columns. Skipped, missing and broken files are listed in
+    `<table>_report`. If the table exists, it stays as it is and `TableExists` is raised.
+    """
+    parsed = _fetch_and_report(notices, store, watched_folder, table)
+    records = tagged_records(parsed, tag, max_columns)
+    created = Table(notices.sparkSession, table, records.schema, file_format=table_format)
+    created.create(records)
+    return created
+
+
+def _fetch_and_report(notices: DataFrame, store: str, watched_folder: str, table: str) -> DataFrame:
+    arrivals = route_uploads(notices, watched_folder)
+    parsed = materialize(fetch_csv_files(materialize(accepted_files(arrivals)), store))
+    write_file_report(arrival_outcomes(arrivals, parsed), f"{table}_report")
+    return parsed

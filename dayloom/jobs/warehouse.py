@@ -1,11 +1,15 @@
 """Jobs from warehouse tables to warehouse tables."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from dayloom.errors import JobError
 from dayloom.functions.names import identifier
 from dayloom.plans.estimates import daily_sketches
+from dayloom.plans.sessions import user_sessions
 from dayloom.plans.users import clean_users
 from dayloom.schemas import BIGINT, BINARY, BOOLEAN, DATE, STRING, joined, required
 from dayloom.sinks.tables import Table
@@ -52,3 +56,15 @@ def store_daily_sketches(events: DataFrame, table: str) -> Table:
     sketches = Table(events.sparkSession, table, DAILY_SKETCH, ("dt",)).create_if_absent()
     sketches.replace_small_partitions(daily_sketches(events))
     return sketches
+
+
+def store_sessions(
+    events: DataFrame, users: DataFrame, table: str, gap_minutes: float = 30
+) -> Table:
+    """Replace a table with every user's play sessions; a longer pause than the gap ends one."""
+    if gap_minutes < 0:
+        raise JobError("the gap cannot be negative")
+    sessions = user_sessions(events, users, timedelta(minutes=gap_minutes))
+    stored = Table(events.sparkSession, table, sessions.schema)
+    stored.replace(sessions)
+    return stored

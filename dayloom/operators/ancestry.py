@@ -33,7 +33,7 @@ def find_roots(links: DataFrame) -> DataFrame:
     while unfinished:
         all_walks = finished.unionByName(walking)
         for _ in range(_JUMPS_PER_PASS):
-            walking = _jump(walking, all_walks)
+            walking = jump(walking, all_walks)
         walks, unfinished, arrived = _save(walking)
         finished = finished.unionByName(walks.where(is_finished))
         walking = walks.where(~is_finished)
@@ -43,7 +43,7 @@ def find_roots(links: DataFrame) -> DataFrame:
     return finished.unionByName(loops, allowMissingColumns=True)
 
 
-def _jump(walking: DataFrame, all_walks: DataFrame) -> DataFrame:
+def jump(walking: DataFrame, all_walks: DataFrame) -> DataFrame:
     """Extend each walk by that of the id it has reached; a finished walk stays as it is.
 
     Neither side is aggregated, so adaptive execution can split an id that very many walks reach.

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from dayloom.errors import SummaryTooLarge
 from dayloom.workspace import materialize
 
-MAX_SHEET_ROWS = 100_000
-
 
 @dataclass(frozen=True)
 class Pivot:
@@ -45,10 +43,9 @@ def pivot_cells(source: DataFrame, pivot: Pivot) -> DataFrame:
     )
 
 
-def fit_for_sheet(summary: DataFrame, max_rows: int = MAX_SHEET_ROWS) -> DataFrame:
-    """Compute a summary and return it, or raise `SummaryTooLarge` rather than cut it short."""
+def fit_for_sheet(summary: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Compute a summary and return it whole; over `max_rows`, if given, raise `SummaryTooLarge`."""
     computed = materialize(summary)
-    rows = computed.count()
-    if rows > max_rows:
+    if max_rows is not None and (rows := computed.count()) > max_rows:
         raise SummaryTooLarge(f"the summary has {rows} rows and a sheet takes {max_rows}")
     return computed

@@ -21,9 +21,6 @@ from dayloom.sources.csv_files import sound_files, text_records
 # The types that inference tries, narrowest first.
 _INFERRED_TYPES = (BIGINT, DOUBLE, BOOLEAN)
 
-# More names than this mean that the files have no real headers, and inference gives up.
-_MAX_COLUMNS = 10_000
-
 
 def preview(parsed: DataFrame, records: int = 5) -> DataFrame:
     """Show the first records of every file, in file order."""
@@ -41,20 +38,30 @@ def infer_types(parsed: DataFrame) -> DataFrame:
     return columns.agg(_inferred_type(), F.count("value").alias("filled_values"))
 
 
-def infer_schema(parsed: DataFrame) -> StructType:
-    """Infer one schema for all files together, with a column for every non-empty header name."""
-    columns = _named_cells(parsed).where("column_name != ''").groupBy("column_name")
+def infer_columns(parsed: DataFrame, max_columns: int | None = None) -> StructType:
+    """Give every header name one type for all files together, in the order of the headers.
+
+    Files without real headers bring ever more names; over `max_columns`, if given, that raises.
+    """
+    columns = _named_cells(parsed).groupBy("column_name")
     types = columns.agg(F.min("column_no").alias("place"), _inferred_type())
-    rows = types.orderBy("place", "column_name").take(_MAX_COLUMNS + 1)
-    if len(rows) > _MAX_COLUMNS:
-        raise SchemaMismatch(f"the files have over {_MAX_COLUMNS} different header names")
-    folded = Counter(row.column_name.lower() for row in rows)
-    if clashing := [name for name, spellings in folded.items() if spellings > 1]:
-        raise SchemaMismatch(f"headers spell {clashing} in several cases; declare a schema")
+    in_order = types.orderBy("place", "column_name")
+    rows = in_order.collect() if max_columns is None else in_order.take(max_columns + 1)
+    if max_columns is not None and len(rows) > max_columns:
+        raise SchemaMismatch(f"the files have over {max_columns} different header names")
     kinds = {kind.simpleString(): kind for kind in (*_INFERRED_TYPES, STRING)}
     return optional(**{row.column_name: kinds[row.inferred_type] for row in rows})
 
 
+def infer_schema(parsed: DataFrame, max_columns: int | None = None) -> StructType:
+    """Infer a table's schema, with a column for every non-empty header name."""
+    schema = StructType([field for field in infer_columns(parsed, max_columns) if field.name])
+    folded = Counter(name.lower() for name in schema.names)
+    if clashing := [name for name, spellings in folded.items() if spellings > 1]:
+        raise SchemaMismatch(f"headers spell {clashing} in several cases; declare a schema")
+    return schema
+
+
 def profile_columns(parsed: DataFrame) -> DataFrame:
     """Profile every column name over all files; where a header repeats one, the first counts.
 

@@ -10,7 +10,6 @@ from dayloom.errors import JobError
 from dayloom.functions import csv
 from dayloom.schemas import CUSTOMER_COLUMN_TYPES, STRING, optional
 from dayloom.sources.csv_files import sound_files, typed_records
-from dayloom.sources.parts import PART_KEY
 
 ROW_INDEX = "row_index"
 
@@ -40,8 +39,5 @@ def indexed_first_columns(parsed: DataFrame, columns: int) -> DataFrame:
         index = (F.col("rows_before") + place).cast("string")
         return F.concat_ws(",", index, csv.resize_record(record, F.col("width")))
 
-    return files.select(
-        *PART_KEY,
-        F.array_prepend(F.slice("header", 1, columns), ROW_INDEX).alias("header"),
-        F.transform("records", cut).alias("records"),
-    )
+    header = F.array_prepend(F.slice("header", 1, columns), ROW_INDEX)
+    return files.withColumns({"header": header, "records": F.transform("records", cut)})

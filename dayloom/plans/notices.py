@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayloom.functions.paths import object_path, top_folder
+from dayloom.workspace import materialize
 
 INGEST = "ingest"
+SKIPPING_ROUTES = ["wrong_folder", "not_csv"]
+NOTICE_ORDER = ("notified_at", "notice_id")
 
 
 def route_uploads(notices: DataFrame, watched_folder: str) -> DataFrame:
@@ -56,7 +59,7 @@ def customer_arrivals(notices: DataFrame, every_entry: bool = False) -> DataFram
     entries = customer_entries(notices).where(F.col("file_path").isNotNull())
     if not every_entry:
         entries = entries.where("entry_no = 1")
-    return entries.select("notice_id", "notified_at", "file_path", F.lit(INGEST).alias("route"))
+    return entries.select(*NOTICE_ORDER, "bucket", "file_path", F.lit(INGEST).alias("route"))
 
 
 def audit_customer_entries(notices: DataFrame, listing: DataFrame) -> DataFrame:
@@ -71,13 +74,14 @@ def upload_outcomes(routed: DataFrame, parsed: DataFrame) -> DataFrame:
     """Tell for each distinct routed notice whether its file was skipped, failed or loaded.
 
     `parsed` holds the accepted files, missing ones included. Only verdicts are joined to the
-    notices, never contents.
+    notices, never contents. They are written down first, because adaptive execution splits a
+    file with very many notices only in a join that no aggregate feeds directly.
     """
     notices = routed.groupBy("notice_id", "file_path", "route").agg(F.expr("count(*) deliveries"))
     verdicts = parsed.groupBy("file_path", "fault").agg(F.expr("sum(array_size(records)) records"))
     accepted = F.col("route") == INGEST
     outcome = F.when(accepted, F.coalesce("fault", F.lit("loaded"))).otherwise(F.col("route"))
-    return notices.join(verdicts, "file_path", "left").select(
+    return notices.join(materialize(verdicts), "file_path", "left").select(
         "notice_id",
         "deliveries",
         "file_path",

@@ -40,6 +40,8 @@ def audit_skip_rows(files: DataFrame, transfers: Sequence[Transfer]) -> DataFram
     A record is a line that would be loaded if none were skipped, and `lost_records` counts those
     that are. The `verdict` is "drops_records", "skips_too_few", "no_records" or "fits".
     """
+    # As one empty line, an empty file is audited like any other without records.
+    files = files.withColumn("content", F.expr(r"nvl(nullif(string(content), ''), '\n')"))
     unskipped = assign_files(files, [replace(transfer, skip_rows=0) for transfer in transfers])
     skip_rows = F.map_from_arrays(
         F.lit([transfer.transfer_name for transfer in transfers]).cast("array<string>"),

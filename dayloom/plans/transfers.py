@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from dayloom.functions import csv
-from dayloom.functions.names import identifier, string_literal
+from dayloom.functions.names import string_literal
 from dayloom.functions.text import drop_byte_order_mark
 from dayloom.functions.values import parse_value
 from dayloom.operators.reuse import with_computed
@@ -54,51 +54,64 @@ def takers_of_file(transfers: Sequence[Transfer]) -> Column:
     return F.filter(settings, lambda each: F.col("file_path").startswith(each["source_prefix"]))
 
 
+def is_taken(transfers: Sequence[Transfer]) -> Column:
+    """Tell whether any transfer takes a `file_path`; other files needn't be opened."""
+    return F.size(takers_of_file(transfers)) > 0
+
+
 def assign_files(files: DataFrame, transfers: Sequence[Transfer]) -> DataFrame:
     """Return each file once per transfer that takes it, with `transfer_name` and `skip_rows`."""
-    takers = takers_of_file(transfers)
-    # The filter reaches the scan, so a folder's files that nobody takes are never opened.
-    taken = files.where(F.size(takers) > 0).select("*", F.inline(takers))
+    taken = files.select("*", F.inline(takers_of_file(transfers)))
     return taken.drop("source_prefix", "destination_table")
 
 
 def judge_lines(assigned: DataFrame, schema: StructType = SERVICE_REQUEST) -> DataFrame:
-    """Return one row per line of the assigned files, with its `outcome` and its typed values.
+    """Apply `judge_records` to every line of the assigned files, skipping leading and empty ones.
+
+    A byte-order mark is dropped at the start of a file. Only rejected lines keep their text.
+    """
+    line, wanted = F.col("line"), F.expr("line_no > skip_rows AND line != ''")
+    unmarked = F.when(F.col("line_no") == 1, drop_byte_order_mark(line)).otherwise(line)
+    lines = file_lines(assigned).withColumn("record", F.when(wanted, unmarked))
+    judged = judge_records(lines, schema)
+    return judged.withColumn("line", F.when(F.col("reason").isNotNull(), line)).drop("record")
+
+
+def judge_records(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Add an `outcome` to rows with a CSV `record`, and its values for `typed_values` to name.
 
-    Leading and empty lines are "skipped". A line is "rejected", with its `reason`, if a quote
-    stays open, if it has the wrong number of fields, or if a value doesn't fit its column (the
-    leftmost such is `bad_column`). All others are "loaded". Only rejected lines keep their text.
+    A null record is "skipped". One is "rejected", with its `reason`, if a quote stays open, if it
+    has the wrong number of fields, or if a value doesn't fit its column (the leftmost such is
+    `bad_column`). All others are "loaded".
     """
     record = F.col("record")
-    wanted = F.expr("line_no > skip_rows AND line != ''")
-    lines = file_lines(assigned).withColumn(
-        "record", F.when(wanted, drop_byte_order_mark(F.col("line")))
-    )
-    lines = with_computed(lines, closed=csv.quotes_closed(record), fields=csv.split_fields(record))
+    rows = with_computed(rows, closed=csv.quotes_closed(record), fields=csv.split_fields(record))
     values = {
-        field.name: parse_value(F.expr(f"get(fields, {index})"), field.dataType)
+        f"value_{index}": parse_value(F.expr(f"get(fields, {index})"), field.dataType)
         for index, field in enumerate(schema)
     }
-    typed = lines.withColumns(values).withColumn("bad_column", _first_bad_column(schema))
+    typed = rows.withColumns(values).withColumn("bad_column", _first_bad_column(schema))
     reason = (
         F.when(~F.col("closed"), "open_quote")
         .when(F.array_size("fields") != len(schema), "field_count")
         .when(F.col("bad_column").isNotNull(), "bad_value")
     )
-    return with_computed(typed, reason=reason).selectExpr(
-        *TRANSFER_ORIGIN.names,
-        "modified_at",
-        "if(record IS NULL, 'skipped', if(reason IS NULL, 'loaded', 'rejected')) AS outcome",
-        "reason",
-        "if(reason = 'bad_value', bad_column, NULL) AS bad_column",
-        "if(reason IS NULL, NULL, line) AS line",
-        *map(identifier, schema.names),
-    )
+    verdict = {
+        "outcome": F.expr("if(record IS NULL, 'skipped', nvl2(reason, 'rejected', 'loaded'))"),
+        "bad_column": F.expr("if(reason = 'bad_value', bad_column, NULL)"),
+    }
+    return with_computed(typed, reason=reason).withColumns(verdict).drop("closed", "fields")
+
+
+def typed_values(schema: StructType) -> list[Column]:
+    """Select the values of judged records under their column names."""
+    return [F.col(f"value_{index}").alias(name) for index, name in enumerate(schema.names)]
 
 
-def loaded_lines(judged: DataFrame) -> DataFrame:
+def loaded_lines(judged: DataFrame, schema: StructType = SERVICE_REQUEST) -> DataFrame:
     """Keep the loaded lines, with their origin, modified_at and values."""
-    return judged.where("outcome = 'loaded'").drop("outcome", "reason", "bad_column", "line")
+    loaded = judged.where("outcome = 'loaded'")
+    return loaded.select(*TRANSFER_ORIGIN.names, "modified_at", *typed_values(schema))
 
 
 def rejected_lines(judged: DataFrame) -> DataFrame:
@@ -118,7 +131,7 @@ def count_lines(judged: DataFrame) -> DataFrame:
 def _first_bad_column(schema: StructType) -> Column:
     """Name the leftmost column whose field is filled but whose typed value is null."""
     candidates = [
-        f"if(get(fields, {index}) IS NOT NULL AND {identifier(field.name)} IS NULL,"
+        f"if(get(fields, {index}) IS NOT NULL AND value_{index} IS NULL,"
         f" {string_literal(field.name)}, NULL)"
         for index, field in enumerate(schema)
         if field.dataType != STRING

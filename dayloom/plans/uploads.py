@@ -1,6 +1,7 @@
 """What happens to uploaded CSV files: they get a constant column, whatever their schema."""
 
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +9,9 @@ from pyspark.sql.types import StructType
 
 from dayloom.functions import csv
 from dayloom.operators.reuse import with_computed
+from dayloom.plans.csv_reports import infer_columns
 from dayloom.schemas import RECORD_ORIGIN, SERVICE_REQUEST, STRING, joined, required
 from dayloom.sources.csv_files import sound_files, typed_records
-from dayloom.sources.parts import PART_KEY
 
 
 @dataclass(frozen=True)
@@ -23,6 +24,9 @@ class Tag:
 
 DEFAULT_TAG = Tag()
 
+# The key in a column's metadata under which `tagged_records` keeps its header name.
+HEADER_NAME = "header_name"
+
 
 def tag_files(parsed: DataFrame, tag: Tag) -> DataFrame:
     """Return the `header` and CSV `records` of the sound files, with the tag as last column.
@@ -44,11 +48,11 @@ def tag_files(parsed: DataFrame, tag: Tag) -> DataFrame:
         sound_files(parsed), width=F.size(header), tag_place=F.array_position(header, tag.column)
     )
     records = F.when(place > 0, F.transform("records", overwrite_tag))
-    return files.select(
-        *PART_KEY,
-        F.when(place > 0, header).otherwise(F.array_append(header, tag.column)).alias("header"),
-        records.otherwise(F.transform("records", append_tag)).alias("records"),
-    )
+    tagged = {
+        "header": F.when(place > 0, header).otherwise(F.array_append(header, tag.column)),
+        "records": records.otherwise(F.transform("records", append_tag)),
+    }
+    return files.withColumns(tagged).drop("width", "tag_place")
 
 
 def tagged_request_schema(tag: Tag) -> StructType:
@@ -60,3 +64,25 @@ def tagged_requests(parsed: DataFrame, tag: Tag) -> DataFrame:
     """Read the records of sound files as service requests, by header name, and tag them."""
     requests = typed_records(parsed, SERVICE_REQUEST).drop("modified_at")
     return requests.withColumn(tag.column, F.lit(tag.value))
+
+
+def tagged_records(parsed: DataFrame, tag: Tag, max_columns: int | None = None) -> DataFrame:
+    """Return file_path, record_no, a typed column for every header name, and the tag.
+
+    Names are compared with A-Z lower-cased, and where a file repeats one the first counts. An empty
+    name, or one that Spark would take for another column's, gets underscores added.
+    """
+    folded = F.transform("header", lambda name: F.translate(name, ascii_uppercase, ascii_lowercase))
+    files, tag_name = parsed.withColumn("header", folded), tag.column.encode().lower().decode()
+    fields = [field for field in infer_columns(files, max_columns) if field.name != tag_name]
+    records = typed_records(files, StructType(fields)).select("*", F.lit(tag.value))
+    by_place = records.toDF(*map(str, range(len(records.columns))))
+
+    columns = {name: F.col(at).alias(name) for name, at in (("file_path", "0"), ("record_no", "2"))}
+    for place, header in enumerate([*(field.name for field in fields), tag_name], 3):
+        name = header or "_"
+        while name.upper().lower() in columns:
+            name += "_"
+        column = F.col(str(place)).alias(name, metadata={HEADER_NAME: header})
+        columns[name.upper().lower()] = column
+    return by_place.select(*columns.values())

@@ -1,20 +1,29 @@
 """Jobs and reports over the Shift_JIS customer files and their notices."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from dayloom.functions.charsets import SHIFT_JIS
 from dayloom.functions.paths import object_path
+from dayloom.jobs.customer_history import merge_into_history, read_history
 from dayloom.jobs.customers import replace_master, transcode
-from dayloom.jobs.snapshots import publish_latest_customers
+from dayloom.jobs.snapshots import SNAPSHOT_NAME, publish_latest_customers
 from dayloom.plans import csv_reports, notices
-from dayloom.queries.folders import output_folder, unpack, written_records
+from dayloom.queries.folders import BEFORE_RESTART, snapshot_records, unpack, written_records
 from dayloom.schemas import INT
 from dayloom.sources.csv_files import read_csv_files
 from dayloom.sources.files import open_store
 from dayloom.sources.tables import read_table, stream_parquet, table_path
-from dayloom.streaming.customers import current_customers, extract_first_columns, upsert_customers
+from dayloom.streaming.customers import (
+    current_customers,
+    extract_first_columns,
+    keep_latest_customers,
+    upsert_customers,
+)
+from dayloom.streaming.replay import replay_with_restart
 from dayloom.streaming.runtime import StreamOptions
 from dayloom.workspace import Workspace
 
@@ -24,7 +33,7 @@ _AGE = StructField("年齢", INT)
 def customer_first_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut announced files down to an index and three columns; return the written records."""
     work = Workspace(spark)
-    output = output_folder(work)
+    output = work.path("output")
     extract_first_columns(
         stream_parquet(spark, table_path(data_dir, "customer_notices")),
         StreamOptions(work.path("checkpoint")),
@@ -32,15 +41,37 @@ def customer_first_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
         output,
         work.table("arrival_log"),
     ).awaitTermination()
-    return _indexed_records(spark, output)
+    return _indexed(written_records(spark, output))
 
 
 def customer_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the newest sound file's first columns to one fixed location, and return them."""
     work = Workspace(spark)
-    announced, output = read_table(spark, data_dir, "customer_notices"), output_folder(work)
-    source = publish_latest_customers(announced, _store(data_dir), output, work.table("published"))
-    return _indexed_records(spark, output).withColumn("file_path", F.lit(source).cast("string"))
+    announced = read_table(spark, data_dir, "customer_notices")
+    output, history = work.path("output"), work.table("published")
+    publish_latest_customers(announced, _store(data_dir), output, history)
+    return _indexed(snapshot_records(spark, output, history))
+
+
+def stream_customer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overwrite one fixed file per bucket as files arrive, across a restart; return them all."""
+    work = Workspace(spark)
+    output, history = work.path("output"), work.table("published")
+    job = partial(
+        keep_latest_customers, store=_store(data_dir), output_folder=output, history_table=history
+    )
+    announced = read_table(spark, data_dir, "customer_notices")
+    replay_with_restart(announced, F.expr(BEFORE_RESTART), job)
+    bucket = f"left(output_path, length(output_path) - {len(SNAPSHOT_NAME) + 1}) AS bucket"
+    return _indexed(snapshot_records(spark, output, history, bucket))
+
+
+def customer_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the newer customer files and then the older into a history of every state."""
+    table, newer = Workspace(spark).table("history"), "modified_at >= TIMESTAMP_NTZ '2024-03-16'"
+    for delivery in (newer, f"NOT {newer}"):
+        merge_into_history(spark, _store(data_dir), table, where=delivery)
+    return read_history(spark, table)
 
 
 def customer_master_replace_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,10 +129,10 @@ def _store(data_dir: str) -> str:
     return table_path(data_dir, "customer_files")
 
 
-def _indexed_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Read written CSV files back, with their leading row index as a column of its own."""
-    return written_records(spark, folder).selectExpr(
-        "file_path",
+def _indexed(records: DataFrame) -> DataFrame:
+    """Make the leading row index of written records a column of its own."""
+    return records.selectExpr(
+        *records.columns[:-3],
         "bigint(fields[0]) AS row_index",
         "slice(header, 2, size(header)) AS header",
         "slice(fields, 2, size(fields)) AS fields",

@@ -1,15 +1,19 @@
 """Handing a data folder's packed files to the file jobs, and reading what those wrote."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dayloom.functions.paths import split_part_path
 from dayloom.jobs.file_stores import unpack_files
-from dayloom.sources.csv_files import read_csv_files, text_records
-from dayloom.sources.storage import make_folder
+from dayloom.jobs.snapshots import published_notices
+from dayloom.sinks.csv_folder import CsvFolder
+from dayloom.sources.csv_files import fetch_csv_files, text_records
 from dayloom.sources.tables import table_path
 from dayloom.workspace import Workspace
 
+# The notices that a replayed stream sees before it is stopped and restarted.
+BEFORE_RESTART = "notified_at < TIMESTAMP_NTZ '2024-03-16 00:00:00'"
+
+_RECORD = ("file_path", "record_no", "header", "fields")
+
 
 def unpack(spark: SparkSession, data_dir: str, table: str) -> str:
     """Lay the files of a packed table out under their paths in a fresh folder, and return it."""
@@ -18,15 +22,14 @@ def unpack(spark: SparkSession, data_dir: str, table: str) -> str:
     return folder
 
 
-def output_folder(work: Workspace) -> str:
-    """Make an empty folder for a job's CSV files, so it can be read even if none are written."""
-    make_folder(work.spark, work.path("output"))
-    return work.path("output")
+def written_records(spark: SparkSession, folder: str, *more: str) -> DataFrame:
+    """Read a `CsvFolder` as `more` columns, file_path, record_no, header and fields."""
+    return text_records(CsvFolder(spark, folder).read()).select(*more, *_RECORD)
 
 
-def written_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of written CSV files as file_path, record_no, header and fields."""
-    records = text_records(read_csv_files(spark, folder))
-    source, rows_before = split_part_path(F.col("file_path"))
-    number = F.col("record_no") + rows_before
-    return records.select(source.alias("file_path"), number.alias("record_no"), "header", "fields")
+def snapshot_records(spark: SparkSession, folder: str, history_table: str, *more: str) -> DataFrame:
+    """Read fixed output files like `written_records`; the history tells their sources."""
+    outputs = published_notices(spark, history_table).withColumnRenamed("file_path", "source")
+    parsed = fetch_csv_files(outputs.selectExpr("*", "output_path AS file_path"), folder)
+    records = text_records(parsed).drop("file_path").withColumnRenamed("source", "file_path")
+    return records.selectExpr(*more, *_RECORD)

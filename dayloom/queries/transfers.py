@@ -1,13 +1,17 @@
-"""The bulk transfers of service request exports, with the settings in `transfer_configs`."""
+"""Bulk transfers: of service requests by the settings in `transfer_configs`, and of any table."""
 
 from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from dayloom.functions.charsets import SHIFT_JIS, UTF_8
 from dayloom.jobs import transfers as jobs
+from dayloom.jobs.table_transfers import prepare_table, transfer_into_table
 from dayloom.jobs.transfer_runs import FINISHED_RUN
+from dayloom.plans.customers import customer_schema
 from dayloom.plans.transfer_checks import audit_skip_rows, transfer_coverage
 from dayloom.plans.transfers import (
     Transfer,
@@ -17,7 +21,7 @@ from dayloom.plans.transfers import (
     transfer_settings,
 )
 from dayloom.queries.folders import unpack
-from dayloom.schemas import STRING, joined, required
+from dayloom.schemas import CUSTOMER_COLUMN_NAMES, FORUM_POST, STRING, joined, required
 from dayloom.sinks.tables import Table
 from dayloom.sources.files import open_store
 from dayloom.sources.parts import cut_lines
@@ -43,6 +47,23 @@ def bulk_transfer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return together.selectExpr(first, "destination_table", *others)
 
 
+def bulk_transfer_any_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy forum posts into an ORC table and customers into a Parquet one; return both as text."""
+    work = Workspace(spark)
+
+    def copy(files: str, charset: str, name: str, schema: StructType, stored_as: str) -> DataFrame:
+        table = prepare_table(spark, work.table(name), schema, stored_as)
+        transfer_into_table(spark, table_path(data_dir, files), table.name, charset, skip_rows=1)
+        fields = F.array(*(F.col(column).cast("string") for column in schema.names))
+        return table.read().select(
+            F.lit(name).alias("destination_table"), "file_path", "record_no", fields.alias("fields")
+        )
+
+    posts = copy("comment_files", UTF_8, "posts", FORUM_POST, "orc")
+    customer = customer_schema(CUSTOMER_COLUMN_NAMES)
+    return posts.union(copy("customer_files", SHIFT_JIS, "customers", customer, "parquet"))
+
+
 def bulk_transfer_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lines that the transfers refuse, with the reason, without loading anything."""
     files = open_store(spark, _store(data_dir)).read(cut_lines)

@@ -1,17 +1,22 @@
 """Jobs and reports over the uploaded service request files and their notices."""
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField
 
 from dayloom.errors import TableExists
+from dayloom.functions.names import identifier
 from dayloom.jobs.snapshots import publish_latest_upload
-from dayloom.jobs.uploads import load_into_new_table
+from dayloom.jobs.uploads import load_any_schema, load_into_new_table
 from dayloom.plans import csv_reports
 from dayloom.plans.notices import accepted_files, route_uploads, upload_outcomes
-from dayloom.queries.folders import output_folder, written_records
+from dayloom.plans.uploads import HEADER_NAME
+from dayloom.queries.folders import BEFORE_RESTART, snapshot_records, written_records
 from dayloom.schemas import SERVICE_REQUEST
 from dayloom.sources.csv_files import fetch_csv_files, read_csv_files
 from dayloom.sources.tables import read_table, stream_parquet, table_path
@@ -22,14 +27,19 @@ from dayloom.workspace import Workspace
 
 WATCHED_FOLDER = "inbox1"
 
-# The notices that a replayed stream sees before it is stopped and restarted.
-_BEFORE_RESTART = "notified_at < TIMESTAMP_NTZ '2024-03-16 00:00:00'"
+# The sample store holds one version of every path. Its files stand in for re-uploads: those of a
+# folder whose names have the same digits, but for the last, are versions of one object.
+_FILE_NAME = "substring_index(file_path, '/', -1)"
+_OBJECT_OF_VERSION = f"""concat(
+    left(file_path, length(file_path) - length({_FILE_NAME})),
+    regexp_replace(regexp_replace({_FILE_NAME}, '[^0-9]', ''), '.$', ''))"""
+_CELL_TYPES = ("bigint", "double", "boolean", "string")
 
 
 def upload_tag_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag the watched folder's CSV uploads as their notices arrive; return the written records."""
     work = Workspace(spark)
-    output = output_folder(work)
+    output = work.path("output")
     uploads.tag_to_csv(
         stream_parquet(spark, table_path(data_dir, "upload_notices")),
         StreamOptions(work.path("checkpoint")),
@@ -57,10 +67,26 @@ def upload_tag_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the newest sound upload to one fixed location, and return what that holds."""
     work = Workspace(spark)
-    notices, output = read_table(spark, data_dir, "upload_notices"), output_folder(work)
-    history = work.table("published_uploads")
-    source = publish_latest_upload(notices, _store(data_dir), WATCHED_FOLDER, output, history)
-    return written_records(spark, output).withColumn("file_path", F.lit(source).cast("string"))
+    notices = read_table(spark, data_dir, "upload_notices")
+    output, history = work.path("output"), work.table("published_uploads")
+    publish_latest_upload(notices, _store(data_dir), WATCHED_FOLDER, output, history)
+    return snapshot_records(spark, output, history)
+
+
+def upload_any_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the uploads into a table of whatever columns they have; return its filled cells."""
+    notices, name = read_table(spark, data_dir, "upload_notices"), Workspace(spark).table("uploads")
+    table = load_any_schema(notices, _store(data_dir), WATCHED_FOLDER, name)
+
+    def cell(field: StructField) -> Column:
+        kind, value = field.dataType.simpleString(), identifier(field.name)
+        values = (f"{as_}({value if as_ == kind else 'NULL'}) {as_}_value" for as_ in _CELL_TYPES)
+        header = F.lit(field.metadata[HEADER_NAME]).alias("column_name")
+        return F.struct(header, F.lit(kind).alias("column_type"), *map(F.expr, values))
+
+    cells = F.inline(F.array(*map(cell, table.schema[2:])))
+    rows = table.read().select("file_path", "record_no", cells)
+    return rows.dropna(how="all", subset=[f"{kind}_value" for kind in _CELL_TYPES])
 
 
 def upload_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +121,7 @@ def stream_notice_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the notices into a routed work queue with one entry each, across a restart."""
     table = Workspace(spark).table("work_queue")
     job = partial(uploads.queue_notices, watched_folder=WATCHED_FOLDER, table=table)
-    replay_with_restart(read_table(spark, data_dir, "upload_notices"), F.expr(_BEFORE_RESTART), job)
+    replay_with_restart(read_table(spark, data_dir, "upload_notices"), F.expr(BEFORE_RESTART), job)
     return spark.table(table)
 
 
@@ -103,20 +129,37 @@ def stream_upload_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every accepted upload to one table exactly once, across a restart; return it."""
     work = Workspace(spark)
     table = uploads.appended_requests(spark, work.table("requests"))
-    job = partial(
-        uploads.append_to_table,
-        store=_store(data_dir),
-        watched_folder=WATCHED_FOLDER,
-        table=table.name,
-        log_table=work.table("arrival_log"),
-    )
-    replay_with_restart(read_table(spark, data_dir, "upload_notices"), F.expr(_BEFORE_RESTART), job)
+    _replay(spark, data_dir, uploads.append_to_table, table.name, work.table("arrival_log"))
     return table.create_if_absent().read().drop("batch")
 
 
+def stream_upload_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overwrite one fixed file with each newer upload, across a restart; return what it holds."""
+    work = Workspace(spark)
+    output, history = work.path("output"), work.table("published_uploads")
+    _replay(spark, data_dir, uploads.keep_latest_upload, output, history)
+    return snapshot_records(spark, output, history)
+
+
+def stream_reupload_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let each newer version of an upload replace its records, across a restart; return them."""
+    work = Workspace(spark)
+    job = partial(uploads.replace_on_reupload, object_path=_OBJECT_OF_VERSION)
+    _replay(spark, data_dir, job, work.path("output"), work.table("arrival_log"))
+    return written_records(spark, work.path("output"), "object_path")
+
+
+def _replay(spark: SparkSession, data_dir: str, job: Callable, *outputs: str) -> None:
+    def start(notices: DataFrame, options: StreamOptions) -> StreamingQuery:
+        return job(notices, options, _store(data_dir), WATCHED_FOLDER, *outputs)
+
+    announced = read_table(spark, data_dir, "upload_notices")
+    replay_with_restart(announced, F.expr(BEFORE_RESTART), start)
+
+
 def _store(data_dir: str) -> str:
     return table_path(data_dir, "upload_files")
 
 
 def _csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_csv_files(spark, _store(data_dir)).where(F.col("file_path").endswith(".csv"))
+    return read_csv_files(spark, _store(data_dir), where="endswith(file_path, '.csv')")

@@ -5,7 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayloom.jobs.warehouse import append_delivery, replace_clean_users, store_daily_sketches
+from dayloom.jobs.compaction import compact_days, event_table
+from dayloom.jobs.warehouse import (
+    append_delivery,
+    replace_clean_users,
+    store_daily_sketches,
+    store_sessions,
+)
 from dayloom.plans import active_users, estimates, sheet, users
 from dayloom.plans.paid_model import predict_paid_flags
 from dayloom.schemas import DATE, STRING, TIMESTAMP, USER_ID, required
@@ -130,5 +136,21 @@ def stream_dau_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def user_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut each user's events into sessions at pauses of over 30 minutes; return their table."""
+    events, listed = _events_and_users(spark, data_dir)
+    return store_sessions(events, listed, Workspace(spark).table("sessions"), 30).read()
+
+
+def event_table_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the events in three deliveries, compact every day, and return the table."""
+    table = event_table(spark, Workspace(spark).table("events")).create_if_absent()
+    events = read_table(spark, data_dir, "work_events")
+    for delivery in range(3):
+        table.append(events.where(F.pmod(F.xxhash64("event_timestamp"), F.lit(3)) == delivery))
+    compact_days(spark, table.name)
+    return table.read()
+
+
 def _events_and_users(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "work_events"), read_table(spark, data_dir, "app_users")

@@ -2,7 +2,8 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow.fs import SubTreeFileSystem
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dayloom.functions.csv import render_record
-from dayloom.functions.paths import encode_path, part_path
+from dayloom.functions.paths import encode_path
 from dayloom.sources import storage
 
 # Standard CSV: a quote is escaped by doubling it, and nothing is trimmed.
@@ -41,29 +42,27 @@ def write_csv_shards(rows: DataFrame, folder: str, mode: str = "errorifexists")
     rows.write.options(**STANDARD_CSV).csv(folder, mode=mode, quoteAll=True)
 
 
-def write_csv_files(files: DataFrame, folder: str) -> None:
-    """Write one UTF-8 CSV file per row of `files`, under its `file_path` in `folder`.
+def write_whole_csv(parts: DataFrame, folder: str) -> None:
+    """Write the parts of each rewritten file as one CSV file, under its `output_path` in `folder`.
 
-    Column `header` is an array of names, and `records` an array of CSV records. Each further
-    part of a large file becomes a CSV file of its own, named by `part_path`.
+    Column `header` is an array of names, and `records` an array of CSV records. A file has one
+    writer. It only copies the finished parts, in order and a few at a time.
     """
-    path = part_path(F.col("file_path"), F.col("part_no"), F.col("rows_before"))
-    write_files(files.select(path.alias("file_path"), _csv_content(F.lit(True))), folder)
 
+    def write(target: SubTreeFileSystem, batches: _Batches) -> None:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for path, own in groupby(rows, itemgetter("path")):
+            put_file(target, path, map(itemgetter("content"), own))
 
-def write_single_csv(parts: DataFrame, folder: str, name: str) -> None:
-    """Write the parts of one file, given as for `write_csv_files`, as the single CSV file `name`.
-
-    A file has one writer. It only copies the finished parts, in order and a few at a time.
-    """
+    content = csv_content(with_header=F.col("part_no") == 0).cast("binary").alias("content")
+    rows = parts.select(encode_path(F.col("output_path")).alias("path"), "part_no", content)
+    _write_in_tasks(rows.repartition("path").sortWithinPartitions("path", "part_no"), folder, write)
 
-    def write(target: SubTreeFileSystem, batches: _Batches) -> None:
-        pieces = (content.as_buffer() for batch in batches for content in batch["content"])
-        if (first := next(pieces, None)) is not None:
-            put_file(target, name, chain([first], pieces))
 
-    contents = parts.select("part_no", _csv_content(with_header=F.col("part_no") == 0))
-    _write_in_tasks(contents.repartition(1).sortWithinPartitions("part_no"), folder, write)
+def csv_content(with_header: Column) -> Column:
+    """Return the text of a file or part that has a `header` and CSV `records`."""
+    header = F.when(with_header, render_record(F.col("header")))
+    return F.concat_ws("\n", header, "records", F.lit(""))
 
 
 def write_files(files: DataFrame, folder: str) -> None:
@@ -116,8 +115,3 @@ def _write_in_tasks(
         return iter(())
 
     rows.mapInArrow(write_share, "unused int").write.save(format="noop", mode="append")
-
-
-def _csv_content(with_header: Column) -> Column:
-    header = F.when(with_header, render_record(F.col("header")))
-    return F.concat_ws("\n", header, "records", F.lit("")).alias("content")

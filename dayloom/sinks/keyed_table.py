@@ -1,32 +1,43 @@
 """A table that holds the newest row of each key and takes upserts."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dayloom.operators.groups import newest_per_key
-from dayloom.operators.reuse import cached
 from dayloom.schemas import STRING, joined, required
-from dayloom.session import shuffle_partitions
 from dayloom.sinks.tables import Table
 
-_BUCKET = "key_bucket"
+_SEGMENT = "segment"
 
 # A broadcast key is a 64-bit fingerprint, so this many take under 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
 
-# Small upserts add files. Once they have multiplied by this factor, a full merge compacts them.
-_MAX_FILE_GROWTH = 4
+# The base is rewritten only once the deltas hold this share of its rows.
+_WORTH_A_NEW_BASE = 0.25
+
+
+class _Segment(NamedTuple):
+    """The partition that write `last` made, which stands for all writes from `first` on."""
+
+    last: int
+    first: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.last:010}-from-{self.first}"
 
 
 class KeyedTable:
-    """A table with one row per `key`: the one that is greatest by the `newest_by` columns.
+    """A table with one row per key: the greatest by the `newest_by` columns, then the latest.
 
-    The table is created if absent. It is partitioned by a hash of the key, and an upsert reads
-    and rewrites only the buckets that its keys fall in. The first upsert fixes the number of
-    buckets, by default one per core; it is part of their names, as in "3-of-8".
+    The table is created if absent. An upsert adds its rows as a partition of their own, a delta,
+    and `read` picks the winners. Beyond `max_deltas` the deltas are merged into a new partition,
+    which covers the old ones from the moment it appears. No partition is ever changed in place, so
+    a stop at any point loses nothing.
     """
 
     def __init__(
@@ -34,62 +45,76 @@ class KeyedTable:
         spark: SparkSession,
         name: str,
         schema: StructType,
-        key: str,
-        newest_by: Sequence[str],
-        buckets: int | None = None,
+        keys: Sequence[str],
+        newest_by: Sequence[str] = (),
+        max_deltas: int = 16,
     ):
-        self._key, self._newest_by = key, newest_by
-        self._first_buckets = buckets or spark.sparkContext.defaultParallelism
-        stored_schema = joined(schema, required(key_bucket=STRING))
-        self._table = Table(spark, name, stored_schema, (_BUCKET,)).create_if_absent()
+        self._keys, self._newest_by, self._max_deltas = list(keys), newest_by, max_deltas
+        stored_schema = joined(schema, required(segment=STRING))
+        self._table = Table(spark, name, stored_schema, (_SEGMENT,)).create_if_absent()
 
-    def read(self) -> DataFrame:
+    def read(self, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
         """Read the current row of every key."""
-        return self._table.read().drop(_BUCKET)
+        return self._merged(_live(self._segments()), max_broadcast_keys)
 
-    def upsert(self, delivery: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> None:
-        """Merge a delivery in, dropping its rows without a key.
+    def upsert(self, delivery: DataFrame) -> None:
+        """Merge a delivery in, dropping its rows without a key; no stored row is read for that.
 
         A row replaces only an older one, so deliveries may come in any order and more than once.
         """
-        stored_buckets = self._table.partitions()
-        if not stored_buckets:
-            first = self._newest(self._with_bucket(delivery, self._first_buckets))
-            self._table.replace_partitions(first.hint("rebalance", _BUCKET))
-            return
-        buckets = int(stored_buckets[0].rpartition("-of-")[2])
-        with cached(self._newest(self._with_bucket(delivery, buckets))) as changes:
-            touched, keys = changes.agg(F.collect_set(_BUCKET), F.count("*")).first()
-            if keys:
-                stored = self._table.read().where(F.col(_BUCKET).isin(touched))
-                few = keys <= max_broadcast_keys and not self._is_fragmented(buckets)
-                merge = self._merge_few if few else self._merge_all
-                self._table.replace_partitions(merge(stored, changes))
-
-    def _is_fragmented(self, buckets: int) -> bool:
-        """Tell whether the small files that `_merge_few` adds have piled up."""
-        after_full_merge = buckets + shuffle_partitions(self._table.spark)
-        return len(self.read().inputFiles()) > _MAX_FILE_GROWTH * after_full_merge
-
-    def _merge_few(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """Copy the stored rows of other keys without a shuffle, and merge only the rest.
+        rows = delivery.dropna(subset=self._keys).withColumn(_SEGMENT, F.lit(""))
+        self._add(self._newest(rows), covering=[])
+        live = _live(self._segments())
+        if len(live) > 1 + self._max_deltas:
+            base_rows, delta_rows = (self._rows(part).count() for part in (live[:1], live[1:]))
+            self._compact(live if delta_rows >= _WORTH_A_NEW_BASE * base_rows else live[1:])
+
+    def compact(self) -> None:
+        """Merge all deltas into a new base."""
+        if len(live := _live(self._segments())) > 1:
+            self._compact(live)
+
+    def _compact(self, segments: list[_Segment]) -> None:
+        """Merge segments. Readers may still be at them, so only the next compaction drops them."""
+        stored = self._segments()
+        self._add(self._merged(segments, MAX_BROADCAST_KEYS), covering=segments)
+        self._table.drop_partitions(each.name for each in set(stored) - set(_live(stored)))
+
+    def _add(self, rows: DataFrame, covering: list[_Segment]) -> None:
+        number = max((each.last for each in self._segments()), default=0) + 1
+        segment = _Segment(number, covering[0].first if covering else number)
+        self._table.replace_partitions(rows.withColumn(_SEGMENT, F.lit(segment.name)))
+
+    def _merged(self, segments: list[_Segment], max_broadcast_keys: int) -> DataFrame:
+        """Pick the winners; while the later segments are small, the first isn't shuffled.
 
         A row whose fingerprint merely collides with a changed key's comes out unchanged as well.
         """
-        changed = F.broadcast(changes.select(F.xxhash64(self._key).alias("_changed")))
-        is_changed = F.xxhash64(self._key) == F.col("_changed")
-        merged = self._newest(stored.join(changed, is_changed, "left_semi").unionByName(changes))
-        others = stored.join(changed, is_changed, "left_anti")
-        return others.unionByName(merged.hint("rebalance", _BUCKET))
+        oldest, later = self._rows(segments[:1]), self._rows(segments[1:])
+        if len(segments) < 2:
+            return oldest.drop(_SEGMENT)
+        if later.count() > max_broadcast_keys:
+            return self._newest(oldest.union(later))
+        changed = F.broadcast(later.select(F.xxhash64(*self._keys).alias("_changed")))
+        is_changed = F.xxhash64(*self._keys) == F.col("_changed")
+        merged = self._newest(oldest.join(changed, is_changed, "left_semi").union(later))
+        return oldest.join(changed, is_changed, "left_anti").drop(_SEGMENT).union(merged)
 
-    def _merge_all(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """Pair the rows of each key and lay the buckets out for writing, in one shuffle."""
-        return self._newest(stored.unionByName(changes).repartitionByRange(_BUCKET, self._key))
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return newest_per_key(rows, self._keys, [*self._newest_by, _SEGMENT]).drop(_SEGMENT)
 
-    def _with_bucket(self, delivery: DataFrame, buckets: int) -> DataFrame:
-        number = F.pmod(F.xxhash64(self._key), F.lit(buckets))
-        bucket = F.concat(number.cast("string"), F.lit(f"-of-{buckets}"))
-        return delivery.where(F.col(self._key).isNotNull()).withColumn(_BUCKET, bucket)
+    def _rows(self, segments: list[_Segment]) -> DataFrame:
+        return self._table.read().where(F.col(_SEGMENT).isin([each.name for each in segments]))
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return newest_per_key(rows, [_BUCKET, self._key], self._newest_by)
+    def _segments(self) -> list[_Segment]:
+        names = (partition.partition("=")[2] for partition in self._table.partitions())
+        return sorted(_Segment(*map(int, name.split("-from-"))) for name in names)
+
+
+def _live(segments: list[_Segment]) -> list[_Segment]:
+    """Keep, oldest first, the segments that no later one covers."""
+    live = []
+    for segment in reversed(segments):
+        if not live or segment.last < live[0].first:
+            live.insert(0, segment)
+    return live

@@ -1,5 +1,6 @@
 """Catalog tables with a declared schema, written by column name."""
 
+import json
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -17,9 +18,9 @@ from dayloom.workspace import materialize
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table in the session's catalog.
+    """A table in the session's catalog, stored as Parquet unless `file_format` names another.
 
-    Every write checks the names and types of the columns first. Parquet tables don't enforce
+    Every write checks the names and types of the columns first. File tables don't enforce
     NOT NULL, so every write also fails, before it commits, on a null in a required column.
 
     Without a metastore Spark forgets its tables on exit but keeps their folders. Such a table is
@@ -30,6 +31,16 @@ class Table:
     name: str
     schema: StructType
     partitioned_by: tuple[str, ...] = ()
+    file_format: str = "parquet"
+
+    @classmethod
+    def find(cls, spark: SparkSession, name: str) -> "Table | None":
+        """Describe a table as the catalog knows it, or return None if it doesn't."""
+        if not spark.catalog.tableExists(name):
+            return None
+        about = json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+        partitions = tuple(about.get("partition_columns", ()))
+        return cls(spark, name, spark.table(name).schema, partitions, about["provider"])
 
     def exists(self) -> bool:
         """Tell whether the table exists."""
@@ -104,6 +115,11 @@ class Table:
                     rows=self.spark.createDataFrame([], self.schema).drop(column),
                 )
 
+    def drop_partitions(self, values: Iterable[str]) -> None:
+        """Take partitions out of a table that is partitioned by one column."""
+        if specs := [f"PARTITION ({self._partition_list} = {string_literal(v)})" for v in values]:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(specs)}")
+
     def check(self, rows: DataFrame) -> None:
         """Raise `SchemaMismatch` unless `rows` has exactly the table's columns, in any order."""
         declared, delivered = _typed_names(self.schema), _typed_names(rows.schema)
@@ -121,7 +137,7 @@ class Table:
         partitions = f"PARTITIONED BY ({self._partition_list})" if self.partitioned_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) "
-            f"USING parquet {partitions} {location}"
+            f"USING {self.file_format} {partitions} {location}"
         )
 
     def _folder_without_metastore(self) -> str | None:
@@ -144,10 +160,13 @@ class Table:
         partitions = list(self.partitioned_by) or None
         folder = self._folder_without_metastore()
         options = {"path": folder} if folder else {}
-        rows.write.saveAsTable(self.name, "parquet", mode, partitions, **options)
+        rows.write.saveAsTable(self.name, self.file_format, mode, partitions, **options)
 
     def _insert(self, statement: str, rows: DataFrame) -> None:
         rows.sparkSession.sql(f"{statement} BY NAME TABLE {{rows}}", rows=self._guarded(rows))
+        if rows.sparkSession is not self.spark:
+            # A stream's batches have a session of their own, whose writes this one wouldn't see.
+            self.spark.catalog.refreshTable(self.name)
 
 
 def _typed_names(schema: StructType) -> set[str]:

@@ -15,12 +15,28 @@ from dayloom.functions.values import parse_value
 from dayloom.operators.columns import explode_numbered
 from dayloom.operators.reuse import with_computed
 from dayloom.sources.files import open_store
-from dayloom.sources.parts import PART_COLUMNS, as_parts, cut_records
+from dayloom.sources.parts import PART_COLUMNS, as_parts, cut_decodable_records, cut_records
 
 
-def read_csv_files(spark: SparkSession, location: str, charset: str = UTF_8) -> DataFrame:
+def read_csv_files(
+    spark: SparkSession, location: str, charset: str = UTF_8, where: str = "true"
+) -> DataFrame:
     """Read a CSV file, a folder or a packed table of them; see `parse_files` for the result."""
-    return parse_files(open_store(spark, location).read(cut_records(charset)), charset)
+    return parse_files(open_store(spark, location).read(cut_records(charset), where), charset)
+
+
+def read_raw_records(spark: SparkSession, location: str, charset: str = UTF_8) -> DataFrame:
+    """Return file_path, record_no from 1 and the unchecked `record`, headers included.
+
+    A file that doesn't decode gives one row that is marked `undecodable` and has no record.
+    """
+    files = as_parts(open_store(spark, location).read(cut_decodable_records(charset)))
+    files, text = with_computed(files, text=decode(F.col("content"), charset)), F.col("text")
+    unmarked = F.when(F.col("part_no") == 0, drop_byte_order_mark(text)).otherwise(text)
+    files = files.withColumn("undecodable", text.isNull() | F.col("known_fault").isNotNull())
+    records = F.when(~F.col("undecodable"), csv.split_records(unmarked)).otherwise(F.lit([None]))
+    rows = explode_numbered(files, records, "record_no", "record", F.col("rows_before"))
+    return rows.select("file_path", "undecodable", "record_no", "record")
 
 
 def fetch_csv_files(wanted: DataFrame, location: str, charset: str = UTF_8) -> DataFrame:
@@ -83,9 +99,8 @@ def typed_records(parsed: DataFrame, schema: StructType) -> DataFrame:
     Where a name repeats, the first counts. Absent columns and empty, missing or invalid values
     are null; columns that the schema lacks are dropped.
     """
-    places = F.transform(
-        F.lit(schema.names), lambda name: (F.array_position("header", name) - 1).cast("int")
-    )
+    names = F.lit(schema.names).cast("array<string>")
+    places = F.transform(names, lambda name: (F.array_position("header", name) - 1).cast("int"))
     rows = _raw_records(parsed.withColumn("places", places))
     rows = with_computed(rows, fields=csv.split_fields(F.col("record")))
     columns = [

@@ -8,22 +8,23 @@ way to keep billions of small files, which no listing could handle. Given a cutt
 from abc import ABC, abstractmethod
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayloom.functions.dates import from_micros
+from dayloom.errors import NoInputFiles
 from dayloom.functions.paths import decode_path, encode_path
 from dayloom.operators.groups import spread
 from dayloom.sinks.files import write_files
+from dayloom.sources.listing import list_folder
 from dayloom.sources.parts import Cutter, as_parts
-from dayloom.sources.ranges import locate_files, read_ranges
-from dayloom.sources.sizing import Sizing, measure
-from dayloom.sources.storage import is_file, qualified
-from dayloom.sources.tables import file_stream, stream_parquet, use_all_cores
+from dayloom.sources.ranges import locate_files, read_ranges, read_whole
+from dayloom.sources.sizing import is_large, max_whole_bytes, measure, part_bytes
+from dayloom.sources.storage import exists, is_file, qualified
+from dayloom.sources.tables import few_row_groups, file_stream, stream_parquet
 from dayloom.workspace import Workspace, materialize
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_PLACE_COLUMNS = ("stored_as", "size_bytes", "start", "end")
+_LISTED = ("file_path", "modified_at", "size_bytes")
 
 
 class FileStore(ABC):
@@ -38,8 +39,8 @@ class FileStore(ABC):
         """Return file_path, modified_at and size_bytes of every file."""
 
     @abstractmethod
-    def read(self, cut: Cutter | None = None) -> DataFrame:
-        """Return file_path, modified_at and content of every file."""
+    def read(self, cut: Cutter | None = None, where: Column | str = "true") -> DataFrame:
+        """Return file_path, modified_at and content of the files, if path and time fit `where`."""
 
     @abstractmethod
     def fetch(self, wanted: DataFrame, cut: Cutter | None = None) -> DataFrame:
@@ -61,73 +62,80 @@ def open_store(spark: SparkSession, location: str) -> FileStore:
 
 
 class PackedFiles(FileStore):
-    """Files kept as the rows of a Parquet table, no path twice. `fetch` scans the table."""
+    """Files kept as the rows of a Parquet table, no path twice. A call scans contents only once.
+
+    Large rows are found by the `size_bytes` that `pack_files` stores. A table without sizes is
+    searched for them only if it is so small that one row could keep all other cores waiting.
+    """
 
     def listing(self) -> DataFrame:
-        return _with_size(self._files).drop("content")
+        return _with_size(self._files).select(*_LISTED)
 
-    def read(self, cut: Cutter | None = None) -> DataFrame:
-        files = use_all_cores(self._files, "file_path")
-        return self._cut_large(files, measure(self.listing()), cut) if cut else files
+    def read(self, cut: Cutter | None = None, where: Column | str = "true") -> DataFrame:
+        return self._cut_large(self._using_all_cores(self._files.where(where)), cut)
 
     def fetch(self, wanted: DataFrame, cut: Cutter | None = None) -> DataFrame:
+        bounds = wanted.agg(F.min("file_path"), F.max("file_path")).first()
+        stored = self._files.where(F.col("file_path").between(*map(F.lit, bounds)))
         # An outer join could not broadcast `wanted`, however small, and would always shuffle the
         # contents. Split in two, only the list of paths has to be shuffled.
-        missing = wanted.join(self._files.select("file_path"), "file_path", "left_anti")
-        files = wanted.join(self.read(), "file_path").unionByName(missing, allowMissingColumns=True)
-        return self._cut_large(files, measure(self.listing()), cut) if cut else files
+        missing = wanted.join(stored.select("file_path"), "file_path", "left_anti")
+        found = self._cut_large(self._using_all_cores(wanted.join(stored, "file_path")), cut)
+        return _together(found, missing) if cut else found.unionByName(missing, True)
 
     def watch(self) -> DataFrame:
         return stream_parquet(self.spark, self.location, spread_by=["file_path"])
 
     def read_batch(self, batch: DataFrame, cut: Cutter | None = None) -> DataFrame:
-        return self._cut_large(batch, measure(_with_size(batch)), cut) if cut else batch
+        return self._cut_large(batch, cut)
 
     @cached_property
     def _files(self) -> DataFrame:
         return self.spark.read.parquet(self.location)
 
-    def _cut_large(self, files: DataFrame, sizing: Sizing, cut: Cutter) -> DataFrame:
+    @cached_property
+    def _few_row_groups(self) -> list[int]:
+        return few_row_groups(self._files)
+
+    def _using_all_cores(self, files: DataFrame) -> DataFrame:
+        return spread(files, "file_path") if self._few_row_groups else files
+
+    def _cut_large(self, files: DataFrame, cut: Cutter | None) -> DataFrame:
         """Unpack the large files into the shared folder, where they can be read in ranges."""
-        if not sizing.any_large:
-            return files
-        is_large, folder = sizing.is_large(F.octet_length("content")), Workspace(self.spark).root
-        write_files(files.where(is_large), folder)
-        large = _with_size(files.where(is_large)).drop("content")
-        unpacked = materialize(large.withColumn("stored_as", encode_path(F.col("file_path"))))
-        return _with_parts(files.where(~is_large), unpacked, folder, sizing, cut)
+        may_hold_up = max(self._few_row_groups, default=0) > max_whole_bytes(self.spark)
+        if cut and may_hold_up and "size_bytes" not in files.columns:
+            files = materialize(_with_size(files))
+        if not (cut and "size_bytes" in files.columns and (sizing := measure(files)).any_large):
+            return files.drop("size_bytes")
+        large, folder = files.where(is_large(self.spark)), Workspace(self.spark).root
+        write_files(large, folder)
+        unpacked = large.drop("content").withColumn("stored_as", encode_path(F.col("file_path")))
+        whole = files.where(~is_large(self.spark)).drop("size_bytes")
+        return _together(whole, _parts(materialize(unpacked), folder, sizing.tasks, cut))
 
 
 class LooseFiles(FileStore):
-    """The files at any depth under a folder; file_path is relative to it.
+    """All files at any depth under a folder; file_path is relative to it.
 
-    As everywhere in Spark, listings pass over files of zero bytes and over names that start
-    with "_" or ".". `fetch` finds those too, and its cost doesn't grow with the folder.
+    Tasks list the folder, the paths are dealt out, and each file is opened by the task that works
+    on it. `fetch` lists nothing. `watch` is Spark's file stream, which doesn't see empty files or
+    names that start with "_" or ".".
     """
 
     def listing(self) -> DataFrame:
-        return self._named(self._scan).select("file_path", "modified_at", "size_bytes")
-
-    def read(self, cut: Cutter | None = None) -> DataFrame:
-        sizes = self._scan.select(F.col("length").alias("size_bytes"))
-        sizing = measure(sizes.coalesce(self.spark.sparkContext.defaultParallelism))
-        # Spark gives a task some thirty files however tiny they are, and each would write its own
-        # output. Merged tasks get the files in order of size, which a shuffle then evens out.
-        merge = sizing.mostly_tiny
-        files = self._named(self._scan.coalesce(sizing.tasks) if merge else self._scan)
-        whole = self._uncut(files, sizing, cut)
-        whole = whole.repartition(sizing.tasks, "file_path") if merge else whole
-        return self._add_cut(whole, files, sizing, cut)
+        return self._listed.select(*_LISTED)
+
+    def read(self, cut: Cutter | None = None, where: Column | str = "true") -> DataFrame:
+        return self._open(self._listed.where(where), cut)
 
     def fetch(self, wanted: DataFrame, cut: Cutter | None = None) -> DataFrame:
-        files = locate_files(spread(wanted, "file_path"), self._folder)
-        sizing = measure(files)
-        ranges = self._uncut(files, sizing, cut).selectExpr("*", "0L AS start", "size_bytes AS end")
-        return self._add_cut(read_ranges(ranges, self._folder, sizing.tasks), files, sizing, cut)
+        return self._open(materialize(locate_files(spread(wanted, "file_path"), self._folder)), cut)
 
     def watch(self) -> DataFrame:
         reader = file_stream(self.spark).format("binaryFile").schema(_BINARY_FILE)
-        return self._named(reader.load(self.location, recursiveFileLookup=True)).select("file_path")
+        uri = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+        file_path = decode_path(F.substr(uri, F.lit(len(self._folder) + 2))).alias("file_path")
+        return reader.load(self.location, recursiveFileLookup=True).select(file_path)
 
     def read_batch(self, batch: DataFrame, cut: Cutter | None = None) -> DataFrame:
         return self.fetch(batch, cut)
@@ -138,43 +146,36 @@ class LooseFiles(FileStore):
         return self.location.rpartition("/")[0] if single else self.location
 
     @cached_property
-    def _scan(self) -> DataFrame:
-        return self.spark.read.format("binaryFile").load(self.location, recursiveFileLookup=True)
-
-    def _named(self, scan: DataFrame) -> DataFrame:
-        """Describe files by their metadata, so that a filter on it skips them unopened."""
-        uri = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
-        return scan.select(
-            F.substr(uri, F.lit(len(self._folder) + 2)).alias("stored_as"),
-            F.col("_metadata.file_size").alias("size_bytes"),
-            from_micros(F.unix_micros("_metadata.file_modification_time")).alias("modified_at"),
-            "content",
-        ).select(decode_path(F.col("stored_as")).alias("file_path"), "*")
-
-    def _uncut(self, files: DataFrame, sizing: Sizing, cut: Cutter | None) -> DataFrame:
-        if cut is None or not sizing.any_large:
-            return files
-        return files.where(~sizing.is_large(F.col("size_bytes")))
-
-    def _add_cut(
-        self, whole: DataFrame, files: DataFrame, sizing: Sizing, cut: Cutter | None
-    ) -> DataFrame:
+    def _listed(self) -> DataFrame:
+        if not exists(self.spark, self.location):
+            raise NoInputFiles(f"{self.location} does not exist")
+        if self._folder != self.location:
+            name = decode_path(F.lit(self.location.rpartition("/")[2])).alias("file_path")
+            return locate_files(self.spark.range(0, 1, 1, 1).select(name), self._folder)
+        file_path = decode_path(F.col("stored_as")).alias("file_path")
+        return list_folder(self.spark, self.location).select(file_path, "*")
+
+    def _open(self, files: DataFrame, cut: Cutter | None) -> DataFrame:
+        sizing, large = measure(files), is_large(self.spark).eqNullSafe(True)
         if cut is None or not sizing.any_large:
-            return whole.drop(*_PLACE_COLUMNS)
-        large = files.where(sizing.is_large(F.col("size_bytes"))).drop("content")
-        return _with_parts(whole, large, self._folder, sizing, cut)
+            return read_whole(files, self._folder, sizing.tasks)
+        whole = read_whole(files.where(~large), self._folder, sizing.tasks)
+        return _together(whole, _parts(files.where(large), self._folder, sizing.tasks, cut))
 
 
 def _with_size(files: DataFrame) -> DataFrame:
-    return files.selectExpr("*", "bigint(octet_length(content)) AS size_bytes")
-
-
-def _with_parts(
-    whole: DataFrame, large: DataFrame, folder: str, sizing: Sizing, cut: Cutter
-) -> DataFrame:
-    """Return the whole files together with the parts of the large ones, which lie in `folder`."""
-    starts = f"explode(sequence(0L, size_bytes - 1, {sizing.part_bytes})) AS start"
-    ranges = large.selectExpr("*", starts).withColumn("end", F.col("start") + sizing.part_bytes)
-    parts = cut(ranges, lambda some: read_ranges(some, folder, sizing.tasks))
-    together = as_parts(whole).unionByName(as_parts(parts), allowMissingColumns=True)
-    return together.drop(*_PLACE_COLUMNS)
+    size = F.octet_length("content").cast("bigint")
+    return files if "size_bytes" in files.columns else files.withColumn("size_bytes", size)
+
+
+def _parts(large: DataFrame, folder: str, tasks: int, cut: Cutter) -> DataFrame:
+    """Return the parts of large files that lie in `folder`."""
+    step = part_bytes(large.sparkSession)
+    starts = f"explode(sequence(0L, size_bytes - 1, {step})) AS start"
+    ranges = large.selectExpr("*", starts).withColumn("end", F.col("start") + step)
+    parts = cut(ranges, lambda some: read_ranges(some, folder, tasks))
+    return parts.drop("stored_as", "size_bytes", "start", "end")
+
+
+def _together(files: DataFrame, others: DataFrame) -> DataFrame:
+    return as_parts(files).unionByName(as_parts(others), allowMissingColumns=True)

@@ -1,7 +1,7 @@
 """Cutting a large file into parts that separate tasks can parse.
 
-A part is a row like that of a whole file, with `part_no` from 0 and `rows_before`, the number
-of lines or records in earlier parts. A whole file is its own part 0.
+A part is a row like that of a whole file, with `part_no` from 0, `is_last` and `rows_before`, the
+number of lines or records in earlier parts. A whole file is its own part 0.
 
 A cutter gets a file's byte ranges (`start`, `end`) and a function that reads ranges. That adds
 as `content` the lines that begin in a range, and moves `start` to where the first of them does.
@@ -25,11 +25,11 @@ Cutter = Callable[[DataFrame, RangeReader], DataFrame]
 # The columns of a part, with their values for a whole file.
 PART_COLUMNS = {
     "part_no": "0",
+    "is_last": "true",
     "rows_before": "0L",
     "lines_before": "0L",
     "known_fault": "string(NULL)",
 }
-PART_KEY = ("file_path", "part_no", "rows_before")
 
 # One character per byte. Commas, quotes and line ends never occur inside a UTF-8 or Shift_JIS
 # character, so records can be found in this view, and its lengths are byte offsets.
@@ -59,6 +59,18 @@ def cut_raw_records(ranges: DataFrame, read: RangeReader) -> DataFrame:
     return _read_numbered(aligned, read, rows_before=records, lines_before=lines)
 
 
+def cut_decodable_records(charset: str) -> Cutter:
+    """Return a cutter like `cut_raw_records` that leaves of an undecodable file one empty part."""
+
+    def cut(ranges: DataFrame, read: RangeReader) -> DataFrame:
+        fault = F.nullif("known_fault", F.lit("open_quote"))
+        aligned = _align_with_records(ranges, read, charset).withColumn("known_fault", fault)
+        records = F.size(csv.split_records(_bytewise()))
+        return _read_numbered(_without_text_if_broken(aligned), read, rows_before=records)
+
+    return cut
+
+
 def cut_records(charset: str) -> Cutter:
     """Return a cutter that makes each part a CSV file of its own, header included.
 
@@ -81,7 +93,7 @@ def _read_numbered(ranges: DataFrame, read: RangeReader, **counts: Column) -> Da
     in_order = _in_file_order(ranges)
     counted = read(ranges).withColumns(counts).drop("content")
     earlier = {name: F.sum(name).over(in_order) - F.col(name) for name in counts}
-    return read(counted.withColumns({**earlier, "part_no": F.row_number().over(in_order) - 1}))
+    return read(counted.withColumns(earlier | _places(in_order)))
 
 
 def _align_with_records(ranges: DataFrame, read: RangeReader, charset: str) -> DataFrame:
@@ -142,7 +154,7 @@ def _number_records(aligned: DataFrame, read: RangeReader) -> DataFrame:
     judged = counted.withColumn("known_fault", F.coalesce("known_fault", fault))
     parts = _without_text_if_broken(judged).where("count > 0 OR known_fault IS NOT NULL")
     after_header = F.greatest(F.sum("count").over(in_order) - F.col("count") - 1, F.lit(0))
-    numbers = {"part_no": F.row_number().over(in_order) - 1, "rows_before": after_header}
+    numbers = {**_places(in_order), "rows_before": after_header}
     return parts.withColumns(numbers).drop("count", "widest")
 
 
@@ -159,6 +171,11 @@ def _bytewise() -> Column:
     return F.when(F.col("start") == 0, unmarked).otherwise(text)
 
 
+def _places(in_order: WindowSpec) -> dict[str, Column]:
+    is_last = F.lead("start").over(in_order).isNull()
+    return {"part_no": F.row_number().over(in_order) - 1, "is_last": is_last}
+
+
 def _in_file_order(ranges: DataFrame) -> WindowSpec:
     file = [identifier(name) for name in ranges.columns if name not in ("start", "end")]
     return Window.partitionBy(*file).orderBy("start")

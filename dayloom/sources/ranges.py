@@ -14,6 +14,8 @@ from dayloom.operators.reuse import with_computed
 from dayloom.schemas import BINARY, joined, optional
 from dayloom.sources.storage import open_folder
 
+_BATCH_BYTES = 2**22
+
 
 def locate_files(wanted: DataFrame, location: str) -> DataFrame:
     """Add stored_as, size_bytes and modified_at to rows with a file_path; null if it is missing."""
@@ -44,12 +46,15 @@ def read_ranges(ranges: DataFrame, location: str, tasks: int) -> DataFrame:
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = open_folder(location)
         for batch in batches:
-            place = batch.schema.get_field_index("start")
+            held, held_bytes = [], 0
             for index, row in enumerate(batch.select(["stored_as", "start", "end"]).to_pylist()):
                 start, content = _read_lines(folder, **row) if row["stored_as"] else (0, None)
                 if content or start == 0:
-                    moved = batch.slice(index, 1).set_column(place, "start", pa.array([start]))
-                    yield moved.append_column("content", pa.array([content], pa.binary()))
+                    held.append((index, start, content))
+                    held_bytes += len(content or b"")
+                if held and (held_bytes >= _BATCH_BYTES or index == len(batch) - 1):
+                    yield _with_contents(batch, *zip(*held))
+                    held, held_bytes = [], 0
 
     schema = joined(ranges.schema.toNullable(), optional(content=BINARY))
     # Ranges are tiny rows that stand for much work: adaptive execution must not merge them, and
@@ -57,6 +62,20 @@ def read_ranges(ranges: DataFrame, location: str, tasks: int) -> DataFrame:
     return ranges.repartition(tasks).mapInArrow(read_batches, schema)
 
 
+def read_whole(files: DataFrame, location: str, tasks: int) -> DataFrame:
+    """Replace the stored_as and size_bytes of files by their `content`."""
+    ranges = files.selectExpr("*", "0L AS start", "size_bytes AS end")
+    return read_ranges(ranges, location, tasks).drop("stored_as", "size_bytes", "start", "end")
+
+
+def _with_contents(
+    batch: pa.RecordBatch, indexes: tuple, starts: tuple, contents: tuple
+) -> pa.RecordBatch:
+    place = batch.schema.get_field_index("start")
+    moved = batch.take(pa.array(indexes)).set_column(place, "start", pa.array(starts))
+    return moved.append_column("content", pa.array(contents, pa.binary()))
+
+
 def _first_file(folder: FileSystem, names: tuple[str, ...]) -> tuple:
     """Describe the first of the names that is a file; one that could leave the folder is none."""
     for name in dict.fromkeys(names):

@@ -1,16 +1,17 @@
-"""Deciding from their sizes how many tasks read some files, and which of them are cut."""
+"""Deciding from their sizes how many tasks read some files, and which of them are cut.
+
+Whether and where a file is cut depends on its own bytes and two settings, never on the files
+beside it or on the cluster.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PART_BYTES_SETTING = "spark.dayloom.files.partBytes"
 MAX_WHOLE_BYTES_SETTING = "spark.dayloom.files.maxWholeBytes"
 
-# Parsing takes about ten times a file's size in memory.
-_DEFAULTS = {PART_BYTES_SETTING: 4 * 2**20, MAX_WHOLE_BYTES_SETTING: 32 * 2**20}
-
 # The bytes that one task should get, and how many of them opening a file is worth.
 _TASK_BYTES = 128 * 2**20
 _OPEN_COST_BYTES = 2**16
@@ -18,33 +19,32 @@ _OPEN_COST_BYTES = 2**16
 
 @dataclass(frozen=True)
 class Sizing:
-    """How to read some files: in `tasks` tasks, those over `whole_bytes` in `part_bytes` parts."""
+    """How many tasks some files are worth, and whether any of them is large."""
 
     tasks: int
-    part_bytes: int
-    whole_bytes: int
     any_large: bool
-    mostly_tiny: bool
 
-    def is_large(self, size: Column) -> Column:
-        """Tell whether a file of that size is to be cut; a missing one is not."""
-        return F.coalesce(size, F.lit(0)) > self.whole_bytes
 
+def part_bytes(spark: SparkSession) -> int:
+    """Return the size of the parts of a large file."""
+    return int(spark.conf.get(PART_BYTES_SETTING, str(4 * 2**20)))
 
-def measure(files: DataFrame) -> Sizing:
-    """Size up rows that have a `size_bytes`.
 
-    A file is large if it exceeds both a part and one core's share of all bytes, and in any
-    case if it would take too much memory whole. Parts shrink, down to an eighth of their set
-    size, until the largest file has one for every core.
-    """
+def max_whole_bytes(spark: SparkSession) -> int:
+    """Return the size above which a file is large; parsing takes ten times that in memory."""
+    return int(spark.conf.get(MAX_WHOLE_BYTES_SETTING, str(32 * 2**20)))
+
+
+def is_large(spark: SparkSession) -> Column:
+    """Tell from `size_bytes` whether a file is to be cut."""
+    return F.col("size_bytes") > max_whole_bytes(spark)
+
+
+def measure(files: DataFrame) -> Sizing:
+    """Size up rows that have a `size_bytes`."""
     spark = files.sparkSession
-    part, max_whole = (int(spark.conf.get(key, str(size))) for key, size in _DEFAULTS.items())
     measured = files.selectExpr("count(*)", "sum(size_bytes)", "max(size_bytes)").first()
     count, total, largest = (value or 0 for value in measured)
-    opening = count * _OPEN_COST_BYTES
+    tasks = (total + count * _OPEN_COST_BYTES) // _TASK_BYTES
     cores = spark.sparkContext.defaultParallelism
-    tasks = max(cores, (total + opening) // _TASK_BYTES)
-    whole = min(max(part, total // cores), max_whole)
-    part = min(part, max(largest // cores + 1, part // 8))
-    return Sizing(tasks, part, whole, any_large=largest > whole, mostly_tiny=total < opening)
+    return Sizing(max(tasks, cores), any_large=largest > max_whole_bytes(spark))

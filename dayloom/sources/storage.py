@@ -30,19 +30,24 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.globStatus(path) or ()]
 
 
+def count_entries(spark: SparkSession, location: str) -> int:
+    """Count what lies directly in a folder."""
+    filesystem, path = _hadoop_path(spark, location)
+    return len(filesystem.listStatus(path))
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Tell whether there is a file or folder at a location."""
+    filesystem, path = _hadoop_path(spark, location)
+    return filesystem.exists(path)
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Tell whether any path matches a glob pattern."""
     filesystem, path = _hadoop_path(spark, pattern)
     return bool(filesystem.globStatus(path))
 
 
-def folder_size(spark: SparkSession, location: str) -> tuple[int, int]:
-    """Return how many files lie under a folder, and how many bytes they hold."""
-    filesystem, path = _hadoop_path(spark, location)
-    summary = filesystem.getContentSummary(path)
-    return summary.getFileCount(), summary.getLength()
-
-
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, unless it exists."""
     filesystem, path = _hadoop_path(spark, location)

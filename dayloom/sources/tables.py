@@ -31,12 +31,16 @@ def read_parquet(spark: SparkSession, location: str, spread_by: Sequence[str] =
     so a table with too few of them is then spread over all cores. No other is shuffled.
     """
     table = spark.read.parquet(location)
-    return use_all_cores(table, *spread_by) if spread_by else table
+    return spread(table, *spread_by) if spread_by and few_row_groups(table) else table
 
 
-def use_all_cores(table: DataFrame, *keys: str) -> DataFrame:
-    """Spread a Parquet table by `keys` if it has too few row groups to give every core a task."""
-    return spread(table, *keys) if _leaves_cores_idle(table) else table
+def few_row_groups(table: DataFrame) -> list[int]:
+    """Return the bytes of a Parquet table's row groups if they leave cores idle, and else none."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if table.rdd.getNumPartitions() > 2 * cores or len(files := table.inputFiles()) >= cores:
+        return []
+    sizes = [size for file in files for size in _row_group_sizes(file)]
+    return sizes if len(sizes) < 2 * cores else []
 
 
 def stream_parquet(spark: SparkSession, location: str, spread_by: Sequence[str] = ()) -> DataFrame:
@@ -45,7 +49,7 @@ def stream_parquet(spark: SparkSession, location: str, spread_by: Sequence[str]
     # A stream's path must be a folder or a pattern; braces make a pattern of a single file.
     parent, slash, name = location.rstrip("/").rpartition("/")
     rows = file_stream(spark).schema(table.schema).parquet(f"{parent}{slash}{{{name}}}")
-    return spread(rows, *spread_by) if spread_by and _leaves_cores_idle(table) else rows
+    return spread(rows, *spread_by) if spread_by and few_row_groups(table) else rows
 
 
 def file_stream(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
@@ -64,18 +68,11 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping], schema: StructTyp
     return spark.createDataFrame(table, schema).coalesce(1)
 
 
-def _leaves_cores_idle(table: DataFrame) -> bool:
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if table.rdd.getNumPartitions() > 2 * cores:
-        return False
-    files = table.inputFiles()
-    return len(files) < cores and sum(map(_row_groups, files)) < 2 * cores
-
-
-def _row_groups(file_uri: str) -> int:
-    """Count a file's row groups; on storage that only Hadoop can reach, assume one."""
+def _row_group_sizes(file_uri: str) -> list[int]:
+    """Read sizes from a file's footer; on storage that only Hadoop can reach, assume one group."""
     folder, _, name = unquote(file_uri).rpartition("/")
     try:
-        return pq.read_metadata(name, filesystem=open_folder(folder)).num_row_groups
+        footer = pq.read_metadata(name, filesystem=open_folder(folder))
     except (OSError, pa.ArrowException):
-        return 1
+        return [0]
+    return [footer.row_group(index).total_byte_size for index in range(footer.num_row_groups)]

@@ -1,4 +1,4 @@
-"""Taking each announced CSV file once, as its notices arrive."""
+"""Taking announced CSV files as their notices arrive."""
 
 from collections.abc import Callable
 
@@ -7,18 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dayloom.jobs.file_report import FILE_REPORT, arrival_outcomes
+from dayloom.jobs.snapshots import Snapshots
+from dayloom.operators.groups import newest_per_key
 from dayloom.operators.reuse import cached
-from dayloom.plans.notices import INGEST
+from dayloom.plans.notices import INGEST, NOTICE_ORDER, SKIPPING_ROUTES
 from dayloom.schemas import joined
 from dayloom.sinks.tables import Table
 from dayloom.sources.csv_files import fetch_csv_files
-from dayloom.streaming.runtime import (
-    BATCH,
-    StreamOptions,
-    append_once,
-    distinct_stream,
-    start_batches,
-)
+from dayloom.streaming.runtime import BATCH, StreamOptions, append_once, start_batches
+from dayloom.workspace import materialize
 
 
 def arrival_log(spark: SparkSession, name: str) -> Table:
@@ -33,23 +30,54 @@ def consume_arrivals(
     charset: str,
     log_table: str,
     load: Callable[[DataFrame, str], None],
+    once_per_file: bool = True,
 ) -> StreamingQuery:
-    """Fetch and parse each batch's newly accepted files, and call `load(parsed, batch_name)`.
+    """Fetch and parse each batch's accepted files, and call `load(parsed, batch_name)`.
 
-    A path is taken at its first accepted notice and never again. The log gets every skipped,
-    missing, broken and loaded file. `load` must be safe to repeat for the same batch name.
+    A file comes with the columns of its newest arrival in the batch. The log, which belongs to
+    this stream alone, gets every skipped, missing, broken and loaded file. With `once_per_file` it
+    is also the stream's memory: a path that an earlier batch read isn't taken again, but one that
+    was missing is. `load` must be safe to repeat for the same batch name.
     """
     outcomes = arrival_log(arrivals.sparkSession, log_table).create_if_absent()
 
     def take_files(batch: DataFrame, batch_name: str) -> None:
+        batch = newest_per_key(batch, ["file_path", "route"], NOTICE_ORDER)
+        if once_per_file and outcomes.partitions():
+            batch = _unsettled(batch, outcomes.read().where(F.col("batch") != batch_name))
         with cached(batch):
             # Filling the cache gives the batch a measured size, so Spark broadcasts a small one.
-            wanted = batch.where(F.col("route") == INGEST).select("file_path")
+            wanted = batch.where(F.col("route") == INGEST)
             any_wanted = wanted.count() > 0
-            with cached(fetch_csv_files(wanted, store, charset)) as parsed:
-                if any_wanted:
-                    load(parsed, batch_name)
-                append_once(outcomes, arrival_outcomes(batch, parsed).hint("rebalance"), batch_name)
+            parsed = materialize(fetch_csv_files(wanted, store, charset))
+            if any_wanted:
+                load(parsed, batch_name)
+            append_once(outcomes, arrival_outcomes(batch, parsed).hint("rebalance"), batch_name)
 
-    first_notices = distinct_stream(arrivals.select("file_path", "route"))
-    return start_batches(first_notices, take_files, options)
+    return start_batches(arrivals, take_files, options)
+
+
+def keep_snapshots(
+    arrivals: DataFrame,
+    options: StreamOptions,
+    store: str,
+    charset: str,
+    log_table: str,
+    snapshots: Snapshots,
+) -> StreamingQuery:
+    """Offer every accepted arrival's file to the snapshot that its `output_path` names."""
+
+    def load(parsed: DataFrame, _: str) -> None:
+        snapshots.publish(parsed)
+
+    return consume_arrivals(arrivals, options, store, charset, log_table, load, once_per_file=False)
+
+
+def _unsettled(batch: DataFrame, log: DataFrame) -> DataFrame:
+    """Drop the arrivals whose file the log shows as read, or as skipped for the same reason."""
+    outcome, key = F.col("outcome"), ["file_path", "route"]
+    route = F.when(outcome.isin(SKIPPING_ROUTES), outcome).otherwise(INGEST)
+    settled = log.where(outcome != "missing").select("file_path", route.alias("route"))
+    # Narrowed to the batch's own paths first, the log is scanned but not shuffled.
+    batch = materialize(batch)
+    return batch.join(settled.join(batch, key, "left_semi"), key, "left_anti")

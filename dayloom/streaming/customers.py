@@ -1,21 +1,25 @@
 """Streams over the Shift_JIS customer files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dayloom.functions.charsets import SHIFT_JIS
-from dayloom.jobs.snapshots import publish_latest_customers
-from dayloom.operators.reuse import cached
+from dayloom.functions.paths import object_path
+from dayloom.jobs.snapshots import SNAPSHOT_NAME, Snapshots
 from dayloom.plans.customers import customer_records, customer_schema, indexed_first_columns
 from dayloom.plans.notices import customer_arrivals
 from dayloom.schemas import CUSTOMER_COLUMN_NAMES, RECORD_ORIGIN, TIMESTAMP, joined, required
-from dayloom.sinks.files import write_csv_files
+from dayloom.sinks.csv_folder import CsvFolder
 from dayloom.sinks.keyed_table import KeyedTable
 from dayloom.sources.csv_files import file_outcomes, parse_files
 from dayloom.sources.files import open_store
 from dayloom.sources.parts import cut_records
-from dayloom.streaming.arrivals import arrival_log, consume_arrivals
+from dayloom.streaming.arrivals import arrival_log, consume_arrivals, keep_snapshots
 from dayloom.streaming.runtime import StreamOptions, append_once, start_batches
+from dayloom.workspace import materialize
 
 
 def extract_first_columns(
@@ -33,9 +37,10 @@ def extract_first_columns(
     The output keeps the path of its source. Only a notice's first entry counts, unless
     `every_entry` is set.
     """
+    output = CsvFolder(notices.sparkSession, output_folder)
 
     def load(parsed: DataFrame, _: str) -> None:
-        write_csv_files(indexed_first_columns(parsed, columns), output_folder)
+        output.write(indexed_first_columns(parsed, columns))
 
     arrivals = customer_arrivals(notices, every_entry)
     return consume_arrivals(arrivals, options, store, charset, log_table, load)
@@ -50,12 +55,15 @@ def keep_latest_customers(
     columns: int = 3,
     charset: str = SHIFT_JIS,
 ) -> StreamingQuery:
-    """Overwrite one fixed file with the first columns of each newer sound customer file."""
-
-    def publish(batch: DataFrame, _: str) -> None:
-        publish_latest_customers(batch, store, output_folder, history_table, columns, charset)
+    """Overwrite `<bucket>/latest.csv` with the first columns of the bucket's newest sound file.
 
-    return start_batches(notices, publish, options)
+    What became of each announced file goes to `<history_table>_log`.
+    """
+    rewrite = partial(indexed_first_columns, columns=columns)
+    snapshots = Snapshots(notices.sparkSession, output_folder, history_table, rewrite)
+    output_path = object_path(F.col("bucket"), F.lit(SNAPSHOT_NAME))
+    arrivals = customer_arrivals(notices).withColumn("output_path", output_path)
+    return keep_snapshots(arrivals, options, store, charset, f"{history_table}_log", snapshots)
 
 
 def current_customers(spark: SparkSession, name: str) -> KeyedTable:
@@ -65,7 +73,8 @@ def current_customers(spark: SparkSession, name: str) -> KeyedTable:
     """
     columns = customer_schema(CUSTOMER_COLUMN_NAMES)
     schema = joined(columns, RECORD_ORIGIN, required(modified_at=TIMESTAMP))
-    return KeyedTable(spark, name, schema, "customer_id", ["modified_at", "file_path", "record_no"])
+    newest_by = ["modified_at", "file_path", "record_no"]
+    return KeyedTable(spark, name, schema, ["customer_id"], newest_by)
 
 
 def upsert_customers(
@@ -85,8 +94,8 @@ def upsert_customers(
     outcomes = arrival_log(spark, log_table).create_if_absent()
 
     def merge(batch: DataFrame, batch_name: str) -> None:
-        with cached(parse_files(files.read_batch(batch, cut_records(charset)), charset)) as parsed:
-            customers.upsert(customer_records(parsed, CUSTOMER_COLUMN_NAMES))
-            append_once(outcomes, file_outcomes(parsed).hint("rebalance"), batch_name)
+        parsed = materialize(parse_files(files.read_batch(batch, cut_records(charset)), charset))
+        customers.upsert(customer_records(parsed, CUSTOMER_COLUMN_NAMES))
+        append_once(outcomes, file_outcomes(parsed).hint("rebalance"), batch_name)
 
     return start_batches(files.watch(), merge, options)

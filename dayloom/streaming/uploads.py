@@ -3,11 +3,15 @@
 `store` is the folder, or packed table, that holds the files under `bucket/name`.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dayloom.functions.charsets import UTF_8
-from dayloom.jobs.snapshots import publish_latest_upload
+from dayloom.jobs.snapshots import SNAPSHOT_NAME, Snapshots
+from dayloom.operators.groups import newest_per_key
 from dayloom.plans.notices import route_uploads
 from dayloom.plans.uploads import (
     DEFAULT_TAG,
@@ -17,17 +21,18 @@ from dayloom.plans.uploads import (
     tagged_requests,
 )
 from dayloom.schemas import joined
-from dayloom.sinks.files import write_csv_files
+from dayloom.sinks.csv_folder import CsvFolder
 from dayloom.sinks.tables import Table
-from dayloom.streaming.arrivals import consume_arrivals
+from dayloom.sources.csv_files import sound_files
+from dayloom.streaming.arrivals import consume_arrivals, keep_snapshots
 from dayloom.streaming.runtime import (
     BATCH,
     StreamOptions,
     append_once,
     distinct_stream,
     start_appending,
-    start_batches,
 )
+from dayloom.workspace import materialize
 
 
 def queue_notices(
@@ -49,29 +54,59 @@ def tag_to_csv(
     tag: Tag = DEFAULT_TAG,
 ) -> StreamingQuery:
     """Write each accepted upload, with the tag column, under its own path in the output folder."""
+    output = CsvFolder(notices.sparkSession, output_folder)
 
     def load(parsed: DataFrame, _: str) -> None:
-        write_csv_files(tag_files(parsed, tag), output_folder)
+        output.write(tag_files(parsed, tag))
 
     arrivals = route_uploads(notices, watched_folder)
     return consume_arrivals(arrivals, options, store, UTF_8, log_table, load)
 
 
-def keep_latest_upload(
+def replace_on_reupload(
     notices: DataFrame,
     options: StreamOptions,
     store: str,
     watched_folder: str,
     output_folder: str,
-    history_table: str,
+    log_table: str,
     tag: Tag = DEFAULT_TAG,
+    object_path: str = "file_path",
 ) -> StreamingQuery:
-    """Overwrite one fixed file with each newer sound upload as its notice arrives."""
+    """Handle every notice, so that each newer sound version of an upload replaces its output.
+
+    Where a store keeps the versions of an object under separate names, `object_path` is the SQL
+    expression that gives the object for a file_path. The latest modified_at wins, then the greater
+    path. A missing, broken or older version changes nothing.
+    """
+    output, version = CsvFolder(notices.sparkSession, output_folder), ["modified_at", "file_path"]
+
+    def load(parsed: DataFrame, _: str) -> None:
+        sound = sound_files(parsed)
+        offered = sound.select(F.expr(object_path).alias("object_path"), *version)
+        standing = output.parts().select(offered.columns).join(offered, "object_path", "left_semi")
+        winners = materialize(newest_per_key(offered.union(standing), ["object_path"], version))
+        output.write(tag_files(sound.join(winners, version, "left_semi"), tag), F.expr(object_path))
+
+    arrivals = route_uploads(notices, watched_folder)
+    return consume_arrivals(arrivals, options, store, UTF_8, log_table, load, once_per_file=False)
 
-    def publish(batch: DataFrame, _: str) -> None:
-        publish_latest_upload(batch, store, watched_folder, output_folder, history_table, tag)
 
-    return start_batches(notices, publish, options)
+def keep_latest_upload(
+    notices: DataFrame,
+    options: StreamOptions,
+    store: str,
+    watched_folder: str,
+    output_folder: str,
+    history_table: str,
+    tag: Tag = DEFAULT_TAG,
+) -> StreamingQuery:
+    """Overwrite `latest.csv` with each newer sound upload; outcomes go to `<history_table>_log`."""
+    rewrite = partial(tag_files, tag=tag)
+    snapshots = Snapshots(notices.sparkSession, output_folder, history_table, rewrite)
+    routed = route_uploads(notices, watched_folder)
+    arrivals = routed.withColumn("output_path", F.lit(SNAPSHOT_NAME))
+    return keep_snapshots(arrivals, options, store, UTF_8, f"{history_table}_log", snapshots)
 
 
 def appended_requests(spark: SparkSession, name: str, tag: Tag = DEFAULT_TAG) -> Table:

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from dayloom.errors import JobError
 from dayloom.functions.names import string_literal
@@ -52,12 +54,21 @@ class Workspace:
         return self.name
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, compression: str | None = None, by: Sequence[str] = ()
+) -> DataFrame:
     """Write `rows` to the shared folder and return them as read from there.
 
     This cuts the lineage and pins the rows, also when executors are lost. Unlike a checkpoint,
     the copy is columnar and has a known size, so later steps prune columns and plan joins well.
+    Rows are stored apart `by` some columns, so that readers of different values share no file.
     """
     path = Workspace(rows.sparkSession).path("rows")
-    rows.write.parquet(path, compression=compression)
+    rows.write.parquet(path, partitionBy=list(by) or None, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counting(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+    """Do as `materialize`, and count on the way all rows or those that meet a condition."""
+    seen, count = Observation(), F.count("*") if where is None else F.count_if(where)
+    return materialize(rows.observe(seen, count.alias("rows"))), seen.get["rows"]

@@ -171,6 +171,42 @@ def upload_latest_snapshot(data_dir):
     return list(tagged(winner["path"], files[winner["path"]])) if winner else []
 
 
+stream_upload_snapshot = upload_latest_snapshot
+
+
+def stream_reupload_replace(data_dir):
+    times = {row["file_path"]: row["modified_at"] for row in table(data_dir, "upload_files")}
+    sound = {path: text for path, text in accepted_uploads(data_dir).items() if not parse(text)[0]}
+    winners = {}
+    for path in sorted(sound, key=lambda path: (times[path], path)):
+        folder, _, name = path.rpartition("/")
+        winners[folder + "/" + "".join(re.findall("[0-9]", name)[:-1])] = path
+    return [
+        {"object_path": name, **row}
+        for name, path in winners.items()
+        for row in tagged(path, sound[path])
+    ]
+
+
+def upload_any_schema_job(data_dir):
+    columns, cells, kinds = defaultdict(list), [], ("bigint", "double", "boolean", "string")
+    for path, content in accepted_uploads(data_dir).items():
+        _, header, rows = parse(content)
+        for number, row in enumerate(rows, 1):
+            values = {"tag": "ingested"}
+            for name, value in zip(header, padded(row, len(header)), strict=True):
+                values.setdefault(name.encode().lower().decode(), value)
+            for name, value in values.items():
+                columns[name] += [(path, number, value)] if value else []
+    for name, filled in columns.items():
+        kind = next(k for k in kinds if all(value_of(cell[2], k) is not None for cell in filled))
+        empty = {f"{k}_value": None for k in kinds} | {"column_name": name, "column_type": kind}
+        for path, number, value in filled:
+            own = {"file_path": path, "record_no": number, f"{kind}_value": value_of(value, kind)}
+            cells.append(empty | own)
+    return cells
+
+
 def upload_outcome_report(data_dir):
     files, report = contents(data_dir, "upload_files"), []
     notices = Counter((n["notice_id"], n["path"], n["skip"]) for n in routed_notices(data_dir))
@@ -270,12 +306,12 @@ def upload_value_losses(data_dir):
 
 
 def first_entries(data_dir):
-    """Yield time, id and path of every customer notice whose first entry names a file."""
+    """Yield time, id, bucket and path of every customer notice whose first entry names a file."""
     for notice in table(data_dir, "customer_notices"):
         s3 = ((notice["records"] or [None])[0] or {}).get("s3") or {}
         bucket, key = (s3.get("bucket") or {}).get("name"), (s3.get("object") or {}).get("key")
         if bucket is not None and key is not None:
-            yield notice["notified_at"], notice["notice_id"], f"{bucket}/{key}"
+            yield notice["notified_at"], notice["notice_id"], bucket, f"{bucket}/{key}"
 
 
 def first_columns(path, content):
@@ -287,18 +323,24 @@ def first_columns(path, content):
 
 def customer_first_columns_job(data_dir):
     files = contents(data_dir, "customer_files")
-    paths = {path for _, _, path in first_entries(data_dir)}
+    paths = {path for *_, path in first_entries(data_dir)}
     return [row for path in paths for row in first_columns(path, files.get(path))]
 
 
 def customer_latest_snapshot(data_dir):
     files = contents(data_dir, "customer_files")
-    for _, _, path in sorted(first_entries(data_dir), reverse=True):
+    for *_, path in sorted(first_entries(data_dir), reverse=True):
         if not parse(files.get(path), "shift_jis")[0]:
             return list(first_columns(path, files[path]))
     return []
 
 
+def stream_customer_snapshot(data_dir):
+    files, entries = contents(data_dir, "customer_files"), sorted(first_entries(data_dir))
+    winners = {b: path for *_, b, path in entries if not parse(files.get(path), "shift_jis")[0]}
+    return [{"bucket": b, **row} for b, p in winners.items() for row in first_columns(p, files[p])]
+
+
 def customer_master_replace_job(data_dir):
     types = {old: "int" if new == "age" else "string" for old, new in CUSTOMER_COLUMN_NAMES.items()}
     return [
@@ -316,12 +358,32 @@ def stream_customer_upsert(data_dir):
     return list({row["customer_id"]: row for row in records if row["customer_id"]}.values())
 
 
+def customer_history_job(data_dir):
+    times = {row["file_path"]: row["modified_at"] for row in table(data_dir, "customer_files")}
+    states, versions = {}, defaultdict(list)
+    for row in sorted(customer_master_replace_job(data_dir), key=lambda row: row["file_path"]):
+        if row["customer_id"]:
+            state = {name: row[name] for name in CUSTOMER_COLUMN_NAMES.values()}
+            states[row["customer_id"], times[row["file_path"]]] = state
+    for (customer, time), state in sorted(states.items()):
+        if not versions[customer] or versions[customer][-1][1] != state:
+            versions[customer].append((time, state))
+    return [
+        {**state, "version_no": number, "valid_from": time, "valid_to": end}
+        for own in versions.values()
+        for number, ((time, state), (end, _)) in enumerate(zip(own, [*own[1:], (None, None)]), 1)
+    ]
+
+
 def sjis_transcode(data_dir):
     codecs = {"utf-8": "utf-8", "shift_jis": "shift_jis", "windows-31j": "cp932"}
     result = []
     for path, content in contents(data_dir, "customer_files").items():
         fitting = (name for name in codecs if parse(content, codecs[name])[0] != "undecodable")
         charset = next(fitting, "unknown")
+        single_or_double = rb"(?s)(?:[\x00-\x7f\xa1-\xdf]|[\x81-\x9f\xe0-\xfc].)*+"
+        if charset == "windows-31j" and not re.fullmatch(single_or_double, content):
+            charset = "unknown"
         text = content.decode(codecs[charset]) if charset in codecs else None
         result.append(
             {"file_path": path, "size_bytes": len(content), "charset": charset, "text": text}
@@ -392,9 +454,9 @@ def csv_export_readback(data_dir):
     return [{name: None if value == "" else value for name, value in row.items()} for row in rows]
 
 
-def judge_line(line):
+def judge_line(number, line):
     """Return the reason to reject a transferred line, the bad column, and the values."""
-    (record,) = records_of(line.removeprefix(BOM) or '""')
+    (record,) = records_of(line.removeprefix(BOM if number == 1 else "") or '""')
     if not record.closed:
         return "open_quote", None, None
     if len(record.fields) != len(REQUEST_TYPES):
@@ -427,10 +489,28 @@ def bulk_transfer_job(data_dir):
             **values,
         }
         for config, file, number, line in transferred_lines(data_dir)
-        if (values := judge_line(line)[2])
+        if (values := judge_line(number, line)[2])
     ]
 
 
+def bulk_transfer_any_table_job(data_dir):
+    customer = ["int" if name == "age" else "string" for name in CUSTOMER_COLUMN_NAMES.values()]
+    texts = [("posts", *file) for file in contents(data_dir, "comment_files").items()]
+    for path, content in contents(data_dir, "customer_files").items():
+        if parse(content, "shift_jis")[0] != "undecodable":
+            texts.append(("customers", path, content.decode("shift_jis")))
+    loaded = []
+    for name, path, text in texts:
+        kinds = POST_TYPES.values() if name == "posts" else customer
+        for number, record in enumerate(records_of(text.removeprefix(BOM))[1:], 1):
+            values = list(map(value_of, record.fields, kinds))
+            if len(record.fields) == len(kinds) and values.count(None) == record.fields.count(""):
+                fields = [v if v is None or isinstance(v, str) else str(v).lower() for v in values]
+                origin = {"destination_table": name, "file_path": path, "record_no": number}
+                loaded += [{**origin, "fields": fields}] * record.closed
+    return loaded
+
+
 def bulk_transfer_rejects(data_dir):
     return [
         {
@@ -442,7 +522,7 @@ def bulk_transfer_rejects(data_dir):
             "line": line,
         }
         for config, file, number, line in transferred_lines(data_dir)
-        if (verdict := judge_line(line))[0]
+        if (verdict := judge_line(number, line))[0]
     ]
 
 
@@ -451,9 +531,9 @@ def bulk_transfer_skip_audit(data_dir):
     for config in table(data_dir, "transfer_configs"):
         skip = max(config["skip_rows"] or 0, 0)
         for path, text in contents(data_dir, "transfer_files").items():
-            if not text or not path.startswith(config["source_prefix"]):
+            if not path.startswith(config["source_prefix"]):
                 continue
-            records = [index for index, line in enumerate(lines_of(text)) if judge_line(line)[2]]
+            records = [n for n, line in enumerate(lines_of(text)) if judge_line(n + 1, line)[2]]
             leading = min(records, default=None)
             if leading is None or leading == skip:
                 verdict = "fits" if records else "no_records"
@@ -506,7 +586,7 @@ def bulk_transfer_incremental(data_dir):
 def service_request_upsert(data_dir):
     states = []
     for _, file, number, line in transferred_lines(data_dir):
-        values = judge_line(line)[2]
+        values = judge_line(number, line)[2]
         if values and values["unique_key"]:
             updated, path = values["last_update_date"], file["file_path"]
             rank = (updated is not None, updated, file["modified_at"], path, number)

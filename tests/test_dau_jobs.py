@@ -5,6 +5,7 @@ import os
 from datetime import UTC, date, datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from dayloom.errors import InvalidRunDate, MalformedLines, NoInputFiles
 from dayloom.jobs import dau, dau_range
@@ -12,10 +13,19 @@ from dayloom.jobs.dau_restatement import publish_on_time, restate_late_days
 from dayloom.jobs.event_log import load_logged_days
 from dayloom.sinks.event_log import restore_event_log, write_event_log
 from dayloom.sinks.tables import Table
-from dayloom.sources.event_log import archived_log_lines, read_days, read_exported_events, read_log
+from dayloom.sources.event_log import (
+    archived_log_lines,
+    parse_user_ids,
+    read_days,
+    read_exported_events,
+    read_log,
+    stream_log,
+)
 from dayloom.sources.tables import read_table
+from dayloom.streaming.events import keep_dau_current
+from dayloom.streaming.runtime import StreamOptions
 from tests.helpers import Stop, assert_same_rows, failing_call, log_file, put_files
-from tests.odd_tables import event_line
+from tests.odd_tables import BOM, event_line
 
 CLEAN, DIRTY, QUIET, ABSENT = (date(2024, 3, day) for day in (1, 2, 3, 4))
 
@@ -148,18 +158,61 @@ def test_range_retry_sees_files_that_came_during_the_delay(
     assert_same_rows(ledger, [(ABSENT, "done", 2, 1, 0)])
 
 
+def test_a_wrong_user_table_fails_the_range_and_settles_no_day(spark, root, users, table, work):
+    def run(listed):
+        settings = (listed, table.name, work.table("ledger"), 0)
+        return dau_range.count_range(spark, root, "20240301", "20240301", *settings)
+
+    with pytest.raises(AnalysisException):
+        run(users.toDF("user_pseudo_id", "misnamed"))
+    assert_same_rows(run(users), [(CLEAN, "done", 1, 1, 1)])
+
+
+def test_a_table_keeps_the_format_that_it_was_created_in(spark, root, users, table):
+    dau.count_day(spark, root, "20240301", users, table.name, table_format="orc")
+    dau.backfill(spark, root, users, table.name, first_date="20240303")
+    assert_same_rows(table.read(), [(CLEAN, 1, 1), (QUIET, 0, 0)])
+    assert all(path.endswith(".orc") for path in table.read().inputFiles())
+
+
+def test_files_archive_and_stream_agree_on_which_lines_are_bad(spark, tmp_path, users, table, work):
+    # Made up for the test: lines that try to pass for one object, and valid ones of extreme shape.
+    lines = [
+        (BOM + event_line("a"), True),
+        ('{"user_pseudo_id":"a","_end_of_line":true} junk }', True),
+        ('{"user_pseudo_id":"a","_end_of_line":true}{"x":1}', True),
+        ('{"x":' + "[" * 1100 + "]" * 1100 + ',"user_pseudo_id":"c"}', False),
+        (BOM + event_line("a"), True),
+        ('{"x":' + "1" * 5000 + "}", False),
+    ]
+    rows = [("a%: é.json.gz", number, *line) for number, line in enumerate(lines, 1)]
+    archive = spark.createDataFrame(rows, ["file_name", "line_no", "line", "is_bad"])
+    archived = archive.drop("is_bad").selectExpr("*", "'20240301' AS folder")
+    restore_event_log(archived, str(tmp_path), max_lines=4)
+    for log in (archived, read_log(spark, str(tmp_path))):
+        assert_same_rows(parse_user_ids(log).select(archive.columns), rows)
+
+    dau.backfill(spark, str(tmp_path), users, table.name)
+    streamed = dau.dau_table(spark, work.table("live"))
+    arriving, options = stream_log(spark, str(tmp_path)), StreamOptions(work.path("progress"))
+    keep_dau_current(arriving, options, users, streamed.name).awaitTermination()
+    for counts in (table, streamed):
+        assert_same_rows(counts.read(), [(CLEAN, 1, 0)])
+
+
 def test_restatement_touches_only_late_days_and_can_be_repeated(spark, odd_dir, table):
     lines = archived_log_lines(read_table(spark, odd_dir, "event_lines"))
     users = read_table(spark, odd_dir, "app_users")
     publish_on_time(lines, users, table.name)
     published = set(table.read().inputFiles())
 
-    assert restate_late_days(lines, users, table.name).where("restated").count() == 2
+    report = restate_late_days(lines, users, table.name).collect()
+    assert sum(row.restated for row in report) == 2
     corrected = table.read().collect()
     untouched = {path.split("/")[-2] for path in published & set(table.read().inputFiles())}
     assert untouched == {"dt=2024-03-03", "dt=2024-03-16"}
 
-    assert restate_late_days(lines, users, table.name).where("restated").count() == 0
+    assert_same_rows(restate_late_days(lines, users, table.name), report)
     assert_same_rows(table.read(), corrected)
 
 

@@ -11,10 +11,11 @@ from dayloom.jobs import text
 from dayloom.jobs.csv_tables import export_csv, export_pivot, load_csv_table
 from dayloom.jobs.customers import replace_master, transcode
 from dayloom.jobs.snapshots import FIRST_CANDIDATES, publish_latest_upload
-from dayloom.jobs.uploads import load_into_new_table
+from dayloom.jobs.uploads import load_any_schema, load_into_new_table
 from dayloom.operators.pivot import Pivot
 from dayloom.plans.uploads import Tag
 from dayloom.schemas import BIGINT, STRING, TIMESTAMP, optional
+from dayloom.sinks.tables import Table
 from dayloom.sources.tables import read_table
 from tests.helpers import assert_same_rows, put_files
 
@@ -76,10 +77,12 @@ def test_pivot_reaches_the_sheet_as_one_ordered_file(spark, tmp_path):
 def test_csv_load_reports_broken_files_and_replaces_the_table(spark, tmp_path, work):
     load_csv_table(spark, put_files(tmp_path / "1", {"old.csv": "id\n1"}), work.table("posts"))
     folder = put_files(tmp_path / "2", {"good.csv": 'id,text\n2,"a\nb"', "cut.csv": 'id\n"3'})
+    put_files(tmp_path / "2", {"_empty.csv": ""})
     table = load_csv_table(spark, folder, work.table("posts"))
     assert_same_rows(table.read().select("id", "text"), [(2, "a\nb")])
     report = spark.table(work.table("posts_report"))
-    assert_same_rows(report, [("good.csv", "loaded"), ("cut.csv", "open_quote")])
+    outcomes = {"good.csv": "loaded", "cut.csv": "open_quote", "_empty.csv": "no_header"}
+    assert_same_rows(report, outcomes.items())
 
 
 def test_csv_load_infers_one_schema_over_all_files(spark, tmp_path, work):
@@ -92,6 +95,8 @@ def test_csv_load_infers_one_schema_over_all_files(spark, tmp_path, work):
     put_files(tmp_path, {"3.csv": "N\n3"})
     with pytest.raises(SchemaMismatch, match="several cases"):
         load_csv_table(spark, folder, work.table("inferred"))
+    with pytest.raises(SchemaMismatch, match="over 3"):
+        load_csv_table(spark, folder, work.table("inferred"), max_columns=3)
     assert table.count() == 2
 
 
@@ -114,6 +119,28 @@ def test_transcoding_quarantines_bytes_unchanged(spark, tmp_path, work):
     assert_same_rows(quarantine.read(), [("cut", 3, b"ab\x95")])
 
 
+def test_bytes_that_stand_for_nothing_are_no_windows_31j(spark, tmp_path, work):
+    files = {hex(byte): b"a%cb" % byte for byte in (0x80, 0xA0, 0xFD, 0xFE, 0xFF)}
+    files["utf-16"] = "id,name".encode("utf-16")
+    folder = put_files(tmp_path, {**files, "vendor": b"\x87\x40\x87\x80"})
+    texts, quarantine = transcode(spark, folder, work.table("texts"), work.table("bytes"))
+    assert_same_rows(texts.read(), [("vendor", 4, "windows-31j", "①〝")])
+    assert_same_rows(quarantine.read().drop("size_bytes"), files.items())
+
+
+def test_uploads_of_any_schema_make_a_table_in_the_chosen_format(spark, tmp_path, work):
+    files = {"b/in/1": "N,n,File_Path,,é,TAG\n007,x,true,e,1.5,old", "b/in/2": "É,n\nNA,-1"}
+    arrived = notices(spark, (1, "in/1"), (2, "in/2"))
+    settings = (arrived, put_files(tmp_path, files), "in", work.table("any"), "orc")
+    table = load_any_schema(*settings).read()
+    assert table.columns == ["file_path", "record_no", "n", "É", "file_path_", "_", "é_", "tag"]
+    first = ("b/in/1", 1, 7, None, True, "e", 1.5, "ingested")
+    assert_same_rows(table, [first, ("b/in/2", 1, -1, "NA", None, None, None, "ingested")])
+    assert Table.find(spark, work.table("any")).file_format == "orc"
+    with pytest.raises(TableExists):
+        load_any_schema(*settings)
+
+
 def test_second_upload_load_is_refused_but_writes_its_csv(spark, tmp_path, work):
     store = put_files(tmp_path / "store", {"b/in/1.csv": "city\nA", "b/in/2.csv": 'x,city\n"1,2"'})
     settings = (store, "in", str(tmp_path / "out"), work.table("requests"), Tag("origin", "desk"))
@@ -126,8 +153,8 @@ def test_second_upload_load_is_refused_but_writes_its_csv(spark, tmp_path, work)
     with pytest.raises(TableExists):
         load_into_new_table(notices(spark, (4, "in/2.csv")), *settings)
     assert_same_rows(table.read().select("city", "origin"), [("A", "desk")])
-    assert (tmp_path / "out/b/in/1.csv").read_text() == "city,origin\nA,desk\n"
-    assert (tmp_path / "out/b/in/2.csv").read_text() == 'x,city,origin\n"1,2",,desk\n'
+    assert (tmp_path / "out/b/in/1.csv/000000.csv").read_text() == "city,origin\nA,desk\n"
+    assert (tmp_path / "out/b/in/2.csv/000000.csv").read_text() == 'x,city,origin\n"1,2",,desk\n'
 
 
 def test_snapshot_changes_only_for_a_newer_sound_upload(spark, tmp_path, work):

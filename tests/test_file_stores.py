@@ -13,7 +13,9 @@ from dayloom.jobs.file_stores import pack_files, unpack_files
 from dayloom.plans import csv_reports
 from dayloom.plans.customers import indexed_first_columns
 from dayloom.schemas import INT, optional
-from dayloom.sinks.files import write_csv_files, write_files
+from dayloom.session import session_settings
+from dayloom.sinks.csv_folder import CsvFolder
+from dayloom.sinks.files import write_files
 from dayloom.sources.csv_files import (
     fetch_csv_files,
     file_outcomes,
@@ -22,7 +24,9 @@ from dayloom.sources.csv_files import (
     text_records,
 )
 from dayloom.sources.files import open_store
+from dayloom.sources.listing import list_folder
 from dayloom.sources.parts import cut_lines, cut_raw_records, cut_unnumbered
+from dayloom.sources.sizing import MAX_WHOLE_BYTES_SETTING
 from dayloom.sources.text import file_lines, read_lines
 from tests import brute_force
 from tests.helpers import assert_same_rows, put_files
@@ -80,6 +84,24 @@ def test_packing_and_unpacking_change_no_byte(spark, tmp_path):
     assert {name: (tmp_path / "out" / name).read_bytes() for name in files} == files
 
 
+@pytest.mark.parametrize("entries_per_task", [1, 1000])
+def test_listing_skips_nothing_but_bookkeeping(spark, tmp_path, entries_per_task):
+    files = {"a.csv": "1", "_b.csv": "22", ".c": "333", "_d/e/f.csv": "4", "g/empty.csv": ""}
+    own = ["_SUCCESS", "g/.part-0.crc", "_temporary/0/part-0", "." + "0f" * 16]
+    folder = "file:" + put_files(tmp_path, files | dict.fromkeys(own, "x"))
+    listed = list_folder(spark, folder, entries_per_task).drop("modified_at")
+    assert_same_rows(listed, [(name, len(text)) for name, text in files.items()])
+    with pytest.raises(JobError, match="does not exist"):
+        open_store(spark, f"{folder}/absent").read()
+
+
+def test_a_packed_table_with_sizes_has_its_large_rows_cut(spark, tmp_path, tiny_parts):
+    files, packed = {"big": "line\n" * 9, "small": "x"}, str(tmp_path / "files.parquet")
+    pack_files(spark, put_files(tmp_path / "in", files), packed)
+    parts = open_store(spark, packed).read(cut_lines)
+    assert_same_rows(parts.groupBy("file_path").count(), [("big", 5), ("small", 1)])
+
+
 def test_modification_time_is_utc(spark, tmp_path):
     folder = put_files(tmp_path, {"a.txt": "abc"})
     os.utime(tmp_path / "a.txt", (0, 1710037800))
@@ -151,9 +173,20 @@ def test_reports_see_a_large_file_as_one(spark, tmp_path, tiny_parts):
     assert_same_rows(validated, [("f.csv", "sound", 2, 21, 1, 1)])
 
 
-def test_parts_of_a_large_file_are_written_with_a_running_index(spark, tmp_path, tiny_parts):
-    source = put_files(tmp_path / "in", {"f.csv": "n\n" + "".join(f"{n}\n" for n in range(30))})
-    write_csv_files(indexed_first_columns(read_csv_files(spark, source), 3), str(tmp_path / "out"))
-    parts = [path.read_text().splitlines() for path in sorted((tmp_path / "out").iterdir())]
-    assert len(parts) > 1 and {part[0] for part in parts} == {"row_index,n"}
-    assert [line for part in parts for line in part[1:]] == [f"{n},{n}" for n in range(30)]
+def test_output_holds_each_record_once_however_a_rerun_is_cut(spark, tmp_path, tiny_parts):
+    output, like_a_part = CsvFolder(spark, str(tmp_path / "out")), "f.csv/000001.csv"
+    other = spark.createDataFrame([(like_a_part, "n\nown")], "file_path string, content string")
+    write_files(other, str(tmp_path / "in"))
+
+    for records, max_whole, files in ((30, 9, 9), (12, 9, 3), (20, 999, 1), (0, 9, 1)):
+        text = "n\n" + "".join(f"{n}\n" for n in range(records))
+        with session_settings(spark, {MAX_WHOLE_BYTES_SETTING: str(max_whole)}):
+            parsed = read_csv_files(spark, put_files(tmp_path / "in", {"f.csv": text}))
+        output.write(indexed_first_columns(parsed, 3))
+
+        expected = [("f.csv", n + 1, [str(n)] * 2) for n in range(records)]
+        found = text_records(output.read()).select("file_path", "record_no", "fields")
+        assert_same_rows(found, [*expected, (like_a_part, 1, ["0", "own"])])
+        parts = [path.read_text().splitlines() for path in sorted(tmp_path.glob("out/f.csv/*"))]
+        assert [part[0] for part in parts if part] == ["row_index,n"] * files
+        assert [line for part in parts for line in part[1:]] == [f"{n},{n}" for n in range(records)]

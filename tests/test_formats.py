@@ -14,13 +14,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from dayloom.errors import InvalidRunDate
+from dayloom.errors import InvalidRunDate, SchemaMismatch
 from dayloom.functions import csv
 from dayloom.functions.charsets import SHIFT_JIS, UTF_8, WINDOWS_31J, decode
 from dayloom.functions.dates import parse_run_date
 from dayloom.functions.text import split_lines
 from dayloom.functions.values import parse_value
-from dayloom.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, TIMESTAMP
+from dayloom.schemas import BIGINT, BINARY, BOOLEAN, DOUBLE, INT, TIMESTAMP
 from dayloom.sources.csv_files import parse_files, reassemble_records, text_records
 from dayloom.sources.event_log import parse_events, parse_user_ids
 from tests import brute_force
@@ -122,8 +122,8 @@ def test_values_must_have_their_exact_written_form(spark):
 
 
 def test_unsupported_value_type_is_refused(spark):
-    with pytest.raises(ValueError, match="date"):
-        parse_value(F.col("text"), DATE)
+    with pytest.raises(SchemaMismatch, match="binary"):
+        parse_value(F.col("text"), BINARY)
 
 
 def test_decoding_never_substitutes(spark):

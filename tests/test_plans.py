@@ -6,19 +6,21 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from dayloom.operators.ancestry import jump
 from dayloom.plans import active_users, users
 from dayloom.plans.estimates import estimate_daily_counts
-from dayloom.plans.notices import audit_customer_entries
-from dayloom.plans.transfers import Transfer, assign_files, judge_lines, rejected_lines
+from dayloom.plans.notices import audit_customer_entries, upload_outcomes
+from dayloom.plans.transfers import Transfer, assign_files, is_taken, judge_lines, rejected_lines
 from dayloom.queries import all_queries
 from dayloom.schemas import SERVICE_REQUEST
 from dayloom.session import session_settings
 from dayloom.sinks.keyed_table import KeyedTable
-from dayloom.sinks.tables import Table
 from dayloom.sources.csv_files import parse_files, typed_records
-from dayloom.sources.event_log import parse_user_ids, read_log
+from dayloom.sources.event_log import parse_user_ids, read_log, stream_log
 from dayloom.sources.files import open_store
+from dayloom.sources.parts import cut_lines, cut_records, cut_unnumbered
 from dayloom.sources.tables import read_table
+from dayloom.streaming.runtime import StreamOptions, start_appending
 from tests.helpers import log_file, put_files
 
 QUERIES = all_queries()
@@ -104,22 +106,54 @@ def test_estimates_broadcast_only_a_counted_small_user_table(spark, sample_dir,
     assert "Broadcast" not in plan_of(estimate_daily_counts(*tables, max_broadcast_users=10))
 
 
-def test_upsert_broadcasts_only_a_counted_few_keys(spark, work, plan_of, monkeypatch):
-    rows, plans = spark.range(9), []
-    table = KeyedTable(spark, work.table("latest"), rows.schema, "id", ["id"])
-    table.upsert(rows)
-    monkeypatch.setattr(Table, "replace_partitions", lambda _, new: plans.append(plan_of(new)))
-    for max_broadcast_keys in (9, 8):
-        table.upsert(rows, max_broadcast_keys)
-    assert re.search(r"Union\n.*BroadcastHashJoin.*LeftAnti.*\n.*FileScan", plans[0])
-    assert "Broadcast" not in plans[1]
+def test_reading_upserts_broadcasts_only_a_counted_few_keys(spark, work, plan_of):
+    table = KeyedTable(spark, work.table("latest"), spark.range(9).schema, ["id"])
+    for _ in range(2):
+        table.upsert(spark.range(9))
+    unshuffled_base = r"BroadcastHashJoin.*LeftAnti.*\n(.*Project.*\n)?.*FileScan"
+    assert re.search(unshuffled_base, plan_of(table.read(max_broadcast_keys=9)))
+    assert "Broadcast" not in plan_of(table.read(max_broadcast_keys=8))
 
 
 def test_files_that_no_transfer_takes_are_never_opened(spark, tmp_path):
     folder = put_files(tmp_path, {"taken/a.csv": "x", "other/b.csv": "y"})
-    assigned = assign_files(open_store(spark, folder).read(), [Transfer("t", "taken/", "requests")])
+    taken = open_store(spark, folder).read(where=is_taken([Transfer("t", "taken/", "requests")]))
     (tmp_path / "other" / "b.csv").unlink()
-    assert [bytes(row.content) for row in assigned.collect()] == [b"x"]
+    assert [bytes(row.content) for row in taken.collect()] == [b"x"]
+
+
+@pytest.mark.parametrize("cut", [cut_unnumbered, cut_lines, cut_records("shift_jis")])
+def test_only_the_paths_of_a_folder_are_shuffled(spark, tmp_path, plan_of, cut):
+    folder = put_files(tmp_path, {f"{number}.txt": "x" for number in range(99)})
+    after_opening, before_opening = plan_of(open_store(spark, folder).read(cut)).split("Exchange")
+    assert "MapInArrow" in after_opening and "content" not in before_opening
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [("upload_tag_csv_job", 1), ("upload_latest_snapshot", 1), ("stream_upload_append", 2)],
+)
+def test_packed_contents_are_scanned_once_per_run_or_batch(spark, sample_dir, name, scans):
+    def plans_so_far() -> dict[int, str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        runs = store.executionsList().takeRight(200)
+        runs = map(runs.apply, range(runs.size()))
+        return {run.executionId(): run.physicalPlanDescription() for run in runs}
+
+    earlier = plans_so_far()
+    QUERIES[name](spark, sample_dir).collect()
+    plans = [plan for number, plan in plans_so_far().items() if number not in earlier]
+    # An adaptive plan is described twice: as it began and as it ran.
+    assert len(re.findall("ReadSchema:.*content:", "\n".join(plans))) == 2 * scans
+
+
+def test_a_large_streamed_log_file_is_shared_among_tasks(spark, tmp_path, work):
+    root = put_files(tmp_path, {"data/events/20240301/a.json.gz": log_file(*["{}"] * 99)})
+    lines = stream_log(spark, root, large_file_bytes=1).select(F.spark_partition_id().alias("task"))
+    options = StreamOptions(work.path("progress"))
+    start_appending(lines, work.table("tasks"), options).awaitTermination()
+    assert spark.table(work.table("tasks")).distinct().count() > 1
 
 
 @pytest.fixture
@@ -150,6 +184,23 @@ def test_a_file_named_by_most_notices_is_split_in_the_join(spark, plan_of, eager
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_post_that_most_others_answer_is_split_in_the_join(spark, plan_of, eager_skew_splitting):
+    walks = spark.range(0, 400_000, 1, 8).selectExpr(
+        "id", "if(id < 200, id, 0) AS parent", "parent AS root_id", "1L AS depth", "true root_found"
+    )
+    jumped = jump(walks, walks.where("id < 500"))
+    jumped.toArrow()
+    assert "skew=true" in plan_of(jumped)
+
+
+def test_outcomes_of_a_file_that_most_notices_name_are_split(spark, plan_of, eager_skew_splitting):
+    routed = hot_ids(spark).selectExpr("id notice_id", "user_pseudo_id file_path", "'ingest' route")
+    files = spark.range(500).selectExpr("string(id) AS file_path", "'n' AS content")
+    outcomes = upload_outcomes(routed, parse_files(files))
+    outcomes.toArrow()
+    assert "skew=true" in plan_of(outcomes)
+
+
 @pytest.mark.parametrize("plan", [users.users_with_events, active_users.active_user_list])
 def test_copies_of_a_hot_user_row_are_made_by_many_tasks(spark, plan):
     hot = hot_ids(spark).drop("id")

@@ -58,6 +58,7 @@ def test_query_agrees_with_brute_force(runs, data_dir, name):
 @pytest.mark.parametrize(
     "name",
     [
+        "bulk_transfer_any_table_job",
         "bulk_transfer_incremental",
         "stream_customer_upsert",
         "upload_outcome_report",

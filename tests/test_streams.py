@@ -10,6 +10,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from dayloom.jobs.dau import dau_table
+from dayloom.queries.folders import written_records
+from dayloom.sinks.csv_folder import CsvFolder
 from dayloom.sinks.tables import Table
 from dayloom.sources.event_log import stream_log
 from dayloom.sources.tables import stream_parquet
@@ -135,6 +137,57 @@ def test_each_upload_is_taken_once_whatever_its_notices(spark, tmp_path, work, o
     assert_same_rows(log.read().drop("batch"), [*outcomes, ("b/elsewhere/1.csv", "wrong_folder")])
 
 
+@pytest.mark.parametrize("job", ["append_to_table", "tag_to_csv", "extract_first_columns"])
+def test_a_file_that_lands_after_its_notice_is_loaded_once(spark, tmp_path, work, options, job):
+    store, log = put_files(tmp_path / "store", {"other": ""}), arrival_log(spark, work.table("log"))
+    target = work.table("requests") if job == "append_to_table" else work.path("out")
+
+    def start():
+        notices = stream_parquet(spark, str(tmp_path / "notices"))
+        if job == "extract_first_columns":
+            return customers.extract_first_columns(notices, options, store, target, log.name)
+        return getattr(uploads, job)(notices, options, store, "in", target, log.name)
+
+    def announce(number):
+        kind, row = "upload_notices", upload_notice(number, "in/1.csv")
+        if job == "extract_first_columns":
+            kind, row = "customer_notices", (number, march(1), [notice_entry("b", "in/1.csv")])
+        write_table(tmp_path / "notices" / f"{number}.parquet", kind, [row])
+
+    announce(1)
+    start().awaitTermination()
+    put_files(tmp_path / "store", {"b/in/1.csv": "city\nA"})
+    announce(2)
+    run_cut_short(start, write=1 + (job == "append_to_table"))
+    announce(3)
+    start().awaitTermination()
+
+    loaded = spark.table(target) if job == "append_to_table" else written_records(spark, target)
+    assert_same_rows(loaded.select("file_path", "record_no"), [("b/in/1.csv", 1)])
+    assert_same_rows(log.read().select("outcome"), [("missing",), ("loaded",)])
+
+
+def test_each_sound_newer_version_of_an_upload_replaces_its_records(spark, tmp_path, work, options):
+    def start():
+        notices, store = stream_parquet(spark, str(tmp_path / "notices")), str(tmp_path / "store")
+        settings = (store, "in", work.path("out"), work.table("log"))
+        return uploads.replace_on_reupload(notices, options, *settings)
+
+    versions = [(1, 'n\n"', ""), (2, "n\na\nb", "ab"), (4, "n\nc", "c"), (3, "n\nd", "c")]
+    versions.append((5, "n", ""))
+    for number, (day, content, expected) in enumerate(versions):
+        put_files(tmp_path / "store", {"b/in/1.csv": content})
+        os.utime(tmp_path / "store/b/in/1.csv", (0, march(day).timestamp()))
+        rows = [upload_notice(number, "in/1.csv")]
+        write_table(tmp_path / "notices" / f"{number}.parquet", "upload_notices", rows)
+        if day == 4:
+            with failing_call(CsvFolder, "write"), pytest.raises(StreamingQueryException):
+                start().awaitTermination()
+        start().awaitTermination()
+        written = written_records(spark, work.path("out"))
+        assert_same_rows(written.selectExpr("fields[0]"), zip(expected))
+
+
 def test_each_newer_upload_overwrites_the_snapshot(spark, tmp_path, work, options):
     store = put_files(tmp_path / "store", {f"b/in/{n}.csv": f"n\n{n}" for n in (1, 2, 3)})
     settings = (options, store, "in", str(tmp_path / "out"), work.table("history"))
@@ -158,8 +211,9 @@ def test_customer_snapshot_survives_a_stop_before_its_history(spark, tmp_path, w
     with failing_call(Table, "append"), pytest.raises(StreamingQueryException):
         run()
     run()
-    assert (tmp_path / "out" / "latest.csv").read_text("utf-8") == "row_index,名前\n0,表\n"
-    assert_same_rows(spark.table(work.table("history")), [(march(1), 1, "crm/1.csv")])
+    assert (tmp_path / "out/crm/latest.csv").read_text("utf-8") == "row_index,名前\n0,表\n"
+    published = (march(1), 1, "crm/1.csv", "crm/latest.csv")
+    assert_same_rows(spark.table(work.table("history")), [published])
 
 
 def test_first_columns_of_every_entry(spark, tmp_path, work, options):
@@ -175,7 +229,7 @@ def test_first_columns_of_every_entry(spark, tmp_path, work, options):
 
     run_cut_short(start, write=1)
     start().awaitTermination()
-    written = [path.read_text("utf-8") for path in (tmp_path / "out" / "crm").iterdir()]
+    written = [path.read_text("utf-8") for path in tmp_path.glob("out/crm/*/*")]
     assert written == ["row_index,顧客 Id,名前\n0,007,表 ｿ\n1,8,\n"]
     log = arrival_log(spark, work.table("log")).read().drop("batch")
     assert_same_rows(log, [("crm/1.csv", "loaded"), ("crm/gone.csv", "missing")])

@@ -12,7 +12,7 @@ from dayloom.session import session_settings
 from dayloom.sinks.keyed_table import KeyedTable
 from dayloom.sinks.tables import Table
 from dayloom.workspace import materialize, shared_folder
-from tests.helpers import assert_same_rows
+from tests.helpers import Stop, assert_same_rows, failing_call
 
 NOTE = joined(required(dt=DATE, n=INT), optional(note=STRING))
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
@@ -99,31 +99,43 @@ def test_incomplete_rows_are_quarantined_with_their_null_columns(spark, work):
 
 
 @pytest.mark.parametrize("max_broadcast_keys", [0, 100])
-def test_upserts_keep_the_newest_row_and_rewrite_only_their_buckets(
-    spark, work, max_broadcast_keys
-):
-    def opened(buckets):
-        return KeyedTable(spark, work.table("latest"), NOTE.toNullable(), "n", ["dt"], buckets)
-
-    opened(4).upsert(notes(spark, *((MONDAY, n, "old") for n in range(40)), (MONDAY, None, "")))
-    before = set(opened(4).read().inputFiles())
+def test_upserts_keep_the_newest_row_and_rewrite_no_file(spark, work, max_broadcast_keys):
+    def opened():
+        return KeyedTable(spark, work.table("latest"), NOTE.toNullable(), ["n"], ["dt"])
+
+    opened().upsert(notes(spark, *((MONDAY, n, "old") for n in range(40)), (MONDAY, None, "")))
+    before = set(opened().read().inputFiles())
     for delivery in ((TUESDAY, 7, None), (TUESDAY, 7, None), (MONDAY, 7, "late"), (None, 7, "?")):
-        opened(buckets=99).upsert(notes(spark, delivery), max_broadcast_keys)
+        opened().upsert(notes(spark, delivery))
 
-    after = opened(4).read()
+    after = opened().read(max_broadcast_keys)
     others = [(MONDAY, n, "old") for n in range(40) if n != 7]
     assert_same_rows(after, [(TUESDAY, 7, None), *others])
-    assert len({path.split("/")[-2] for path in before - set(after.inputFiles())}) == 1
-
-
-def test_many_small_upserts_leave_few_files(spark, work):
-    table = KeyedTable(spark, work.table("latest"), NOTE, "n", ["dt"], buckets=1)
-    one_task_per_file = {"spark.sql.files.minPartitionNum": "99"}
-    with session_settings(spark, {**one_task_per_file, "spark.sql.shuffle.partitions": "1"}):
-        for n in range(10):
-            table.upsert(notes(spark, (MONDAY, n, None)))
-    assert_same_rows(table.read(), [(MONDAY, n, None) for n in range(10)])
-    assert len(table.read().inputFiles()) == 1
+    assert before <= set(after.inputFiles())
+
+
+@pytest.mark.parametrize("base_rows", [1, 100])
+def test_deltas_are_merged_and_a_large_base_is_left_alone(spark, work, base_rows):
+    table = KeyedTable(spark, work.table("latest"), NOTE, ["n"], ["dt"], max_deltas=1)
+    table.upsert(notes(spark, *((MONDAY, n, None) for n in range(base_rows))))
+    base = set(table.read().inputFiles())
+    for n in range(6):
+        table.upsert(notes(spark, (TUESDAY, n, None)))
+    expected = [(TUESDAY if n < 6 else MONDAY, n, None) for n in range(max(6, base_rows))]
+    assert_same_rows(table.read(), expected)
+    assert len(Table.find(spark, work.table("latest")).partitions()) <= 4
+    assert (base <= set(table.read().inputFiles())) == (base_rows == 100)
+
+
+@pytest.mark.parametrize("step", ["replace_partitions", "drop_partitions"])
+def test_a_stop_during_compaction_loses_no_key(spark, work, step):
+    table = KeyedTable(spark, work.table("latest"), NOTE, ["n"], ["dt"])
+    table.upsert(notes(spark, (MONDAY, 1, None), (MONDAY, 2, None)))
+    table.upsert(notes(spark, (TUESDAY, 2, None)))
+    with failing_call(Table, step), pytest.raises(Stop):
+        table.compact()
+    table.upsert(notes(spark, (MONDAY, 3, None)))
+    assert_same_rows(table.read(), [(MONDAY, 1, None), (TUESDAY, 2, None), (MONDAY, 3, None)])
 
 
 def test_materialized_rows_live_in_the_shared_folder(spark):

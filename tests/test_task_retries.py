@@ -50,7 +50,7 @@ def test_combiner_counts_each_row_once(flaky):
 
 
 def test_upsert_keeps_one_row_per_key(spark, flaky, work):
-    table = KeyedTable(spark, work.table("t"), required(k=BIGINT, id=BIGINT), "k", ["id"])
+    table = KeyedTable(spark, work.table("t"), required(k=BIGINT, id=BIGINT), ["k"], ["id"])
     table.upsert(flaky.selectExpr("id div 100 AS k", "id"))
     assert_same_rows(table.read(), [(0, 99), (1, 199), (2, 299)])
     table.upsert(flaky.selectExpr("id div 150 AS k", "id"))

@@ -1,12 +1,17 @@
 """Bulk transfers from a real folder of made-up files: reports, failures and restarts."""
 
+from datetime import date
+
 import pytest
+from pyspark.sql.types import StructType
 
+from dayloom.errors import JobError
+from dayloom.jobs.table_transfers import TableTransferReport, prepare_table, transfer_into_table
 from dayloom.jobs.transfers import TransferReport, destination, run_incrementally, run_transfers
 from dayloom.plans.transfers import Transfer
 from dayloom.sinks.tables import Table
 from tests.helpers import Stop, assert_same_rows, failing_call, put_files
-from tests.odd_tables import REQUEST_HEADER, request_line
+from tests.odd_tables import BOM, REQUEST_HEADER, request_line
 
 
 @pytest.fixture
@@ -72,3 +77,32 @@ def test_run_stopped_at_any_write_loses_and_repeats_nothing(
     idle = [("daily", 2, 0, 0, 0, 0), ("report", 2, 0, 0, 0, 0)]
     busy = [("daily", 1, 2, 3, 3, 1), ("report", 1, 1, 3, 1, 0)]
     assert_same_rows(spark.table(work.table("runs")), busy + idle)
+
+
+def test_empty_and_underscored_files_are_taken_too(spark, tmp_path, transfers, work):
+    content = f"{BOM}{request_line('a')}\n{BOM}{request_line('b')}"
+    files = dict.fromkeys(["x/a.csv", "x/_b.csv", "x/_dir/c.csv"], content) | {"x/empty.csv": ""}
+    settings = ([Transfer("x", "x/", work.table("daily"))], work.table("bad"), work.table("runs"))
+    run_incrementally(spark, put_files(tmp_path, files), *settings)
+    assert_same_rows(spark.table(work.table("runs")), [("x", 1, 4, 0, 6, 0)])
+    keys = spark.table(work.table("daily")).select("unique_key")
+    assert_same_rows(keys, zip(["a", BOM + "b"] * 3))
+
+
+def test_any_prepared_table_takes_records_by_position(spark, tmp_path, work):
+    text = 'title\nn,day,outcome\n1,2024-03-01,"a\nb"\n999,,\n2\n,,\n3,,"cut'
+    folder, name = put_files(tmp_path, {"a.csv": text, "latin.csv": b"\xe9"}), work.table("t")
+    with pytest.raises(JobError, match="does not exist"):
+        transfer_into_table(spark, folder, name)
+
+    schema = StructType.fromDDL("n tinyint, day date, outcome string")
+    table = prepare_table(spark, name, schema, "orc")
+    for _ in range(2):
+        report = transfer_into_table(spark, folder, name, skip_rows=2)
+        assert report == TableTransferReport(name, 2, 3, 1)
+    loaded = [("a.csv", 1, 1, date(2024, 3, 1), "a\nb"), ("a.csv", 4, None, None, None)]
+    assert_same_rows(table.read(), loaded * 2)
+    assert all(path.endswith(".orc") for path in table.read().inputFiles())
+    rejected = [(2, "bad_value", "n"), (3, "field_count", None), (5, "open_quote", None)]
+    assert_same_rows(spark.table(f"{name}_quarantine").drop("file_path", "record"), rejected * 2)
+    assert_same_rows(spark.table(f"{name}_report"), [("latin.csv", "undecodable")])
