@@ -24,6 +24,7 @@ _CHROME_WORDS = set(
     "social sponsor sponsored subscribe tags toolbar topbar widget".split()
 )
 _CONTENT_WORDS = set("article content entry main post story".split())
+_INSETS = set("blockquote dl figure ol ul".split())
 _CLOSED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th")}
 _CLOSED_BY |= {"th": ("td", "th"), "tr": ("td", "th", "tr")}
 
@@ -51,8 +52,9 @@ class Block(NamedTuple):
     tag: str
     parent: int
     grandparent: int
+    is_inset: bool
     chrome: int
-    in_content: bool
+    in_content: int
 
 
 class _Element(NamedTuple):
@@ -60,8 +62,9 @@ class _Element(NamedTuple):
     # The innermost block-level element, and the numbers of that and of the two around it.
     block: str = "body"
     lineage: tuple[int, int, int] = (0, 0, 0)
+    is_inset: bool = False
     chrome: int = 0
-    in_content: bool = False
+    in_content: int = 0
     in_link: bool = False
     hidden: bool = False
 
@@ -70,7 +73,7 @@ def text_blocks(html: str) -> list[Block]:
     """Return the visible text in page order, with references decoded and white space collapsed.
 
     `chrome` counts the enclosing elements that call themselves menus, adverts, comments and the
-    like. `in_content` tells whether one calls itself the article.
+    like. `in_content` is 2 inside an article element and 1 inside one that is named as content.
     """
     page, pieces = _Page(), _MARKUP.split(html)
     page.add_text(pieces[0])
@@ -125,13 +128,13 @@ class _Page:
         if not self._texts:
             return
         if text := " ".join("".join(self._texts).split()):
-            _, tag, lineage, chrome, in_content, *_ = self._stack[-1]
-            self.blocks.append(Block(text, self._link_chars, tag, *lineage[1:], chrome, in_content))
+            _, tag, lineage, *marks, _, _ = self._stack[-1]
+            self.blocks.append(Block(text, self._link_chars, tag, *lineage[1:], *marks))
         self._texts, self._link_chars = [], 0
 
 
 def _child(outer: _Element, name: str, attributes: str, number: int) -> _Element:
-    _, block, lineage, chrome, in_content, in_link, hidden = outer
+    _, block, lineage, is_inset, chrome, in_content, in_link, hidden = outer
     if name in ("html", "body"):
         attributes = ""
     hidden = hidden or name in _CONTROLS or bool(attributes and _HIDDEN.search(attributes))
@@ -142,10 +145,11 @@ def _child(outer: _Element, name: str, attributes: str, number: int) -> _Element
         else:
             is_chrome = name in _CHROME_TAGS
         chrome += is_chrome or not words.isdisjoint(_CHROME_WORDS)
-        in_content = in_content or name in _CONTENT_WORDS or not words.isdisjoint(_CONTENT_WORDS)
-        block, lineage = name, (number, *lineage[:2])
+        is_named = name == "main" or not words.isdisjoint(_CONTENT_WORDS)
+        in_content = max(in_content, 2 if name == "article" else int(is_named))
+        block, lineage, is_inset = name, (number, *lineage[:2]), block in _INSETS
     in_link = in_link or (name == "a" and "href" in attributes.lower())
-    return _Element(name, block, lineage, chrome, in_content, in_link, hidden)
+    return _Element(name, block, lineage, is_inset, chrome, in_content, in_link, hidden)
 
 
 def _purpose_words(attributes: str) -> set[str]:

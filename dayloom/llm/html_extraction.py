@@ -1,32 +1,41 @@
 """The main text of web pages, labelled by minimum cut.
 
-A logistic classifier gives each block of text the log-odds of being content, which become its
-capacity from the source or to the sink. Blocks that follow each other, or share a parent element,
-are tied by smoothness edges. So a one-word paragraph stays with the article around it, and a long
-sentence among menus goes with them.
+A logistic classifier gives each block of text the log-odds of being content, and what the page's
+markup says about the block is added. The sum is its capacity from the source or to the sink.
+Blocks that follow each other, or share a parent element, are tied by smoothness edges. So a
+one-word paragraph stays with the article around it, and a long sentence among menus goes with them.
+
+Pages that mark their article teach the classifier, which matters most on pages that don't.
 """
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayloom.llm.arrays import slices
-from dayloom.llm.frames import named
+from dayloom.llm.frames import hash_bucket, named
 from dayloom.llm.html_blocks import Block, text_blocks
+from dayloom.llm.logistic import fit_logistic
 from dayloom.llm.min_cut import cheapest_labels
 
 _SLICE_BYTES = 4 * 2**20
 _COST_UNITS = 100
-# Smoothness, in log-odds, of neighbours by how near they are in the document tree.
+_FULL_LENGTH = 200
+
+# All in log-odds: the most that the classifier may say, what markup says, and the smoothness of
+# neighbours by how near they are in the document tree.
+_SUREST = 3.0
+_IN_ARTICLE, _LINKS_IN_ARTICLE, _BESIDE_ARTICLE, _IN_CHROME = 4.0, -2.0, -5.0, -12.0
 _SIBLINGS, _COUSINS, _STRANGERS = 2.0, 1.0, 0.25
 
+_Batches = Iterator[pa.RecordBatch]
+
 
 class Traits(NamedTuple):
     """What the classifier knows about a block, each from 0 to 1; or its weight for each."""
@@ -36,41 +45,53 @@ class Traits(NamedTuple):
     link_share: float
     ends_sentence: float
     is_title: float
-    in_chrome: float
-    in_article: float
-    outside_article: float
     family_share: float
 
 
-# Log-odds chosen by hand for pages without labels; `fit_weights` learns them from examples.
-DEFAULT_WEIGHTS = Traits(
-    always=-2.5,
-    length=2.0,
-    link_share=-6.0,
-    ends_sentence=0.5,
-    is_title=2.5,
-    in_chrome=-14.0,
-    in_article=3.0,
-    outside_article=-3.5,
-    family_share=3.0,
+# Where learning starts from, and stays if there is nothing to learn from.
+PRIOR_WEIGHTS = Traits(
+    always=-3.5, length=1.0, link_share=-7.0, ends_sentence=0.5, is_title=4.0, family_share=5.0
 )
 
 
+def fit_block_classifier(
+    pages: DataFrame, sample_pages: int = 200, id_column: str = "page_id", html_column: str = "html"
+) -> Traits:
+    """Learn weights from about `sample_pages` pages, chosen by a hash of their ids.
+
+    Where a page marks its article, the markup gives the labels and is hidden from the traits.
+    """
+
+    def examples(batches: _Batches) -> _Batches:
+        for blocks in (text_blocks(html.as_py()) for batch in batches for html in batch["html"]):
+            labels = _markup_evidence(blocks) > 0
+            if labels.any():
+                inputs = _traits(blocks, np.ones(len(blocks), bool)).round(1).tolist()
+                yield pa.record_batch({"inputs": inputs, "label": labels})
+
+    is_chosen = hash_bucket(max(1, pages.count()), named(id_column)) < sample_pages
+    sample = pages.where(is_chosen).select(named(html_column).alias("html")).dropna()
+    labelled = sample.mapInArrow(examples, "inputs array<double>, label boolean")
+    return Traits(*fit_logistic(labelled, PRIOR_WEIGHTS, pull=10))
+
+
 def extract_main_text(
     pages: DataFrame,
-    weights: Traits = DEFAULT_WEIGHTS,
+    weights: Traits | None = None,
     id_column: str = "page_id",
     url_column: str = "url",
     html_column: str = "html",
 ) -> DataFrame:
     """Return page_id, url, text and n_chars; the text is the content blocks, one to a line.
 
-    Null or empty html, and a page of boilerplate only, give an empty text. Pages of any length and
-    nesting are read whole, and a block that costs the same either way is left out. Every row is
-    returned with its id and url as they are, null or repeated. No rows give no rows.
+    Without `weights`, the classifier is fitted on these pages. Null or empty html, and a page of
+    boilerplate only, give an empty text. Pages of any length and nesting are read whole, and a
+    block that costs the same either way is left out. Every row is returned with its id and url as
+    they are, null or repeated. No rows give no rows.
     """
+    weights = weights or fit_block_classifier(pages, id_column=id_column, html_column=html_column)
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def extract(batches: _Batches) -> _Batches:
         for batch in slices(batches, "html", _SLICE_BYTES):
             texts = [_main_text(html or "", weights) for html in batch["html"].to_pylist()]
             yield batch.drop_columns("html").append_column("text", pa.array(texts, pa.string()))
@@ -81,68 +102,74 @@ def extract_main_text(
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def fit_weights(
-    examples: DataFrame, html_column: str = "html", text_column: str = "text"
-) -> Traits:
-    """Learn the classifier from pages and their main texts; rows with a null are ignored."""
-
-    @F.arrow_udf("array<struct<traits array<double>, label double>>")
-    def labelled_blocks(htmls: pa.Array, texts: pa.Array) -> pa.Array:
-        pages = []
-        for html, text in zip(htmls.to_pylist(), texts.to_pylist(), strict=True):
-            blocks, lines = text_blocks(html), set(text.split("\n"))
-            labels = [float(block.text in lines) for block in blocks]
-            pages.append(list(zip(_traits(blocks), labels, strict=True)))
-        block_type = pa.struct({"traits": pa.list_(pa.float64()), "label": pa.float64()})
-        return pa.array(pages, pa.list_(block_type))
-
-    rows = examples.select(named(html_column), named(text_column)).toDF("html", "text").dropna()
-    blocks = rows.select(F.inline(labelled_blocks("html", "text")))
-    learner = LogisticRegression(regParam=1e-4, standardization=False)
-    model = learner.fit(blocks.withColumn("features", array_to_vector(F.col("traits"))))
-    return Traits(model.intercept, *model.coefficients.toArray()[1:].tolist())
-
-
 def _main_text(html: str, weights: Traits) -> str:
     blocks = text_blocks(html)
-    gains = np.rint(_traits(blocks) @ weights * _COST_UNITS).astype(int).tolist()
+    evidence = _markup_evidence(blocks)
+    log_odds = np.clip(_traits(blocks, evidence >= 0) @ weights, -_SUREST, _SUREST) + evidence
+    gains = np.rint(log_odds * _COST_UNITS).astype(int).tolist()
     labels = cheapest_labels(gains, _smoothness(blocks))
     return "\n".join(block.text for block, is_content in zip(blocks, labels) if is_content)
 
 
-def _traits(blocks: list[Block]) -> np.ndarray:
-    """Return a row of `Traits` per block.
-
-    A family is the blocks of one parent; its share is its prose against that of the richest one.
-    Chrome that encloses the whole page, article and all, is only a wrapper.
-    """
+def _markup_evidence(blocks: list[Block]) -> np.ndarray:
+    """Weigh what tag and class names say. Chrome around the whole page is only a wrapper."""
     has_article = any(block.in_content or block.tag == "h1" for block in blocks)
     wrappers = min(block.chrome for block in blocks) if has_article else 0
-    families, by_place = Counter(), Counter()
+    prose = Counter()
     for block in blocks:
-        if block.chrome == wrappers:
-            prose = max(0, len(block.text) - block.link_chars)
-            families[block.parent] += prose
-            by_place[block.in_content] += prose
-    richest = max(1, *families.values(), 1)
-    article_is_marked = by_place[True] * 20 > by_place[False]
+        prose[block.in_content] += _prose(block) * (block.chrome == wrappers)
+    surest_mark = max((mark for mark in prose if 20 * prose[mark] > prose.total()), default=0)
+
+    def evidence(block: Block, after: Block) -> float:
+        if block.chrome > wrappers:
+            return _IN_CHROME
+        if block.in_content < surest_mark:
+            may_be_title = block.tag == "h1" != after.tag and after.in_content >= surest_mark
+            return 0 if may_be_title else _BESIDE_ARTICLE
+        is_mostly_links = 2 * _prose(block) < len(block.text) and block.tag != "h1"
+        return surest_mark and (_LINKS_IN_ARTICLE if is_mostly_links else _IN_ARTICLE)
+
+    return np.array([evidence(*pair) for pair in pairwise(blocks + blocks[-1:])], float)
+
+
+def _traits(blocks: list[Block], may_be_content: np.ndarray) -> np.ndarray:
+    """Return a row of `Traits` per block.
+
+    A family is the blocks of one parent, and a lone paragraph beside others counts with its
+    grandparent's. A family's share is its prose against that of the richest, and passes to the
+    lists and quotes inside it. Prose counts double in the family that follows the title.
+    """
+    children = Counter(block.parent for block in blocks)
+    is_lone = [block.tag == "p" and children[block.parent] == 1 for block in blocks]
+    families = [block.parent for block in blocks]
+    for place, (left, right) in enumerate(pairwise(blocks)):
+        if is_lone[place] and is_lone[place + 1] and left.grandparent == right.grandparent:
+            families[place : place + 2] = [left.grandparent] * 2
+    title = max((place for place, block in enumerate(blocks) if block.tag == "h1"), default=None)
+    prose = Counter()
+    for place in np.flatnonzero(may_be_content):
+        prose[families[place]] += _prose(blocks[place])
+    if title is not None and title + 1 < len(blocks):
+        prose[families[title + 1]] *= 2
+    richest = max(prose.values(), default=0) or 1
     rows = [
         Traits(
             always=1,
-            length=min(1, len(block.text) / 200),
-            link_share=min(1, block.link_chars / len(block.text)),
+            length=min(1, len(block.text) / _FULL_LENGTH),
+            link_share=1 - _prose(block) / len(block.text),
             ends_sentence=block.text[-1] in ".!?。",
-            is_title=block.tag == "h1",
-            in_chrome=block.chrome > wrappers,
-            in_article=block.in_content,
-            outside_article=article_is_marked and not block.in_content,
-            family_share=families[block.parent] / richest,
+            is_title=place == title,
+            family_share=max(prose[family], prose[block.grandparent] * block.is_inset) / richest,
         )
-        for block in blocks
+        for place, (block, family) in enumerate(zip(blocks, families, strict=True))
     ]
     return np.array(rows, float).reshape(-1, len(Traits._fields))
 
 
+def _prose(block: Block) -> int:
+    return max(0, len(block.text) - block.link_chars)
+
+
 def _smoothness(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
     """Tie each block to its nearest earlier sibling, and to the block before it."""
     last_child = {}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dayloom.llm import kneser_ney
 from dayloom.llm.arrays import slices
 from dayloom.llm.frames import id_and_text, named
+from dayloom.llm.logistic import fit_logistic
 from dayloom.workspace import materialize
 
 # A text is judged as if it had this many more ordinary words, lest one word decide a short text.
@@ -99,18 +100,6 @@ def fit_toxicity(
     ratio = F.expr("try_divide(fit.log_toxic - fit.log_ordinary, fit.n_words)")
     usual = fits.where("label = 0").agg(F.median(F.round(ratio, 4))).first()[0]
     model = replace(model, usual_ratio=usual or 0.0)
-    histogram = fits.groupBy(F.round(model._excess(F.col("fit")), 2), "label").count().collect()
-    slope, intercept = _logistic_curve(*np.array(sorted(histogram), float).reshape(-1, 3).T)
+    inputs = F.array(F.round(model._excess(F.col("fit")), 2), F.lit(1))
+    slope, intercept = fit_logistic(fits.withColumn("inputs", inputs), prior=[0, -1], pull=0.1)
     return replace(model, slope=slope, intercept=intercept)
-
-
-def _logistic_curve(values: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> list[float]:
-    """Fit slope and intercept by Newton's method, with a weak pull to a flat curve below 0.5."""
-    inputs, prior, pull = np.column_stack([values, np.ones_like(values)]), np.array([0, -1]), 0.1
-    curve = prior.astype(float)
-    for _ in range(50):
-        chance = (1 + np.tanh(inputs @ curve / 2)) / 2
-        gradient = inputs.T @ (counts * (chance - labels)) + pull * (curve - prior)
-        curvature = (inputs.T * counts * chance * (1 - chance)) @ inputs + pull * np.eye(2)
-        curve -= np.clip(np.linalg.solve(curvature, gradient), -1, 1)
-    return curve.tolist()

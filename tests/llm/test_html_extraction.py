@@ -4,9 +4,10 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from dayloom.llm.html_blocks import text_blocks
-from dayloom.llm.html_extraction import extract_main_text, fit_weights
+from dayloom.llm.html_extraction import PRIOR_WEIGHTS, extract_main_text, fit_block_classifier
 from dayloom.llm.min_cut import cheapest_labels
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import prose, table
@@ -25,6 +26,8 @@ LAYOUTS = [
     "<form><label>Mail</label><button>Go</button></form>",
     "<div>{menu}</div><div><h1>{title}</h1>{first}{rest}</div><div><h3>More</h3>{menu}</div>"
     "<div><p>© Site. <a href='/t'>Terms</a></p></div>",
+    "<div><p>{noise}</p></div><div>{menu}</div><div><h1>{title}</h1><div>{first}<blockquote>"
+    "{quoted}</blockquote>{end}</div><div><div><div>Sam</div><p>{noise}</p></div></div></div>",
     "<table><tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<tr><td>{menu}</table>",
     "<form id='page'><nav>{menu}</nav><div role='main'><h1>{title}</h1><div>{first}</div>"
     "<div>{rest}</div></div><div><p>{noise}</p></div></form>",
@@ -36,6 +39,7 @@ def page(seed: int) -> tuple[str, str]:
     lines = [prose(5, seed), *(prose(n, chance.random()) + "." for n in (60, 1, 30, 2, 90, 1))]
     first, *rest = (f"<p>{line}" + chance.choice(["</p>", ""]) for line in lines[1:])
     parts = {"title": lines[0], "first": first, "rest": "".join(rest), "noise": prose(50, 0) + "."}
+    parts |= {"quoted": "".join(rest[:2]), "end": "".join(rest[2:])}
     return LAYOUTS[seed % len(LAYOUTS)].format(menu=MENU, **parts), "\n".join(lines)
 
 
@@ -81,10 +85,12 @@ def test_articles_are_found_in_every_layout_and_odd_pages_are_kept(spark):
     assert extract_main_text(table(spark, [], SCHEMA)).collect() == []
 
 
-def test_learned_weights_extract_held_out_pages(spark):
-    examples = [*map(page, range(50)), (None, "")]
-    weights = fit_weights(table(spark, examples, "html string, text string"))
-    held_out = [page(seed) for seed in range(50, 75)]
-    pages = table(spark, [(1, "", html) for html, _ in held_out], SCHEMA)
-    found = extract_main_text(pages, weights)
-    assert_same_rows(found.select("text"), [[text] for _, text in held_out])
+def test_marked_pages_teach_the_classifier_for_unmarked_ones(spark, sample_dir):
+    pages = spark.read.parquet(f"{sample_dir}/pages.parquet")
+    weights = fit_block_classifier(pages.where("page_id < 100"))
+    assert weights != PRIOR_WEIGHTS
+
+    held_out = pages.where("page_id >= 100")
+    plain = F.regexp_replace("html", r"<(/?)(?:article|nav|footer|div)[^>]*>", "<$1div>")
+    unmarked = extract_main_text(held_out.withColumn("html", plain), weights)
+    assert unmarked.subtract(extract_main_text(held_out)).count() <= 0.03 * held_out.count()
