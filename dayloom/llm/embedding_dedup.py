@@ -20,7 +20,7 @@ from dayloom.llm.arrays import bounds_of, row_numbers, row_sums, scramble, slice
 from dayloom.llm.components import local_roots, with_component
 from dayloom.llm.frames import named
 from dayloom.llm.proximity_graph import as_graph, build_graph, range_search
-from dayloom.llm.vector_shards import deal_into_cells, matrix_of
+from dayloom.llm.vector_shards import deal_into_cells, deal_into_shards, matrix_of
 from dayloom.session import shuffle_partitions
 from dayloom.workspace import materialize
 
@@ -71,8 +71,9 @@ def find_near_vectors(
     )
     indexed = points.select("point", "copies", "vector")
     for attempt in range(1, _ATTEMPTS + 1):
-        cells = deal_into_cells(indexed, cell_size, overlap * attempt, fanout * attempt, threshold)
-        found = _search_cells(cells, threshold, degree, beam * attempt)
+        dealt = deal_into_shards(indexed, cell_size, overlap * attempt, fanout * attempt, threshold)
+        found = _search_cells(deal_into_cells(dealt, cell_size), threshold, degree, beam * attempt)
+        found = found.union(_links_within_balls(dealt))
         degrees = materialize(found.groupBy("point").agg(F.sum("links").alias("links")))
         recall = _audit(indexed, degrees, threshold, audit_size)
         if recall >= min_recall:
@@ -120,19 +121,31 @@ def _search_cells(cells: DataFrame, threshold: float, degree: int, beam: int) ->
         is_edge = graph < len(cell)
         neighbours = cell["point"].to_numpy()[graph[is_edge]]
         lists = pa.ListArray.from_arrays(bounds_of(is_edge.sum(axis=1)), neighbours)
-        return cell.select(["point", "shard"]).append_column("neighbours", lists)
+        return cell.select(["point", *_CELL]).append_column("neighbours", lists)
 
-    def search(cell: pa.Table) -> pa.Table:
-        return _search(cell.sort_by("point"), threshold, beam // 2)
+    def search(cell: pa.Table, united: pa.Table) -> pa.Table:
+        cell, united = cell.sort_by("point"), united.sort_by("point")
+        for name in ("neighbours", "shards"):
+            cell = cell.append_column(name, united[name])
+        return _search(cell, threshold, beam // 2)
 
-    adjacency = "point bigint, shard bigint, neighbours array<bigint>"
+    adjacency = "point bigint, shard bigint, low bigint, high bigint, neighbours array<bigint>"
     lists = by_cell(cells).applyInArrow(build, adjacency)
     united = lists.groupBy("point").agg(
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours")))).alias("neighbours"),
         F.collect_set("shard").alias("shards"),
+        F.collect_list(F.struct(*_CELL)).alias("cells"),
     )
-    members = by_cell(cells.join(united, "point"))
-    return materialize(members.applyInArrow(search, "point bigint, links bigint, root bigint"))
+    both = by_cell(cells).cogroup(by_cell(united.select("*", F.inline("cells")).drop("cells")))
+    return materialize(both.applyInArrow(search, "point bigint, links bigint, root bigint"))
+
+
+def _links_within_balls(dealt: DataFrame) -> DataFrame:
+    """Return rows like those of `_search_cells` for the links that are certain unseen."""
+    members = dealt.select("ball", "point", "copies").dropna().distinct()
+    balls = members.groupBy("ball").agg(F.expr("sum(copies) AS size"), F.expr("min(point) AS root"))
+    rows = materialize(members).join(materialize(balls), "ball")
+    return rows.where("size > copies").selectExpr("point", "size - copies AS links", "root")
 
 
 def _search(cell: pa.Table, threshold: float, beam: int) -> pa.Table:
@@ -152,7 +165,7 @@ def _search(cell: pa.Table, threshold: float, beam: int) -> pa.Table:
 
 
 def _without_foreign_pairs(is_linked: np.ndarray, cell: pa.Table) -> np.ndarray:
-    """Leave each pair to one cell: the first that holds it, of the lowest shard that does."""
+    """Leave a pair to its ball, or else to the first cell of the lowest shard that holds it."""
     shard, low, high = (cell[name][0].as_py() for name in _CELL)
     has_links, block = is_linked.any(axis=1), cell["block"].to_numpy()
     lists = cell["shards"].combine_chunks()
@@ -161,6 +174,9 @@ def _without_foreign_pairs(is_linked: np.ndarray, cell: pa.Table) -> np.ndarray:
     met_before = [nodes[shards == each] for each in lower]
     met_before += [np.flatnonzero(block == low)] * (high > 1)
     met_before += [np.flatnonzero(block == high)] * (low > 0)
+    in_balls = cell.append_column("node", pa.array(np.arange(len(cell)))).select(["ball", "node"])
+    balls = in_balls.drop_null().group_by("ball", use_threads=False).aggregate([("node", "list")])
+    met_before += map(np.array, balls["node_list"].to_pylist())
     for group in met_before:
         group = group[has_links[group]]
         is_linked[np.ix_(group, group)] = False

@@ -23,7 +23,7 @@ def build_graph(vectors: np.ndarray, degree: int, beam: int) -> np.ndarray:
     graph = np.full((count + 1, degree), count)
     waiting = np.delete(np.arange(count), start)
     for batch in filter(len, np.split(waiting, 2 ** np.arange(count.bit_length()))):
-        found, _ = _greedy_search(padded, graph, batch, start, beam)
+        found, _ = _greedy_search(padded, graph, batch, np.full((len(batch), 1), start), beam)
         graph[batch] = _robust_prune(padded, batch, found, degree)
         back = as_graph(count, graph[batch].ravel(), np.repeat(batch, degree))[:, :degree]
         gaining = np.flatnonzero(back[:count, 0] < count)
@@ -46,11 +46,13 @@ def range_search(
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Yield each node that has others within range, with all of them that the search reaches.
 
-    A greedy search from the medoid finds the first few. From there the search expands, without
-    limit, through the edges in either direction of every node that is within range.
+    A greedy search from the medoid, joined by the node itself, finds the first few. From there it
+    expands, without limit, through the edges in either direction of every node within range.
     """
     count, padded, nodes = len(vectors), _padded(vectors), np.arange(len(vectors))
-    found, cosines = _greedy_search(padded, graph, nodes, _medoid(vectors), beam)
+    medoid = _medoid(vectors)
+    starts = np.column_stack([np.where(nodes == medoid, count, medoid), nodes])
+    found, cosines = _greedy_search(padded, graph, nodes, starts, beam)
     in_range = (cosines >= least_cosine) & (found != nodes[:, None])
     joined = np.zeros((count + 1, count + 1), bool)
     joined[nodes[:, None], np.hstack([graph[:count], np.where(in_range, found, count)])] = True
@@ -77,7 +79,7 @@ def _cosines(padded: np.ndarray, nodes: np.ndarray, others: np.ndarray) -> np.nd
 
 
 def _greedy_search(
-    padded: np.ndarray, graph: np.ndarray, targets: np.ndarray, start: int, beam: int
+    padded: np.ndarray, graph: np.ndarray, targets: np.ndarray, starts: np.ndarray, beam: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Expand each target's nearest unexpanded node until its `beam` nearest are all expanded."""
     free, shape = len(padded) - 1, (len(targets), beam)
@@ -85,7 +87,7 @@ def _greedy_search(
     seen[:, free] = True
     best, cosines = np.full(shape, free), np.full(shape, -np.inf, np.float32)
     is_open = np.zeros(shape, bool)
-    active, offered = np.arange(len(targets)), np.full((len(targets), 1), start)
+    active, offered = np.arange(len(targets)), starts
     while len(active):
         is_fresh = ~seen[active[:, None], offered]
         seen[active[:, None], offered] = True

@@ -13,7 +13,7 @@ from dayloom.workspace import materialize
 
 _SAMPLE_PER_CLUSTER = 32
 _ITERATIONS = 6
-_ROUTED_AT_ONCE = 8192
+_ROUTED_AT_ONCE = 4096
 _USUAL_FILL = 0.6
 
 
@@ -22,33 +22,51 @@ def matrix_of(rows: pa.Table, column: str = "vector") -> np.ndarray:
     return from_binary(rows[column], np.float64)[0].reshape(len(rows), -1)
 
 
-def deal_into_cells(
+def deal_into_shards(
     points: DataFrame, cell_size: int, overlap: int, fanout: int, threshold: float
 ) -> DataFrame:
-    """Return the rows of point, copies and vector once per cell, with shard, block, low and high.
+    """Return the rows of point, copies and vector once per `shard`, with their `ball` if any.
 
     Vectors of one length start in one shard. A shard over `cell_size` is split by k-means, fitted
     on 32 sampled vectors for each of up to `fanout` clusters, and a vector joins its `overlap`
-    nearest; there are as many levels as the input needs. A shard that stays too large, such as a
-    mass of near copies, is cut into blocks, and every two blocks, low and high, form a cell.
+    nearest; there are as many levels as the input needs. A ball is the points within half the
+    threshold's angle of a first-level centre, so any two of them are linked.
     """
-    usual = cell_size * _USUAL_FILL
-    placed = points.withColumn("shard", F.xxhash64(F.octet_length("vector")))
-    count = points.count()
+    usual, count = cell_size * _USUAL_FILL, points.count()
+    first = {"ball": F.lit(None).cast("bigint"), "shard": F.xxhash64(F.octet_length("vector"))}
+    placed = points.withColumns(first)
     levels = math.ceil(math.log(count / usual, fanout / overlap)) if count > cell_size else 0
     clusters = F.least(F.ceil(F.col("n") * overlap / usual), F.lit(fanout))
     for level in range(levels):
         sizes = _sizes(placed).withColumn("clusters", F.when(F.col("n") > cell_size, clusters))
         placed = materialize(_split(placed, sizes, overlap, threshold, level))
+    return placed
 
-    blocks = F.greatest(F.ceil(F.col("n") * 2 / cell_size), F.lit(2))
+
+def deal_into_cells(placed: DataFrame, cell_size: int) -> DataFrame:
+    """Cut each shard into blocks, and return its rows once per cell of two blocks, low and high.
+
+    A shard of up to `cell_size` is one cell. In a larger one the biggest ball gets the last blocks,
+    which needn't meet each other, so a mass of near copies costs linear work.
+    """
+    balls = placed.groupBy("shard", "ball").agg(F.expr("count(*) n"), F.expr("count(ball) held"))
+    is_large, core_size, block_size = F.sum("n") > cell_size, F.max("held"), cell_size / 2
+    layout = balls.groupBy("shard").agg(
+        F.when(is_large, F.max_by("ball", F.struct("held", "ball"))).alias("core"),
+        F.when(is_large, F.ceil(core_size / block_size)).otherwise(0).alias("inner"),
+        F.when(is_large, F.ceil((F.sum("n") - core_size) / block_size)).otherwise(2).alias("outer"),
+    )
+    in_core, inner, outer = F.col("ball") == F.col("core"), F.col("inner"), F.col("outer")
+    number = F.when(in_core, outer + hash_bucket(inner, "point"))
+    number = number.otherwise(hash_bucket(outer, "point"))
+    partners = F.when(in_core, outer).otherwise(outer + inner)
     block, other = F.col("block"), F.col("other")
     return (
-        placed.join(_sizes(placed), "shard")
-        .withColumn("block", hash_bucket(blocks, "point"))
-        .withColumn("other", F.explode(F.array_remove(F.sequence(F.lit(0), blocks - 1), block)))
+        placed.join(materialize(layout.where(outer > 0)), "shard")
+        .withColumn("block", number)
+        .withColumn("other", F.explode(F.array_remove(F.sequence(F.lit(0), partners - 1), block)))
         .withColumns({"low": F.least(block, other), "high": F.greatest(block, other)})
-        .drop("n", "other")
+        .drop("core", "inner", "outer", "other")
     )
 
 
@@ -66,16 +84,20 @@ def _split(
         return first.append_column("centres", pa.array([centres.tobytes()]))
 
     def route(rows: pa.Table, model: pa.Table) -> pa.Table:
-        rows = rows.select(["point", "copies", "vector", "shard"])
+        rows = rows.select(["point", "copies", "vector", "ball", "shard"])
         if not len(rows) or not len(model):
             return rows
-        vectors = matrix_of(rows).astype(np.float32)
-        centres = matrix_of(model, "centres").reshape(-1, vectors.shape[1]).astype(np.float32)
-        chosen = min(overlap, len(centres))
-        nearest = np.argpartition(-vectors @ centres.T, chosen - 1, axis=1)[:, :chosen]
-        shards = scramble(nearest.ravel(), rows["shard"][0].as_py()).view(np.int64)
+        vectors = matrix_of(rows)
+        cosines = vectors @ matrix_of(model, "centres").reshape(-1, vectors.shape[1]).T
+        names = scramble(np.arange(cosines.shape[1]), rows["shard"][0].as_py()).view(np.int64)
+        if level == 0:
+            is_far = cosines.max(axis=1) < math.sqrt((1 + threshold) / 2) + 1e-9
+            balls = pa.array(names[cosines.argmax(axis=1)], mask=is_far)
+            rows = rows.drop_columns("ball").append_column("ball", balls)
+        chosen = min(overlap, len(names))
+        nearest = np.argpartition(cosines, -chosen, axis=1)[:, -chosen:]
         copied = rows.drop_columns("shard").take(np.repeat(np.arange(len(rows)), chosen))
-        return copied.append_column("shard", pa.array(shards))
+        return copied.append_column("shard", pa.array(names[nearest.ravel()]))
 
     rows = placed.join(sizes, "shard").withColumn("lot", F.xxhash64("point", F.lit(level)))
     sample = rows.where(F.pmod("lot", "n") < F.col("clusters") * _SAMPLE_PER_CLUSTER)
@@ -84,7 +106,7 @@ def _split(
     models = materialize(models).withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     rows = rows.withColumn("salt", F.pmod("lot", salts)).groupBy("shard", "salt")
     return rows.cogroup(models.groupBy("parent", "salt")).applyInArrow(
-        route, "point bigint, copies bigint, vector binary, shard bigint"
+        route, "point bigint, copies bigint, vector binary, ball bigint, shard bigint"
     )
 
 
