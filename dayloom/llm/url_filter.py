@@ -44,7 +44,6 @@ def mine_rules(
         labelled.select(named(url_column), named(label_column).cast("boolean"))
         .toDF("url", "blocked")
         .dropna()
-        .withColumn("row", F.monotonically_increasing_id())
     )
     host, path, query = _tokens_by_part(F.col("url"))
     leading = [(host, tokens_per_part), (path, tokens_per_part), (query, tokens_per_part // 2)]
@@ -55,13 +54,13 @@ def mine_rules(
         frequent = miner.fit(baskets).freqItemsets.where(F.col("freq") >= min_examples)
         candidates = materialize(frequent.select(F.array_sort("items").alias("tokens")))
 
+    kinds = examples.groupBy(_all_tokens().alias("held")).agg(
+        F.count("*").alias("urls"), F.count_if("blocked").alias("blocked")
+    )
     confident = materialize(
-        _matches(examples, candidates)
+        _supersets(kinds, F.col("held"), candidates)
         .groupBy("tokens")
-        .agg(
-            F.count_if("blocked").alias("support"),
-            F.avg(F.col("blocked").cast("int")).alias("confidence"),
-        )
+        .agg(F.expr("sum(blocked) AS support"), F.expr("sum(blocked) / sum(urls) AS confidence"))
         .where(F.col("confidence") >= min_confidence)
     )
     wider = _supersets(confident.select(F.col("tokens").alias("wider")), F.col("wider"), confident)
@@ -96,7 +95,7 @@ def judge_urls(
     if mined is None:
         judged = judged.withColumn("mined_rule", F.lit(None).cast("array<string>"))
     else:
-        matches = _matches(urls.select("row", "url"), mined)
+        matches = _supersets(urls.select("row", _all_tokens().alias("held")), F.col("held"), mined)
         best = F.max_by("tokens", F.struct("confidence", "support", "tokens"))
         judged = judged.join(matches.groupBy("row").agg(best.alias("mined_rule")), "row", "left")
     by_method = F.when(F.col("mined_rule").isNull(), "allow").otherwise("block")
@@ -138,9 +137,8 @@ def _tokens_by_part(url: Column) -> list[Column]:
     return [tokens("host", 1), tokens("path", 2), tokens("query", 3)]
 
 
-def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    held = urls.withColumn("held", F.concat(*_tokens_by_part(F.col("url")))).drop("url")
-    return _supersets(held, F.col("held"), rules)
+def _all_tokens() -> Column:
+    return F.concat(*_tokens_by_part(F.col("url")))
 
 
 def _supersets(rows: DataFrame, held: Column, rules: DataFrame) -> DataFrame:
