@@ -30,7 +30,7 @@ def load_csv_table(
     write_file_report(file_outcomes(parsed), f"{table}_report")
     schema = schema or infer_schema(parsed, max_columns)
     records = Table(spark, table, joined(RECORD_ORIGIN, schema), file_format=table_format)
-    records.replace(typed_records(parsed, schema).drop("modified_at"))
+    records.replace(typed_records(parsed, schema).drop("modified_at"), staged=True)
     return records
 
 

@@ -42,7 +42,7 @@ def replace_master(
     master = Table(spark, table, joined(RECORD_ORIGIN, customer_schema(renames)), (), table_format)
     parsed = materialize(read_csv_files(spark, input_path, charset))
     write_file_report(file_outcomes(parsed), f"{table}_report")
-    master.replace(customer_records(parsed, renames).drop("modified_at"))
+    master.replace(customer_records(parsed, renames).drop("modified_at"), staged=True)
     return master
 
 
@@ -68,6 +68,6 @@ def transcode(
         "if(decoded.charset IS NULL, binary(content), NULL) AS content",
     )
     files = materialize(files)
-    quarantine.replace(files.where("charset IS NULL").select(UNDECODED_FILE.names))
-    texts.replace(files.where("charset IS NOT NULL").select(TRANSCODED_FILE.names))
+    quarantine.replace(files.where("charset IS NULL").select(UNDECODED_FILE.names), staged=True)
+    texts.replace(files.where("charset IS NOT NULL").select(TRANSCODED_FILE.names), staged=True)
     return texts, quarantine

@@ -1,7 +1,6 @@
 """Learning the paid flag from behaviour, to score users whose flag is unknown."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -36,8 +36,8 @@ class KeyedTable:
 
     The table is created if absent. An upsert adds its rows as a partition of their own, a delta,
     and `read` picks the winners. Beyond `max_deltas` the deltas are merged into a new partition,
-    which covers the old ones from the moment it appears. No partition is ever changed in place, so
-    a stop at any point loses nothing.
+    which covers the old ones from the moment it appears. No partition is ever changed or deleted,
+    so a stop at any point loses nothing and readers are never disturbed.
     """
 
     def __init__(
@@ -74,11 +74,13 @@ class KeyedTable:
         if len(live := _live(self._segments())) > 1:
             self._compact(live)
 
-    def _compact(self, segments: list[_Segment]) -> None:
-        """Merge segments. Readers may still be at them, so only the next compaction drops them."""
+    def covered_segments(self) -> list[str]:
+        """List the values of `segment` that compactions have replaced, for the owner to drop."""
         stored = self._segments()
+        return sorted(each.name for each in set(stored) - set(_live(stored)))
+
+    def _compact(self, segments: list[_Segment]) -> None:
         self._add(self._merged(segments, MAX_BROADCAST_KEYS), covering=segments)
-        self._table.drop_partitions(each.name for each in set(stored) - set(_live(stored)))
 
     def _add(self, rows: DataFrame, covering: list[_Segment]) -> None:
         number = max((each.last for each in self._segments()), default=0) + 1

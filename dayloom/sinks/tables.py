@@ -74,14 +74,15 @@ class Table:
             raise TableExists(f"table {self.name} exists and was left unchanged")
         self._save(self._guarded(rows), "errorifexists")
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, staged: bool = False) -> None:
         """Create the table, or replace all its rows and its schema.
 
         Spark drops a table before it computes the new rows. So where there is one to lose, they
         are written down first: a run that fails leaves it as it was, and they may stem from it.
+        `staged` rows are read straight from the shared folder and need no such copy.
         """
         guarded = self._guarded(rows)
-        self._save(materialize(guarded) if self.exists() else guarded, "overwrite")
+        self._save(materialize(guarded) if self.exists() and not staged else guarded, "overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to the table, which must exist."""
@@ -115,11 +116,6 @@ class Table:
                     rows=self.spark.createDataFrame([], self.schema).drop(column),
                 )
 
-    def drop_partitions(self, values: Iterable[str]) -> None:
-        """Take partitions out of a table that is partitioned by one column."""
-        if specs := [f"PARTITION ({self._partition_list} = {string_literal(v)})" for v in values]:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(specs)}")
-
     def check(self, rows: DataFrame) -> None:
         """Raise `SchemaMismatch` unless `rows` has exactly the table's columns, in any order."""
         declared, delivered = _typed_names(self.schema), _typed_names(rows.schema)

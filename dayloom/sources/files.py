@@ -20,10 +20,9 @@ from dayloom.sources.parts import Cutter, as_parts
 from dayloom.sources.ranges import locate_files, read_ranges, read_whole
 from dayloom.sources.sizing import is_large, max_whole_bytes, measure, part_bytes
 from dayloom.sources.storage import exists, is_file, qualified
-from dayloom.sources.tables import few_row_groups, file_stream, stream_parquet
+from dayloom.sources.tables import few_row_groups, stream_parquet
 from dayloom.workspace import Workspace, materialize
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTED = ("file_path", "modified_at", "size_bytes")
 
 
@@ -48,11 +47,11 @@ class FileStore(ABC):
 
     @abstractmethod
     def watch(self) -> DataFrame:
-        """Return a stream with one row for each file as it arrives; see `read_batch`."""
+        """Return a stream that has a batch whenever files may have arrived; see `read_batch`."""
 
     @abstractmethod
-    def read_batch(self, batch: DataFrame, cut: Cutter | None = None) -> DataFrame:
-        """Return what `read` would for the files in one batch of `watch`."""
+    def read_batch(self, batch: DataFrame, taken: DataFrame, cut: Cutter) -> DataFrame:
+        """Read the new files of one batch; `taken` has the file_path of those of earlier ones."""
 
 
 def open_store(spark: SparkSession, location: str) -> FileStore:
@@ -86,7 +85,7 @@ class PackedFiles(FileStore):
     def watch(self) -> DataFrame:
         return stream_parquet(self.spark, self.location, spread_by=["file_path"])
 
-    def read_batch(self, batch: DataFrame, cut: Cutter | None = None) -> DataFrame:
+    def read_batch(self, batch: DataFrame, taken: DataFrame, cut: Cutter) -> DataFrame:
         return self._cut_large(batch, cut)
 
     @cached_property
@@ -118,8 +117,7 @@ class LooseFiles(FileStore):
     """All files at any depth under a folder; file_path is relative to it.
 
     Tasks list the folder, the paths are dealt out, and each file is opened by the task that works
-    on it. `fetch` lists nothing. `watch` is Spark's file stream, which doesn't see empty files or
-    names that start with "_" or ".".
+    on it. `fetch` lists nothing, and `watch` lists the folder again at every trigger.
     """
 
     def listing(self) -> DataFrame:
@@ -132,13 +130,11 @@ class LooseFiles(FileStore):
         return self._open(materialize(locate_files(spread(wanted, "file_path"), self._folder)), cut)
 
     def watch(self) -> DataFrame:
-        reader = file_stream(self.spark).format("binaryFile").schema(_BINARY_FILE)
-        uri = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
-        file_path = decode_path(F.substr(uri, F.lit(len(self._folder) + 2))).alias("file_path")
-        return reader.load(self.location, recursiveFileLookup=True).select(file_path)
+        return self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
 
-    def read_batch(self, batch: DataFrame, cut: Cutter | None = None) -> DataFrame:
-        return self.fetch(batch, cut)
+    def read_batch(self, batch: DataFrame, taken: DataFrame, cut: Cutter) -> DataFrame:
+        listed = LooseFiles(batch.sparkSession, self.location)._listed
+        return self._open(materialize(listed.join(taken, "file_path", "left_anti")), cut)
 
     @cached_property
     def _folder(self) -> str:

@@ -94,7 +94,9 @@ def upsert_customers(
     outcomes = arrival_log(spark, log_table).create_if_absent()
 
     def merge(batch: DataFrame, batch_name: str) -> None:
-        parsed = materialize(parse_files(files.read_batch(batch, cut_records(charset)), charset))
+        taken = outcomes.read().where(F.col("batch") != batch_name)
+        arrived = files.read_batch(batch, taken, cut_records(charset))
+        parsed = materialize(parse_files(arrived, charset))
         customers.upsert(customer_records(parsed, CUSTOMER_COLUMN_NAMES))
         append_once(outcomes, file_outcomes(parsed).hint("rebalance"), batch_name)
 

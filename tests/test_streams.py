@@ -247,14 +247,16 @@ def test_older_customer_file_arriving_later_replaces_nothing(spark, tmp_path, wo
     arrive("new.csv", 30, "1,新\n2,残")
     run_cut_short(start, write=2)
     start().awaitTermination()
-    arrive("old.csv", 1, "1,旧\n3,追")
+    arrive("_old.csv", 1, "1,旧\n3,追")
     arrive("cut.csv", 31, '1,"壊')
+    put_files(tmp_path, {"empty.csv": ""})
     start().awaitTermination()
 
     table = customers.current_customers(spark, work.table("customers")).read()
     assert_same_rows(table.select("customer_id", "name"), [("1", "新"), ("2", "残"), ("3", "追")])
     log = arrival_log(spark, work.table("log")).read().drop("batch")
-    assert_same_rows(log, [("new.csv", "loaded"), ("old.csv", "loaded"), ("cut.csv", "open_quote")])
+    loaded = [("new.csv", "loaded"), ("_old.csv", "loaded")]
+    assert_same_rows(log, [*loaded, ("cut.csv", "open_quote"), ("empty.csv", "no_header")])
 
 
 def test_stream_with_an_interval_keeps_running(spark, tmp_path, work):

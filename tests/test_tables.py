@@ -118,21 +118,20 @@ def test_upserts_keep_the_newest_row_and_rewrite_no_file(spark, work, max_broadc
 def test_deltas_are_merged_and_a_large_base_is_left_alone(spark, work, base_rows):
     table = KeyedTable(spark, work.table("latest"), NOTE, ["n"], ["dt"], max_deltas=1)
     table.upsert(notes(spark, *((MONDAY, n, None) for n in range(base_rows))))
-    base = set(table.read().inputFiles())
     for n in range(6):
         table.upsert(notes(spark, (TUESDAY, n, None)))
     expected = [(TUESDAY if n < 6 else MONDAY, n, None) for n in range(max(6, base_rows))]
     assert_same_rows(table.read(), expected)
-    assert len(Table.find(spark, work.table("latest")).partitions()) <= 4
-    assert (base <= set(table.read().inputFiles())) == (base_rows == 100)
+    stored, covered = Table.find(spark, work.table("latest")).partitions(), table.covered_segments()
+    assert len(stored) - len(covered) <= 2
+    assert (min(stored).partition("=")[2] in covered) == (base_rows == 1)
 
 
-@pytest.mark.parametrize("step", ["replace_partitions", "drop_partitions"])
-def test_a_stop_during_compaction_loses_no_key(spark, work, step):
+def test_a_stop_during_compaction_loses_no_key(spark, work):
     table = KeyedTable(spark, work.table("latest"), NOTE, ["n"], ["dt"])
     table.upsert(notes(spark, (MONDAY, 1, None), (MONDAY, 2, None)))
     table.upsert(notes(spark, (TUESDAY, 2, None)))
-    with failing_call(Table, step), pytest.raises(Stop):
+    with failing_call(Table, "replace_partitions"), pytest.raises(Stop):
         table.compact()
     table.upsert(notes(spark, (MONDAY, 3, None)))
     assert_same_rows(table.read(), [(MONDAY, 1, None), (TUESDAY, 2, None), (MONDAY, 3, None)])
