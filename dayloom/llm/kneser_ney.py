@@ -3,7 +3,7 @@
 A probability backs off from the class's own bigram counts to the shared ones, then to the class's
 continuation counts (after how many different words a word was seen), the shared continuation
 counts and the uniform distribution. After the absolute discount, a class keeps its count of an
-expression only as far as the counts show that the classes differ on it; the rest is shared. A rare
+expression only as far as the counts show that it is typical of class 1; the rest is shared. A rare
 expression is thus equally likely in both, not evidence for the class that happened to hold it.
 
 A count's key is two 32-bit word codes. With `_ANY` in the second place it counts a context, with
@@ -123,10 +123,13 @@ class Scorer:
 
 
 def _belief_in_difference(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Weigh by likelihood ratio whether two rates differ by more than topic or language explain."""
+    """Weigh by likelihood ratio whether class 1 uses an expression more than its topics explain.
+
+    The other direction is ignored, so that no amount of familiar text can make up for an insult.
+    """
     tiny = 1e-9
     even, seen = ((each[:, 1] + tiny) / (each[:, 0] + tiny) for each in (totals, counts))
-    odds = np.clip(seen, even / _USUAL_DRIFT, even * _USUAL_DRIFT)
+    odds = np.minimum(seen, even * _USUAL_DRIFT)
     evidence = counts[:, 1] * np.log(seen / odds)
     evidence += counts.sum(axis=1) * np.log((1 + odds) / (1 + seen))
     return 1 / (1 + np.exp(_NEEDED_EVIDENCE - evidence))

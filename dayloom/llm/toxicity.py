@@ -94,7 +94,7 @@ def fit_toxicity(
     sample = materialize(sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels))
     labelled = id_and_text(docs, id_column, text_column).join(F.broadcast(sample), "doc_id")
 
-    tables = kneser_ney.fit(labelled.select("label", "text"), discount, max_entries)
+    tables = kneser_ney.fit(_without_copies(labelled), discount, max_entries)
     model = ToxicityModel(docs.sparkSession.sparkContext.broadcast(tables))
     fits = materialize(labelled.select("label", model._likelihoods(F.col("text")).alias("fit")))
     ratio = F.expr("try_divide(fit.log_toxic - fit.log_ordinary, fit.n_words)")
@@ -103,3 +103,14 @@ def fit_toxicity(
     inputs = F.array(F.round(model._excess(F.col("fit")), 2), F.lit(1))
     slope, intercept = fit_logistic(fits.withColumn("inputs", inputs), prior=[0, -1], pull=0.1)
     return replace(model, slope=slope, intercept=intercept)
+
+
+def _without_copies(labelled: DataFrame) -> DataFrame:
+    """Keep one of the texts that have the same label and longest sentence.
+
+    Otherwise every word pair of a toxic text that was posted a few times would count as toxic.
+    """
+    sentences = F.split("text", r"[.!?\n]")
+    sized = F.transform(sentences, lambda each: F.struct(F.octet_length(each), F.xxhash64(each)))
+    firsts = labelled.groupBy("label", F.array_max(sized)).agg(F.min("doc_id").alias("doc_id"))
+    return labelled.join(F.broadcast(materialize(firsts.select("doc_id"))), "doc_id", "semi")

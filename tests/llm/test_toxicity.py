@@ -50,6 +50,15 @@ def test_odd_texts_get_a_score_and_long_ones_count_to_the_end(spark, model):
     assert model.score(documents(spark, [])).collect() == []
 
 
+def test_copies_of_a_text_do_not_pass_their_label_to_its_harmless_words(spark):
+    clean, abused = prose(200, 5001), prose(200, 5002)
+    copies = [(1000 + n, clean, 0) for n in range(99)]
+    copies += [(2000 + n, abused + " zarfle" * 5, 1) for n in range(99)]
+    model = fitted(spark, [*map(example, range(800)), *copies])
+    rows = model.score(documents(spark, [(1, abused), (2, clean + " zarfle" * 5)])).collect()
+    assert [row.predicted for row in rows] == [0, 1]
+
+
 def test_probabilities_after_any_word_add_up_to_one(spark):
     rows = [(n % 2, prose(60, n, vocabulary=20) + " zarfle" * (n % 2)) for n in range(80)]
     tables = kneser_ney.fit(spark.createDataFrame(rows, "label int, text string"), 2, 10_000)
