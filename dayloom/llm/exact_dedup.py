@@ -25,6 +25,7 @@ from dayloom.workspace import materialize
 
 _WHITE_SPACE = b" \t\n\v\f\r"
 _BUCKET_BYTES = 8 * 2**20
+_BUCKETS_PER_TASK = 8
 _KEY_BYTES = 400
 
 # A row is a distinct text with its number of copies and the copy that stays, or a bucket's filter.
@@ -100,7 +101,7 @@ class DigestIndex:
             rows = rows.unionByName(self.filters, allowMissingColumns=True)
         entries = (
             rows.withColumn("bucket", F.coalesce("bucket", hash_bucket(buckets, "digest")))
-            .repartition(buckets, "bucket")
+            .repartition(group_count(docs, buckets, _BUCKETS_PER_TASK), "bucket")
             .sortWithinPartitions("bucket", F.asc_nulls_first("arrives"))
             .mapInArrow(_admit_all, from_arrow_schema(_ENTRY))
         )
