@@ -9,6 +9,7 @@ Neighbouring blocks meet first, which joins real near copies into one core at li
 only the documents outside the core meet all blocks, so no link is lost.
 """
 
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -26,41 +27,54 @@ from dayloom.workspace import materialize
 _USUAL_SHINGLES = 500
 
 
-def link_crowds(
-    sets: DataFrame, ties: DataFrame, prefixes: list[str], threshold: Fraction, block_docs: int
-) -> DataFrame:
-    """Return id pairs that connect exactly what the links within the crowds connect.
-
-    `ties` has rows of doc_id and the first document that has the same common prefix shingle.
-    """
-
-    def link_cell(cell: pa.Table) -> pa.Table:
-        return _link(cell, prefixes, threshold)
-
-    def meet(members: DataFrame, cells: Column) -> DataFrame:
-        placed = members.select("*", F.explode(cells).alias("cell"))
-        dealt = placed.repartition(shuffle_partitions(sets.sparkSession), "crowd", "cell")
-        labels = dealt.groupBy("crowd", "cell").applyInArrow(link_cell, "a bigint, b bigint")
-        return materialize(labels)
-
-    ties = materialize(ties)
-    if ties.isEmpty():
-        return ties
-    load = F.greatest(F.size("shared") / _USUAL_SHINGLES, F.lit(1)) / block_docs
-    members = with_component(ties.select("doc_id").distinct(), "doc_id", ties, "crowd")
-    members = materialize(members.join(sets, "doc_id").withColumn("load", load))
-    crowds = materialize(members.groupBy("crowd").agg(F.ceil(F.sum("load")).alias("blocks")))
-
-    block = hash_bucket(F.col("blocks"), "doc_id")
-    sides = [F.greatest(F.least(block - side, F.col("blocks") - 2), F.lit(0)) for side in (0, 1)]
-    alone = members.join(crowds, "crowd").withColumn("label", F.col("doc_id"))
-    links = meet(alone, F.array_distinct(F.array(*sides)))
-
-    large = crowds.where("blocks > 2")
-    if large.isEmpty():
-        return links
-    labelled = with_component(members.join(large, "crowd", "semi"), "doc_id", links, "label")
-    return links.union(meet(*_beyond_the_core(labelled)))
+class Crowds:
+    """The crowds that `ties` form: rows of doc_id and the first holder of a common shingle."""
+
+    def __init__(
+        self,
+        sets: DataFrame,
+        ties: DataFrame,
+        prefixes: list[str],
+        threshold: Fraction,
+        block_docs: int,
+    ):
+        self._settings = {"prefixes": prefixes, "threshold": threshold}
+        ties = materialize(ties)
+        load = F.greatest(F.size("shared") / _USUAL_SHINGLES, F.lit(1)) / block_docs
+        members = with_component(ties.select("doc_id").distinct(), "doc_id", ties, "crowd")
+        members = materialize(members.join(sets, "doc_id").withColumn("load", load))
+        self._members = members.withColumn("label", F.col("doc_id"))
+
+    def spanning_links(self) -> DataFrame:
+        """Return id pairs that connect exactly what the links within the crowds connect."""
+        blocks = F.col("blocks")
+        sizes = materialize(self._members.groupBy("crowd").agg(F.expr("ceil(sum(load)) blocks")))
+        block = hash_bucket(blocks, "doc_id")
+        sides = [F.greatest(F.least(block - side, blocks - 2), F.lit(0)) for side in (0, 1)]
+        cells = F.array_distinct(F.array(*sides))
+        links = materialize(self._meet(self._members.join(sizes, "crowd"), cells, _spanning_links))
+
+        large = sizes.where(blocks > 2)
+        if large.isEmpty():
+            return links
+        members = self._members.drop("label").join(large, "crowd", "semi")
+        labelled = with_component(members, "doc_id", links, "label")
+        return links.union(self._meet(*_beyond_the_core(labelled), _spanning_links))
+
+    def all_links(self) -> DataFrame:
+        """Return a, b and similarity of every link within the crowds, some more than once."""
+        return self._meet(*_beyond_the_core(self._members), _all_links, "similarity double")
+
+    def _meet(self, members: DataFrame, cells: Column, link: Callable, *more: str) -> DataFrame:
+        """Bring the members of each cell together and apply `link` to them."""
+        settings, key = self._settings, ("crowd", "cell")
+
+        def link_cell(cell: pa.Table) -> pa.Table:
+            return link(cell.sort_by("size"), **settings)
+
+        placed = members.withColumn("cell", F.explode(cells))
+        dealt = placed.repartition(shuffle_partitions(members.sparkSession), *key).groupBy(*key)
+        return dealt.applyInArrow(link_cell, ", ".join(["a bigint", "b bigint", *more]))
 
 
 def _beyond_the_core(members: DataFrame) -> tuple[DataFrame, Column]:
@@ -102,9 +116,14 @@ class _Sets:
         return row_sums(self._held_by.take(theirs) == row, bounds_of(self._sizes[others]))
 
 
-def _link(cell: pa.Table, prefixes: list[str], threshold: Fraction) -> pa.Table:
-    cell = cell.sort_by("size")
-    sizes, label = cell["size"].to_numpy(), cell["label"].to_numpy().copy()
+def _matches(
+    cell: pa.Table, label: np.ndarray, prefixes: list[str], threshold: Fraction
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield each row with the later ones of another label that it links to, and how similar.
+
+    The cell is sorted by size, and the caller may change `label` on the way.
+    """
+    sizes = cell["size"].to_numpy()
     shared, filters = _Sets(cell["shared"]), [_Sets(cell[name]) for name in prefixes]
     ends = np.searchsorted(sizes * threshold.numerator, sizes * threshold.denominator, "right")
     for row, end in enumerate(ends):
@@ -113,6 +132,19 @@ def _link(cell: pa.Table, prefixes: list[str], threshold: Fraction) -> pa.Table:
             others = others[prefix.overlaps(row, others) > 0]
         common = shared.overlaps(row, others)
         union = sizes[row] + sizes[others] - common
-        linked = others[common * threshold.denominator >= union * threshold.numerator]
+        is_linked = common * threshold.denominator >= union * threshold.numerator
+        yield row, others[is_linked], (common / union)[is_linked]
+
+
+def _spanning_links(cell: pa.Table, **settings) -> pa.Table:
+    label = cell["label"].to_numpy().copy()
+    for row, linked, _ in _matches(cell, label, **settings):
         label[np.isin(label, label[linked])] = label[row]
     return pa.table({"a": cell["doc_id"], "b": label}).filter(label != cell["label"].to_numpy())
+
+
+def _all_links(cell: pa.Table, **settings) -> pa.Table:
+    ids = cell["doc_id"].to_numpy()
+    _, linked, similarities = zip(*_matches(cell, ids, **settings))
+    a, b = np.sort([np.repeat(ids, list(map(len, linked))), ids[np.concatenate(linked)]], axis=0)
+    return pa.table({"a": a, "b": b, "similarity": np.concatenate(similarities)})

@@ -11,91 +11,117 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayloom.llm.components import with_component
-from dayloom.llm.crowds import link_crowds
+from dayloom.llm.crowds import Crowds
 from dayloom.llm.frames import id_and_text
 from dayloom.llm.shingles import prefix_columns, shingle_sets
 from dayloom.workspace import materialize
 
 
-def find_near_copies(
-    docs: DataFrame,
-    width: int = 5,
-    threshold: float = 0.8,
-    orders: int = 3,
-    crowd_size: int = 16,
-    block_docs: int = 1000,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-) -> DataFrame:
-    """Return doc_id, n_shingles and component_id, the smallest id that links lead to.
+class JaccardJoin:
+    """The links among documents, to be read as `components` or as `pairs` with `representatives`.
 
     A document's set is its distinct shingles of `width` words, with A-Z lower-cased, compared as
     64-bit hashes. Two link if their similarity is `threshold` or more, in exact fractions. Equal
-    sets are joined as one. Pairs are listed only for prefix shingles of up to `crowd_size` sets;
-    commoner ones are handled in blocks of `block_docs`. Neither these two nor `orders` changes
-    the result.
+    sets are joined as one. Candidates are listed only for prefix shingles of up to `crowd_size`
+    sets; commoner ones are handled in blocks of `block_docs`. Neither these two nor `orders`
+    changes the result.
 
     A text of fewer words than `width` is one shingle. Null, empty and blank texts have none and
     link with nothing, and texts of any length count whole. Every row is returned; rows that share
     an id share a component, and rows without an id are left out. No rows give no rows.
     """
-    if not (0 < threshold <= 1 and width > 0 and orders > 0):
-        raise ValueError("threshold must lie in (0, 1], and width and orders must be positive")
-    ratio, prefixes = Fraction(threshold).limit_denominator(10**6), prefix_columns(orders)
-    texts = id_and_text(docs, id_column, text_column)
-    sets = materialize(shingle_sets(texts, width, ratio, orders))
-
-    linkable = sets.where(F.col("set_key").isNotNull())
-    firsts = materialize(linkable.groupBy("set_key").agg(F.min("doc_id").alias("first")))
-    copies = linkable.join(firsts, "set_key").select("doc_id", "first")
-    distinct = linkable.join(firsts.toDF("set_key", "doc_id"), ["doc_id", "set_key"], "semi")
-
-    postings = materialize(
-        distinct.select(
-            "doc_id", "size", F.size(prefixes[0]).alias("prefix_size"), F.posexplode(prefixes[0])
-        ).toDF("doc_id", "size", "prefix_size", "place", "shingle")
-    )
-    holders = postings.groupBy("shingle").agg(F.expr("count(*) n"), F.expr("min(doc_id) first"))
-    postings = postings.join(materialize(holders.where("n > 1")), "shingle")
-    is_crowded = F.col("n") > crowd_size
-
-    candidates = _index_candidates(postings.where(~is_crowded), ratio)
-    ties = postings.where(is_crowded).select("doc_id", "first").distinct()
-    links = copies.union(_verified(candidates, linkable, prefixes[1:], ratio)).union(
-        link_crowds(linkable.drop("set_key"), ties, prefixes, ratio, block_docs)
-    )
-    sizes = sets.select("doc_id", F.col("size").alias("n_shingles"))
-    return with_component(sizes, "doc_id", links, "component_id")
-
-
-def _index_candidates(postings: DataFrame, ratio: Fraction) -> DataFrame:
-    """Return the pairs that share a prefix shingle with enough shingles after it to link."""
-    least_overlap = F.expr(f"(size * {ratio.numerator} - 1) div {ratio.denominator} + 1")
-    remaining = least_overlap + F.col("prefix_size") - 1 - F.col("place")
-    entries = postings.select("shingle", "doc_id", "size", remaining)
-    left, right = (entries.toDF("shingle", side, f"size_{side}", f"rest_{side}") for side in "ab")
-    pairs = left.join(right, "shingle").where("a < b")
-    return pairs.where(_suffices(F.least("rest_a", "rest_b"), ratio)).select("a", "b").distinct()
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, prefixes: list[str], ratio: Fraction) -> DataFrame:
-    """Keep the pairs that pass the further prefix filters and then the threshold itself."""
-    pairs = _with_both(pairs, sets, *prefixes)
-    for name in prefixes:
-        pairs = pairs.where(F.arrays_overlap(f"{name}_a", f"{name}_b"))
-    common = F.size(F.array_intersect("shared_a", "shared_b")).cast("bigint")
-    compared = _with_both(pairs, sets, "size", "shared")
-    return compared.where(_suffices(common, ratio)).select("a", "b")
-
-
-def _with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
-    pairs = pairs.select("a", "b")
-    for side in "ab":
-        own = sets.select("doc_id", *columns).toDF(side, *(f"{name}_{side}" for name in columns))
-        pairs = pairs.join(own, side)
-    return pairs
-
-
-def _suffices(common: Column, ratio: Fraction) -> Column:
-    union = F.col("size_a") + F.col("size_b") - common
-    return common * ratio.denominator >= union * ratio.numerator
+
+    def __init__(
+        self,
+        docs: DataFrame,
+        width: int = 5,
+        threshold: float = 0.8,
+        orders: int = 3,
+        crowd_size: int = 16,
+        block_docs: int = 1000,
+        id_column: str = "doc_id",
+        text_column: str = "text",
+    ):
+        if not (0 < threshold <= 1 and width > 0 and orders > 0):
+            raise ValueError("threshold must lie in (0, 1], and width and orders must be positive")
+        self._ratio = Fraction(threshold).limit_denominator(10**6)
+        self._prefixes = prefix_columns(orders)
+        texts = id_and_text(docs, id_column, text_column)
+        self._sets = materialize(shingle_sets(texts, width, self._ratio, orders))
+        self._linkable = self._sets.where(F.col("set_key").isNotNull())
+        self._firsts = materialize(self._linkable.groupBy("set_key").agg(_first()))
+
+        postings, is_crowded = self._inverted_index(), F.col("holders") > crowd_size
+        self._postings = postings.where(~is_crowded)
+        ties = postings.where(is_crowded).select("doc_id", "first").distinct()
+        self._crowds = Crowds(self._linkable, ties, self._prefixes, self._ratio, block_docs)
+
+    def components(self) -> DataFrame:
+        """Return doc_id, n_shingles and component_id, the smallest id that links lead to."""
+        copies = self._linkable.join(self._firsts, "set_key").select("doc_id", "first")
+        links = copies.union(self._verified().select("a", "b")).union(self._crowds.spanning_links())
+        sizes = self._sets.select("doc_id", F.col("size").alias("n_shingles"))
+        return with_component(sizes, "doc_id", links, "component_id")
+
+    def representatives(self) -> DataFrame:
+        """Return doc_id and representative, the smallest id with the same non-empty set."""
+        rows = self._sets.join(self._firsts, "set_key", "left")
+        return rows.select("doc_id", F.coalesce("first", "doc_id").alias("representative"))
+
+    def pairs(self) -> DataFrame:
+        """Return a, b and similarity for every link between representatives, with a < b.
+
+        Unlike `components`, this grows with the square of a group of different near copies.
+        """
+        return self._verified().union(self._crowds.all_links()).distinct()
+
+    def _inverted_index(self) -> DataFrame:
+        """Return the representatives' first prefixes, where several hold the same shingle.
+
+        `rest` counts the shingles from this one on, which bounds an overlap that begins with it.
+        """
+        prefix, (parts, whole) = self._prefixes[0], self._ratio.as_integer_ratio()
+        firsts = self._firsts.withColumnRenamed("first", "doc_id")
+        shared = F.expr(f"(size * {parts} - 1) div {whole} + size({prefix}) AS shared")
+        postings = materialize(
+            self._linkable.join(firsts, ["doc_id", "set_key"], "semi")
+            .select("doc_id", "size", shared, F.posexplode(prefix))
+            .selectExpr("doc_id", "size", "shared - pos AS rest", "col AS shingle")
+        )
+        lists = postings.groupBy("shingle").agg(F.count("*").alias("holders"), _first())
+        return postings.join(materialize(lists.where("holders > 1")), "shingle")
+
+    def _verified(self) -> DataFrame:
+        """Pass the index's candidates through the further prefix filters, then the threshold."""
+        entries = self._postings.select("shingle", "doc_id", "size", "rest")
+        left, right = (entries.toDF("shingle", s, f"size_{s}", f"rest_{s}") for s in "ab")
+        met = left.join(right, "shingle").where("a < b")
+        pairs = met.where(self._suffices(F.least("rest_a", "rest_b"))).select("a", "b").distinct()
+
+        pairs = self._with_both(pairs, *self._prefixes[1:])
+        for name in self._prefixes[1:]:
+            pairs = pairs.where(F.arrays_overlap(f"{name}_a", f"{name}_b"))
+
+        common = F.size(F.array_intersect("shared_a", "shared_b")).cast("bigint")
+        similarity = (common / (F.col("size_a") + F.col("size_b") - common)).alias("similarity")
+        compared = self._with_both(pairs, "size", "shared")
+        return compared.where(self._suffices(common)).select("a", "b", similarity)
+
+    def _with_both(self, pairs: DataFrame, *columns: str) -> DataFrame:
+        pairs, sets = pairs.select("a", "b"), self._linkable.select("doc_id", *columns)
+        for side in "ab":
+            pairs = pairs.join(sets.toDF(side, *(f"{name}_{side}" for name in columns)), side)
+        return pairs
+
+    def _suffices(self, common: Column) -> Column:
+        union = F.col("size_a") + F.col("size_b") - common
+        return common * self._ratio.denominator >= union * self._ratio.numerator
+
+
+def find_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8, **more) -> DataFrame:
+    """Return the `components` of a `JaccardJoin`."""
+    return JaccardJoin(docs, width, threshold, **more).components()
+
+
+def _first() -> Column:
+    return F.min("doc_id").alias("first")

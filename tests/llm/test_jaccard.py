@@ -4,17 +4,22 @@ import random
 import pytest
 
 from dayloom.llm.components import component_roots
-from dayloom.llm.jaccard import find_near_copies
+from dayloom.llm.jaccard import JaccardJoin, find_near_copies
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, smallest_reachable, words_of
 
 
-def plain_components(rows, width: int, percent: int) -> list[tuple]:
+def plain_sets(rows, width: int) -> list[tuple[int, frozenset]]:
     sets = []
     for doc_id, text in rows:
         words = [word.encode().lower() for word in words_of(text)]
         starts = range(max(len(words) - width + 1, bool(words)))
-        sets.append((doc_id, {b" ".join(words[start : start + width]) for start in starts}))
+        sets.append((doc_id, frozenset(b" ".join(words[at : at + width]) for at in starts)))
+    return sets
+
+
+def plain_components(rows, width: int, percent: int) -> list[tuple]:
+    sets = plain_sets(rows, width)
     links = [
         (a, b)
         for (a, left), (b, right) in itertools.combinations(sets, 2)
@@ -62,6 +67,16 @@ def test_components_equal_those_of_all_pairs(spark, width, percent, settings):
     assert_same_rows(found, plain_components(corpus(), width, percent))
 
 
+def test_pairs_are_all_links_between_different_sets(spark):
+    sets, first = plain_sets(corpus(), 5), {}
+    expected = [(n, first.setdefault(shingles, n) if shingles else n) for n, shingles in sets]
+    join = JaccardJoin(documents(spark, corpus()), block_docs=40)
+    assert_same_rows(join.representatives(), expected)
+    every = itertools.combinations(first.items(), 2)
+    links = [(a, b, x, y) for (x, a), (y, b) in every if 9 * len(x & y) >= 4 * (len(x) + len(y))]
+    assert_same_rows(join.pairs(), [(a, b, len(x & y) / len(x | y)) for a, b, x, y in links])
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     rows = [(1, "a b c d e f g h i j"), (2, "a b c d e f g h i"), (3, "k l m n o p q r s")]
     found = find_near_copies(documents(spark, [*rows, (4, "k l m n o p q r")]), 1, 0.9)
