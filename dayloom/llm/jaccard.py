@@ -89,7 +89,8 @@ class JaccardJoin:
             .selectExpr("doc_id", "size", "shared - pos AS rest", "col AS shingle")
         )
         lists = postings.groupBy("shingle").agg(F.count("*").alias("holders"), _first())
-        return postings.join(materialize(lists.where("holders > 1")), "shingle")
+        # Standing alone, this join can be split where very many prefixes hold one shingle.
+        return materialize(postings.join(materialize(lists.where("holders > 1")), "shingle"))
 
     def _verified(self) -> DataFrame:
         """Pass the index's candidates through the further prefix filters, then the threshold."""
