@@ -58,6 +58,8 @@ def find_near_vectors(
     other, rows that share an id share a component, and rows without an id are left out. No rows
     give no rows.
     """
+    if not (0 < threshold <= 1 and 0 < overlap < fanout):
+        raise ValueError("threshold must lie in (0, 1], and overlap between 0 and fanout")
     rows = embeddings.select(
         named(id_column).cast("bigint"), named(vector_column).cast("array<double>")
     ).toDF("vec_id", "raw")

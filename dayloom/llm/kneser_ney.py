@@ -28,6 +28,8 @@ from dayloom.workspace import materialize
 SLICE_BYTES = 2 * 2**20
 
 _ANY, _START, _CODES = 0, 1, 2**32
+# By what factor the classes' rates of a harmless word may differ, and the log-likelihood ratio at
+# which a larger difference is half believed.
 _USUAL_DRIFT = 1.5
 _NEEDED_EVIDENCE = 7.0
 _PART_BYTES = 4 * 2**20
@@ -84,6 +86,7 @@ def estimate(keys: np.ndarray, counts: np.ndarray, discount: float) -> Table:
     own = discounted * _belief_in_difference(counts, totals[of_context])[:, None]
     shared = (discounted - own).sum(axis=1, keepdims=True)
 
+    # Per context: the share of each class that passes to the pool, and on to the lower order.
     freed = totals - row_sums(own, bounds, float)
     pool = freed.sum(axis=1, keepdims=True)
     to_pool = np.divide(freed, totals, out=np.ones_like(freed), where=totals > 0)
@@ -91,6 +94,7 @@ def estimate(keys: np.ndarray, counts: np.ndarray, discount: float) -> Table:
     chance = own / np.where(totals > 0, totals, 1)[of_context]
     chance += shared * (to_pool / pool)[of_context]
 
+    # The first context, if there is any, is `_ANY`, which backs off to the uniform distribution.
     unseen = np.prod(backoff[:1], axis=0) / _CODES
     chance[context == _ANY] += unseen
     is_bigram = (context != _ANY) & ~is_total

@@ -84,9 +84,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the whole texts of at most `max_labels` labelled ids, sampled by a hash.
 
-    That bound is what lets the labels be broadcast; `max_entries` bounds the model. Labels other
-    than 0 and 1 are ignored, and an id with both is toxic. If a class has no example, every text
-    gets the same score, which is below 0.5 unless there are toxic ones.
+    That bound is what lets the labels be broadcast; `max_entries` bounds the model. Copies and near
+    copies of a text are counted once. Labels other than 0 and 1 are ignored, and an id with both is
+    toxic. Without toxic examples no text is predicted toxic; with nothing else, every text is.
     """
     known = labels.select(named(id_column).cast("bigint"), named(label_column).cast("int"))
     known = known.toDF("doc_id", "label").where("label IN (0, 1)")
