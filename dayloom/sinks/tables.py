@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 from dayloom.errors import SchemaMismatch, TableExists
 from dayloom.functions.names import identifier, string_literal
 from dayloom.operators.groups import spread
-from dayloom.sources.storage import any_match
+from dayloom.sources import storage
 from dayloom.workspace import materialize
 
 
@@ -90,7 +90,8 @@ class Table:
 
     def replace_rows(self, rows: DataFrame) -> None:
         """Replace all rows of the table, which must exist."""
-        self._insert(f"INSERT OVERWRITE {self.name}", rows)
+        statement = f"INSERT OVERWRITE {self.name} WITH ('partitionOverwriteMode' = 'static')"
+        self._insert(statement, rows)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows`; all others stay."""
@@ -146,7 +147,7 @@ class Table:
         if not catalog.databaseExists(database):
             return None
         folder = f"{catalog.getDatabase(database).locationUri}/{table.lower()}"
-        return folder if any_match(self.spark, folder) else None
+        return folder if storage.exists(self.spark, folder) else None
 
     def _guarded(self, rows: DataFrame) -> DataFrame:
         self.check(rows)

@@ -196,7 +196,7 @@ def _large_size(spark: SparkSession, log: Row) -> int:
 
 
 def _has_files(spark: SparkSession, root: str, day: date) -> bool:
-    return storage.any_match(spark, f"{day_folder(root, day)}/{_LOG_FILES}")
+    return storage.has_name_ending(spark, day_folder(root, day), LOG_ENDING)
 
 
 def _log_line_columns(any_pieces: bool, any_marked: bool) -> list[Column]:

@@ -42,10 +42,16 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Tell whether any path matches a glob pattern."""
-    filesystem, path = _hadoop_path(spark, pattern)
-    return bool(filesystem.globStatus(path))
+def has_name_ending(spark: SparkSession, location: str, ending: str) -> bool:
+    """Tell whether a folder exists and holds such a name, listing it no further than the first."""
+    filesystem, path = _hadoop_path(spark, location)
+    if not filesystem.isDirectory(path):
+        return False
+    entries = filesystem.listStatusIterator(path)
+    while entries.hasNext():
+        if entries.next().getPath().getName().endswith(ending):
+            return True
+    return False
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
