@@ -41,4 +41,5 @@ def test_first_attempts_that_fail_change_nothing(spark, operator):
             raise RuntimeError("made-up loss of an executor")
 
     docs = documents(spark, [(n, prose(40, n % 20) + " more" * (n % 3)) for n in range(90)])
-    assert_same_rows(operator(docs.mapInArrow(fail_once, docs.schema)), operator(docs))
+    flaky = docs.select("doc_id", "text").mapInArrow(fail_once, "doc_id bigint, text string")
+    assert_same_rows(operator(flaky), operator(docs))
