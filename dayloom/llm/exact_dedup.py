@@ -84,7 +84,7 @@ class DigestIndex:
         """Add documents. Stored content is read only for hits, and is never rewritten.
 
         Copies are merged in the task that reads them, so a text that fills a third of the input
-        reaches its bucket once per batch. Buckets are added when those there would grow too large.
+        reaches its bucket once per task. Buckets are added when those there would grow too large.
         """
         texts = id_and_text(docs, id_column, text_column)
         members = materialize(texts.mapInArrow(_members, _MEMBERS))
@@ -205,13 +205,20 @@ def _members(batches: _Batches) -> _Batches:
 
 
 def _arrivals(batches: _Batches) -> _Batches:
+    """Merge equal texts. Those that repeat wait for more copies while they take little room."""
+    entries = {}
     for batch in _normalised(batches):
-        entries = {}
         for row in batch.rename_columns({"doc_id": "keep_id"}).to_pylist():
             row["copies"] = 1
             if (entry := entries.setdefault(row["content"], row)) is not row:
                 _merge(entry, row)
-        yield pa.RecordBatch.from_pylist(list(entries.values()), _ENTRY)
+        room, leaving = _BUCKET_BYTES, []
+        for entry in sorted(entries.values(), key=itemgetter("copies"), reverse=True):
+            room -= len(entry["content"]) + _KEY_BYTES
+            if room < 0 or entry["copies"] == 1:
+                leaving.append(entries.pop(entry["content"]))
+        yield pa.RecordBatch.from_pylist(leaving, _ENTRY)
+    yield pa.RecordBatch.from_pylist(list(entries.values()), _ENTRY)
 
 
 def _merge(entry: dict, copy: dict) -> None:

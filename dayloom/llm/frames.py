@@ -3,12 +3,23 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dayloom.functions.names import identifier
 from dayloom.session import shuffle_partitions
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts reach Python 8 MiB at a time, unless the session has chosen a size.
+
+    The JVM and the worker each hold several copies of a batch outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+
 
 def named(name: str) -> Column:
     """Return the column with exactly this name; dots and backticks in it mean nothing."""

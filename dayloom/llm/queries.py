@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dayloom.llm.embedding_dedup import find_near_vectors
 from dayloom.llm.exact_dedup import find_exact_copies
+from dayloom.llm.frames import use_small_batches
 from dayloom.llm.html_extraction import extract_main_text
 from dayloom.llm.jaccard import find_near_copies
 from dayloom.llm.mixing import cycling_weights, mix_sources
@@ -35,6 +36,12 @@ def duckdb_sql(name: str) -> str:
     return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 
+def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of a data folder, and prepare the session for its long rows."""
+    use_small_batches(spark)
+    return read_table(spark, data_dir, name)
+
+
 def is_held_out() -> Column:
     """Mark the fifth of the documents whose labels are kept for evaluation."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -42,20 +49,20 @@ def is_held_out() -> Column:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic every document is, learned from the labels that aren't held out."""
-    docs = read_table(spark, data_dir, "documents")
-    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+    docs = corpus_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, corpus_table(spark, data_dir, "labels").where(~is_held_out()))
     return model.score(docs).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the copy of its text that stays and how many copies there are."""
-    return find_exact_copies(read_table(spark, data_dir, "documents"))
+    return find_exact_copies(corpus_table(spark, data_dir, "documents"))
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, and describe each payload as it is read back."""
     folder = Workspace(spark).path("archives")
-    write_archives(read_table(spark, data_dir, "pages"), folder, revisit_bytes=1000)
+    write_archives(corpus_table(spark, data_dir, "pages"), folder, revisit_bytes=1000)
     records = read_archives(spark, folder).select(
         "page_id",
         F.octet_length("payload").cast("bigint").alias("payload_bytes"),
@@ -69,7 +76,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among training sequences of 1,024 tokens."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = corpus_table(spark, data_dir, "documents")
     pieces = packed_pieces(pack_sequences(docs, vocabulary_file(VOCABULARY), 2, capacity=1024))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
@@ -77,7 +84,7 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and describe each as it is read back."""
-    folder, docs = Workspace(spark).path("tokens"), read_table(spark, data_dir, "documents")
+    folder, docs = Workspace(spark).path("tokens"), corpus_table(spark, data_dir, "documents")
     write_token_files(docs, folder, vocabulary_file(VOCABULARY), end_id=0)
     checksum = F.crc32("ids").alias("ids_crc32")
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", checksum)
@@ -85,12 +92,12 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups that documents form whose three-word shingles are at least 90% alike."""
-    return find_near_copies(read_table(spark, data_dir, "documents"), width=3, threshold=0.9)
+    return find_near_copies(corpus_table(spark, data_dir, "documents"), width=3, threshold=0.9)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes that weighs the sources 5, 2, 1 in turn."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = corpus_table(spark, data_dir, "documents")
     return mix_sources(docs, cycling_weights(docs, SOURCE_WEIGHTS), share=1, max_epochs=3).amounts()
 
 
@@ -100,9 +107,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     Rules are mined from two kinds of label: the listed verdict where there is one, and else
     whether the document is toxic whose id is the number in the URL's path.
     """
-    pages, listed = read_table(spark, data_dir, "pages"), listed_rules(spark, URL_RULES)
+    pages, listed = corpus_table(spark, data_dir, "pages"), listed_rules(spark, URL_RULES)
     doc_id = F.regexp_extract("path", "/([0-9]+)", 1).try_cast("bigint")
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    labels = corpus_table(spark, data_dir, "labels").select("doc_id", "toxic")
     judged = judge_urls(pages, listed).withColumn("doc_id", doc_id).join(labels, "doc_id", "left")
     blocked = F.expr("if(rule IS NULL, toxic = 1, verdict = 'block')").alias("blocked")
     mined = mine_rules(judged.select("url", blocked))
@@ -111,9 +118,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups that embeddings form whose cosine is at least 0.9."""
-    return find_near_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+    return find_near_vectors(corpus_table(spark, data_dir, "embeddings"), threshold=0.9)
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without its boilerplate."""
-    return extract_main_text(read_table(spark, data_dir, "pages"))
+    return extract_main_text(corpus_table(spark, data_dir, "pages"))
