@@ -11,16 +11,15 @@ from dayloom.llm.exact_dedup import find_exact_copies
 from dayloom.llm.jaccard import find_near_copies
 from dayloom.llm.mixing import cycling_weights, mix_sources
 from dayloom.llm.packing import pack_sequences, packed_pieces
-from dayloom.llm.queries import SOURCE_WEIGHTS, VOCABULARY, is_held_out
+from dayloom.llm.queries import SOURCE_WEIGHTS, VOCABULARY, corpus_table, is_held_out
 from dayloom.llm.tokenizing import vocabulary_file
 from dayloom.llm.toxicity import fit_toxicity
-from dayloom.sources.tables import read_table
 from dayloom.workspace import Workspace
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a model fitted on the labelled ones accepts; empty texts stay."""
-    labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
+    labels = corpus_table(spark, sf_dir, "labels").where(~is_held_out())
     return fit_toxicity(docs, labels).keep_ordinary(docs)
 
 
@@ -66,7 +65,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     An empty table passes through all of them and gives no rows.
     """
-    work, docs = Workspace(spark), read_table(spark, sf_dir, "documents")
+    work, docs = Workspace(spark), corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(work.path(name))
         docs = spark.read.parquet(work.path(name))
