@@ -25,6 +25,8 @@ from dayloom.workspace import materialize
 
 # A block holds up to `block_docs` documents, and fewer where they have more shingles than this.
 _USUAL_SHINGLES = 500
+# Where that copies no document more often, blocks are this much smaller, to busy more tasks.
+_SMALL_BLOCK = 0.1
 
 
 class Crowds:
@@ -47,8 +49,8 @@ class Crowds:
 
     def spanning_links(self) -> DataFrame:
         """Return id pairs that connect exactly what the links within the crowds connect."""
-        blocks = F.col("blocks")
-        sizes = materialize(self._members.groupBy("crowd").agg(F.expr("ceil(sum(load)) blocks")))
+        blocks, needed = F.col("blocks"), F.ceil(F.sum("load") / _SMALL_BLOCK)
+        sizes = materialize(self._members.groupBy("crowd").agg(needed.alias("blocks")))
         block = hash_bucket(blocks, "doc_id")
         sides = [F.greatest(F.least(block - side, blocks - 2), F.lit(0)) for side in (0, 1)]
         cells = F.array_distinct(F.array(*sides))
@@ -59,7 +61,7 @@ class Crowds:
             return links
         members = self._members.drop("label").join(large, "crowd", "semi")
         labelled = with_component(members, "doc_id", links, "label")
-        return links.union(self._meet(*_beyond_the_core(labelled), _spanning_links))
+        return links.union(materialize(self._meet(*_beyond_the_core(labelled), _spanning_links)))
 
     def all_links(self) -> DataFrame:
         """Return a, b and similarity of every link within the crowds, some more than once."""
@@ -80,10 +82,12 @@ class Crowds:
 def _beyond_the_core(members: DataFrame) -> tuple[DataFrame, Column]:
     """Number each crowd's outer blocks before its core's, and pair every outer one with all."""
     groups = members.groupBy("crowd", "label").agg(F.sum("load").alias("load"))
+    outer_load = F.sum("load") - F.max("load")
+    core_block = F.least(F.greatest(outer_load, F.lit(_SMALL_BLOCK)), F.lit(1))
     layout = groups.groupBy("crowd").agg(
         F.max_by("label", F.struct("load", "label")).alias("core"),
-        F.ceil(F.max("load")).alias("core_blocks"),
-        F.ceil(F.sum("load") - F.max("load")).alias("outer_blocks"),
+        F.ceil(F.max("load") / core_block).alias("core_blocks"),
+        F.ceil(outer_load).alias("outer_blocks"),
     )
     in_core, outer = F.col("label") == F.col("core"), F.col("outer_blocks")
     blocks = outer + F.col("core_blocks")
