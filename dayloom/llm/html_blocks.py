@@ -55,6 +55,7 @@ class Block(NamedTuple):
     is_inset: bool
     chrome: int
     in_content: int
+    article: int
 
 
 class _Element(NamedTuple):
@@ -65,6 +66,7 @@ class _Element(NamedTuple):
     is_inset: bool = False
     chrome: int = 0
     in_content: int = 0
+    article: int = 0
     in_link: bool = False
     hidden: bool = False
 
@@ -73,7 +75,8 @@ def text_blocks(html: str) -> list[Block]:
     """Return the visible text in page order, with references decoded and white space collapsed.
 
     `chrome` counts the enclosing elements that call themselves menus, adverts, comments and the
-    like. `in_content` is 2 inside an article element and 1 inside one that is named as content.
+    like. `in_content` is 1 inside an element that is named as content, and 2 inside an article
+    element, whose number is then `article`.
     """
     page, pieces = _Page(), _MARKUP.split(html)
     page.add_text(pieces[0])
@@ -134,7 +137,7 @@ class _Page:
 
 
 def _child(outer: _Element, name: str, attributes: str, number: int) -> _Element:
-    _, block, lineage, is_inset, chrome, in_content, in_link, hidden = outer
+    _, block, lineage, is_inset, chrome, in_content, article, in_link, hidden = outer
     if name in ("html", "body"):
         attributes = ""
     hidden = hidden or name in _CONTROLS or bool(attributes and _HIDDEN.search(attributes))
@@ -147,9 +150,10 @@ def _child(outer: _Element, name: str, attributes: str, number: int) -> _Element
         chrome += is_chrome or not words.isdisjoint(_CHROME_WORDS)
         is_named = name == "main" or not words.isdisjoint(_CONTENT_WORDS)
         in_content = max(in_content, 2 if name == "article" else int(is_named))
+        article = number if name == "article" else article
         block, lineage, is_inset = name, (number, *lineage[:2]), block in _INSETS
     in_link = in_link or (name == "a" and "href" in attributes.lower())
-    return _Element(name, block, lineage, is_inset, chrome, in_content, in_link, hidden)
+    return _Element(name, block, lineage, is_inset, chrome, in_content, article, in_link, hidden)
 
 
 def _purpose_words(attributes: str) -> set[str]:

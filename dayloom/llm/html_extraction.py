@@ -112,9 +112,9 @@ def _main_text(html: str, weights: Traits) -> str:
 
 
 def _markup_evidence(blocks: list[Block]) -> np.ndarray:
-    """Weigh what tag and class names say. Chrome around the whole page is only a wrapper."""
-    has_article = any(block.in_content or block.tag == "h1" for block in blocks)
-    wrappers = min(block.chrome for block in blocks) if has_article else 0
+    """Weigh what tag and class names say. Of several articles, one with the title is the page's."""
+    wrappers = _wrappers(blocks)
+    titled = {b.article for b in blocks if b.tag == "h1" and b.article and b.chrome == wrappers}
     prose = Counter()
     for block in blocks:
         prose[block.in_content] += _prose(block) * (block.chrome == wrappers)
@@ -123,7 +123,7 @@ def _markup_evidence(blocks: list[Block]) -> np.ndarray:
     def evidence(block: Block, after: Block) -> float:
         if block.chrome > wrappers:
             return _IN_CHROME
-        if block.in_content < surest_mark:
+        if block.in_content < surest_mark or (titled and block.article not in {0, *titled}):
             may_be_title = block.tag == "h1" != after.tag and after.in_content >= surest_mark
             return 0 if may_be_title else _BESIDE_ARTICLE
         is_mostly_links = 2 * _prose(block) < len(block.text) and block.tag != "h1"
@@ -132,6 +132,17 @@ def _markup_evidence(blocks: list[Block]) -> np.ndarray:
     return np.array([evidence(*pair) for pair in pairwise(blocks + blocks[-1:])], float)
 
 
+def _wrappers(blocks: list[Block]) -> int:
+    """Count the elements that look like chrome but hold the page itself, such as a form."""
+    if not any(block.in_content or block.tag == "h1" for block in blocks):
+        return 0
+    outermost = min(block.chrome for block in blocks)
+    outer = [block for block in blocks if block.chrome == outermost]
+    if any(block.in_content or _prose(block) >= _FULL_LENGTH / 2 for block in outer):
+        return outermost
+    return min((b.chrome for b in blocks if b.in_content and b.tag == "h1"), default=outermost)
+
+
 def _traits(blocks: list[Block], may_be_content: np.ndarray) -> np.ndarray:
     """Return a row of `Traits` per block.
 

@@ -28,6 +28,9 @@ LAYOUTS = [
     "<div><p>© Site. <a href='/t'>Terms</a></p></div>",
     "<div><p>{noise}</p></div><div>{menu}</div><div><h1>{title}</h1><div>{first}<blockquote>"
     "{quoted}</blockquote>{end}</div><div><div><div>Sam</div><p>{noise}</p></div></div></div>",
+    "<a href='#top'>Skip</a><div class='sidebar-right'><article><h1>{title}</h1>{first}{rest}"
+    "<article><p>{noise}</p></article></article><article><h2>Next</h2><p>{noise}</p></article>"
+    "</div><footer>{noise}</footer>",
     "<table><tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<tr><td>{menu}</table>",
     "<form id='page'><nav>{menu}</nav><div role='main'><h1>{title}</h1><div>{first}</div>"
     "<div>{rest}</div></div><div><p>{noise}</p></div></form>",
