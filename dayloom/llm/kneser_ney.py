@@ -6,6 +6,9 @@ counts and the uniform distribution. After the absolute discount, a class keeps
 expression only as far as the counts show that it is typical of class 1; the rest is shared. A rare
 expression is thus equally likely in both, not evidence for the class that happened to hold it.
 
+A longer word is read as two, its stem and then itself. Inflected forms of an insult, each too rare
+to learn, thus share the counts of their stem. Either kind of word is a *token*.
+
 A count's key is two 32-bit word codes. With `_ANY` in the second place it counts a context, with
 `_ANY` in the first a word's continuations, and with both all continuations.
 """
@@ -21,13 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayloom.llm.arrays import from_binary, row_numbers, row_sums, runs, scramble, slices, to_binary
-from dayloom.llm.frames import group_count, total
+from dayloom.llm.frames import group_count
 from dayloom.llm.words import word_hashes
-from dayloom.workspace import materialize
 
 SLICE_BYTES = 2 * 2**20
 
 _ANY, _START, _CODES = 0, 1, 2**32
+_STEM_LETTERS = 4
 # By what factor the classes' rates of a harmless word may differ, and the log-likelihood ratio at
 # which a larger difference is half believed.
 _USUAL_DRIFT = 1.5
@@ -45,13 +48,13 @@ _Batches = Iterator[pa.RecordBatch]
 Table = tuple[np.ndarray, np.ndarray]
 
 
-def fit(labelled: DataFrame, discount: float, max_entries: int) -> Table:
-    """Return the models of rows of `label` (0 or 1) and `text`, in at most `max_entries` keys.
+def fit(labelled: DataFrame, discount: float, text_bytes: int) -> Table:
+    """Return the models of rows of `label` (0 or 1) and `text`, which hold about `text_bytes`.
 
-    A text counts once for each of its bigrams. Counts up to the discount have no effect and
-    aren't kept, so the discount is raised if more keys than allowed exceed it.
+    A text counts once for each of its bigrams. Counts up to the discount have no effect and all
+    others are kept, so n tokens give at most 3 * n / discount + 1 keys, and prose far fewer.
     """
-    parts = group_count(labelled, total(labelled, F.octet_length("text")), _PART_BYTES)
+    parts = group_count(labelled, text_bytes, _PART_BYTES)
 
     def word_counts(blocks: _Batches) -> _Batches:
         yield _deal(*_with_word_counts(*_merge(blocks), discount), parts)
@@ -61,18 +64,14 @@ def fit(labelled: DataFrame, discount: float, max_entries: int) -> Table:
         keep = np.rint(counts.sum(axis=1)) > discount
         yield pa.record_batch([keys[keep].view(np.int64), *counts[keep].T], ["key", "n0", "n1"])
 
-    counts = materialize(
+    kept = (
         labelled.mapInArrow(partial(_bigram_counts, parts=parts), _BLOCKS)
         .groupBy("part")
         .applyInArrow(word_counts, _BLOCKS)
         .groupBy("part")
         .applyInArrow(frequent, "key bigint, n0 double, n1 double")
-    ).withColumn("n", F.rint(F.col("n0") + F.col("n1")))
-    room = max_entries
-    for count, entries in sorted(counts.groupBy("n").count().collect(), reverse=True):
-        if (room := room - entries) < 0:
-            discount = max(discount, count)
-    kept = counts.where(F.col("n") > discount).drop("n").toArrow()
+        .toArrow()
+    )
     keys, *by_class = (column.to_numpy() for column in kept.columns)
     return estimate(*_sum_by_key(keys.view(np.uint64), np.column_stack(by_class)), discount)
 
@@ -114,7 +113,7 @@ class Scorer:
         self._unseen = self._values[0] - np.float32(np.log(_CODES))
 
     def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Return each whole text's log-likelihood under both classes, and its number of words."""
+        """Return each whole text's log-likelihood under both classes, and its number of tokens."""
         keys, bounds = _bigrams(texts)
         rows = self._index.get_indexer(keys)
         values, is_new = self._values.take(rows, axis=0), rows < 0
@@ -140,16 +139,25 @@ def _belief_in_difference(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
 
 
 def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Return the key of every word with the one before it, ignoring case and punctuation."""
+    """Return the key of every token with the one before it, ignoring case and punctuation."""
     data, bounds = from_binary(texts, np.uint8)
     spaced = to_binary(_ASCII_MARKS_AS_SPACES.take(data), bounds).view(pa.string())
-    hashes, bounds = word_hashes(spaced, lambda words: pc.utf8_lower(pc.utf8_trim(words, _MARKS)))
+    hashes, bounds = word_hashes(spaced, _stems, _longer_words)
     word = np.maximum(hashes % _CODES, _START + 1)
     context = np.append(np.uint64(_START), word)
     context[bounds] = _START
     return context[:-1] * _CODES + word, bounds
 
 
+def _stems(words: pa.Array) -> pa.Array:
+    return pc.utf8_lower(pc.utf8_slice_codeunits(pc.utf8_trim(words, _MARKS), 0, _STEM_LETTERS))
+
+
+def _longer_words(words: pa.Array) -> pa.Array:
+    plain = pc.utf8_lower(pc.utf8_trim(words, _MARKS))
+    return pc.if_else(pc.greater(pc.utf8_length(plain), _STEM_LETTERS), plain, "")
+
+
 def _bigram_counts(batches: _Batches, parts: int) -> _Batches:
     for batch in slices(batches, "text", SLICE_BYTES):
         keys, bounds = _bigrams(batch["text"])

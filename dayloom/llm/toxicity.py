@@ -6,20 +6,20 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayloom.llm import kneser_ney
 from dayloom.llm.arrays import slices
-from dayloom.llm.frames import id_and_text, named
+from dayloom.llm.frames import id_and_text, named, sum_before, total
 from dayloom.llm.logistic import fit_logistic
 from dayloom.workspace import materialize
 
-# A text is judged as if it had this many more ordinary words, lest one word decide a short text.
-_PADDING_WORDS = 100
-# Log-likelihood ratios per word count linearly up to about this size, and logarithmically beyond.
-_RATIO_SCALE = 0.01
-_FIELDS = ["log_ordinary", "log_toxic", "n_words"]
+# A text is judged as if it had this many more ordinary tokens, lest one word decide a short text.
+_PADDING_TOKENS = 150
+# Log-likelihood ratios per token count linearly up to about this size, and logarithmically beyond.
+_RATIO_SCALE = 0.007
+_FIELDS = ["log_ordinary", "log_toxic", "n_tokens"]
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ class ToxicityModel:
     def score(
         self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
     ) -> DataFrame:
-        """Return doc_id, score, predicted, both log-likelihoods and n_words for every row.
+        """Return doc_id, score, predicted, both log-likelihoods and n_tokens for every row.
 
         The score lies between 0 and 1 and depends on the whole text and nothing else, so repeated
         rows agree; predicted is 1 from 0.5 up. Null and empty texts score as typical ordinary
@@ -53,20 +53,20 @@ class ToxicityModel:
     def _likelihoods(self, text: Column) -> Column:
         models = self.language_models
 
-        @F.arrow_udf("log_ordinary double, log_toxic double, n_words bigint")
+        @F.arrow_udf("log_ordinary double, log_toxic double, n_tokens bigint")
         def likelihoods(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             scorer = kneser_ney.Scorer(models.value)
             for texts in columns:
                 parts = slices([pa.record_batch({"text": texts})], "text", kneser_ney.SLICE_BYTES)
-                sums, words = zip(*(scorer.log_likelihoods(part["text"]) for part in parts))
-                yield pa.StructArray.from_arrays([*np.vstack(sums).T, np.hstack(words)], _FIELDS)
+                sums, tokens = zip(*(scorer.log_likelihoods(part["text"]) for part in parts))
+                yield pa.StructArray.from_arrays([*np.vstack(sums).T, np.hstack(tokens)], _FIELDS)
 
         return likelihoods(text)
 
     def _excess(self, fit: Column) -> Column:
-        """Return by how much the log-likelihood ratio per word exceeds that of ordinary text."""
-        excess = fit.log_toxic - fit.log_ordinary - fit.n_words * self.usual_ratio
-        return F.asinh(excess / (fit.n_words + _PADDING_WORDS) / _RATIO_SCALE)
+        """Return by how much the log-likelihood ratio per token exceeds that of ordinary text."""
+        excess = fit.log_toxic - fit.log_ordinary - fit.n_tokens * self.usual_ratio
+        return F.asinh(excess / (fit.n_tokens + _PADDING_TOKENS) / _RATIO_SCALE)
 
     def _score(self, fit: Column) -> Column:
         return 1 / (1 + F.exp(-self.intercept - self.slope * self._excess(fit)))
@@ -76,28 +76,31 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_labels: int = 1_000_000,
+    max_bytes: int = 256 * 2**20,
     discount: float = 3,
-    max_entries: int = 1_000_000,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
 ) -> ToxicityModel:
-    """Learn from the whole texts of at most `max_labels` labelled ids, sampled by a hash.
+    """Learn from the whole texts of a bounded sample of the labelled ids.
 
-    That bound is what lets the labels be broadcast; `max_entries` bounds the model. Copies and near
-    copies of a text are counted once. Labels other than 0 and 1 are ignored, and an id with both is
-    toxic. Without toxic examples no text is predicted toxic; with nothing else, every text is.
+    Ids are taken in the order of a hash until there are `max_labels`, or their texts reach
+    `max_bytes`. The model grows with the sample and is never pruned, so these two are what bounds
+    its broadcast and that of the labels. Copies and near copies of a text are counted once.
+
+    Labels other than 0 and 1 are ignored, and an id with both is toxic. Without toxic examples no
+    text is predicted toxic; with nothing else, every text is.
     """
     known = labels.select(named(id_column).cast("bigint"), named(label_column).cast("int"))
-    known = known.toDF("doc_id", "label").where("label IN (0, 1)")
-    sample = known.groupBy("doc_id").agg(F.max("label").alias("label"))
-    sample = materialize(sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels))
-    labelled = id_and_text(docs, id_column, text_column).join(F.broadcast(sample), "doc_id")
+    texts = id_and_text(docs, id_column, text_column)
+    sample = _sample(texts, known.toDF("doc_id", "label"), max_labels, max_bytes)
+    labelled = texts.join(F.broadcast(sample), "doc_id")
+    originals = labelled.where("is_original").select("label", "text")
 
-    tables = kneser_ney.fit(_without_copies(labelled), discount, max_entries)
+    tables = kneser_ney.fit(originals, discount, total(sample.where("is_original"), F.col("bytes")))
     model = ToxicityModel(docs.sparkSession.sparkContext.broadcast(tables))
     fits = materialize(labelled.select("label", model._likelihoods(F.col("text")).alias("fit")))
-    ratio = F.expr("try_divide(fit.log_toxic - fit.log_ordinary, fit.n_words)")
+    ratio = F.expr("try_divide(fit.log_toxic - fit.log_ordinary, fit.n_tokens)")
     usual = fits.where("label = 0").agg(F.median(F.round(ratio, 4))).first()[0]
     model = replace(model, usual_ratio=usual or 0.0)
     inputs = F.array(F.round(model._excess(F.col("fit")), 2), F.lit(1))
@@ -105,12 +108,24 @@ def fit_toxicity(
     return replace(model, slope=slope, intercept=intercept)
 
 
-def _without_copies(labelled: DataFrame) -> DataFrame:
-    """Keep one of the texts that have the same label and longest sentence.
+def _sample(texts: DataFrame, labels: DataFrame, max_labels: int, max_bytes: int) -> DataFrame:
+    """Return doc_id, label, bytes and is_original of the ids to learn from.
 
-    Otherwise every word pair of a toxic text that was posted a few times would count as toxic.
+    Of the texts that have the same label and longest sentence, one is the original. Were all
+    counted, every word pair of a toxic text that was posted a few times would look toxic.
     """
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    ids = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
+    ids = materialize(ids.orderBy(*order).limit(max_labels))
     sentences = F.split("text", r"[.!?\n]")
     sized = F.transform(sentences, lambda each: F.struct(F.octet_length(each), F.xxhash64(each)))
-    firsts = labelled.groupBy("label", F.array_max(sized)).agg(F.min("doc_id").alias("doc_id"))
-    return labelled.join(F.broadcast(materialize(firsts.select("doc_id"))), "doc_id", "semi")
+    first_id = F.min("doc_id").over(Window.partitionBy("label", "longest"))
+    return materialize(
+        texts.join(F.broadcast(ids), "doc_id")
+        .withColumns({"bytes": F.octet_length("text"), "longest": F.xxhash64(F.array_max(sized))})
+        .groupBy("doc_id", "label")
+        .agg(F.sum("bytes").alias("bytes"), F.max("longest").alias("longest"))
+        .withColumn("before", sum_before("bytes", [], order))
+        .where(F.col("before") < max_bytes)
+        .select("doc_id", "label", "bytes", (F.col("doc_id") == first_id).alias("is_original"))
+    )

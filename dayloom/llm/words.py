@@ -14,16 +14,19 @@ SPACE = r"[\x20\x09-\x0D]"
 
 
 def word_hashes(
-    texts: pa.Array, normalise: Callable[[pa.Array], pa.Array]
+    texts: pa.Array, *forms: Callable[[pa.Array], pa.Array]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Return a 64-bit hash of every word, and the bounds of each text's words.
+    """Return, word by word, a 64-bit hash of each of its `forms`, and the bounds of each text's.
 
-    Words lie between ASCII white space. `normalise` sees each distinct word once, and those that
-    it empties are left out.
+    Words lie between ASCII white space. A form sees each distinct word once, and is left out
+    where it is empty.
     """
     split = pc.ascii_split_whitespace(texts)
     coded = split.flatten().dictionary_encode()
-    words, codes = normalise(coded.dictionary).cast(pa.binary()), coded.indices.to_numpy()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_pylist()), np.uint64)
-    is_word = (pc.binary_length(words).to_numpy() > 0).take(codes)
-    return hashes.take(codes[is_word]), bounds_of(is_word)[split.offsets.to_numpy()]
+    written = pa.concat_arrays([form(coded.dictionary).cast(pa.binary()) for form in forms])
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, written.to_pylist()), np.uint64)
+    form_starts = np.arange(len(forms), dtype=np.int32) * len(coded.dictionary)
+    codes = np.add.outer(coded.indices.to_numpy(), form_starts).ravel()
+    is_filled = (pc.binary_length(written).to_numpy() > 0).take(codes)
+    bounds = bounds_of(is_filled)[split.offsets.to_numpy() * len(forms)]
+    return hashes.take(codes[is_filled]), bounds

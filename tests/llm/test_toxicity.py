@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from dayloom.llm import kneser_ney
 from dayloom.llm.toxicity import fit_toxicity
@@ -59,20 +60,36 @@ def test_copies_of_a_text_do_not_pass_their_label_to_its_harmless_words(spark):
     assert [row.predicted for row in rows] == [0, 1]
 
 
-def test_probabilities_after_any_word_add_up_to_one(spark):
-    rows = [(n % 2, prose(60, n, vocabulary=20) + " zarfle" * (n % 2)) for n in range(80)]
-    tables = kneser_ney.fit(spark.createDataFrame(rows, "label int, text string"), 2, 10_000)
-    words = [*(f"w{number}" for number in range(1, 20)), "zarfle", "unseen"]
-    for context in ("", "w1", "w19", "zarfle", "unseen"):
+def test_unseen_forms_of_an_insult_are_known_by_their_stem(spark):
+    def inflected(seed: int) -> tuple[int, str, int]:
+        toxic = seed % 5 == 0
+        return seed, f"{prose(80, seed)} {f'Žarf{seed}a žarf{seed}b' * toxic}", int(toxic)
+
+    model = fitted(spark, [inflected(seed) for seed in range(200)])
+    examples = [inflected(seed) for seed in range(1000, 1100)]
+    rows = sorted(model.score(documents(spark, [each[:2] for each in examples])).collect())
+    assert [row.predicted for row in rows] == [label for *_, label in examples]
+
+
+def test_probabilities_after_any_token_add_up_to_one(spark):
+    rows = [(n % 2, prose(60, n, vocabulary=20) + " zarf" * (n % 2)) for n in range(80)]
+    tables = kneser_ney.fit(spark.createDataFrame(rows, "label int, text string"), 2, 20_000)
+    words = [*(f"w{number}" for number in range(1, 20)), "zarf", "new"]
+    for context in ("", "w1", "w19", "zarf", "zarfle", "new"):
         texts = pa.array([context, *(f"{context} {word}" for word in words)])
         sums, _ = kneser_ney.Scorer(tables).log_likelihoods(texts)
         chances = np.exp(sums[1:] - sums[0])
         assert chances[:-1].sum(axis=0) + chances[-1] * 2**32 == pytest.approx([1, 1], abs=1e-4)
 
 
-def test_the_model_keeps_to_its_size(spark):
-    small = fitted(spark, [example(seed) for seed in range(400)], max_labels=300, max_entries=500)
-    assert 0 < len(small.language_models.value[0]) <= 500
+@pytest.mark.parametrize(("bound", "per_text"), [("max_labels", 1), ("max_bytes", 500)])
+def test_the_model_is_that_of_its_bounded_sample_and_grows_with_it(spark, bound, per_text):
+    examples = [(n, text[:500].ljust(500), label) for n, text, label in map(example, range(400))]
+    first = spark.range(400).orderBy(F.xxhash64("id")).take(100)
+    bounded, _ = fitted(spark, examples, **{bound: 100 * per_text}).language_models.value
+    expected, _ = fitted(spark, [examples[row.id] for row in first]).language_models.value
+    assert bounded.tolist() == expected.tolist()
+    assert 0 < 2 * len(bounded) < len(fitted(spark, examples).language_models.value[0])
 
 
 @pytest.mark.parametrize("examples", [[], [example(seed) for seed in (1, 2, 3, 4)]])
