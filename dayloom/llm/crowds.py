@@ -7,6 +7,10 @@ and returns a label per document instead of pairs.
 
 Neighbouring blocks meet first, which joins real near copies into one core at linear cost. Then
 only the documents outside the core meet all blocks, so no link is lost.
+
+In a very large corpus, chance meetings chain unrelated documents into one huge but loose crowd.
+That is taken apart into overlapping circles, each the holders of the shingles with the same first
+holder. Two documents that link share a shingle and so a circle, and circles needn't meet.
 """
 
 from collections.abc import Callable, Iterator
@@ -41,9 +45,8 @@ class Crowds:
         block_docs: int,
     ):
         self._settings = {"prefixes": prefixes, "threshold": threshold}
-        ties = materialize(ties)
         load = F.greatest(F.size("shared") / _USUAL_SHINGLES, F.lit(1)) / block_docs
-        members = with_component(ties.select("doc_id").distinct(), "doc_id", ties, "crowd")
+        members = crowd_members(materialize(ties), block_docs)
         members = materialize(members.join(sets, "doc_id").withColumn("load", load))
         self._members = members.withColumn("label", F.col("doc_id"))
 
@@ -79,6 +82,21 @@ class Crowds:
         return dealt.applyInArrow(link_cell, ", ".join(["a bigint", "b bigint", *more]))
 
 
+def crowd_members(ties: DataFrame, block_docs: int) -> DataFrame:
+    """Return doc_id and crowd, with circles in place of each crowd that would cost more than they.
+
+    The cost of a group is the number of documents sent to tasks if all its blocks had to meet.
+    """
+    ties = materialize(with_component(ties, "doc_id", ties, "crowd"))
+    cost = F.col("count") * (1 + F.col("count") / block_docs)
+    circles = ties.groupBy("crowd", "first").count().select("crowd", (-cost).alias("saved"))
+    whole = ties.select("crowd", "doc_id").distinct().groupBy("crowd").count().select("crowd", cost)
+    savings = circles.union(whole).groupBy("crowd").agg(F.sum("saved").alias("saved"))
+    # Standing alone, this join can be split where one crowd holds most of the ties.
+    judged = materialize(ties.join(materialize(savings.where("saved > 0")), "crowd", "left"))
+    return judged.selectExpr("doc_id", "if(saved > 0, first, crowd) AS crowd").distinct()
+
+
 def _beyond_the_core(members: DataFrame) -> tuple[DataFrame, Column]:
     """Number each crowd's outer blocks before its core's, and pair every outer one with all."""
     groups = members.groupBy("crowd", "label").agg(F.sum("load").alias("load"))

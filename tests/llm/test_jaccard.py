@@ -4,6 +4,7 @@ import random
 import pytest
 
 from dayloom.llm.components import component_roots
+from dayloom.llm.crowds import crowd_members
 from dayloom.llm.jaccard import JaccardJoin, find_near_copies
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, smallest_reachable, words_of
@@ -77,6 +78,25 @@ def test_pairs_are_all_links_between_different_sets(spark):
     assert_same_rows(join.pairs(), [(a, b, len(x & y) / len(x | y)) for a, b, x, y in links])
 
 
+def test_a_loose_crowd_is_taken_apart_and_a_tight_one_is_not(spark):
+    chained = [(first + n, first) for first in range(0, 2000, 10) for n in range(20)]
+    tight = [(n, first) for first in (5000, 5001, 5002) for n in range(first, 5500)]
+    ties = spark.createDataFrame(chained + tight, "doc_id bigint, first bigint")
+    assert_same_rows(crowd_members(ties, 50), chained + [(n, 5000) for n in range(5000, 5500)])
+
+
+def test_no_link_is_lost_where_common_shingles_chain_all_documents(spark):
+    chance = random.Random(0)
+    starts = [chance.randrange(600) for _ in range(500)]
+    rows = list(enumerate(" ".join(map(str, range(at, at + 30))) for at in starts))
+    join = JaccardJoin(documents(spark, rows), width=3, crowd_size=2, block_docs=4)
+    assert_same_rows(join.components(), plain_components(rows, 3, 80))
+    sets = [(n, each) for n, each in plain_sets(rows, 3) if starts.index(starts[n]) == n]
+    every = itertools.combinations(sets, 2)
+    links = [(a, b) for (a, x), (b, y) in every if 5 * len(x & y) >= 4 * len(x | y)]
+    assert_same_rows(join.pairs().select("a", "b"), links)
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     rows = [(1, "a b c d e f g h i j"), (2, "a b c d e f g h i"), (3, "k l m n o p q r s")]
     found = find_near_copies(documents(spark, [*rows, (4, "k l m n o p q r")]), 1, 0.9)
