@@ -15,6 +15,7 @@ A count's key is two 32-bit word codes. With `_ANY` in the second place it count
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -37,6 +38,7 @@ _USUAL_DRIFT = 1.5
 _NEEDED_EVIDENCE = 7.0
 _PART_BYTES = 4 * 2**20
 _MERGE_BYTES = 8 * 2**20
+_CONTEXTS_AT_ONCE = 4096
 _BLOCKS = "part bigint, keys binary, counts binary"
 _MARKS = "¡¿«»‘’‚“”„…–—、。"
 _ASCII_MARKS_AS_SPACES = np.array(
@@ -64,43 +66,32 @@ def fit(labelled: DataFrame, discount: float, text_bytes: int) -> Table:
         keep = np.rint(counts.sum(axis=1)) > discount
         yield pa.record_batch([keys[keep].view(np.int64), *counts[keep].T], ["key", "n0", "n1"])
 
-    kept = (
+    counts = (
         labelled.mapInArrow(partial(_bigram_counts, parts=parts), _BLOCKS)
         .groupBy("part")
         .applyInArrow(word_counts, _BLOCKS)
         .groupBy("part")
         .applyInArrow(frequent, "key bigint, n0 double, n1 double")
-        .toArrow()
     )
-    keys, *by_class = (column.to_numpy() for column in kept.columns)
-    return estimate(*_sum_by_key(keys.view(np.uint64), np.column_stack(by_class)), discount)
+    return estimate(*_in_key_order(counts.toArrow()), discount)
 
 
 def estimate(keys: np.ndarray, counts: np.ndarray, discount: float) -> Table:
-    """Turn counts into the log-probabilities and backoff weights of both classes."""
-    context, word = keys // _CODES, keys % _CODES
-    is_total, (_, bounds) = word == _ANY, runs(context)
-    totals, of_context = counts[is_total], row_numbers(bounds)
-    discounted = counts * (1 - discount / counts.sum(axis=1, keepdims=True)) * ~is_total[:, None]
-    own = discounted * _belief_in_difference(counts, totals[of_context])[:, None]
-    shared = (discounted - own).sum(axis=1, keepdims=True)
+    """Turn counts into the log-probabilities and backoff weights of both classes.
 
-    # Per context: the share of each class that passes to the pool, and on to the lower order.
-    freed = totals - row_sums(own, bounds, float)
-    pool = freed.sum(axis=1, keepdims=True)
-    to_pool = np.divide(freed, totals, out=np.ones_like(freed), where=totals > 0)
-    backoff = to_pool * (1 - row_sums(shared, bounds, float) / pool)
-    chance = own / np.where(totals > 0, totals, 1)[of_context]
-    chance += shared * (to_pool / pool)[of_context]
-
-    # The first context, if there is any, is `_ANY`, which backs off to the uniform distribution.
-    unseen = np.prod(backoff[:1], axis=0) / _CODES
-    chance[context == _ANY] += unseen
-    is_bigram = (context != _ANY) & ~is_total
-    alone = np.vstack([chance, unseen])[pd.Index(keys).get_indexer(word[is_bigram])]
-    chance[is_bigram] += backoff[of_context[is_bigram]] * alone
-    chance[is_total] = backoff
-    return keys, np.log(chance).astype(np.float32)
+    Continuations come first and back off to the uniform distribution. Bigrams back off to them,
+    and are taken some contexts at a time, which needs little memory beside the model's own.
+    """
+    values, words = np.empty((len(keys), 2), np.float32), np.count_nonzero(keys < _CODES)
+    alone = _interpolated(keys[:words], counts[:words], discount, 1 / _CODES)
+    values[:words] = np.log(alone)
+    index, unseen = pd.Index(keys[:words]), np.prod(alone[:1], axis=0) / _CODES
+    alone = np.vstack([alone, unseen])
+    starts = words + np.flatnonzero(keys[words:] % _CODES == _ANY)[::_CONTEXTS_AT_ONCE]
+    for block in (slice(*ends) for ends in pairwise([*starts, len(keys)])):
+        lower = alone[index.get_indexer(keys[block] % _CODES)]
+        values[block] = np.log(_interpolated(keys[block], counts[block], discount, lower))
+    return keys, values
 
 
 class Scorer:
@@ -125,6 +116,33 @@ class Scorer:
         return row_sums(values, bounds, float), np.diff(bounds)
 
 
+def _in_key_order(counts: pa.Table) -> Table:
+    keys = counts["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], np.column_stack([counts[name].to_numpy()[order] for name in ("n0", "n1")])
+
+
+def _interpolated(
+    keys: np.ndarray, counts: np.ndarray, discount: float, lower: np.ndarray | float
+) -> np.ndarray:
+    """Return the probabilities and backoff weights of whole contexts, given the `lower` order's."""
+    is_total, (_, bounds) = keys % _CODES == _ANY, runs(keys // _CODES)
+    totals, of_context = counts[is_total], row_numbers(bounds)
+    discounted = counts * (1 - discount / counts.sum(axis=1, keepdims=True)) * ~is_total[:, None]
+    own = discounted * _belief_in_difference(counts, totals[of_context])[:, None]
+    shared = (discounted - own).sum(axis=1, keepdims=True)
+
+    # Per context: the share of each class that passes to the pool, and on to the lower order.
+    freed = totals - row_sums(own, bounds, float)
+    pool = freed.sum(axis=1, keepdims=True)
+    to_pool = np.divide(freed, totals, out=np.ones_like(freed), where=totals > 0)
+    backoff = to_pool * (1 - row_sums(shared, bounds, float) / pool)
+    chance = own / np.where(totals > 0, totals, 1)[of_context]
+    chance += shared * (to_pool / pool)[of_context] + backoff[of_context] * lower
+    chance[is_total] = backoff
+    return chance
+
+
 def _belief_in_difference(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """Weigh by likelihood ratio whether class 1 uses an expression more than its topics explain.
 
