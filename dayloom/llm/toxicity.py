@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayloom.llm import kneser_ney
@@ -19,6 +19,8 @@ from dayloom.workspace import materialize
 _PADDING_TOKENS = 150
 # Log-likelihood ratios per token count linearly up to about this size, and logarithmically beyond.
 _RATIO_SCALE = 0.007
+# Sizes are summed in runs of ids whose hashes share this many leading bits.
+_RUN_BITS = 8
 _FIELDS = ["log_ordinary", "log_toxic", "n_tokens"]
 
 
@@ -119,13 +121,19 @@ def _sample(texts: DataFrame, labels: DataFrame, max_labels: int, max_bytes: int
     ids = materialize(ids.orderBy(*order).limit(max_labels))
     sentences = F.split("text", r"[.!?\n]")
     sized = F.transform(sentences, lambda each: F.struct(F.octet_length(each), F.xxhash64(each)))
-    first_id = F.min("doc_id").over(Window.partitionBy("label", "longest"))
-    return materialize(
+    sizes = materialize(
         texts.join(F.broadcast(ids), "doc_id")
         .withColumns({"bytes": F.octet_length("text"), "longest": F.xxhash64(F.array_max(sized))})
         .groupBy("doc_id", "label")
         .agg(F.sum("bytes").alias("bytes"), F.max("longest").alias("longest"))
-        .withColumn("before", sum_before("bytes", [], order))
-        .where(F.col("before") < max_bytes)
-        .select("doc_id", "label", "bytes", (F.col("doc_id") == first_id).alias("is_original"))
+        .withColumn("run", F.shiftright(order[0], 64 - _RUN_BITS))
     )
+    run_sizes = sizes.groupBy("run").agg(F.sum("bytes").alias("bytes"))
+    run_starts = run_sizes.select("run", sum_before("bytes", [], ["run"]).alias("base"))
+    before = F.col("base") + sum_before("bytes", ["run"], order)
+    placed = sizes.join(run_starts, "run").withColumn("before", before)
+    taken = placed.where(F.col("before") < max_bytes)
+    firsts = taken.groupBy("label", "longest").agg(F.min("doc_id").alias("first"))
+    marked = taken.join(firsts.select("first"), F.col("doc_id") == F.col("first"), "left")
+    is_original = F.col("first").isNotNull().alias("is_original")
+    return materialize(marked.select("doc_id", "label", "bytes", is_original))
