@@ -1,12 +1,14 @@
 """Judging URLs by listed rules and, where none fits, by association rules mined from labels."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayloom.llm.frames import named
+from dayloom.llm.frames import named, total
+from dayloom.operators.groups import repeat_rows
 from dayloom.operators.reuse import cached
 from dayloom.session import shuffle_partitions
 from dayloom.workspace import materialize
@@ -25,43 +27,49 @@ def mine_rules(
     min_support: float = 0.01,
     min_examples: int = 5,
     min_confidence: float = 0.9,
-    tokens_per_part: int = 6,
+    rule_tokens: int = 4,
     url_column: str = "url",
     label_column: str = "blocked",
 ) -> DataFrame:
     """Return tokens, support and confidence of the token sets that mark a URL as blocked.
 
-    FP-growth finds the sets in at least `min_support` of the blocked URLs and `min_examples` of
-    them. A set becomes a rule if `min_confidence` of all labelled URLs with it are blocked and no
-    smaller rule is part of it. A frequent URL of n tokens has 2 ** n frequent sets, so mining sees
-    only the `tokens_per_part` most specific tokens of host and path and half as many of the query.
-    Confidence and matching use all tokens.
+    FP-growth finds the sets of up to `rule_tokens` tokens, from anywhere in a URL of any length,
+    that are in at least `min_support` of the blocked URLs and `min_examples` of them. A set becomes
+    a rule if `min_confidence` of all labelled URLs with it are blocked and no smaller rule is part
+    of it. Of tokens that are in exactly the same labelled URLs, combinations use the smallest.
 
-    Null labels are ignored and repeated rows count each time. Without enough blocked URLs there
-    are no rules.
+    Null labels and URLs are ignored and repeated rows count each time. Without enough blocked URLs
+    there are no rules.
     """
-    examples = materialize(
+    if rule_tokens < 1:
+        raise ValueError("rule_tokens must be positive")
+    kinds = materialize(
         labelled.select(named(url_column), named(label_column).cast("boolean"))
         .toDF("url", "blocked")
         .dropna()
+        .groupBy(_tokens().alias("held"))
+        .agg(F.count("*").alias("urls"), F.count_if("blocked").alias("blocked"))
     )
-    host, path, query = _tokens_by_part(F.col("url"))
-    leading = [(host, tokens_per_part), (path, tokens_per_part), (query, tokens_per_part // 2)]
-    items = F.concat(*(F.slice(tokens, 1, count) for tokens, count in leading)).alias("items")
-    with cached(examples.where("blocked").select(items)) as baskets:
-        support = min(1.0, max(min_support, (min_examples - 0.5) / max(1, baskets.count())))
-        miner = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(baskets.sparkSession))
-        frequent = miner.fit(baskets).freqItemsets.where(F.col("freq") >= min_examples)
-        candidates = materialize(frequent.select(F.array_sort("items").alias("tokens")))
-
-    kinds = examples.groupBy(_all_tokens().alias("held")).agg(
-        F.count("*").alias("urls"), F.count_if("blocked").alias("blocked")
+    needed = max(1, min_examples, math.ceil(min_support * total(kinds, F.col("blocked"))))
+    measures = F.expr("sum(blocked) AS support"), F.expr("sum(blocked) / sum(urls) AS confidence")
+    is_frequent, is_confident = F.col("support") >= needed, F.col("confidence") >= min_confidence
+
+    single = materialize(
+        kinds.withColumn("kind", F.xxhash64("held"))
+        .select("kind", "urls", "blocked", F.explode("held").alias("token"))
+        .groupBy("token")
+        .agg(*measures, F.bit_xor("kind").alias("holders"))
+        .where(is_frequent)
     )
+    # A token that is a rule by itself would make every combination with it redundant.
+    combinable = single.where(~is_confident).groupBy("holders").agg(F.min("token").alias("token"))
+    candidates = _frequent_sets(_baskets(kinds, combinable, rule_tokens), needed, rule_tokens)
     confident = materialize(
         _supersets(kinds, F.col("held"), candidates)
         .groupBy("tokens")
-        .agg(F.expr("sum(blocked) AS support"), F.expr("sum(blocked) / sum(urls) AS confidence"))
-        .where(F.col("confidence") >= min_confidence)
+        .agg(*measures)
+        .union(single.select(F.array("token"), "support", "confidence"))
+        .where(is_frequent & is_confident)
     )
     wider = _supersets(confident.select(F.col("tokens").alias("wider")), F.col("wider"), confident)
     redundant = wider.where("wider != tokens").select(F.col("wider").alias("tokens"))
@@ -95,7 +103,7 @@ def judge_urls(
     if mined is None:
         judged = judged.withColumn("mined_rule", F.lit(None).cast("array<string>"))
     else:
-        matches = _supersets(urls.select("row", _all_tokens().alias("held")), F.col("held"), mined)
+        matches = _supersets(urls.select("row", _tokens().alias("held")), F.col("held"), mined)
         best = F.max_by("tokens", F.struct("confidence", "support", "tokens"))
         judged = judged.join(matches.groupBy("row").agg(best.alias("mined_rule")), "row", "left")
     by_method = F.when(F.col("mined_rule").isNull(), "allow").otherwise("block")
@@ -127,18 +135,49 @@ def _longest_listed(urls: DataFrame, listed: DataFrame) -> DataFrame:
     return fitting.groupBy("row").agg(longest).select("row", "best.rule", "best.verdict")
 
 
-def _tokens_by_part(url: Column) -> list[Column]:
+def _tokens() -> Column:
     """Return the distinct runs of letters in host, path and query, each marked with its part."""
 
     def tokens(part: str, group: int) -> Column:
-        words = F.regexp_extract_all(F.lower(_part(url, group)), F.lit(r"\p{L}+"), 0)
+        words = F.regexp_extract_all(F.lower(_part(F.col("url"), group)), F.lit(r"\p{L}+"), 0)
         return F.transform(F.array_distinct(words), lambda word: F.concat(F.lit(f"{part}:"), word))
 
-    return [tokens("host", 1), tokens("path", 2), tokens("query", 3)]
+    return F.concat(tokens("host", 1), tokens("path", 2), tokens("query", 3))
 
 
-def _all_tokens() -> Column:
-    return F.concat(*_tokens_by_part(F.col("url")))
+def _baskets(kinds: DataFrame, combinable: DataFrame, rule_tokens: int) -> DataFrame:
+    """Return short baskets, such that any `rule_tokens` tokens of a blocked URL meet in one.
+
+    A frequent basket of n tokens has 2 ** n frequent sets. So a URL's tokens are cut into pairs,
+    and each choice of `rule_tokens` pairs is a basket. That may count a set too often, but never
+    too seldom; true counts are taken afterwards.
+    """
+    blocked = kinds.where("blocked > 0").withColumn("kind", F.xxhash64("held"))
+    postings = blocked.select("kind", "blocked", F.explode("held").alias("token"))
+    # Standing alone, this join can be split where most URLs hold one token.
+    rows = (
+        materialize(postings.join(materialize(combinable), "token", "semi"))
+        .groupBy("kind", "blocked")
+        .agg(F.sort_array(F.collect_set("token")).alias("tokens"))
+    )
+    pairs = F.greatest(F.ceil(F.size("tokens") / 2), F.lit(rule_tokens)).cast("int")
+    chosen, first = [], F.lit(0)
+    for place in range(rule_tokens):
+        name = f"pair_{place}"
+        rows = rows.withColumn(name, F.explode(F.sequence(first, pairs - rule_tokens + place)))
+        chosen.append(F.slice("tokens", 2 * F.col(name) + 1, 2))
+        first = F.col(name) + 1
+    counted = rows.groupBy(F.concat(*chosen).alias("items")).agg(F.sum("blocked").alias("times"))
+    return repeat_rows(counted, "times")
+
+
+def _frequent_sets(baskets: DataFrame, needed: int, rule_tokens: int) -> DataFrame:
+    """Return the sets of two to `rule_tokens` tokens that at least `needed` baskets hold."""
+    with cached(baskets.select("items")) as items:
+        support = min(1.0, (needed - 0.5) / max(1, items.count()))
+        miner = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(items.sparkSession))
+        frequent = miner.fit(items).freqItemsets.where(F.size("items").between(2, rule_tokens))
+        return materialize(frequent.select(F.array_sort("items").alias("tokens")))
 
 
 def _supersets(rows: DataFrame, held: Column, rules: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 
 import pytest
 
@@ -52,6 +53,35 @@ def test_mining_finds_the_smallest_confident_combinations(mined):
     assert_same_rows(mined.select("tokens", "confidence"), expected)
 
 
+def test_mining_equals_counting_every_combination(spark):
+    chance, words = random.Random(1), LONG_PATH.split("/")[1:17]
+    examples, seen, blocked = [], Counter(), Counter()
+    for _ in range(400):
+        path = sorted(chance.sample(words, chance.randint(1, 14)))
+        is_blocked = set(words[-3:]) <= set(path) or chance.random() < 0.2
+        examples.append(("x:///" + "/".join(path), is_blocked))
+        for size in range(1, 5):
+            sets = list(map(frozenset, itertools.combinations([f"path:{w}" for w in path], size)))
+            seen.update(sets)
+            blocked.update(sets * is_blocked)
+    confident = [each for each, n in blocked.items() if n >= 5 and n / seen[each] >= 0.9]
+    expected = [
+        (sorted(each), blocked[each])
+        for each in confident
+        if not any(other < each for other in confident)
+    ]
+    assert [f"path:{word}" for word in words[-3:]] in [tokens for tokens, _ in expected]
+    rules = mine_rules(table(spark, examples, "url string, blocked boolean"))
+    assert_same_rows(rules.select("tokens", "support"), expected)
+
+
+def test_a_rule_is_found_at_the_end_of_long_repeated_urls(spark):
+    endings = {"free/spins": True, "free/maps": False, "wheel/spins": False}
+    examples = [(f"http://a.org{LONG_PATH}/{end}", blocked) for end, blocked in endings.items()]
+    rules = mine_rules(table(spark, examples * 6, "url string, blocked boolean"))
+    assert_same_rows(rules, [(["path:free", "path:spins"], 6, 1.0)])
+
+
 def test_the_longest_listed_rule_wins_and_mined_rules_judge_the_rest(spark, mined):
     cases = CASES + CASES[:1]
     urls = pages(spark, [case[0] for case in cases])
