@@ -22,9 +22,10 @@ from dayloom.functions.dates import (
 )
 from dayloom.functions.text import BYTE_ORDER_MARK
 from dayloom.operators.groups import spread
-from dayloom.schemas import DATE, EVENT, LOGGED_EVENT, USER_ID, joined, optional
+from dayloom.schemas import DATE, EVENT, LOGGED_EVENT, STRING, USER_ID, joined, optional
 from dayloom.sources import storage
 from dayloom.sources.gzip_heads import gzip_head
+from dayloom.sources.hidden_gzip import HIDDEN_NAMES, read_gzip_lines
 from dayloom.sources.json_lines import holds_string, parse_json_lines
 from dayloom.sources.tables import file_stream, literal_rows, read_parquet, stream_parquet
 from dayloom.sources.text import line_numbers
@@ -33,6 +34,7 @@ EVENTS_FOLDER = "data/events"
 LOG_ENDING = ".json.gz"
 
 _LOG_FILES = f"*{LOG_ENDING}"
+_HIDDEN_LOG_FILES = f"{HIDDEN_NAMES}{LOG_ENDING}"
 _ARCHIVE_KEY = ("folder", "file_name", "line_no")
 
 # A gzip file under the first size is never worth a shuffle, and one over the second always is.
@@ -81,7 +83,8 @@ def read_days(
 
     A gzip file can only be unpacked by one task. Parsing costs far more than that, so the lines
     of a large file are then dealt out to many. By default a file is large if it would keep the
-    other cores waiting; a log of many similar files is not shuffled.
+    other cores waiting; a log of many similar files is not shuffled. Files whose names start with
+    `_` or `.` are read like any other.
     """
     folders = [day_folder(root, day) for day in days]
     text = spark.read.text(folders, lineSep="\n", pathGlobFilter=_LOG_FILES)
@@ -89,7 +92,7 @@ def read_days(
     is_large = F.col("_metadata.file_size") > (large_file_bytes or _large_size(spark, files))
     columns = _log_line_columns(files.any_pieces, files.any_marked)
     large = text.where(is_large).select(columns).hint("rebalance")
-    return text.where(~is_large).select(columns).union(large)
+    return _with_hidden_files(text.where(~is_large).select(columns).union(large), root, days)
 
 
 def read_log(
@@ -171,6 +174,27 @@ def _user_id() -> Column:
     return F.when(~text.rlike(_OTHER_JSON_VALUE) | holds_string(F.col("line"), USER_ID), text)
 
 
+def _with_hidden_files(lines: DataFrame, root: str, days: Sequence[date]) -> DataFrame:
+    """Add the lines of the log files that Spark's scan leaves out for their names, if any."""
+    spark = lines.sparkSession
+    paths = [
+        {"path": f"{folder_name(day)}/{name}"}
+        for day in days
+        for name in storage.matching_names(spark, f"{day_folder(root, day)}/{_HIDDEN_LOG_FILES}")
+    ]
+    if not paths:
+        return lines
+    files = literal_rows(spark, paths, optional(path=STRING))
+    hidden = read_gzip_lines(files, storage.qualified(spark, events_folder(root))).select(
+        folder_date(F.substring_index("path", "/", 1)).alias("dt"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        from_micros(F.col("micros")).alias("arrived_at"),
+        "line",
+        "line_no",
+    )
+    return lines.unionByName(hidden.hint("rebalance"))
+
+
 def _size_up(spark: SparkSession, folders: list[str]) -> Row:
     """Have tasks size up the log files and look at their first bytes."""
     files = spark.read.load(folders, "binaryFile", pathGlobFilter=_LOG_FILES)

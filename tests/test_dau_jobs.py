@@ -175,6 +175,34 @@ def test_a_table_keeps_the_format_that_it_was_created_in(spark, root, users, tab
     assert all(path.endswith(".orc") for path in table.read().inputFiles())
 
 
+def test_log_files_are_read_whatever_their_names_start_with(spark, tmp_path):
+    # Made up for the test: a byte-order mark, both line endings, a blank line and a stray byte.
+    content = gzip.compress(f"{BOM}a\r\n\nb\rc\n".encode()) + gzip.compress(b"\xffd")
+    lines = [f"{BOM}a", "", "b\rc", "\ufffdd"]
+    files = [(CLEAN, "a.json.gz"), (CLEAN, "_a%20 b.json.gz"), (DIRTY, ".a.json.gz")]
+    put_files(tmp_path / "data/events", {f"{day:%Y%m%d}/{name}": content for day, name in files})
+    for path in tmp_path.rglob("*.gz"):
+        os.utime(path, (86_400, 86_400))
+    expected = [
+        (*file, datetime(1970, 1, 2), line, number)
+        for file in files
+        for number, line in enumerate(lines, 1)
+    ]
+    assert_same_rows(read_log(spark, str(tmp_path)), expected)
+    assert_same_rows(read_days(spark, str(tmp_path), [DIRTY]), expected[-len(lines) :])
+
+
+def test_a_damaged_underscored_file_fails_only_its_day(spark, tmp_path, users, table, work):
+    sound = log_file(event_line("c"))
+    # Made up for the test: the second file is cut short.
+    files = {"20240301/_a.json.gz": sound, "20240302/_a.json.gz": sound[:-9]}
+    put_files(tmp_path / "data/events", files)
+    days, names = ("20240301", "20240302"), (table.name, work.table("ledger"))
+    ledger = dau_range.count_range(spark, str(tmp_path), *days, users, *names, retry_delay=0)
+    assert_same_rows(ledger.select("dt", "status"), [(CLEAN, "done"), (DIRTY, "unreadable")])
+    assert_same_rows(table.read(), [(CLEAN, 1, 0)])
+
+
 def test_files_archive_and_stream_agree_on_which_lines_are_bad(spark, tmp_path, users, table, work):
     # Made up for the test: lines that try to pass for one object, and valid ones of extreme shape.
     lines = [
