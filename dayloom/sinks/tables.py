@@ -58,6 +58,11 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name).selectExpr(*map(identifier, self.schema.names))
 
+    def location(self) -> str:
+        """Return the table's folder."""
+        about = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0]
+        return json.loads(about)["location"]
+
     def partitions(self) -> list[str]:
         """List the table's partitions, each as "column=value"."""
         return [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]

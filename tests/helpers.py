@@ -3,11 +3,13 @@
 import gzip
 import itertools
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
 
+from dayloom.session import session_settings
 from tests.odd_tables import SCHEMAS
 
 
@@ -57,6 +59,23 @@ def log_file(*lines: str) -> bytes:
     return gzip.compress("".join(f"{line}\n" for line in lines).encode())
 
 
+@contextmanager
+def executed_plans(spark):
+    """Yield a list that afterwards holds the operator tree of every plan that the block ran."""
+
+    def runs() -> dict[int, str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(200)
+        latest = map(latest.apply, range(latest.size()))
+        return {run.executionId(): run.physicalPlanDescription() for run in latest}
+
+    earlier, plans = runs(), []
+    with session_settings(spark, {"spark.sql.ui.explainMode": "simple"}):
+        yield plans
+    later = (plan for number, plan in runs().items() if number not in earlier)
+    plans.extend(plan.partition("== Initial Plan ==")[0] for plan in later)
+
+
 class Stop(Exception):
     """Stands in for the crash of a job."""
 

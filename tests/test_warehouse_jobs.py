@@ -1,6 +1,7 @@
 """Sessions, compaction and the customer history, on made-up rows and files."""
 
 import os
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -10,7 +11,7 @@ from dayloom.jobs.compaction import compact_days, event_table
 from dayloom.jobs.customer_history import merge_into_history, read_history
 from dayloom.jobs.warehouse import store_sessions
 from dayloom.sinks.tables import Table
-from tests.helpers import Stop, assert_same_rows, failing_call, put_files
+from tests.helpers import Stop, assert_same_rows, executed_plans, failing_call, put_files
 from tests.odd_tables import march
 
 FIRST, SECOND = date(2024, 3, 1), date(2024, 3, 2)
@@ -63,6 +64,45 @@ def test_a_day_lost_in_a_stopped_compaction_comes_back(spark, events):
     assert_same_rows(events.read(), expected)
 
 
+def test_compaction_scans_nothing_just_to_count_what_it_wrote(spark, events):
+    with executed_plans(spark) as plans:
+        report = compact_days(spark, events.name)
+    assert_same_rows(report, [(day, 6000, 8, 3000, 1) for day in (FIRST, SECOND)])
+
+    ran = "".join(plans)
+    # The table is measured as it was found; after that, each table is read once for its rows.
+    assert ran.count(f"FileScan parquet spark_catalog.{events.name}[") == 2
+    assert ran.count(f"FileScan parquet spark_catalog.{events.name}_compacting[") == 1
+    assert "PushedAggregation: [COUNT(*)]" in ran
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
+def test_compaction_reports_null_rows_and_passes_over_emptied_days(spark, work, file_format):
+    table = replace(event_table(spark, work.table("events")), file_format=file_format)
+    assert compact_days(spark, table.create_if_absent().name).collect() == []
+
+    odd = [(None, None, None), ("", None, None), (None, (None, None), None), (None, None, [])]
+    rows = [(day, user, None, None, *nested) for day in (FIRST, SECOND) for user, *nested in odd]
+    for _ in range(2):
+        table.append(spark.createDataFrame(rows, table.schema).coalesce(1))
+    table.empty_days([SECOND])
+    assert_same_rows(compact_days(spark, table.name), [(FIRST, 8, 2, 4, 1)])
+    assert_same_rows(table.read(), rows[:4])
+
+
+def test_compaction_reports_a_day_that_is_stored_elsewhere(spark, work, tmp_path):
+    spark.sql(f"CREATE DATABASE {work.name} LOCATION '{tmp_path}/all tables'")
+    table = event_table(spark, f"{work.name}.events").create_if_absent()
+    spark.sql(f"ALTER TABLE {table.name} ADD PARTITION (dt = '{FIRST}') LOCATION '{tmp_path}/old'")
+    rows = [(day, "a", None, None, None, None) for day in (FIRST, SECOND)] * 2
+    table.append(spark.createDataFrame(rows, table.schema).coalesce(1))
+
+    # Several files are planned for each day, but its single row fills only one.
+    report = compact_days(spark, table.name, file_bytes=500)
+    assert_same_rows(report, [(day, 2, 1, 1, 1) for day in (FIRST, SECOND)])
+    assert_same_rows(table.read(), rows[:2])
+
+
 def test_late_files_split_and_merge_customer_versions(spark, tmp_path, work):
     table = work.table("history")
 
