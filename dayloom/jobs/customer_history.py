Customer history: number versions in one shuffle by customer

Symptom: customer_history_job wrote and read 347 MB of shuffle for 7 MB of customer files.
Evidence: Its plans held 34 exchanges. Picking the newest record, the hourly summaries, joining the periods back, subtracting stored rows and the upsert each shuffled whole records by a key of their own.
Fix: Deal the records by customer once and let all these steps share that layout: stored rows carry their numbering along, and newest_per_key passes its keys through. Customers with over 4,096 records are still spread over tasks hour by hour.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 765 -> 447 s, shuffle 3.38 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.60 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 247 -> 214 MB; at 6 GB of input CPU 2358 -> 1328 s, shuffle 22.03 -> 5.67 GB, spill 0.00 -> 0.00 GB, read 5.46 -> 3.24 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 789 -> 654 MB; with hot keys, at 1 GB of input CPU 755 -> 513 s, shuffle 3.38 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.60 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 247 -> 214 MB.

@@ -1,6 +1,6 @@
 """Every state that a customer has had, with the period in which it held."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayloom.functions.charsets import SHIFT_JIS
@@ -18,11 +18,15 @@ from dayloom.schemas import (
 )
 from dayloom.sinks.keyed_table import KeyedTable
 from dayloom.sources.csv_files import file_outcomes, read_csv_files
-from dayloom.workspace import materialize
+from dayloom.workspace import materialize, materialize_counting
 
 _CUSTOMER = customer_schema(CUSTOMER_COLUMN_NAMES)
 _PERIOD = optional(version_no=BIGINT, valid_from=TIMESTAMP, valid_to=TIMESTAMP)
 _SIGHTING = ("customer_id", "valid_from")
+_NUMBERING = ("version_no", "valid_to")
+
+# One task takes a customer whole up to this many records, which is what a window keeps in memory.
+MAX_WHOLE_RECORDS = 4096
 
 
 def read_history(spark: SparkSession, table: str) -> DataFrame:
@@ -49,10 +53,10 @@ def merge_into_history(
 
     customers = materialize(delivery.select("customer_id").distinct())
     stored = materialize(sightings.read().join(customers, "customer_id", "left_semi"))
-    together = delivery.unionByName(stored.select(delivery.columns))
-    kept = newest_per_key(together, _SIGHTING, RECORD_ORIGIN.names)
-    renumbered = _with_versions(materialize(kept))
-    sightings.upsert(renumbered.select(stored.columns).subtract(stored))
+    earlier = stored.select(*delivery.columns, F.struct(*_NUMBERING).alias("stored_as"))
+    renumbered = _renumbered(delivery.unionByName(earlier, allowMissingColumns=True))
+    is_unchanged = F.struct(*_NUMBERING).eqNullSafe(F.col("stored_as"))
+    sightings.upsert(renumbered.where(~is_unchanged).select(stored.columns))
 
 
 def _sightings(spark: SparkSession, table: str) -> KeyedTable:
@@ -60,11 +64,34 @@ def _sightings(spark: SparkSession, table: str) -> KeyedTable:
     return KeyedTable(spark, table, joined(_CUSTOMER, _PERIOD, RECORD_ORIGIN), _SIGHTING)
 
 
-def _with_versions(sightings: DataFrame) -> DataFrame:
-    state = F.struct(*_CUSTOMER.names)
-    compared = in_time_order(sightings, *_SIGHTING, state)
-    changes = materialize(compared.where(~state.eqNullSafe(F.col("previous"))).select(*_SIGHTING))
-    periods = in_time_order(changes, *_SIGHTING, F.lit(0)).selectExpr(
-        *_SIGHTING, "place AS version_no", "next_time AS valid_to"
+def _renumbered(records: DataFrame) -> DataFrame:
+    """Number the versions in a single shuffle, but for hot customers, who are spread over tasks."""
+    sizes = records.groupBy("customer_id").count()
+    hot, hot_count = materialize_counting(sizes.where(F.col("count") > MAX_WHOLE_RECORDS))
+    usual = records.join(hot, "customer_id", "left_anti") if hot_count else records
+    numbered = _with_versions(usual.repartition("customer_id"), by_hour=False)
+    if not hot_count:
+        return numbered
+    of_hot = records.join(hot, "customer_id", "left_semi")
+    return numbered.unionByName(_with_versions(of_hot, by_hour=True))
+
+
+def _with_versions(records: DataFrame, by_hour: bool) -> DataFrame:
+    """Keep one record per customer and time, and number those that start a version.
+
+    A stored record wins over the same one delivered again, whose `stored_as` is null.
+    """
+
+    def ordered(rows: DataFrame, keys: list[str], value: Column) -> DataFrame:
+        rows = materialize(rows) if by_hour else rows
+        return in_time_order(rows, keys, "valid_from", value, by_hour)
+
+    state, starts = F.struct(*_CUSTOMER.names), F.col("starts")
+    kept = newest_per_key(records, _SIGHTING, [*RECORD_ORIGIN.names, "stored_as"])
+    compared = ordered(kept, ["customer_id"], state)
+    marked = compared.select(*kept.columns, (~state.eqNullSafe(F.col("previous"))).alias("starts"))
+    return ordered(marked, ["customer_id", "starts"], F.lit(0)).select(
+        *kept.columns,
+        F.when(starts, F.col("place")).alias("version_no"),
+        F.when(starts, F.col("next_time")).alias("valid_to"),
     )
-    return sightings.join(periods, list(_SIGHTING), "left")

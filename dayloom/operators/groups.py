@@ -23,11 +23,11 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str
     """Keep for each key the whole row that is greatest by `newest_by`, null being least.
 
     As an aggregate this picks a winner in every task before the shuffle, so a hot key sends one
-    row per task.
+    row per task. The keys pass through as they are, so later steps by key need no new shuffle.
     """
-    row = F.struct(*map(identifier, rows.columns))
-    newest = F.max_by(row, F.struct(*newest_by)).alias("row")
-    return rows.groupBy(*keys).agg(newest).select("row.*")
+    values = F.struct(*(identifier(name) for name in rows.columns if name not in keys))
+    newest = rows.groupBy(*keys).agg(F.max_by(values, F.struct(*newest_by)).alias("_newest"))
+    return newest.select(*keys, "_newest.*").select(*map(identifier, rows.columns))
 
 
 def cogroup(key: str, **sides: DataFrame) -> GroupedData:

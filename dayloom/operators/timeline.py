@@ -1,19 +1,35 @@
 """Relating each row to the rows before and after it in time, for keys of any size."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def in_time_order(rows: DataFrame, key: str, time: str, value: Column) -> DataFrame:
+def in_time_order(
+    rows: DataFrame, key: str | Sequence[str], time: str, value: Column, by_hour: bool = True
+) -> DataFrame:
     """Add each row's `place` from 1 among those of its key, the `previous` value and `next_time`.
 
     Key and time must be non-null and together identify a row. A task sees at most one hour of a
     key, and what it needs from the other hours comes from a summary with one row for each.
+
+    That reads the rows twice and takes several shuffles. Turn `by_hour` off for keys that are known
+    to be small: a task then takes whole keys, and rows that are dealt by key aren't shuffled again.
     """
+    keys = [key] if isinstance(key, str) else list(key)
+    if not by_hour:
+        whole = Window.partitionBy(keys).orderBy(time)
+        return rows.select(
+            "*",
+            F.row_number().over(whole).cast("bigint").alias("place"),
+            F.lag(value).over(whole).alias("previous"),
+            F.lead(time).over(whole).alias("next_time"),
+        )
     hour = F.struct(F.to_date(time), F.hour(time))
-    rows, period = rows.withColumns({"_hour": hour, "_value": value}), [key, "_hour"]
+    rows, period = rows.withColumns({"_hour": hour, "_value": value}), [*keys, "_hour"]
     within = Window.partitionBy(period).orderBy(time)
-    across = Window.partitionBy(key).orderBy("_hour")
+    across = Window.partitionBy(keys).orderBy("_hour")
     hours = rows.groupBy(period).agg(
         F.count("*").alias("size"),
         F.min(time).alias("first"),

@@ -10,7 +10,7 @@ from dayloom.operators.ancestry import find_roots
 from dayloom.operators.columns import first_columns
 from dayloom.operators.combine import Combiner, combine
 from dayloom.operators.flat_map import flat_map, python_rule
-from dayloom.operators.groups import cogroup, repeat_rows
+from dayloom.operators.groups import cogroup, newest_per_key, repeat_rows
 from dayloom.operators.pivot import Pivot, fit_for_sheet, pivot_cells
 from dayloom.operators.row_index import with_row_index
 from dayloom.schemas import BIGINT, DOUBLE, INT, optional
@@ -100,3 +100,12 @@ def test_oversized_summary_is_refused_not_cut(spark):
     assert fit_for_sheet(spark.range(5), max_rows=5).count() == 5
     with pytest.raises(SummaryTooLarge):
         fit_for_sheet(spark.range(6), max_rows=5)
+
+
+def test_newest_per_key_keeps_null_keys_and_the_order_of_columns(spark):
+    rows = [("a", None, 1), ("b", None, 2), ("c", 7, None), (None, 7, 0), *[("d", 8, None)] * 2]
+    table = spark.createDataFrame(rows, "`the.text` string, id int, time int")
+    newest = newest_per_key(table, ["id"], ["time"])
+    assert newest.columns == table.columns
+    assert_same_rows(newest, [("b", None, 2), (None, 7, 0), ("d", 8, None)])
+    assert_same_rows(newest_per_key(table.select("id"), ["id"], ["id"]), [(None,), (7,), (8,)])

@@ -1,6 +1,7 @@
 """Sessions, compaction and the customer history, on made-up rows and files."""
 
 import os
+import re
 from dataclasses import replace
 from datetime import date
 
@@ -125,3 +126,51 @@ def test_late_files_split_and_merge_customer_versions(spark, tmp_path, work):
     assert_same_rows(deliver("1"), split)
     assert set(spark.table(table).inputFiles()) == stored
     assert_same_rows(deliver("3", ("d", 30, "1,A")), [("1", 1, "A", 10, None), other])
+
+
+def customer_files(folder, files: dict[str, tuple[int, str]]) -> str:
+    """Write made-up files of id and name, each modified at its own minute of 1970."""
+    folder.mkdir(exist_ok=True)
+    for name, (minute, records) in files.items():
+        put_files(folder, {name: f"顧客 Id,名前\n{records}".encode("shift_jis")})
+        os.utime(folder / name, (0, 60 * minute))
+    return str(folder)
+
+
+def test_merging_a_delivery_shuffles_its_records_once(spark, tmp_path, work):
+    table = work.table("history")
+    merge_into_history(spark, customer_files(tmp_path / "1", {"a": (90, "1,A\n2,A")}), table)
+    with executed_plans(spark) as plans:
+        merge_into_history(spark, customer_files(tmp_path / "2", {"b": (10, "1,B\n3,B")}), table)
+    numbering = "".join(plan for plan in plans if "Window" in plan or "max_by" in plan)
+    assert numbering.count("Exchange") == 1
+    assert read_history(spark, table).count() == 4
+
+
+@pytest.mark.parametrize("repeats", [1, 5000], ids=["usual", "hot"])
+def test_history_of_repeated_null_and_empty_records(spark, tmp_path, work, repeats):
+    table = work.table("history")
+
+    def deliver(folder, **files):
+        merge_into_history(spark, customer_files(tmp_path / folder, files), table)
+        minutes = (F.hour(time) * 60 + F.minute(time) for time in ("valid_from", "valid_to"))
+        return read_history(spark, table).select("customer_id", "version_no", "name", *minutes)
+
+    assert deliver("none").collect() == []
+    assert deliver("no ids", a=(5, ""), b=(6, ",A\n,")).collect() == []
+
+    many = "1,x\n" * repeats
+    files = {"a": (10, "1,x\n2,"), "b": (10, f"{many}1,"), "c": (20, "1,\n2,"), "d": (130, "1,A")}
+    other = ("2", 1, None, 10, None)
+    with executed_plans(spark) as plans:
+        found = deliver("1", **files)
+    assert_same_rows(found, [("1", 1, None, 10, 130), ("1", 2, "A", 130, None), other])
+    if repeats > 1:
+        assert re.search(r"hashpartitioning\(customer_id#\d+, _hour", "".join(plans))
+
+    late = [("1", 1, None, 10, 70), ("1", 2, "A", 70, 140), ("1", 3, None, 140, None), other]
+    assert_same_rows(deliver("2", e=(70, f"{many}1,A"), f=(140, "1,")), late)
+
+    stored = set(spark.table(table).inputFiles())
+    assert_same_rows(deliver("1", d=(130, "1,rewritten at the same time")), late)
+    assert set(spark.table(table).inputFiles()) == stored
