@@ -159,8 +159,9 @@ def _search(cell: pa.Table, threshold: float, beam: int) -> pa.Table:
 
     is_linked = np.zeros((count, count), bool)
     for node, others in range_search(vectors, graph, threshold - _SLACK, max(1, beam)):
-        is_linked[node, others[vectors[others] @ vectors[node] >= threshold]] = True
-    left, right = np.nonzero(_without_foreign_pairs(is_linked | is_linked.T, cell))
+        linked = others[vectors[others] @ vectors[node] >= threshold]
+        is_linked[node, linked] = is_linked[linked, node] = True
+    left, right = np.divmod(np.flatnonzero(_without_foreign_pairs(is_linked, cell)), count)
     links = np.bincount(left, cell["copies"].to_numpy()[right], count).astype(np.int64)
     roots = points[local_roots(count, left, right)]
     return pa.table({"point": points, "links": links, "root": roots}).filter(links > 0)

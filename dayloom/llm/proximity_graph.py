@@ -12,6 +12,9 @@ from dayloom.llm.arrays import row_numbers, runs
 
 _ALPHA = 1.2
 
+# Vectors are gathered in blocks that stay in a core's cache until they are multiplied.
+_GATHERED_BYTES = 2**19
+
 
 def build_graph(vectors: np.ndarray, degree: int, beam: int) -> np.ndarray:
     """Insert the vectors, which should come in random order, in batches that double in size.
@@ -55,17 +58,27 @@ def range_search(
     found, cosines = _greedy_search(padded, graph, nodes, starts, beam)
     in_range = (cosines >= least_cosine) & (found != nodes[:, None])
     joined = np.zeros((count + 1, count + 1), bool)
-    joined[nodes[:, None], np.hstack([graph[:count], np.where(in_range, found, count)])] = True
-    joined = (joined | joined.T)[:count, :count]
+    edges = np.hstack([graph[:count], np.where(in_range, found, count)])
+    joined[nodes[:, None], edges] = joined[edges, nodes[:, None]] = True
+    joined = joined[:count, :count]
     for node in np.union1d(np.flatnonzero(in_range.any(axis=1)), found[in_range]):
         unseen, reached = nodes != node, [[node]]
         while len(reached[-1]):
-            fresh = np.flatnonzero(joined[reached[-1]].any(axis=0) & unseen)
+            fresh = _unseen_neighbours(joined, reached[-1], unseen)
             unseen[fresh] = False
             reached.append(fresh[padded[fresh] @ padded[node] >= least_cosine])
         yield node, np.concatenate(reached[1:])
 
 
+def _unseen_neighbours(joined: np.ndarray, nodes: np.ndarray, unseen: np.ndarray) -> np.ndarray:
+    """Return the unseen nodes that are joined to `nodes`, reading the edges of the smaller set."""
+    if len(nodes) <= np.count_nonzero(unseen):
+        return np.flatnonzero(joined[nodes].any(axis=0) & unseen)
+    is_given, rest = np.zeros_like(unseen), np.flatnonzero(unseen)
+    is_given[nodes] = True
+    return rest[(joined[rest] & is_given).any(axis=1)]
+
+
 def _medoid(vectors: np.ndarray) -> int:
     return int(np.argmax(vectors @ vectors.mean(axis=0)))
 
@@ -74,8 +87,17 @@ def _padded(vectors: np.ndarray) -> np.ndarray:
     return np.pad(vectors.astype(np.float32), ((0, 1), (0, 0)))
 
 
+def _blocks(padded: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Yield some rows of `others` at a time, with the vectors of the nodes that they name."""
+    step = max(1, _GATHERED_BYTES // (others.shape[1] * padded[0].nbytes))
+    for start in range(0, len(others), step):
+        rows = slice(start, start + step)
+        yield rows, padded.take(others[rows], axis=0)
+
+
 def _cosines(padded: np.ndarray, nodes: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return (padded.take(others, axis=0) @ padded[nodes, :, None])[..., 0]
+    own = padded.take(nodes, axis=0)[..., None]
+    return np.concatenate([theirs @ own[rows] for rows, theirs in _blocks(padded, others)])[..., 0]
 
 
 def _greedy_search(
@@ -83,37 +105,56 @@ def _greedy_search(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Expand each target's nearest unexpanded node until its `beam` nearest are all expanded."""
     free, shape = len(padded) - 1, (len(targets), beam)
-    seen = np.zeros((len(targets), len(padded)), bool)
-    seen[:, free] = True
-    best, cosines = np.full(shape, free), np.full(shape, -np.inf, np.float32)
-    is_open = np.zeros(shape, bool)
+    unseen = np.tile(np.arange(len(padded)) != free, len(targets))
+    found, found_cosines = np.full(shape, free), np.full(shape, -np.inf, np.float32)
+    # These have a row only for each search that is still active.
+    best, cosines, is_open = found.copy(), found_cosines.copy(), np.zeros(shape, bool)
     active, offered = np.arange(len(targets)), starts
     while len(active):
-        is_fresh = ~seen[active[:, None], offered]
-        seen[active[:, None], offered] = True
+        pairs = _flat(offered, active, len(padded))
+        is_fresh = unseen.take(pairs)
+        unseen[pairs] = False
         theirs = np.where(is_fresh, _cosines(padded, targets[active], offered), -np.inf)
-        nearest = np.argsort(-np.hstack([cosines[active], theirs]), axis=1)[:, :beam]
-        for state, new in ((best, offered), (cosines, theirs), (is_open, is_fresh)):
-            state[active] = np.take_along_axis(np.hstack([state[active], new]), nearest, axis=1)
-        active = active[is_open[active].any(axis=1)]
-        place = is_open[active].argmax(axis=1)
-        is_open[active, place] = False
-        offered = graph[best[active, place]]
-    return np.where(cosines > -np.inf, best, free), cosines
+        cosines = np.concatenate([cosines, theirs], axis=1)
+        nearest = _flat(np.argsort(-cosines)[:, :beam], np.arange(len(active)), cosines.shape[1])
+        cosines = cosines.take(nearest)
+        best = np.concatenate([best, offered], axis=1).take(nearest)
+        is_open = np.concatenate([is_open, is_fresh], axis=1).take(nearest)
+        if (done := ~is_open.any(axis=1)).any():
+            found[active[done]], found_cosines[active[done]] = best[done], cosines[done]
+            active, best, cosines, is_open = (
+                state.compress(~done, axis=0) for state in (active, best, cosines, is_open)
+            )
+        expanded = np.arange(len(active)), is_open.argmax(axis=1)
+        is_open[expanded] = False
+        offered = graph.take(best[expanded], axis=0)
+    return np.where(found_cosines > -np.inf, found, free), found_cosines
+
+
+def _flat(columns: np.ndarray, rows: np.ndarray, width: int) -> np.ndarray:
+    """Return each row's `columns` as indices into the flattened matrix, which are much faster."""
+    return columns + (rows * width)[:, None]
 
 
 def _robust_prune(
     padded: np.ndarray, nodes: np.ndarray, offered: np.ndarray, degree: int
 ) -> np.ndarray:
     """Keep the nearest offer, drop those that it is much nearer to than the node is, and repeat."""
-    free, rows = len(padded) - 1, np.arange(len(nodes))
-    theirs = padded.take(offered, axis=0)
-    between = 1 - theirs @ theirs.transpose(0, 2, 1)
-    squared = np.where(offered < free, 1 - _cosines(padded, nodes, offered), np.inf)
-    kept = np.empty((len(nodes), degree), int)
+    free, width = len(padded) - 1, offered.shape[1]
+    squared = np.empty(offered.shape, np.float32)
+    between = np.empty((*offered.shape, width), np.float32)
+    for rows, theirs in _blocks(padded, offered):
+        squared[rows] = 1 - (theirs @ padded[nodes[rows], :, None])[..., 0]
+        np.matmul(theirs, theirs.transpose(0, 2, 1), out=between[rows])
+    squared[offered == free] = np.inf
+    kept, firsts = np.full((len(nodes), degree), free), np.arange(len(nodes)) * width
     for place in range(degree):
-        nearest = squared.argmin(axis=1)
-        kept[:, place] = np.where(squared[rows, nearest] < np.inf, offered[rows, nearest], free)
-        squared[_ALPHA**2 * between[rows, nearest] <= squared] = np.inf
-        squared[rows, nearest] = np.inf
+        nearest = firsts + squared.argmin(axis=1)
+        is_left = squared.take(nearest) < np.inf
+        if not is_left.any():
+            break
+        kept[:, place] = np.where(is_left, offered.take(nearest), free)
+        from_nearest = 1 - between.reshape(-1, width).take(nearest, axis=0)
+        squared[_ALPHA**2 * from_nearest <= squared] = np.inf
+        squared.put(nearest, np.inf)
     return kept

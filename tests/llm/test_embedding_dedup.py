@@ -1,8 +1,11 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 
 from dayloom.errors import JobError
 from dayloom.llm.embedding_dedup import find_near_vectors
+from dayloom.llm.proximity_graph import build_graph, range_search
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import smallest_reachable, table
 
@@ -61,3 +64,38 @@ def test_odd_vectors(spark):
 def test_a_recall_out_of_reach_fails_the_job(spark):
     with pytest.raises(JobError, match="recall"):
         find_near_vectors(table(spark, [(1, [1.0])], SCHEMA), min_recall=1.1)
+
+
+def reached_in_graph(vectors: np.ndarray) -> dict[int, set[int]]:
+    graph = build_graph(vectors, degree=20, beam=24)
+    return {node: set(others) for node, others in range_search(vectors, graph, 0.85, beam=12)}
+
+
+def test_the_graph_never_gathers_the_neighbours_of_all_nodes_at_once():
+    chance = np.random.default_rng(0)
+    lone = unit(chance.normal(size=(300, 768)))
+    vectors = np.vstack([lone, at_cosine(lone, 0.95, chance)])
+    tracemalloc.start()
+    try:
+        reached = reached_in_graph(vectors)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert reached == {node: {(node + 300) % 600} for node in range(600)}
+    assert peak < 4 * vectors.nbytes
+
+
+@pytest.mark.parametrize("count", [1, 2, 5])
+def test_a_graph_of_few_equal_vectors_links_them_all(count):
+    expected = {node: set(range(count)) - {node} for node in range(count) if count > 1}
+    assert reached_in_graph(unit(np.ones((count, 3)))) == expected
+
+
+def test_odd_and_repeated_rows_among_sharded_vectors(spark):
+    lone = np.eye(60).tolist()
+    near = [1.0, 0.1, *[0.0] * 58]
+    rows = [*enumerate(lone), (None, lone[0]), (60, None), (61, []), (5, lone[5]), (7, near)]
+    expected = [(n, 0, n, True) for n in range(62) if n not in (0, 5, 7)]
+    expected += [(0, 1, 0, True), (7, 1, 0, False), (7, 0, 0, False), *[(5, 1, 5, True)] * 2]
+    found = find_near_vectors(table(spark, rows, SCHEMA), cell_size=40)
+    assert_same_rows(found.drop("recall"), expected)
